@@ -21,7 +21,8 @@ def segment_viewers(events: DataFrame, segments: int = 6, seed: int = 0) -> Data
     if counts.isEmpty():
         return counts.selectExpr("attr", "count AS events", "0 AS segment", "0D AS squared_distance")
     vectors = materialize(_share_vectors(counts))
-    clustering = KMeans(k=segments, seed=seed, maxIter=20, tol=2e-3, predictionCol="segment")
+    # The block solver fails when there are fewer distinct vectors than segments.
+    clustering = KMeans(k=segments, seed=seed, tol=2e-3, solver="row", predictionCol="segment")
     viewers = clustering.fit(vectors).transform(vectors).select("attr", "events", "segment")
     return _with_distance(materialize_table(viewers), counts)
 

@@ -14,6 +14,12 @@ from adgauge.sources.catalog import AD_EVENTS, AD_MESSAGES, INPUT_TABLES
 
 EPOCH = datetime.datetime(1970, 1, 1, tzinfo=datetime.UTC)
 
+# The columns of Spark's Kafka source.
+KAFKA_SCHEMA = (
+    "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp,"
+    " timestampType int"
+)
+
 # Three ads whose windows of three can be worked out by hand: event_ms, ad, category, watched.
 WORKED_EXAMPLE = (
     (1000, "A", "sports", 0.5),
