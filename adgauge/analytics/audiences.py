@@ -8,6 +8,7 @@ from adgauge.functions.clock import utc_date
 from adgauge.functions.scoring import is_click
 from adgauge.operators.components import connected_components
 from adgauge.operators.overlap import similar_sets
+from adgauge.operators.skew import HotKeys
 from adgauge.storage.workspace import materialize_table
 
 # A sketch of 2^13 registers takes 8 kB at most and has a standard error of about 1%.
@@ -80,7 +81,7 @@ def click_rings(links: DataFrame) -> DataFrame:
             F.sum("clicks").alias("ring_clicks"),
         )
     )
-    return members.join(rings, "root").select(
+    return HotKeys(members, ["root"]).join(members, rings).select(
         F.split("node", ":", 2)[0].alias("member_kind"),
         F.split("node", ":", 2)[1].alias("member_id"),
         F.split("root", ":", 2)[1].alias("ring_id"),

@@ -9,6 +9,7 @@ from adgauge.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, perio
 from adgauge.functions.numeric import is_finite
 from adgauge.functions.scoring import CLICK_MARK, is_plausible
 from adgauge.operators import ordered
+from adgauge.operators.messages import parse_messages
 
 LATENESS_ALLOWANCES_MS = (0, SECOND_MS, MINUTE_MS, 10 * MINUTE_MS, HOUR_MS, DAY_MS)
 DELAY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
@@ -36,6 +37,26 @@ def audit_offsets(messages: DataFrame) -> DataFrame:
     )
 
 
+def audit_routing(messages: DataFrame) -> DataFrame:
+    """Per ad, the shards that its events came through, and those sent under no key or another."""
+    return (
+        parse_messages(messages)
+        .where("reject_reason IS NULL")
+        .groupBy("ad_id", "shard_no")
+        .agg(
+            F.count("*").alias("events"),
+            F.count_if(F.isnull("msg_key")).alias("unkeyed_events"),
+            F.count_if(F.col("msg_key") != F.col("ad_id")).alias("miskeyed_events"),
+        )
+        .groupBy("ad_id")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("events", "unkeyed_events", "miskeyed_events")),
+            F.count("*").alias("shards"),
+            (F.sum("events") - F.max("events")).alias("events_off_main_shard"),
+        )
+    )
+
+
 def daily_faults(events: DataFrame) -> DataFrame:
     """Per day of arrival, how many rows are repeated or have each kind of doubtful value."""
     arrival_ms, event_ms, ad_id = F.unix_millis("arrived_at"), F.col("event_ms"), F.col("ad_id")

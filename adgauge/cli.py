@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from adgauge.functions.scoring import ENGAGEMENT_THRESHOLD
+from adgauge.jobs import derived_tables
 from adgauge.jobs.daily import DailyEngagement, DailyTotals
 from adgauge.jobs.ingest import ingest_messages, ingest_report_lines
 from adgauge.jobs.profile_store import ProfileStore
@@ -20,7 +21,7 @@ from adgauge.sources.catalog import AD_EVENTS, AD_MESSAGES, JOB_RUNS, REPORT_LIN
 from adgauge.sources.topic import kafka_options, read_file_topic, read_kafka_topic
 from adgauge.streaming.category_totals import CategoryTotalsJob, SummaryRollupJob
 from adgauge.streaming.dashboards import HeavyAdsJob, HourlyLeaderboardJob, SlidingEngagementJob
-from adgauge.streaming.engagement import EngagementJob, HandoverJob
+from adgauge.streaming.engagement import EngagementJob, HandoverJob, WindowSummaryJob
 from adgauge.streaming.experiment import Trial, run_experiment
 from adgauge.streaming.job import NeedsArchive, StreamJob
 from adgauge.streaming.landing import LandingJob
@@ -35,6 +36,7 @@ STREAM_JOBS = {
     "idle-flush": IdleFlushJob,
     "landing": LandingJob,
     "category-totals": CategoryTotalsJob,
+    "window-summaries": WindowSummaryJob,
     "summary-rollup": SummaryRollupJob,
     "ad-status": AdStatusJob,
     "baseline-alerts": BaselineAlertJob,
@@ -44,6 +46,13 @@ STREAM_JOBS = {
     "conversions": ConversionJob,
     "sessions": SessionJob,
 }
+# The jobs that need nothing but their input table and an output folder.
+PLAIN_JOBS = {
+    "daily-profiles": (AD_EVENTS, derived_tables.store_daily_profiles),
+    "merged-profiles": (STORED_PROFILES, derived_tables.store_merged_profiles),
+    "viewer-sketches": (AD_EVENTS, derived_tables.store_viewer_sketches),
+    "distinct-events": (AD_EVENTS, derived_tables.store_distinct_events),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -79,6 +88,18 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     replay_engagement(messages, args.output, args.window_size, args.threshold, args.strict)
 
 
+def _summaries(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the table of the archive's window summaries."""
+    archive = AD_EVENTS.read_path(spark, args.archive)
+    derived_tables.store_window_summaries(archive, args.output, args.window_size, args.threshold)
+
+
+def _derive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Condense the archive, or the saved profiles, into a new table."""
+    source, job = PLAIN_JOBS[args.table]
+    job(source.read_path(spark, args.input), args.output)
+
+
 def _daily_engagement(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the archive's unloaded days to the engagement report."""
     job = DailyEngagement(spark, args.output, args.window_size, args.threshold)
@@ -144,11 +165,12 @@ def _parser() -> argparse.ArgumentParser:
 
     ingest = command("ingest", _ingest, "--messages", "--output")
     replay = command("replay", _replay, "--messages", "--output")
+    summaries = command("summaries", _summaries, "--archive", "--output")
     daily = command("daily-engagement", _daily_engagement, "--archive", "--output")
     totals = command("daily-totals", _daily_totals, "--archive", "--output")
     for parses_messages in (ingest, replay):
         parses_messages.add_argument("--strict", action="store_true", help="stop at a bad message")
-    for cuts_windows in (replay, daily):
+    for cuts_windows in (replay, summaries, daily):
         cuts_windows.add_argument("--window-size", type=int, default=WINDOW_SIZE)
         cuts_windows.add_argument("--threshold", type=float, default=ENGAGEMENT_THRESHOLD)
     for scheduled in (daily, totals):
@@ -159,6 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--events")
     load.add_argument("--profiles")
 
+    command("derive", _derive, "--input", "--output").add_argument("table", choices=PLAIN_JOBS)
     command("ingest-reports", _ingest_reports, "--lines", "--runs", "--output")
     command("experiment", _experiment, "--messages", "--output").add_argument(
         "--trial",

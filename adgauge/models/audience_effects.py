@@ -5,17 +5,16 @@ from pyspark.sql import functions as F
 
 from adgauge.analytics.viewers import VIEWER_AND_AD, with_viewer
 from adgauge.functions.scoring import is_plausible, score
+from adgauge.operators.skew import HotKeys
 from adgauge.storage.workspace import materialize_table
 
-_SWEEPS_PER_TABLE = 2
-
 
 def adjusted_scores(events: DataFrame, sweeps: int = 10, damping: float = 10) -> DataFrame:
     """Fit `score = mean + ad effect + viewer effect`; an ad's adjusted score is the first two.
 
     Ad and viewer effects are solved in turn, `sweeps` times, starting from viewers without effect.
     `damping` is the number of neutral events that each ad and viewer is credited with. The work is
-    done on one row per viewer and ad, and joins that meet a large ad are split by Spark.
+    done on one row per viewer and ad, stored by viewer so that their sums shrink before a shuffle.
     """
     if sweeps < 1:
         raise ValueError(f"sweeps must be at least 1, not {sweeps}")
@@ -24,19 +23,19 @@ def adjusted_scores(events: DataFrame, sweeps: int = 10, damping: float = 10) ->
         .where(is_plausible())
         .groupBy(*VIEWER_AND_AD)
         .agg(F.count("*").alias("events"), F.sum(score()).alias("score_sum"))
+        .orderBy(*VIEWER_AND_AD)
     )
     avg_score = F.sum("score_sum") / F.sum("events")
     mean = F.lit(pairs.select(avg_score).first()[0]).cast("double")
     residual = F.col("score_sum") - F.col("events") * (mean + F.col("effect"))
     effect = (F.sum(residual) / (F.sum("events") + damping)).alias("effect")
 
+    hot_ads, hot_viewers = HotKeys(pairs, ["ad_id"]), HotKeys(pairs, ["attr"])
     with_viewer_effect = pairs.withColumn("effect", F.lit(0.0))
-    for sweep in range(1, sweeps):
-        ads = with_viewer_effect.groupBy("ad_id").agg(effect)
-        viewers = pairs.join(ads, "ad_id").groupBy("attr").agg(effect)
-        if sweep % _SWEEPS_PER_TABLE == 0:
-            viewers = materialize_table(viewers)
-        with_viewer_effect = pairs.join(viewers, "attr")
+    for _ in range(sweeps - 1):
+        ads = materialize_table(with_viewer_effect.groupBy("ad_id").agg(effect))
+        viewers = materialize_table(hot_ads.join(pairs, ads).groupBy("attr").agg(effect))
+        with_viewer_effect = hot_viewers.join(pairs, viewers)
     return with_viewer_effect.groupBy("ad_id").agg(
         F.sum("events").alias("events"),
         avg_score.alias("avg_score"),

@@ -8,6 +8,7 @@ and the number of edges never grows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adgauge.operators.skew import HotKeys
 from adgauge.storage.workspace import materialize_table
 
 
@@ -20,7 +21,9 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     directed = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     stars = directed.where("high > low")
     while True:
-        stars = materialize_table(_small_star(_large_star(stars)))
+        # The large-star step leaves each edge's high end as it is, and so its hot keys too.
+        hot_lows, hot_highs = HotKeys(stars, ["low"]), HotKeys(stars, ["high"])
+        stars = materialize_table(_small_star(_large_star(stars, hot_lows), hot_highs))
         if _only_stars(stars):
             break
     roots = stars.selectExpr("low AS node", "low AS root").distinct()
@@ -31,15 +34,15 @@ def _lowest_neighbour(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hot_lows: HotKeys) -> DataFrame:
     """Hand each node's higher neighbours over to its lowest one."""
     lowest = _lowest_neighbour(edges).withColumnRenamed("high", "low")
-    return edges.join(lowest, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
+    return hot_lows.join(edges, lowest, "left").selectExpr("high", "coalesce(lowest, low) AS low")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hot_highs: HotKeys) -> DataFrame:
     """Link each node and its other lower neighbours to its lowest one."""
-    joined = edges.join(_lowest_neighbour(edges), "high")
+    joined = hot_highs.join(edges, _lowest_neighbour(edges))
     return joined.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 

@@ -12,7 +12,6 @@ The rows are shuffled once. The cuts affect only the balance of the work, never
 """
 
 import json
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -21,13 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from adgauge.functions.numeric import ColumnOrName, as_column
+from adgauge.operators.skew import group_hash, sample_slices
 from adgauge.storage.workspace import materialize
 
-MIN_SLICE_SETTING = "spark.adgauge.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 100_000
-_SLICES_PER_PARTITION = 4
-_SAMPLES_PER_SLICE = 32
-
 _GROUP, _SLICE, _COPY = "_group", "_slice", "_copy"
 
 
@@ -35,8 +30,9 @@ _GROUP, _SLICE, _COPY = "_group", "_slice", "_copy"
 class Measure:
     """A window function that can be computed slice by slice.
 
-    `over` is applied twice: to the `value` of the rows in a slice, and to the `summary` of the
-    slices in a group. `combine` makes the result from the two, in that order.
+    `within` runs over the `value` of the rows in a slice. `summary` reduces a slice to one value,
+    given the rows' values and places, and `across` runs over those summaries in a group. `combine`
+    makes the result from `within` and `across`; the latter is null if the group is not cut.
     """
 
     value: Column
@@ -102,7 +98,7 @@ def scan(
     `rows` is read several times, twice right away. It must give the same rows each time and
     should be cheap to read: a table scan, or the result of `materialize`.
     """
-    hashed = rows.withColumn(_GROUP, F.xxhash64(F.lit(0), *keys))
+    hashed = rows.withColumn(_GROUP, group_hash(keys))
     cuts = _choose_cuts(hashed, order)
     if not cuts:
         return _scan_whole_groups(rows, keys, order, passes)
@@ -164,23 +160,13 @@ def _neighbour(shift: Callable, edge: Callable, value: ColumnOrName) -> Measure:
 
 
 def _choose_cuts(hashed: DataFrame, order: Sequence[str]) -> list[str]:
-    """Places, as JSON, that cut the large groups into slices of about equal size.
-
-    Their number is about `_SLICES_PER_PARTITION` per shuffle partition at most, however many
-    rows there are. That bounds the sample, this list and the broadcast.
-    """
-    conf = hashed.sparkSession.conf
-    slices = _SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
-    smallest = int(conf.get(MIN_SLICE_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    total = hashed.count()
-    if total <= smallest:
+    """Places, as JSON, that cut the large groups into slices of about equal size."""
+    sample = sample_slices(hashed.select(_GROUP, *order))
+    if sample is None:
         return []
-    slice_rows = max(smallest, math.ceil(total / slices))
-    spacing = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = hashed.select(_GROUP, *order).sample(spacing / slice_rows, seed=0)
-    place = F.row_number().over(Window.partitionBy(_GROUP).orderBy(*order))
-    places = sample.select(F.to_json(F.struct(_GROUP, *order)).alias("cut"), place.alias("place"))
-    return [row.cut for row in places.where(f"place % {spacing} = 0").collect()]
+    number = F.row_number().over(Window.partitionBy(_GROUP).orderBy(*order))
+    places = sample.rows.select(F.to_json(F.struct("*")).alias("cut"), number.alias("number"))
+    return [row.cut for row in places.where(f"number % {sample.per_slice} = 0").collect()]
 
 
 def _number_slices(
@@ -192,7 +178,8 @@ def _number_slices(
     """
     cut_type = ArrayType(hashed.select(_GROUP, *order).schema)
     sorted_cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type))
-    rows = hashed.withColumns({_SLICE: F.lit(0), "_place": F.when(is_cut, F.struct(_GROUP, *order))})
+    start = {_SLICE: F.lit(0), "_place": F.when(is_cut, F.struct(_GROUP, *order))}
+    rows = hashed.withColumns(start)
     below, place = F.col(_SLICE), F.col("_place")
     for power in reversed(range(len(cuts).bit_length())):
         passed = F.get(sorted_cuts, below + (2**power - 1)) < place
@@ -234,6 +221,7 @@ def _scan_slices(
     across = summaries.withColumns(
         {name: m.across(F.col(name), slices_of_group) for name, m in measures.items()}
     ).toDF(*(f"_across_{name}" for name in summaries.columns))
+    # Every cut ends one slice and every cut group has one more, so this is a small broadcast.
     same_slice = " AND ".join(f"`{key}` <=> `_across_{key}`" for key in slice_keys)
     return (
         sliced.withColumns({name: m.within(m.value, rows_of_slice) for name, m in measures.items()})

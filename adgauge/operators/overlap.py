@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from adgauge.functions.numeric import floor_div
 from adgauge.operators import ordered
+from adgauge.operators.skew import HotKeys
 from adgauge.storage.workspace import materialize
 
 _SETS_PER_BLOCK = 1000
@@ -55,7 +56,7 @@ def _place_items(members: DataFrame) -> DataFrame:
     distinct = members.distinct()
     spread = distinct.groupBy("item").agg(F.count("*").alias("spread"))
     placed = ordered.scan(
-        materialize(distinct.join(spread, "item")),
+        materialize(HotKeys(members, ["item"]).join(distinct, spread)),
         ["set"],
         ["spread", "item"],
         {"place": ordered.row_number(), "size": ordered.group_sum(F.lit(1))},
@@ -90,12 +91,16 @@ def _meet(heads: DataFrame, ratio: Fraction) -> DataFrame:
 
 
 def _count_the_rest(candidates: DataFrame, placed: DataFrame) -> DataFrame:
-    """Add to `shared` those of the smaller set's later items that the larger set holds too."""
-    later = F.expr("set = set_a AND place > place_a")
-    holders = placed.selectExpr("set AS set_b", "item", "true AS held")
+    """Add to `shared` those of the smaller set's later items that the larger set holds too.
+
+    The last item that the two are known to share is looked up again, so every pair keeps a row.
+    """
+    items = placed.selectExpr("set AS set_a", "place", "item")
     return (
-        candidates.join(placed.select("set", "place", "item"), later, "left")
-        .join(holders, ["set_b", "item"], "left")
+        HotKeys(items, ["set_a"])
+        .join(items, candidates)
+        .where("place >= place_a")
+        .join(placed.selectExpr("set AS set_b", "item"), ["set_b", "item"])
         .groupBy("set_a", "set_b", "size_a", "size_b")
-        .agg((F.max("shared") + F.count("held")).alias("shared"))
+        .agg((F.max("shared") - 1 + F.count("*")).alias("shared"))
     )

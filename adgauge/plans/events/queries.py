@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adgauge.analytics import quality
 from adgauge.functions.scoring import is_click, points, score
+from adgauge.jobs.derived_tables import store_distinct_events
 from adgauge.jobs.ingest import ingest_messages, set_aside_malformed
 from adgauge.operators.messages import parse_messages
 from adgauge.sources.catalog import AD_EVENTS, AD_MESSAGES
-from adgauge.storage.tables import replace_table
 from adgauge.storage.workspace import new_work_folder
 
 
@@ -38,8 +38,7 @@ def score_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a copy of the archive in which a reloaded or resent event counts only once."""
-    events = quality.drop_repeats(AD_EVENTS.read(spark, data_dir))
-    return replace_table(events, new_work_folder(spark, "archive"))
+    return store_distinct_events(AD_EVENTS.read(spark, data_dir), new_work_folder(spark, "dedup"))
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +46,11 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit_offsets(AD_MESSAGES.read(spark, data_dir))
 
 
+def routing_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each ad is spread over the shards, since offsets order its events only within one."""
+    return quality.audit_routing(AD_MESSAGES.read(spark, data_dir))
+
+
 def event_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per day, the values that pass validation but skew scores and latencies."""
     return quality.daily_faults(AD_EVENTS.read(spark, data_dir))

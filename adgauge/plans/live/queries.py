@@ -7,7 +7,7 @@ from adgauge.sources.catalog import AD_EVENTS, AD_MESSAGES
 from adgauge.storage.workspace import new_work_folder
 from adgauge.streaming.category_totals import CategoryTotalsJob, SummaryRollupJob
 from adgauge.streaming.dashboards import HeavyAdsJob, HourlyLeaderboardJob, SlidingEngagementJob
-from adgauge.streaming.engagement import EngagementJob, HandoverJob
+from adgauge.streaming.engagement import EngagementJob, HandoverJob, WindowSummaryJob
 from adgauge.streaming.job import NeedsArchive, StreamJob
 from adgauge.streaming.landing import LandingJob
 from adgauge.streaming.monitors import AdStatusJob, BaselineAlertJob
@@ -36,6 +36,11 @@ def stream_land_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(LandingJob, spark, data_dir)
 
 
+def stream_count_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the summary of every count window as it closes, dull ones included."""
+    return _run(WindowSummaryJob, spark, data_dir, window_size=SHORT_WINDOW)
+
+
 def stream_summary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the engaged windows per category as they close."""
     return _run(SummaryRollupJob, spark, data_dir, window_size=SHORT_WINDOW)

@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adgauge.functions.clock import utc_date
 from adgauge.functions.scoring import mean_score
 from adgauge.jobs.daily import DailyTotals, backfill_dates
+from adgauge.jobs.derived_tables import store_daily_profiles, store_merged_profiles
 from adgauge.jobs.profile_store import ProfileStore
-from adgauge.operators.profiles import build_profiles, flatten_profiles, merge_profiles
+from adgauge.operators.profiles import flatten_profiles
 from adgauge.operators.report import latency_report
 from adgauge.operators.rollup import TOTALS, keep_summable, roll_up, running_roll_up
 from adgauge.sources.catalog import AD_EVENTS, PAST_SUMMARIES, STORED_PROFILES
-from adgauge.storage.tables import replace_table
 from adgauge.storage.workspace import materialize, new_work_folder
 
 
@@ -27,9 +26,8 @@ def summary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed = summaries.selectExpr(
         "*", "stack(2, 'category', category, 'ad_id', ad_id) AS (rollup_key, key_value)"
     )
-    totals = roll_up(
-        keyed, ["rollup_key", "key_value"], "summary_id", ["ad_id", "category"], ["windows", *TOTALS]
-    )
+    keys = ["rollup_key", "key_value"]
+    totals = roll_up(keyed, keys, "summary_id", ["ad_id", "category"], ["windows", *TOTALS])
     return totals.drop("key_value").withColumn("avg_score", mean_score())
 
 
@@ -42,17 +40,13 @@ def category_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one profile per ad and day, a compact form of the archive that can be merged later."""
-    events = AD_EVENTS.read(spark, data_dir).where("ad_id IS NOT NULL")
-    dated = events.withColumn("arrival_date", utc_date("arrived_at"))
-    profiles = build_profiles(dated, ["ad_id", "arrival_date"])
-    return replace_table(profiles, new_work_folder(spark, "profiles"))
+    return store_daily_profiles(AD_EVENTS.read(spark, data_dir), new_work_folder(spark, "profiles"))
 
 
 def profile_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one profile per ad in place of the many that earlier runs saved."""
-    profiles = _stored_profiles(spark, data_dir).where("ad_id IS NOT NULL")
-    merged = merge_profiles(profiles, ["ad_id"], "profile_id")
-    return replace_table(merged, new_work_folder(spark, "merged"))
+    output = new_work_folder(spark, "profiles")
+    return store_merged_profiles(STORED_PROFILES.read(spark, data_dir), output)
 
 
 def profile_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +56,13 @@ def profile_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def profile_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten the stored profiles and total them per category, across all ads."""
+    entries = flatten_profiles(_stored_profiles(spark, data_dir))
+    totals = roll_up(entries, ["category"], "profile_id", ["ad_id"])
+    return totals.withColumnRenamed("ad_id", "first_ad_id").fillna(0, list(TOTALS))
+
+
 def profile_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a store from the saved profiles, add the archive, and show what that changed."""
     store = ProfileStore(spark, new_work_folder(spark, "store"))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from adgauge.analytics import audiences, viewers
+from adgauge.jobs.derived_tables import store_viewer_sketches
 from adgauge.sources.catalog import AD_EVENTS
-from adgauge.storage.tables import replace_table
 from adgauge.storage.workspace import new_work_folder
 
 
@@ -35,5 +35,5 @@ def click_ring_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rolling_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each ad's viewers per day, and estimate daily and weekly reach from it."""
-    sketches = audiences.daily_sketches(AD_EVENTS.read(spark, data_dir))
-    return audiences.rolling_reach(replace_table(sketches, new_work_folder(spark, "sketches")))
+    output = new_work_folder(spark, "sketches")
+    return audiences.rolling_reach(store_viewer_sketches(AD_EVENTS.read(spark, data_dir), output))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from adgauge.analytics import trends, windows
 from adgauge.functions.scoring import is_engaged, mean_score, reported_score
 from adgauge.jobs.daily import DailyEngagement, backfill_dates
+from adgauge.jobs.derived_tables import store_window_summaries
 from adgauge.jobs.replay import replay_engagement
 from adgauge.operators.count_windows import (
     WINDOW_SIZE,
@@ -16,7 +17,6 @@ from adgauge.operators.count_windows import (
 from adgauge.operators.report import keep_engaged, report_line
 from adgauge.plans.settings import SHORT_WINDOW
 from adgauge.sources.catalog import AD_EVENTS, AD_MESSAGES
-from adgauge.storage.tables import replace_table
 from adgauge.storage.workspace import new_work_folder
 
 
@@ -45,11 +45,8 @@ def engagement_job_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sums of all complete windows, from which reports can be made without the events."""
-    summaries = _archive_windows(spark, data_dir).select(
-        "ad_id", "window_no", "max_event_ms", "category", "score_sum", "event_count", "last_seq"
-    )
-    judged = summaries.withColumn("engaged", is_engaged(mean_score()))
-    return replace_table(judged, new_work_folder(spark, "summaries"))
+    output = new_work_folder(spark, "summaries")
+    return store_window_summaries(AD_EVENTS.read(spark, data_dir), output, SHORT_WINDOW)
 
 
 def full_size_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from adgauge.sources.catalog import AD_MESSAGES
 
 MAX_SHARDS = 2**16
+# A busy shard is read by as many tasks as it takes to stay below this.
+MESSAGES_PER_TASK = 250_000
 
 
 def read_kafka_topic(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
@@ -25,6 +27,7 @@ def kafka_options(
         "startingOffsets": "earliest",
         "kafka.group.id": group,
         "maxOffsetsPerTrigger": max_batch_messages,
+        "maxRecordsPerPartition": MESSAGES_PER_TASK,
     }
     return {name: str(value) for name, value in options.items() if value is not None}
 

@@ -20,9 +20,19 @@ _COMMIT_NOTE = "_commit.json"
 _PUBLISH_NOTE = "_published.json"
 
 
+def create_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write `rows` to `path`, which must not exist yet, and return what is stored."""
+    rows.write.parquet(path)
+    return _read_back(rows, path)
+
+
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` in place of the table at `path` and return what is stored."""
     _overwrite(rows, path, partition_by)
+    return _read_back(rows, path)
+
+
+def _read_back(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 

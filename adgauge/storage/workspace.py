@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adgauge.storage.tables import create_table
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -42,9 +44,7 @@ def materialize_table(rows: DataFrame) -> DataFrame:
     Loops need this. A checkpoint inherits its plan's size estimate, which every join multiplies,
     until merely computing with that number stalls the planning.
     """
-    path = new_work_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return create_table(rows, new_work_folder(rows.sparkSession, "table"))
 
 
 @contextmanager

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from adgauge.functions.clock import MINUTE_MS, period_start, utc_date
 from adgauge.functions.scoring import ENGAGEMENT_THRESHOLD
-from adgauge.operators.count_windows import WINDOW_SCHEMA
 from adgauge.operators.profiles import category_entries
 from adgauge.operators.report import keep_engaged
 from adgauge.operators.rollup import TOTALS, keep_summable, roll_up
-from adgauge.storage.tables import AppendTable, UpsertTable, VersionedTable
-from adgauge.streaming.engagement import CountWindowJob
+from adgauge.storage.tables import UpsertTable, VersionedTable
+from adgauge.streaming.engagement import WindowSummaryJob
 from adgauge.streaming.job import EventJob
 
 WINDOW_TOTALS_SCHEMA = (
@@ -30,22 +29,21 @@ FLAT_PROFILE_SCHEMA = (
 
 
 @dataclass(kw_only=True)
-class SummaryRollupJob(CountWindowJob):
+class SummaryRollupJob(WindowSummaryJob):
     """Add closed windows to the table `summaries`, and the engaged ones to `totals`."""
 
     threshold: float = ENGAGEMENT_THRESHOLD
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        self.summaries = AppendTable(self.spark, f"{self.output}/summaries", WINDOW_SCHEMA)
         self.totals = VersionedTable(self.spark, f"{self.output}/totals", WINDOW_TOTALS_SCHEMA)
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
     def _publish(self, windows: DataFrame, batch_no: int) -> None:
-        closed = self.summaries.append(windows.where("just_closed"), batch_no)
-        engaged = keep_summable(keep_engaged(closed, self.threshold))
+        super()._publish(windows, batch_no)
+        engaged = keep_summable(keep_engaged(windows.where("just_closed"), self.threshold))
         parts = engaged.selectExpr("*", "1L AS windows", "ad_id AS first_ad_id").unionByName(
             self.totals.read(before=batch_no), allowMissingColumns=True
         )

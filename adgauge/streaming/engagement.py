@@ -13,6 +13,7 @@ from adgauge.operators.count_windows import (
     ADVANCED_SCHEMA,
     SEQ_ORDER,
     TIME_ORDER,
+    WINDOW_SCHEMA,
     WINDOW_SIZE,
     advance_windows,
     require_positive,
@@ -75,6 +76,21 @@ class CountWindowJob(EventJob):
         self._publish(self._windows.commit(windows, batch_no), batch_no)
 
 
+@dataclass(kw_only=True)
+class WindowSummaryJob(CountWindowJob):
+    """Add every closed window to the table `summaries`."""
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        self.summaries = AppendTable(self.spark, f"{self.output}/summaries", WINDOW_SCHEMA)
+
+    def result(self) -> DataFrame:
+        return self.summaries.read()
+
+    def _publish(self, windows: DataFrame, batch_no: int) -> None:
+        self.summaries.append(windows.where("just_closed"), batch_no)
+
+
 @dataclass(kw_only=True)
 class EngagementJob(CountWindowJob):
     """Report each engaged window with its latency, in the table `report` and as text in `lines`.

@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adgauge.functions.clock import SECOND_MS
-from adgauge.storage.tables import replace_table
+from adgauge.storage.tables import create_table
 from adgauge.streaming.engagement import REPORT_SCHEMA, EngagementJob
 from adgauge.streaming.playback import play_back
 
 
 @dataclass(frozen=True)
 class Trial:
-    """The settings of one run: events per window, tasks that build windows, and how often the
-    progress is saved. Spark saves it once per micro-batch, so that is also their number."""
+    """The settings of one run.
+
+    Spark saves a checkpoint with every micro-batch, so `checkpoints` is also their number.
+    """
 
     window_size: int
     window_tasks: int
@@ -27,15 +29,16 @@ class Trial:
 def run_experiment(messages: DataFrame, output: str, trials: Sequence[Trial]) -> DataFrame:
     """Run the job over all messages once per trial, and store one row each in `measurements`.
 
-    Trials run one after another so that they do not disturb each other. A window's latency runs
-    from the start of its micro-batch to its report; the age of the stored events is left out.
+    Trials run one after another so that they do not disturb each other; in a new session the first
+    also pays for warming up. A window's latency runs from the start of its micro-batch to its
+    report, which leaves out the age of the stored events. `output` must be a new folder.
     """
-    rows = [_measure(messages, f"{output}/trial-{no}", no, trial) for no, trial in enumerate(trials)]
-    return replace_table(reduce(DataFrame.unionByName, rows), f"{output}/measurements")
+    rows = [_measure(messages, output, trial_no, trial) for trial_no, trial in enumerate(trials)]
+    return create_table(reduce(DataFrame.unionByName, rows), f"{output}/measurements")
 
 
-def _measure(messages: DataFrame, folder: str, trial_no: int, trial: Trial) -> DataFrame:
-    spark = messages.sparkSession
+def _measure(messages: DataFrame, output: str, trial_no: int, trial: Trial) -> DataFrame:
+    spark, folder = messages.sparkSession, f"{output}/trial-{trial_no}"
     tuned = spark.newSession()
     tuned.conf.set("spark.sql.shuffle.partitions", trial.window_tasks)
     tuned.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from adgauge.operators.ordered import MIN_SLICE_SETTING
+from adgauge.operators.skew import MIN_SLICE_SETTING
 from adgauge.session import local_session
 from tests.awkward_tables import awkward_rows
 from tests.builders import write_tables

@@ -5,8 +5,8 @@ import pytest
 from adgauge.cli import STREAM_JOBS, main
 from tests.builders import at, example_events, example_messages, write_tables
 
-MESSAGES = "--messages {data}/ad_messages.parquet"
-ARCHIVE = "--archive {data}/ad_events.parquet"
+MESSAGES = "--messages {data}/ad_messages.parquet --output {out}"
+ARCHIVE = "--archive {data}/ad_events.parquet --output {out}"
 TOPIC = "--files {data}/ad_messages* --checkpoint {out}-checkpoint --once"
 
 
@@ -26,16 +26,18 @@ def data_dir(spark, tmp_path_factory):
     ("command", "table", "rows"),
     [
         ("query score_events --data {data} --output {out}", "", 11),
-        (f"ingest {MESSAGES} --strict --output {{out}}", "events", 11),
-        (f"replay {MESSAGES} --window-size 3 --threshold 1 --output {{out}}", "report", 1),
-        (f"daily-engagement {ARCHIVE} --through 1970-01-01 --window-size 3 --output {{out}}", "report", 2),
-        (f"daily-totals {ARCHIVE} --through 1970-01-01 --output {{out}}", "totals", 3),
+        (f"ingest {MESSAGES} --strict", "events", 11),
+        (f"replay {MESSAGES} --window-size 3 --threshold 1", "report", 1),
+        (f"summaries {ARCHIVE} --window-size 3", "summaries", 3),
+        ("derive merged-profiles --input {data}/stored* --output {out}", "merged_profiles", 1),
+        (f"daily-engagement {ARCHIVE} --through 1970-01-01 --window-size 3", "report", 2),
+        (f"daily-totals {ARCHIVE} --through 1970-01-01", "totals", 3),
         ("profile-store --events {data}/ad_events.parquet --load a --store {out}", "", 3),
         ("profile-store --profiles {data}/stored_profiles.parquet --load a --store {out}", "", 1),
         ("ingest-reports --lines {data}/report* --runs {data}/job* --output {out}", "lines", 1),
-        (f"experiment {MESSAGES} --trial 3 2 1 --output {{out}}", "measurements", 1),
+        (f"experiment {MESSAGES} --trial 3 2 1", "measurements", 1),
         (f"stream engagement {TOPIC} --window-size 3 --strict --output {{out}}", "report", 2),
-        (f"stream handover {TOPIC} {ARCHIVE} --window-size 14 --output {{out}}", "report", 1),
+        (f"stream handover {TOPIC} {ARCHIVE} --window-size 14", "report", 1),
     ],
 )
 def test_a_command_writes_its_table(spark, data_dir, tmp_path, command, table, rows):

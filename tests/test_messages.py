@@ -85,4 +85,5 @@ def test_kafka_is_read_from_the_earliest_message():
         "subscribe": "ads",
         "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": "10",
+        "maxRecordsPerPartition": "250000",
     }

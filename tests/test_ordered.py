@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from adgauge.operators import ordered
+from adgauge.operators.skew import MIN_SLICE_SETTING, HotKeys
 from tests.builders import at, frame, rows_of
 
 SCHEMA = "id bigint, key string, value bigint, share float, moment timestamp, label string"
@@ -48,7 +49,7 @@ def largest_task_share(result, column):
     ],
 )
 def test_every_measure_equals_the_plain_window_function(skewed, set_conf, slice_rows, keys, order):
-    set_conf(ordered.MIN_SLICE_SETTING, slice_rows)
+    set_conf(MIN_SLICE_SETTING, slice_rows)
     group = Window.partitionBy(*keys)
     window = group.orderBy(*order)
     before = window.rowsBetween(Window.unboundedPreceding, -1)
@@ -83,10 +84,22 @@ def test_every_measure_equals_the_plain_window_function(skewed, set_conf, slice_
     ids=["even", "outlier", "copies"],
 )
 def test_no_task_gets_a_group_that_holds_a_third_of_the_rows(spark, set_conf, position):
-    set_conf(ordered.MIN_SLICE_SETTING, 100)
+    set_conf(MIN_SLICE_SETTING, 100)
     set_conf("spark.sql.shuffle.partitions", 16)
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = spark.range(60_000).selectExpr("if(id % 3 = 0, -1, id) AS key", f"{position} AS position")
     numbered = ordered.scan(rows, ["key"], ["position"], {"number": ordered.row_number()})
     assert largest_task_share(numbered, "number") < 0.15
     assert rows_of(numbered.where("key = -1"), "number") == [(n,) for n in range(1, 20_001)]
+
+
+def test_a_join_to_an_aggregate_spreads_its_hot_key_and_keeps_every_row(spark, set_conf):
+    set_conf(MIN_SLICE_SETTING, 100)
+    set_conf("spark.sql.shuffle.partitions", 16)
+    set_conf("spark.sql.adaptive.enabled", False)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = spark.range(60_000).selectExpr("if(id % 3 = 0, -1, nullif(id div 4, 0)) AS key", "id")
+    totals = rows.where("key != 1").groupBy("key").count()
+    joined = HotKeys(rows, ["key"]).join(rows, totals, "left")
+    assert largest_task_share(joined, "count") < 0.15
+    assert rows_of(joined) == rows_of(rows.join(totals, "key", "left"))

@@ -13,7 +13,7 @@ from adgauge.sources.catalog import AD_EVENTS, AD_MESSAGES
 from adgauge.sources.topic import decode_kafka_records, read_file_topic
 from adgauge.streaming.category_totals import CategoryTotalsJob, SummaryRollupJob
 from adgauge.streaming.dashboards import HourlyLeaderboardJob, SlidingEngagementJob
-from adgauge.streaming.engagement import EngagementJob, HandoverJob
+from adgauge.streaming.engagement import EngagementJob, HandoverJob, WindowSummaryJob
 from adgauge.streaming.experiment import Trial, run_experiment
 from adgauge.streaming.job import NeedsArchive
 from adgauge.streaming.landing import LandingJob
@@ -33,6 +33,7 @@ JOBS_BY_QUERY = {
     "engagement_backfill_handover": HandoverJob,
     "stream_ad_status": AdStatusJob,
     "stream_baseline_alerts": BaselineAlertJob,
+    "stream_count_windows": WindowSummaryJob,
     "stream_dedup_windows": DeduplicatedEngagementJob,
     "stream_idle_flush_windows": IdleFlushJob,
     "stream_land_events": LandingJob,
