@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adgauge.functions.scoring import (
@@ -22,6 +22,8 @@ from adgauge.operators.count_windows import (
     require_positive,
 )
 
+_SCORES_PER_PACK = 1000
+
 
 def compare_sum_precision(
     events: DataFrame, size: int = WINDOW_SIZE, threshold: float = ENGAGEMENT_THRESHOLD
@@ -29,16 +31,23 @@ def compare_sum_precision(
     """Each window's sum and verdict in 32-bit and in 64-bit arithmetic, open windows included.
 
     A 32-bit sum depends on the order of its terms, so it cannot be built from partial sums. Each
-    window's scores are gathered and folded in order; there are never more than `size` of them.
+    window's scores are packed into arrays of four bytes per event, gathered, and folded in order.
+    There are never more than `size` of them.
     """
-    scores = F.sort_array(F.collect_list(F.struct("seq", score().cast("float").alias("score"))))
+
+    def in_order(order: str, value: Column) -> Column:
+        return F.sort_array(F.collect_list(F.struct(order, value.alias("value"))))["value"]
+
+    scores = F.flatten(in_order("pack_no", F.col("scores")))
     sums = (
         assign_windows(events, size)
+        .groupBy("ad_id", "window_no", F.expr(f"event_no div {_SCORES_PER_PACK} AS pack_no"))
+        .agg(in_order("seq", score().cast("float")).alias("scores"), F.sum(score()).alias("sum64"))
         .groupBy("ad_id", "window_no")
         .agg(
-            F.count("*").alias("event_count"),
-            F.aggregate(scores["score"], F.lit(0).cast("float"), lambda a, b: a + b).alias("sum32"),
-            F.sum(score()).alias("sum64"),
+            F.sum(F.size("scores")).alias("event_count"),
+            F.aggregate(scores, F.lit(0).cast("float"), lambda a, b: a + b).alias("sum32"),
+            F.sum("sum64").alias("sum64"),
         )
     )
     return sums.withColumns(

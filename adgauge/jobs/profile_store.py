@@ -20,7 +20,8 @@ class ProfileStore:
 
     def add_events(self, events: DataFrame, load: str) -> None:
         """Profile the events by ad and merge them in."""
-        self.add_profiles(build_profiles(events, ["ad_id"]).withColumn("profile_id", F.lit(0)), load)
+        profiles = build_profiles(events, ["ad_id"])
+        self.add_profiles(profiles.withColumn("profile_id", F.lit(0)), load)
 
     def add_profiles(self, profiles: DataFrame, load: str) -> None:
         """Merge profiles in, after the stored ones and in order of their `profile_id`."""

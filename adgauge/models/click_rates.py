@@ -25,7 +25,7 @@ def shrunk_click_rates(events: DataFrame) -> DataFrame:
 
 
 def fit_prior_strength(ads: DataFrame, rate: float) -> int:
-    """The weakest of `PRIOR_STRENGTHS` with the best beta-binomial likelihood of the ads' clicks."""
+    """The weakest of `PRIOR_STRENGTHS` with the best beta-binomial likelihood of the clicks."""
     if not 0 < rate < 1:
         return PRIOR_STRENGTHS[0]
     strength, events, clicks = F.col("strength"), F.col("events"), F.col("clicks")

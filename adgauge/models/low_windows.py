@@ -23,7 +23,7 @@ def forecast_low_windows(
     and is left out. With nothing to learn from, every probability is one half.
     """
     examples = materialize(_examples(windows, is_training, threshold))
-    training, targets = examples.where("is_training"), examples.where("NOT is_training")
+    training, targets = examples.where("is_training"), examples.where("is_target")
     if training.isEmpty():
         return targets.select("ad_id", "window_no", "is_low", F.lit(0.5).alias("low_probability"))
     learner = LogisticRegression(regParam=0.005, maxIter=20, tol=1e-3)
@@ -59,7 +59,8 @@ def _examples(windows: DataFrame, is_training: Column, threshold: float) -> Data
     return (
         sent.groupBy("ad_id", (F.col("window_no") + F.col("age")).alias("window_no"))
         .agg(
-            F.expr("max(is_training) FILTER (WHERE age = 0) AS is_training"),
+            F.expr("bool_and(is_training) AS is_training"),
+            F.expr("bool_or(age = 0 AND NOT is_training) AS is_target"),
             F.expr("max(is_low) FILTER (WHERE age = 0) AS is_low"),
             vector.alias("features"),
         )

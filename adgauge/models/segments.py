@@ -19,7 +19,7 @@ def segment_viewers(events: DataFrame, segments: int = 6, seed: int = 0) -> Data
         events.where("category IS NOT NULL AND attr != ''").groupBy("attr", "category").count()
     )
     if counts.isEmpty():
-        return counts.selectExpr("attr", "count AS events", "0 AS segment", "0D AS squared_distance")
+        return counts.selectExpr("attr", "0L AS events", "0 AS segment", "0D AS squared_distance")
     vectors = materialize(_share_vectors(counts))
     # The block solver fails when there are fewer distinct vectors than segments.
     clustering = KMeans(k=segments, seed=seed, tol=2e-3, solver="row", predictionCol="segment")
@@ -33,9 +33,7 @@ def _share_vectors(counts: DataFrame) -> DataFrame:
     own = F.array_position(F.lit([row.category for row in commonest]), F.col("category"))
     shared = len(commonest) + 1 + F.pmod(F.xxhash64("category"), SHARED_DIMENSIONS)
     dimensions = F.sequence(F.lit(1), F.lit(len(commonest) + SHARED_DIMENSIONS).cast("bigint"))
-    shares = F.transform(
-        dimensions, lambda at: F.coalesce(F.try_element_at("counts", at), F.lit(0)) / F.col("events")
-    )
+    shares = F.transform(dimensions, lambda at: F.zeroifnull(F.col("counts")[at]) / F.col("events"))
     return (
         counts.groupBy("attr", F.when(own > 0, own).otherwise(shared).alias("dimension"))
         .agg(F.sum("count").alias("count"))

@@ -1,5 +1,6 @@
 WITH changes AS (
-    SELECT *, category IS DISTINCT FROM lag(category) OVER (PARTITION BY ad_id ORDER BY seq) AS moved
+    SELECT *,
+           category IS DISTINCT FROM lag(category) OVER (PARTITION BY ad_id ORDER BY seq) AS moved
     FROM (SELECT DISTINCT ad_id, seq, category FROM ad_events)
     WHERE ad_id IS NOT NULL AND category IS NOT NULL
 ), versions AS (

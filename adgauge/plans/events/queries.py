@@ -47,7 +47,7 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def routing_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each ad is spread over the shards, since offsets order its events only within one."""
+    """Show how each ad is spread over the shards; offsets order its events only within one."""
     return quality.audit_routing(AD_MESSAGES.read(spark, data_dir))
 
 

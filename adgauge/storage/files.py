@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_DRAFT = ".draft"
+
 
 class Folder:
     """A folder on a Hadoop file system, such as HDFS, an object store or the local disk."""
@@ -27,7 +29,8 @@ class Folder:
         """The names of the folder's entries; none if it is not there."""
         if not self.exists():
             return []
-        return [entry.getPath().getName() for entry in self._file_system.listStatus(self._path)]
+        names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._path))
+        return [name for name in names if not name.endswith(_DRAFT)]
 
     def read_note(self, name: str) -> dict:
         """The content of a JSON file."""
@@ -41,7 +44,7 @@ class Folder:
         """Create a JSON file that appears whole or not at all."""
         if self.holds(name):
             raise FileExistsError(self._child(name).toString())
-        draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
+        draft = self._child(f"{name}.{uuid.uuid4().hex}{_DRAFT}")
         stream = self._file_system.create(draft, False)
         try:
             stream.write(json.dumps(note, sort_keys=True).encode())

@@ -65,8 +65,8 @@ class SlidingEngagementJob(AggregateJob):
 
     def _writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         untimely = self._judged_events(messages).where("reason IS NOT NULL")
-        side_table = untimely.writeStream.format("parquet").option("path", f"{self.output}/untimely")
-        return {**super()._writers(messages), "untimely": side_table}
+        writer = untimely.writeStream.format("parquet").option("path", f"{self.output}/untimely")
+        return {**super()._writers(messages), "untimely": writer}
 
     def _aggregate(self, messages: DataFrame) -> DataFrame:
         # One timely event can be ahead of the clock by the tolerance, and the next as far behind.

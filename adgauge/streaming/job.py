@@ -90,17 +90,18 @@ class StreamJob(ABC):
         names = [field.name for field in fields(self) if field.name not in _FREE_TO_CHANGE]
         settings = job | {name: getattr(self, name) for name in names}
         checkpoint, output = Folder(self.spark, self.checkpoint), Folder(self.spark, self.output)
-        if checkpoint.holds(_JOB_NOTE):
-            saved = checkpoint.read_note(_JOB_NOTE)
-            if saved != settings:
-                raise ValueError(f"{self.checkpoint} was saved with {saved}, not {settings}")
-            return
-        if not output.names():
+        is_restart = checkpoint.holds(_JOB_NOTE)
+        if not is_restart and not output.names():
             output.write_note(_JOB_NOTE, job)
-        is_own = output.holds(_JOB_NOTE) and output.read_note(_JOB_NOTE) == job
-        if not is_own or (output.names() != [_JOB_NOTE] and not self.replaces_output):
+        if not output.holds(_JOB_NOTE) or output.read_note(_JOB_NOTE) != job:
+            raise ValueError(f"{self.output} is not this job's output")
+        if is_restart:
+            if (saved := checkpoint.read_note(_JOB_NOTE)) != settings:
+                raise ValueError(f"{self.checkpoint} was saved with {saved}, not {settings}")
+        elif self.replaces_output or output.names() == [_JOB_NOTE]:
+            checkpoint.write_note(_JOB_NOTE, settings)
+        else:
             raise ValueError(f"{self.output} is in use; give its checkpoint or an empty folder")
-        checkpoint.write_note(_JOB_NOTE, settings)
 
 
 @dataclass

@@ -18,7 +18,7 @@ ARCHIVE_SCHEMA = f"{AD_EVENTS.schema}, shard_no bigint, msg_offset bigint, arriv
 
 @dataclass(kw_only=True)
 class LandingJob(EventJob):
-    """Store each position of the topic once: in `events`, by date of arrival, or in `quarantine`."""
+    """Store each position of the topic once, in `events` by date of arrival or in `quarantine`."""
 
     def __post_init__(self) -> None:
         super().__post_init__()

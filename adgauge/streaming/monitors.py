@@ -75,7 +75,7 @@ class AdStatusJob(CountWindowJob):
 
 @dataclass(kw_only=True)
 class BaselineAlertJob(CountWindowJob):
-    """Add each closed window to the table `alerts`, flagged if it is far below its ad's usual level.
+    """Add each closed window to the table `alerts`, flagged if far below its ad's usual level.
 
     The level is the ad's mean score in an archive, given `min_archive_events` there.
     """

@@ -130,7 +130,7 @@ class SessionJob(EventJob):
 def _advance_visits(
     events: DataFrame, still_open: DataFrame, gap_us: int, now_us: int
 ) -> DataFrame:
-    """The visits of the open sessions and of the new events. Having no arrival, those sort first."""
+    """The open visits, which lack an arrival and so sort first, continued with the new events."""
     arrival = F.col("arrived_at")
     singles = (
         with_viewer(events)

@@ -17,8 +17,8 @@ TOPIC_START_MS = ARCHIVE_START_MS + 5 * DAY_MS
 LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
 
 # The last two ads sort one way by code point and the other way in UTF-16.
-ADS = ["big"] * 8 + ["dull"] * 4 + ["a:b", "", " big", "BIG", "～", "\U0001f600"]
-CATEGORIES = ["news"] * 6 + ["sports"] * 3 + ["café", "café", "", "kids (6-12)", "all"]
+ADS = ["big"] * 8 + ["dull"] * 4 + ["a:b", "", " big", "BIG", "\uff5e", "\U0001f600"]
+CATEGORIES = ["news"] * 6 + ["sports"] * 3 + ["caf\u00e9", "cafe\u0301", "", "kids (6-12)", "all"]
 VIEWERS = ["bot"] * 12 + ["", "big", " ", *(f"v{number}" for number in range(20))]
 PAUSES_MS = [0] * 30 + [1, 1000, 10_000, 10_001, MINUTE_MS] * 6 + [10 * MINUTE_MS, 30 * MINUTE_MS]
 DELAYS_MS = [0] * 8 + [1000, 1001, -1, 600_000, 600_001, -600_000, -600_001, DAY_MS, DAY_MS + 1]
@@ -35,11 +35,11 @@ MALFORMED = [
     "9223372036854775807,ad,news,v",
     "-9223372036854775808,ad,news,v",
     "1_000,ad,news,v",
-    "١,ad,news,v",
+    "\u0661,ad,news,v",
     "1,ad,news,v,,x",
     "1,ad,news,v, ",
     "1,ad,news,v,1e",
-    "1,ad,news,v, 1",
+    "1,ad,news,v,\u00a01",
     '1,"a,b",news,v',
 ]
 
@@ -103,7 +103,8 @@ def _messages(rng: random.Random) -> list[tuple]:
     for number, arrival_ms in enumerate(_arrivals(rng, TOPIC_START_MS, 2500)):
         ad = _rarely(rng, rng.choice(ADS), [f"new{number % 5}"])
         event_ms = arrival_ms - rng.choice(DELAYS_MS)
-        stamp = _rarely(rng, event_ms, [f" {event_ms}.9\t", "+1.7E12d", "-3.5", "9.2e18", ".5"], 0.1)
+        odd_stamps = [f" {event_ms}.9\t", "+1.7E12d", "-3.5", "9.2e18", ".5"]
+        stamp = _rarely(rng, event_ms, odd_stamps, 0.1)
         share = str(_watched(rng, ad)).replace("nan", "NaN").replace("inf", "Infinity")
         tail = rng.choice(["", ",,", ",-1f"]) if share == "-1" else f",{share}"
         payload = f"{stamp},{ad},{rng.choice(CATEGORIES)},{rng.choice(VIEWERS)}{tail}"
@@ -114,7 +115,8 @@ def _messages(rng: random.Random) -> list[tuple]:
         offsets[shard] += _rarely(rng, 1, [2, 40])
         offset = offsets[shard] - _rarely(rng, 0, [1, 2, 41, 700], 0.08)
         arrival = at(arrival_ms, _rarely(rng, 0, [1, 999]))
-        rows.append((number**3 - 50, shard, offset, _rarely(rng, ad, [None, "x"]), payload, arrival))
+        key = _rarely(rng, ad, [None, "x"])
+        rows.append((number**3 - 50, shard, offset, key, payload, arrival))
     return rows
 
 

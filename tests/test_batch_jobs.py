@@ -61,7 +61,8 @@ def test_a_replay_replaces_the_single_report_file(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("kind", "name"), [(DailyEngagement, "engagement_job_daily"), (DailyTotals, "daily_totals_upsert")]
+    ("kind", "name"),
+    [(DailyEngagement, "engagement_job_daily"), (DailyTotals, "daily_totals_upsert")],
 )
 def test_interrupted_and_repeated_days_equal_one_run(spark, awkward_dir, tmp_path, kind, name):
     archive = AD_EVENTS.read(spark, awkward_dir)

@@ -52,7 +52,8 @@ def log_loss(outcomes: pd.Series, probability) -> float:
 def test_the_click_model_beats_a_constant_on_later_watches(spark, large_sample_dir):
     scored = predictions(queries.click_model, spark, large_sample_dir, LATER_WATCHES)
     clicked, probability = scored.clicked, scored.click_probability
-    area_under_curve = (probability.rank()[clicked].mean() - (clicked.sum() + 1) / 2) / sum(~clicked)
+    unclicked_below = probability.rank()[clicked].mean() - (clicked.sum() + 1) / 2
+    area_under_curve = unclicked_below / sum(~clicked)
     assert area_under_curve >= 0.68
     assert log_loss(clicked, probability) <= 0.96 * log_loss(clicked, clicked.mean())
 
@@ -68,7 +69,8 @@ def test_a_saved_click_model_scores_known_and_unknown_viewers(spark, tmp_path):
     trained = ClickModel.train(events_frame(spark, history), str(tmp_path))
     viewers = ["bored", "unknown", "keen"]
     watches = events_frame(spark, [event(n, "new", viewer=name) for n, name in enumerate(viewers)])
-    scores = rows_of(ClickModel.load(spark, str(tmp_path)).score(watches), "click_probability", "attr")
+    loaded = ClickModel.load(spark, str(tmp_path))
+    scores = rows_of(loaded.score(watches), "click_probability", "attr")
     assert scores == rows_of(trained.score(watches), "click_probability", "attr")
     assert [name for _, name in scores] == viewers
 
@@ -85,10 +87,12 @@ def test_the_forecast_copes_with_awkward_windows(spark, awkward_dir):
 
 
 def test_a_forecast_does_not_look_at_its_own_window_or_later_ones(spark):
+    schema = "ad_id string, window_no bigint, score_sum double, event_count bigint"
+
     def first_forecast(later_sum):
         sums = [0.0, 0.0, 0.0, math.nan, 9.0, 9.0, 9.0] * 3 + [later_sum] * 2
         rows = [("A", number, score_sum, 10) for number, score_sum in enumerate(sums)]
-        windows = frame(spark, rows, "ad_id string, window_no long, score_sum double, event_count long")
+        windows = frame(spark, rows, schema)
         return rows_of(forecast_low_windows(windows, F.col("window_no") < 21))[0]
 
     dull, engaged = first_forecast(0.0), first_forecast(9.0)
@@ -123,7 +127,7 @@ def test_segment_distances_are_exact_on_awkward_rows(spark, awkward_dir):
 
 
 def test_viewers_with_equal_shares_are_in_one_segment(spark):
-    seen = [("few", category) for category in "abb"] + [("many", category) for category in "abb" * 7]
+    seen = [*itertools.product(["few"], "abb"), *itertools.product(["many"], "abb" * 7)]
     seen += [("curious", f"rare{number}") for number in range(100)]
     rows = [event(n, viewer=viewer, category=category) for n, (viewer, category) in enumerate(seen)]
     segments = dict(rows_of(segment_viewers(events_frame(spark, rows)), "attr", "segment"))
@@ -156,7 +160,7 @@ def test_recommendations_are_varied_and_hit(spark, request, folder):
     assert len({ad for _, ad in recommended}) >= 2 * len({ad for _, ad in popular})
 
 
-def test_recommendations_for_viewers_who_have_seen_nearly_everything(spark, awkward_dir, tiny_slices):
+def test_recommendations_when_nearly_everything_was_seen(spark, awkward_dir, tiny_slices):
     checked_recommendations(spark, awkward_dir)
 
 

@@ -87,8 +87,8 @@ def test_no_task_gets_a_group_that_holds_a_third_of_the_rows(spark, set_conf, po
     set_conf(MIN_SLICE_SETTING, 100)
     set_conf("spark.sql.shuffle.partitions", 16)
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
-    rows = spark.range(60_000).selectExpr("if(id % 3 = 0, -1, id) AS key", f"{position} AS position")
-    numbered = ordered.scan(rows, ["key"], ["position"], {"number": ordered.row_number()})
+    rows = spark.range(60_000).selectExpr("if(id % 3 = 0, -1, id) AS key", f"{position} AS seq")
+    numbered = ordered.scan(rows, ["key"], ["seq"], {"number": ordered.row_number()})
     assert largest_task_share(numbered, "number") < 0.15
     assert rows_of(numbered.where("key = -1"), "number") == [(n,) for n in range(1, 20_001)]
 

@@ -42,7 +42,8 @@ def test_large_ads_cost_one_more_read_of_two_columns(spark, sample_dir, plan_of,
 
 
 def test_top_ads_are_limited_before_their_shuffle(spark, sample_dir, plan_of):
-    assert re.search("WindowGroupLimit .* Partial", plan_of(top_ads(AD_EVENTS.read(spark, sample_dir))))
+    plan = plan_of(top_ads(AD_EVENTS.read(spark, sample_dir)))
+    assert re.search("WindowGroupLimit .* Partial", plan)
 
 
 def test_attribution_needs_no_join(spark, sample_dir, plan_of):

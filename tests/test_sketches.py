@@ -59,7 +59,7 @@ def test_reach_is_within_a_few_percent(spark, request, folder):
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "crowded_dir"])
 def test_delay_quantiles_are_within_half_a_percent_of_their_rank(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    exact = {row["hour_start"]: row["delays"] for row in run_sql(data_dir, SORTED_DELAYS).to_pylist()}
+    exact = dict(row.values() for row in run_sql(data_dir, SORTED_DELAYS).to_pylist())
     hours = approx_delay_quantiles(spark, data_dir).toArrow().to_pylist()
     assert len(hours) == len(exact)
     for hour in hours:
@@ -75,8 +75,8 @@ def test_delay_quantiles_are_within_half_a_percent_of_their_rank(spark, request,
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_heavy_ads_of_the_topic(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    counts = run_sql(data_dir, EVENTS_PER_AD).to_pydict()
-    assert_heavy_ads(approx_heavy_ads(spark, data_dir).collect(), dict(zip(*counts.values())))
+    counts = dict(row.values() for row in run_sql(data_dir, EVENTS_PER_AD).to_pylist())
+    assert_heavy_ads(approx_heavy_ads(spark, data_dir).collect(), counts)
 
 
 def test_heavy_ads_among_far_more_ads_than_counters(spark, tmp_path):

@@ -1,4 +1,4 @@
-"""Tables must survive repeated and interrupted steps, and must remove nothing that is not theirs."""
+"""Tables must survive repeated and interrupted steps, and remove nothing that is not theirs."""
 
 import datetime
 from types import SimpleNamespace

@@ -122,9 +122,12 @@ def test_a_job_refuses_foreign_output_and_changed_settings(spark, tmp_path):
     deliver(job, example_messages())
     with pytest.raises(ValueError, match="was saved with"):
         deliver(new_job(AdStatusJob, spark, tmp_path, window_size=4), [])
-    for kind in (AdStatusJob, EngagementJob):
-        with pytest.raises(ValueError, match="is in use"):
-            deliver(kind(spark, job.output, f"{tmp_path}/second-checkpoint"), [])
+    with pytest.raises(ValueError, match="is in use"):
+        deliver(AdStatusJob(spark, job.output, f"{tmp_path}/second-checkpoint"), [])
+    with pytest.raises(ValueError, match="not this job's output"):
+        deliver(EngagementJob(spark, job.output, f"{tmp_path}/second-checkpoint"), [])
+    with pytest.raises(ValueError, match="not this job's output"):
+        deliver(AdStatusJob(spark, f"{tmp_path}/elsewhere", job.checkpoint, window_size=3), [])
     assert job.result().count() == 3
 
 
