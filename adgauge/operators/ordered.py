@@ -176,15 +176,20 @@ def _number_slices(
 
     This is a binary search with one projection per step, which keeps it in generated code.
     """
+    # As a subquery the cuts stay out of the plan's text, which Spark renders again and again.
+    as_json = hashed.sparkSession.sql("VALUES (?) AS t(cuts)", [f"[{','.join(cuts)}]"])
     cut_type = ArrayType(hashed.select(_GROUP, *order).schema)
-    sorted_cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type))
-    start = {_SLICE: F.lit(0), "_place": F.when(is_cut, F.struct(_GROUP, *order))}
+    sorted_cuts = as_json.select(F.sort_array(F.from_json("cuts", cut_type))).scalar()
+
+    start = {"_below": F.lit(0), "_place": F.when(is_cut, F.struct(_GROUP, *order))}
     rows = hashed.withColumns(start)
-    below, place = F.col(_SLICE), F.col("_place")
+    below, place = F.col("_below"), F.col("_place")
     for power in reversed(range(len(cuts).bit_length())):
         passed = F.get(sorted_cuts, below + (2**power - 1)) < place
-        rows = rows.withColumn(_SLICE, F.when(passed, below + 2**power).otherwise(below))
-    return rows.drop("_place")
+        rows = rows.withColumn("_below", F.when(passed, below + 2**power).otherwise(below))
+    # The optimizer traces a join key to its source by substituting each step into the next, which
+    # takes time exponential in their number. It stops at a generator.
+    return rows.withColumn(_SLICE, F.explode(F.array(below))).drop(*start)
 
 
 def _scan_whole_groups(

@@ -1,12 +1,15 @@
 """Properties of the physical plans that matter on a large cluster."""
 
 import re
+import time
 
 import pytest
 
 from adgauge.analytics.ads import top_ads
 from adgauge.analytics.viewers import attribute_clicks
+from adgauge.operators import ordered
 from adgauge.operators.messages import to_events
+from adgauge.operators.skew import MIN_SLICE_SETTING
 from adgauge.plans.windows.queries import engaged_windows
 from adgauge.sources.catalog import AD_EVENTS, AD_MESSAGES
 
@@ -50,3 +53,12 @@ def test_attribution_needs_no_join(spark, sample_dir, plan_of):
     plan = plan_of(attribute_clicks(AD_EVENTS.read(spark, sample_dir)))
     assert plan.count("Exchange") == 1
     assert "Join" not in plan
+
+
+def test_planning_stays_quick_with_as_many_slices_as_on_a_cluster(spark, plan_of, set_conf):
+    set_conf(MIN_SLICE_SETTING, 2)
+    set_conf("spark.sql.shuffle.partitions", 2000)
+    numbered = ordered.scan(spark.range(20_000), [], ["id"], {"number": ordered.row_number()})
+    started = time.monotonic()
+    assert len(plan_of(numbered)) < 200_000
+    assert time.monotonic() - started < 30
