@@ -45,30 +45,29 @@ def change_points(windows: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """The split of each ad's windows into two levels that explains most of their variance.
 
     Of splits that are within `tolerance` of the best, the earliest wins, so that rounding does not
-    decide between them.
+    decide between them. Each side is summed from its own end: subtracting one from the total would
+    let a single absurd reading wipe out the other.
     """
-    sums = {
-        "before": ordered.row_number(),
-        "windows": ordered.group_sum(F.lit(1)),
-        "sum_before": ordered.running_sum("avg_score"),
-        "sum_of_all": ordered.group_sum("avg_score"),
-        "change_window": ordered.following("window_no"),
-    }
-    before, after = F.col("before"), F.col("windows") - F.col("before")
-    avg_before = mean_score("sum_before", before)
-    avg_after = mean_score(F.col("sum_of_all") - F.col("sum_before"), after)
-    gain = before / F.col("windows") * after * F.pow(avg_before - avg_after, 2)
+    means = _finite_means(windows).withColumn("newest_first", -F.col("window_no"))
+    from_here_on = {"after": ordered.row_number(), "sum_after": ordered.running_sum("avg_score")}
+    before, after = F.col("before"), F.col("after")
+    avg_before, avg_after = mean_score("sum_before", before), mean_score("sum_after", after)
+    gain = before / (before + after) * after * F.pow(avg_before - avg_after, 2)
     splits = ordered.scan(
-        _finite_means(windows), ["ad_id"], ["window_no"], sums, {"best": ordered.group_max(gain)}
+        materialize(ordered.scan(means, ["ad_id"], ["newest_first"], from_here_on)),
+        ["ad_id"],
+        ["window_no"],
+        {"before": ordered.sum_before(F.lit(1)), "sum_before": ordered.sum_before("avg_score")},
+        {"best": ordered.group_max(gain)},
     )
     return (
         splits.where(gain >= F.col("best") - tolerance)
         .groupBy("ad_id")
         .agg(
-            F.max("windows").alias("windows"),
-            F.min("change_window").alias("change_window"),
-            F.min_by(avg_before, before).alias("avg_before"),
-            F.min_by(avg_after, before).alias("avg_after"),
+            F.max(before + after).alias("windows"),
+            F.min("window_no").alias("change_window"),
+            F.min_by(avg_before, "window_no").alias("avg_before"),
+            F.min_by(avg_after, "window_no").alias("avg_after"),
         )
     )
 

@@ -22,7 +22,7 @@ def store_window_summaries(
         "ad_id", "window_no", "max_event_ms", "category", "score_sum", "event_count", "last_seq"
     )
     judged = summaries.withColumn("engaged", is_engaged(mean_score(), threshold))
-    return replace_table(judged, f"{output}/summaries")
+    return replace_table(judged, output, "summaries")
 
 
 def store_daily_profiles(events: DataFrame, output: str) -> DataFrame:

@@ -13,7 +13,7 @@ def set_aside_malformed(parsed: DataFrame, output: str, strict: bool = False) ->
     """Replace `quarantine` by the malformed messages and return them; if `strict`, raise at one."""
     if strict:
         require_well_formed(parsed)
-    return replace_table(rejected(parsed), f"{output}/quarantine")
+    return replace_table(rejected(parsed), output, "quarantine")
 
 
 def ingest_messages(messages: DataFrame, output: str, strict: bool = False) -> DataFrame:
@@ -26,7 +26,7 @@ def ingest_messages(messages: DataFrame, output: str, strict: bool = False) -> D
     events = accepted(parsed).withColumns(
         {"is_click": is_click(), "arrival_date": utc_date("arrived_at")}
     )
-    return replace_table(events, f"{output}/events", ["arrival_date"])
+    return replace_table(events, output, "events", ["arrival_date"])
 
 
 def ingest_report_lines(lines: DataFrame, runs: DataFrame, output: str) -> DataFrame:
@@ -38,6 +38,6 @@ def ingest_report_lines(lines: DataFrame, runs: DataFrame, output: str) -> DataF
     rejects = dated.where("reject_reason IS NOT NULL").select(
         "line_id", "run_id", "line_text", "reject_reason"
     )
-    return replace_table(rejects, f"{output}/quarantine").unionByName(
-        replace_table(typed, f"{output}/lines"), allowMissingColumns=True
+    return replace_table(rejects, output, "quarantine").unionByName(
+        replace_table(typed, output, "lines"), allowMissingColumns=True
     )

@@ -6,8 +6,8 @@ from adgauge.functions.scoring import ENGAGEMENT_THRESHOLD
 from adgauge.jobs.ingest import set_aside_malformed
 from adgauge.operators.count_windows import WINDOW_SIZE, complete_windows
 from adgauge.operators.messages import accepted, parse_messages, without_spare_text
-from adgauge.operators.report import latency_report, write_report_file
-from adgauge.storage.tables import replace_table
+from adgauge.operators.report import latency_report, report_line
+from adgauge.storage.tables import replace_table, replace_text_file
 from adgauge.storage.workspace import materialize
 
 
@@ -21,11 +21,12 @@ def replay_engagement(
     """Replace the table `report`, its text file in `lines`, and `quarantine`; return the report.
 
     The clock is the arrival of a window's last event, so a replay always gives the same report.
+    One task writes the file, which has at most one short line per `window_size` messages.
     """
     parsed = materialize(without_spare_text(parse_messages(messages)).drop("attr"))
     set_aside_malformed(parsed, output, strict)
     windows = complete_windows(accepted(parsed), window_size)
     rows = latency_report(windows, "last_arrived_at", threshold, keep=["ad_id", "window_no"])
-    report = replace_table(rows, f"{output}/report")
-    write_report_file(report, f"{output}/lines")
+    report = replace_table(rows, output, "report")
+    replace_text_file(report.select(report_line()), output, "lines")
     return report

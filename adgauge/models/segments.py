@@ -47,13 +47,16 @@ def _share_vectors(counts: DataFrame) -> DataFrame:
 
 
 def _with_distance(viewers: DataFrame, counts: DataFrame) -> DataFrame:
-    """Distances over the real categories, as |v|^2 - 2 v.c + |c|^2, from non-zero shares alone."""
+    """Distances over the real categories, as |v|^2 - 2 v.c + |c|^2, from non-zero shares alone.
+
+    The two broadcast tables have one row per segment.
+    """
     shares = counts.join(viewers, "attr").withColumn("share", F.expr("count / events"))
     sizes = viewers.groupBy("segment").agg(F.count("*").alias("viewers"))
     centres = materialize_table(
         shares.groupBy("segment", "category")
         .agg(F.sum("share").alias("share_sum"))
-        .join(sizes, "segment")
+        .join(F.broadcast(sizes), "segment")
         .selectExpr("segment", "category", "share_sum / viewers AS centre")
     )
     lengths = centres.groupBy("segment").agg(F.expr("sum(centre * centre) AS centre_part"))
@@ -61,7 +64,7 @@ def _with_distance(viewers: DataFrame, counts: DataFrame) -> DataFrame:
         shares.join(centres, ["segment", "category"])
         .groupBy("attr", "events", "segment")
         .agg(F.expr("sum(share * (share - 2 * centre)) AS own_part"))
-        .join(lengths, "segment")
+        .join(F.broadcast(lengths), "segment")
         .selectExpr(
             "attr", "events", "segment", "greatest(own_part + centre_part, 0) AS squared_distance"
         )

@@ -49,7 +49,7 @@ def row_number() -> Measure:
 
 def running_sum(value: ColumnOrName) -> Measure:
     """The sum up to and including the row."""
-    return _running(F.sum, value, lambda here, before: F.coalesce(here + before, here, before))
+    return _running(F.sum, value, _add)
 
 
 def running_max(value: ColumnOrName) -> Measure:
@@ -62,6 +62,11 @@ def running_min(value: ColumnOrName) -> Measure:
     return _running(F.min, value, F.least)
 
 
+def sum_before(value: ColumnOrName) -> Measure:
+    """The sum over the rows before the row."""
+    return _running(F.sum, value, _add, last_row=-1)
+
+
 def max_before(value: ColumnOrName) -> Measure:
     """The largest non-null value before the row."""
     return _running(F.max, value, F.greatest, last_row=-1)
@@ -115,6 +120,10 @@ def scan(
     return sliced.drop(_GROUP, _SLICE, _COPY)
 
 
+def _add(here: Column, before: Column) -> Column:
+    return F.coalesce(here + before, here, before)
+
+
 def _running(
     aggregate: Callable, value: ColumnOrName, combine: Callable, last_row: int = 0
 ) -> Measure:

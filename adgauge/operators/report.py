@@ -50,15 +50,6 @@ def report_line() -> Column:
     return F.format_string(LINE_FORMAT, *LINE_FIELDS).alias("report_line")
 
 
-def write_report_file(report: DataFrame, path: str) -> None:
-    """Write the report as the single text file of the folder `path`, replacing an earlier one.
-
-    Only finished lines, one per engaged window, reach the writing task. `coalesce` would pull the
-    work before them into that task too.
-    """
-    report.select(report_line()).repartition(1).write.mode("overwrite").text(path)
-
-
 def parse_report_lines(lines: DataFrame) -> DataFrame:
     """Add `latency_ms`, `category`, `avg_score` and `second_of_day` from `line_text`.
 

@@ -1,4 +1,4 @@
-"""Three ways to write a Parquet table in numbered steps, each safe to repeat.
+"""Writing tables: whole, or in numbered steps that are each safe to repeat.
 
 Spark reruns a micro-batch that was interrupted, and a scheduler reruns a failed load. A step
 that is written twice under the same number has the effect of being written once. Each table has
@@ -26,12 +26,34 @@ def create_table(rows: DataFrame, path: str) -> DataFrame:
     return _read_back(rows, path)
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write `rows` in place of the table at `path` and return what is stored."""
+def replace_table(
+    rows: DataFrame, output: str, name: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Write `rows` in place of an earlier run's table `name`, and return what is stored."""
+    path = _claim(rows.sparkSession, output, name)
     _overwrite(rows, path, partition_by)
     return _read_back(rows, path)
 
 
+def replace_text_file(lines: DataFrame, output: str, name: str) -> None:
+    """Write one text column as the only file of the folder `name`, in place of an earlier run's.
+
+    Only finished lines reach the writing task. `coalesce` would pull the work before them into that
+    task too.
+    """
+    _overwrite(lines.repartition(1), _claim(lines.sparkSession, output, name), file_format="text")
+
+
+def _claim(spark: SparkSession, output: str, name: str) -> str:
+    """The path of a table to replace. A folder that did not start as such a table is refused."""
+    folder, note, path = Folder(spark, output), f"_{name}.table.json", f"{output}/{name}"
+    if not folder.holds(note):
+        if folder.holds(name):
+            raise FileExistsError(f"{path} was not written by this job and will not be replaced")
+        folder.write_note(note, {})
+    return path
+
+
 def _read_back(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 

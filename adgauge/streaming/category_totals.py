@@ -11,6 +11,7 @@ from adgauge.operators.profiles import category_entries
 from adgauge.operators.report import keep_engaged
 from adgauge.operators.rollup import TOTALS, keep_summable, roll_up
 from adgauge.storage.tables import UpsertTable, VersionedTable
+from adgauge.storage.workspace import cached
 from adgauge.streaming.engagement import WindowSummaryJob
 from adgauge.streaming.job import EventJob
 
@@ -73,22 +74,30 @@ class CategoryTotalsJob(EventJob):
 
     def _process(self, events: DataFrame, batch_no: int) -> None:
         timed = events.withColumn("profile_start", period_start("arrived_at", self.profile_ms))
-        entries = category_entries(
-            timed.withColumn("profile_date", utc_date("profile_start")),
-            ["profile_date", "profile_start"],
-        ).withColumn("first_batch", F.lit(batch_no))
-        merged = self.profiles.upsert(entries.drop("first_ad_id"), batch_no, _merge_flat_profiles)
-
-        # The batch brings points and events; the merged profiles bring their count and times.
-        holders = merged.selectExpr(
-            "category", "max_event_ms", f"int(first_batch = {batch_no}) AS profiles"
-        )
-        parts = self.totals.read(before=batch_no)
-        for more in (entries, holders):
-            parts = parts.unionByName(more, allowMissingColumns=True)
-        parts = parts.withColumn("turn", F.struct(F.isnull("first_ad_id"), "first_seq"))
-        totals = roll_up(parts, ["category"], "turn", ["first_ad_id"], ["profiles", *TOTALS])
-        self.totals.commit(totals, batch_no)
+        dated = timed.withColumn("profile_date", utc_date("profile_start"))
+        with cached(category_entries(dated, ["profile_date", "profile_start"])) as entries:
+            changes = entries.drop("first_ad_id").withColumn("first_batch", F.lit(batch_no))
+            profiles = self.profiles.upsert(changes, batch_no, _merge_flat_profiles)
+            stored = self.totals.read(before=batch_no)
+            self.totals.commit(_add_to_totals(stored, entries, profiles, batch_no), batch_no)
+
+
+def _add_to_totals(
+    stored: DataFrame, entries: DataFrame, profiles: DataFrame, batch_no: int
+) -> DataFrame:
+    """The totals after a batch, whose `entries` bring points and events.
+
+    The `profiles` that it touched are counted where an entry is new to them. They can also raise
+    the time of a category that the batch itself does not hold.
+    """
+    holders = profiles.selectExpr(
+        "category", "max_event_ms", f"int(first_batch = {batch_no}) AS profiles"
+    )
+    parts = stored.unionByName(entries, allowMissingColumns=True)
+    parts = parts.unionByName(holders, allowMissingColumns=True)
+    # The first ad comes from the stored total, which has no `first_seq`, or else from an entry.
+    in_turn = parts.withColumn("turn", F.struct(F.isnull("first_ad_id"), "first_seq"))
+    return roll_up(in_turn, ["category"], "turn", ["first_ad_id"], ["profiles", *TOTALS])
 
 
 def _merge_flat_profiles(stored: DataFrame, entries: DataFrame) -> DataFrame:

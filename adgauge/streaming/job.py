@@ -106,7 +106,10 @@ class StreamJob(ABC):
 
 @dataclass
 class AggregateJob(StreamJob):
-    """A job that stores the rows of a streaming aggregation as they change."""
+    """A job that stores the rows of a streaming aggregation as they change.
+
+    Malformed messages are skipped; the landing job is the one to keep a record of them.
+    """
 
     output_mode: ClassVar[str] = "update"
 

@@ -47,6 +47,15 @@ def test_strict_mode_leaves_the_earlier_output_as_it_was(spark, tmp_path, job):
     assert set(tmp_path.rglob("*")) == files
 
 
+def test_a_folder_that_the_job_did_not_write_is_not_replaced(spark, tmp_path):
+    precious = tmp_path / "events" / "notes.txt"
+    precious.parent.mkdir()
+    precious.write_text("keep")
+    with pytest.raises(FileExistsError):
+        ingest_messages(messages_frame(spark, example_messages()), str(tmp_path))
+    assert precious.read_text() == "keep"
+
+
 def test_a_replay_replaces_the_single_report_file(spark, tmp_path):
     messages = messages_frame(spark, [*example_messages(), BROKEN])
 

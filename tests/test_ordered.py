@@ -58,6 +58,7 @@ def test_every_measure_equals_the_plain_window_function(skewed, set_conf, slice_
         "sum": (ordered.running_sum("value"), F.sum("value").over(window)),
         "max": (ordered.running_max("value"), F.max("value").over(window)),
         "min": (ordered.running_min("value"), F.min("value").over(window)),
+        "sum_before": (ordered.sum_before("value"), F.sum("value").over(before)),
         "max_before": (ordered.max_before("value"), F.max("value").over(before)),
         "group_sum": (ordered.group_sum("value"), F.sum("value").over(group)),
         "group_max": (ordered.group_max("value"), F.max("value").over(group)),
