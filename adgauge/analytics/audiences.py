@@ -9,7 +9,7 @@ from adgauge.functions.scoring import is_click
 from adgauge.operators.components import connected_components
 from adgauge.operators.overlap import similar_sets
 from adgauge.operators.skew import HotKeys
-from adgauge.storage.workspace import materialize_table
+from adgauge.storage.workspace import materialize
 
 # A sketch of 2^13 registers takes 8 kB at most and has a standard error of about 1%.
 SKETCH_BITS = 13
@@ -67,7 +67,7 @@ def click_links(events: DataFrame, min_clicks: int = 4) -> DataFrame:
 def click_rings(links: DataFrame) -> DataFrame:
     """Each viewer and ad in `click_links` with its ring, which is named after its smallest ad."""
     # The kind keeps a viewer apart from an ad of the same name, and sorts the ads first.
-    edges = materialize_table(
+    edges = materialize(
         links.selectExpr("'ad:' || ad_id AS node", "'viewer:' || attr AS viewer", "clicks")
     )
     members = connected_components(edges, "node", "viewer")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from adgauge.analytics.viewers import VIEWER_AND_AD, with_viewer
 from adgauge.functions.scoring import is_plausible, score
 from adgauge.operators.skew import HotKeys
-from adgauge.storage.workspace import materialize_table
+from adgauge.storage.workspace import materialize
 
 
 def adjusted_scores(events: DataFrame, sweeps: int = 10, damping: float = 10) -> DataFrame:
@@ -18,7 +18,7 @@ def adjusted_scores(events: DataFrame, sweeps: int = 10, damping: float = 10) ->
     """
     if sweeps < 1:
         raise ValueError(f"sweeps must be at least 1, not {sweeps}")
-    pairs = materialize_table(
+    pairs = materialize(
         with_viewer(events)
         .where(is_plausible())
         .groupBy(*VIEWER_AND_AD)
@@ -33,8 +33,8 @@ def adjusted_scores(events: DataFrame, sweeps: int = 10, damping: float = 10) ->
     hot_ads, hot_viewers = HotKeys(pairs, ["ad_id"]), HotKeys(pairs, ["attr"])
     with_viewer_effect = pairs.withColumn("effect", F.lit(0.0))
     for _ in range(sweeps - 1):
-        ads = materialize_table(with_viewer_effect.groupBy("ad_id").agg(effect))
-        viewers = materialize_table(hot_ads.join(pairs, ads).groupBy("attr").agg(effect))
+        ads = materialize(with_viewer_effect.groupBy("ad_id").agg(effect))
+        viewers = materialize(hot_ads.join(pairs, ads).groupBy("attr").agg(effect))
         with_viewer_effect = hot_viewers.join(pairs, viewers)
     return with_viewer_effect.groupBy("ad_id").agg(
         F.sum("events").alias("events"),

@@ -16,7 +16,7 @@ from adgauge.analytics.viewers import ATTRIBUTION_MS, VIEWER_AND_AD, is_first_co
 from adgauge.functions.clock import within
 from adgauge.operators import ordered
 from adgauge.storage.files import Folder
-from adgauge.storage.workspace import materialize_table
+from adgauge.storage.workspace import materialize
 
 # Each factor's level for a watch, and how many expected clicks its prior is worth.
 FACTORS = {
@@ -57,7 +57,7 @@ class ClickModel:
     def train(cls, events: DataFrame, path: str) -> Self:
         """Fit a model to `events` and save it in the new folder `path`."""
         spark = events.sparkSession
-        watches = materialize_table(
+        watches = materialize(
             label_watches(events).select("watched", "category", *VIEWER_AND_AD, "clicked")
         )
         clicks = F.count_if("clicked")

@@ -14,7 +14,7 @@ from adgauge.functions.clock import DAY_MS
 from adgauge.functions.scoring import is_plausible, score
 from adgauge.operators import ordered
 from adgauge.operators.ranking import top_per_group
-from adgauge.storage.workspace import materialize, materialize_table
+from adgauge.storage.workspace import materialize
 
 # The overall list; the list of a category is named by a colon and the category.
 _ALL_ADS = "all"
@@ -30,10 +30,10 @@ def recommend_ads(
     have engaged with `taste_prior` ads.
     """
     engagements = with_viewer(events).where(is_plausible() & (score() > 0))
-    pairs = materialize_table(
+    pairs = materialize(
         engagements.groupBy(*VIEWER_AND_AD).agg(F.max(F.unix_millis("arrived_at")).alias("last_ms"))
     )
-    lists = materialize_table(_ranked_lists(_describe_ads(engagements, pairs, half_life_ms)))
+    lists = materialize(_ranked_lists(_describe_ads(engagements, pairs, half_life_ms)))
     seen = materialize(pairs.join(lists, "ad_id").select("attr", "list", "rank"))
 
     taste = F.when(F.col("list") != _ALL_ADS, F.col("seen") / F.col("list_share")).otherwise(0)

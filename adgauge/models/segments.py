@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adgauge.storage.workspace import materialize, materialize_table
+from adgauge.storage.workspace import materialize
 
 # The clustering gives the commonest categories a dimension each and hashes all others into a few
 # more, so its centres stay small however many spellings there are.
@@ -15,7 +15,7 @@ SHARED_DIMENSIONS = 16
 
 def segment_viewers(events: DataFrame, segments: int = 6, seed: int = 0) -> DataFrame:
     """Each viewer's k-means `segment` and their exact squared distance to its mean."""
-    counts = materialize_table(
+    counts = materialize(
         events.where("category IS NOT NULL AND attr != ''").groupBy("attr", "category").count()
     )
     if counts.isEmpty():
@@ -24,7 +24,7 @@ def segment_viewers(events: DataFrame, segments: int = 6, seed: int = 0) -> Data
     # The block solver fails when there are fewer distinct vectors than segments.
     clustering = KMeans(k=segments, seed=seed, tol=2e-3, solver="row", predictionCol="segment")
     viewers = clustering.fit(vectors).transform(vectors).select("attr", "events", "segment")
-    return _with_distance(materialize_table(viewers), counts)
+    return _with_distance(materialize(viewers), counts)
 
 
 def _share_vectors(counts: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def _with_distance(viewers: DataFrame, counts: DataFrame) -> DataFrame:
     """
     shares = counts.join(viewers, "attr").withColumn("share", F.expr("count / events"))
     sizes = viewers.groupBy("segment").agg(F.count("*").alias("viewers"))
-    centres = materialize_table(
+    centres = materialize(
         shares.groupBy("segment", "category")
         .agg(F.sum("share").alias("share_sum"))
         .join(F.broadcast(sizes), "segment")

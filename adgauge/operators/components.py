@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adgauge.operators.skew import HotKeys
-from adgauge.storage.workspace import materialize_table
+from adgauge.storage.workspace import materialize
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     while True:
         # The large-star step leaves each edge's high end as it is, and so its hot keys too.
         hot_lows, hot_highs = HotKeys(stars, ["low"]), HotKeys(stars, ["high"])
-        stars = materialize_table(_small_star(_large_star(stars, hot_lows), hot_highs))
+        stars = materialize(_small_star(_large_star(stars, hot_lows), hot_highs))
         if _only_stars(stars):
             break
     roots = stars.selectExpr("low AS node", "low AS root").distinct()

@@ -73,12 +73,13 @@ def _meet(heads: DataFrame, ratio: Fraction) -> DataFrame:
     """Sets of comparable size whose heads meet, how often and where last; the smaller set first.
 
     An item that is in many heads all the same is split into blocks that are joined separately.
+    Spark does not see those copies in its size estimate, so it is kept from broadcasting them.
     """
     blocks = F.ceil(F.col("spread") / _SETS_PER_BLOCK)
     smaller = _side(heads.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))), "a")
     larger = _side(heads.withColumn("block", F.pmod(F.xxhash64("set"), blocks)), "b")
     return (
-        smaller.join(larger, ["item", "block"])
+        smaller.join(larger.hint("merge"), ["item", "block"])
         .where("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
         .where(f"size_a * {ratio.denominator} >= size_b * {ratio.numerator}")
         .groupBy("set_a", "set_b", "size_a", "size_b", "tail_a", "tail_b")

@@ -96,5 +96,5 @@ def _run(kind: type[StreamJob], spark: SparkSession, data_dir: str, **settings:
     job = kind(spark, f"{folder}/output", f"{folder}/checkpoint", **settings)
     if isinstance(job, NeedsArchive):
         job.use_archive(AD_EVENTS.read(spark, data_dir))
-    play_back(job, AD_MESSAGES.read(spark, data_dir), f"{folder}/topic")
+    play_back(job, AD_MESSAGES.read(spark, data_dir))
     return job.result()

@@ -10,7 +10,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site per column slows down the planning of every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

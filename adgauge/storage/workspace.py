@@ -9,6 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adgauge.storage.files import Folder
 from adgauge.storage.tables import create_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -29,20 +30,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_work_folder(spark: SparkSession, name: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{_unique(name)}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, so that every later use sees the same rows."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new folder in the shared one, which is removed again after use."""
+    shared, own = shared_folder(spark), _unique(name)
+    parent = Folder(spark, shared)
+    parent.make_subfolder(own)
+    try:
+        yield f"{shared}/{own}"
+    finally:
+        parent.discard_own(own)
 
 
-def materialize_table(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as a Parquet table, whose true size the optimizer knows.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into the shared folder, so that every later use sees the same rows.
 
-    Loops need this. A checkpoint inherits its plan's size estimate, which every join multiplies,
-    until merely computing with that number stalls the planning.
+    Unlike a checkpoint, a Parquet table is compressed, can be read by column, and tells the
+    optimizer its true size, by which it decides whether a join may broadcast it.
     """
     return create_table(rows, new_work_folder(rows.sparkSession, "table"))
 
@@ -56,6 +63,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _unique(name: str) -> str:
+    return f"{name}-{uuid.uuid4().hex}"
+
+
 def _temporary_folder(master: str) -> str:
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")

@@ -7,21 +7,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from adgauge.sources.topic import read_file_topic
+from adgauge.storage.workspace import scratch_folder
 from adgauge.streaming.job import StreamJob
 
 
 def play_back(
-    job: StreamJob, messages: DataFrame, topic: str, deliveries: int = 2
+    job: StreamJob, messages: DataFrame, deliveries: int = 2
 ) -> list[StreamingQueryProgress]:
-    """Deliver all messages to the new folder `topic` in the job's order, and run the job on them.
+    """Deliver all messages to a scratch folder in the job's order, and run the job on them.
 
     The job catches up after each delivery, so every delivery but the first is also a restart from
     the checkpoint. That keeps the order on any file system, whatever its modification times.
     """
     progress = []
-    for delivery in split_in_order(messages, job.order, deliveries):
-        delivery.write.mode("append").parquet(topic)
-        progress += job.run(read_file_topic(job.spark, topic))
+    with scratch_folder(job.spark, "topic") as topic:
+        for delivery in split_in_order(messages, job.order, deliveries):
+            delivery.write.mode("append").parquet(topic)
+            progress += job.run(read_file_topic(job.spark, topic))
     return progress
 
 

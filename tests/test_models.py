@@ -2,12 +2,14 @@
 
 import itertools
 import math
+import random
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from adgauge.functions.clock import DAY_MS
 from adgauge.models.click_rates import shrunk_click_rates
 from adgauge.models.clicks import ClickModel
 from adgauge.models.low_windows import forecast_low_windows
@@ -164,6 +166,37 @@ def test_recommendations_when_nearly_everything_was_seen(spark, awkward_dir, tin
     checked_recommendations(spark, awkward_dir)
 
 
+def test_recommendations_equal_scoring_every_pair(spark, tiny_slices):
+    rng = random.Random(6)
+    ads, weights = range(40), [1 / (ad + 1) for ad in range(40)]
+    arrivals = {
+        (f"v{viewer}", ad): rng.randrange(7 * DAY_MS)
+        for viewer in range(60)
+        for ad in rng.choices(ads, weights, k=rng.choice([1, 3, 12, 300]))
+    }
+    popularity = dict.fromkeys(ads, 0.0)
+    for (_, ad), arrival_ms in arrivals.items():
+        popularity[ad] += 0.5 ** ((max(arrivals.values()) - arrival_ms) / DAY_MS) + 1e-6
+
+    def appeal(viewer, ad):
+        same_category = ads[ad % 4 :: 4]
+        share = sum(popularity[other] for other in same_category) / sum(popularity.values())
+        seen = sum((viewer, other) in arrivals for other in same_category)
+        return popularity[ad] * (1 + seen / share)
+
+    expected = []
+    for viewer in sorted({viewer for viewer, _ in arrivals}):
+        unseen = sorted((-appeal(viewer, ad), ad) for ad in ads if (viewer, ad) not in arrivals)
+        expected += [(viewer, place, str(ad)) for place, (_, ad) in enumerate(unseen[:5], 1)]
+    categories = ["news", "sports", "all", None]
+    rows = [
+        event(n, str(ad), viewer=viewer, category=categories[ad % 4], arrival_ms=arrival_ms)
+        for n, ((viewer, ad), arrival_ms) in enumerate(arrivals.items())
+    ]
+    events = events_frame(spark, rows)
+    assert rows_of(recommend_ads(events, half_life_ms=DAY_MS, taste_prior=1)) == expected
+
+
 def test_taste_outweighs_a_small_lead_in_popularity(spark):
     seen = [("fan", "ball", "sports"), ("other", "bat", "sports")]
     seen += [(f"reader{n}", f"paper{n // 2}", "news") for n in range(20)]

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from adgauge.storage.files import Folder
 from adgauge.storage.tables import AppendTable, UpsertTable, VersionedTable
-from adgauge.storage.workspace import CHECKPOINT_SETTING, new_work_folder, shared_folder
+from adgauge.storage.workspace import (
+    CHECKPOINT_SETTING,
+    new_work_folder,
+    scratch_folder,
+    shared_folder,
+)
 from tests.builders import frame, rows_of
 from tests.failures import stop_after
 
@@ -74,6 +79,13 @@ def test_work_folders_lie_in_the_configured_folder(spark):
     assert new_work_folder(spark, "any") != new_work_folder(spark, "any")
 
 
+def test_a_scratch_folder_is_gone_after_use(spark):
+    with scratch_folder(spark, "any") as path:
+        spark.range(1).write.parquet(f"{path}/table")
+    assert not Folder(spark, path).exists()
+    assert Folder(spark, shared_folder(spark)).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=print)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

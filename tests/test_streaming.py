@@ -61,17 +61,19 @@ def test_stops_in_the_middle_of_a_batch_change_nothing(spark, awkward_dir, tmp_p
     assert_matches_sql(job.result(), awkward_dir, name)
 
 
-def test_the_engagement_job_loses_and_repeats_no_line(spark, sample_dir, tmp_path):
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_the_engagement_job_loses_and_repeats_no_line(spark, request, tmp_path, folder):
+    data_dir = request.getfixturevalue(folder)
     job = new_job(EngagementJob, spark, tmp_path, window_size=50)
     started_ms = time.time() * 1000
-    play_back_with_stops(job, AD_MESSAGES.read(spark, sample_dir))
+    play_back_with_stops(job, AD_MESSAGES.read(spark, data_dir))
     ended_ms = time.time() * 1000
 
     report = job.result()
-    expected = run_sql(sample_dir, ENGAGED_WINDOWS)
+    expected = run_sql(data_dir, ENGAGED_WINDOWS)
     assert_same_table(report.select(expected.column_names).toArrow(), expected)
     assert text_lines(job) == sorted(row[0] for row in report.select(report_line()).collect())
-    assert_matches_sql(job.quarantine.read().drop("arrived_at"), sample_dir, "ingest_rejects")
+    assert_matches_sql(job.quarantine.read().drop("arrived_at"), data_dir, "ingest_rejects")
     for row in report.collect():
         clock_ms = row.latency_ms + row.max_event_ms
         assert started_ms <= clock_ms <= ended_ms
@@ -197,11 +199,13 @@ def test_untimely_events_are_set_aside_and_move_no_watermark(spark, tmp_path):
     assert sum(row.events for row in job.result().collect()) == 2 * 4
 
 
-def test_an_experiment_measures_each_trial_over_all_messages(spark, sample_dir, tmp_path):
-    messages = AD_MESSAGES.read(spark, sample_dir)
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_an_experiment_measures_each_trial_over_all_messages(spark, request, tmp_path, folder):
+    data_dir = request.getfixturevalue(folder)
+    messages = AD_MESSAGES.read(spark, data_dir)
     trials = [Trial(50, window_tasks=2, checkpoints=2), Trial(10, window_tasks=3, checkpoints=1)]
     usual, short = run_experiment(messages, str(tmp_path), trials).sort("trial_no").collect()
-    assert usual.reported_windows == run_sql(sample_dir, ENGAGED_WINDOWS).num_rows
+    assert usual.reported_windows == run_sql(data_dir, ENGAGED_WINDOWS).num_rows
     assert short.reported_windows > usual.reported_windows
     for row in (usual, short):
         assert row.messages == messages.count()
