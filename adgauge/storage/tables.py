@@ -65,6 +65,10 @@ def _overwrite(
     writer.save(path, file_format, "overwrite", list(partition_by) or None)
 
 
+def _overwrite_partitions(rows: DataFrame, path: str, partition_by: list[str]) -> None:
+    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partition_by)
+
+
 @dataclass
 class _Table:
     """A location with a declared schema, which reads as empty until it is written."""
@@ -99,7 +103,6 @@ class AppendTable(_Table):
     With `starts_over`, step 0 takes the place of all that an earlier run wrote.
     """
 
-    partition_by: Sequence[str] = ()
     starts_over: bool = False
 
     def append(self, rows: DataFrame, step: int) -> DataFrame:
@@ -108,9 +111,9 @@ class AppendTable(_Table):
         rows = rows.selectExpr(self._columns)
         if self.starts_over and step == 0:
             numbered = rows.withColumn("batch", F.lit(step))
-            _overwrite(numbered, self.path, ["batch", *self.partition_by], self.file_format)
+            _overwrite(numbered, self.path, ["batch"], self.file_format)
         else:
-            _overwrite(rows, f"{self.path}/{name}", self.partition_by, self.file_format)
+            _overwrite(rows, f"{self.path}/{name}", file_format=self.file_format)
         return self._scan(f"{self.path}/{name}") if self._folder.holds(name) else self._empty()
 
 
@@ -120,6 +123,18 @@ class AppendText(AppendTable):
     file_format = "text"
 
 
+@dataclass
+class AppendByDate(_Table):
+    """A table divided by a date column, to whose dates each step adds a `batch=N` folder."""
+
+    date_column: str
+
+    def append(self, rows: DataFrame, step: int) -> None:
+        """Store the rows of a step, in place of an earlier attempt with the same dates."""
+        numbered = rows.selectExpr(*self._columns, f"{step} AS batch")
+        _overwrite_partitions(numbered, self.path, [self.date_column, "batch"])
+
+
 class VersionedTable(_Table):
     """A table that each step writes anew, into a `version=N` folder.
 
@@ -220,6 +235,5 @@ class UpsertTable(_Table):
         published = f"_staged/version={step}/{_PUBLISH_NOTE}"
         if step is None or self._folder.holds(published):
             return
-        writer = self._staged.read().write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, "overwrite", self.date_column)
+        _overwrite_partitions(self._staged.read(), self.path, [self.date_column])
         self._folder.write_note(published, {})

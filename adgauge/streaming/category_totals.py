@@ -101,11 +101,13 @@ def _add_to_totals(
 
 
 def _merge_flat_profiles(stored: DataFrame, entries: DataFrame) -> DataFrame:
-    merged = roll_up(
-        stored.unionByName(entries),
-        ["profile_date", "profile_start", "category"],
-        "first_batch",
-        ["first_seq", "first_batch"],
+    newest = F.max(F.max("max_event_ms")).over(Window.partitionBy("profile_start"))
+    return (
+        stored.unionByName(entries)
+        .groupBy("profile_date", "profile_start", "category")
+        .agg(
+            *(F.sum(name).alias(name) for name in TOTALS),
+            *(F.min(name).alias(name) for name in ("first_seq", "first_batch")),
+            newest.alias("max_event_ms"),
+        )
     )
-    newest = F.max("max_event_ms").over(Window.partitionBy("profile_start"))
-    return merged.withColumn("max_event_ms", newest)

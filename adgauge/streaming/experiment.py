@@ -45,7 +45,8 @@ def _measure(messages: DataFrame, output: str, trial_no: int, trial: Trial) -> D
     job = EngagementJob(
         tuned, f"{folder}/output", f"{folder}/checkpoint", window_size=trial.window_size
     )
-    batches = play_back(job, messages, trial.checkpoints)
+    progress = play_back(job, messages, trial.checkpoints)
+    batches = [trigger for trigger in progress if "addBatch" in trigger.durationMs]
 
     read = sum(batch.numInputRows for batch in batches)
     busy_s = sum(batch.batchDuration for batch in batches) / SECOND_MS

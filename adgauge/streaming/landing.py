@@ -9,7 +9,7 @@ from adgauge.functions.clock import utc_date
 from adgauge.functions.scoring import is_click
 from adgauge.operators.offsets import RANGE_SCHEMA, first_deliveries, seen_ranges, track_offsets
 from adgauge.sources.catalog import AD_EVENTS
-from adgauge.storage.tables import AppendTable
+from adgauge.storage.tables import AppendByDate
 from adgauge.storage.workspace import cached
 from adgauge.streaming.job import EventJob
 
@@ -22,8 +22,8 @@ class LandingJob(EventJob):
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        self.events = AppendTable(
-            self.spark, f"{self.output}/events", ARCHIVE_SCHEMA, ["arrival_date"]
+        self.events = AppendByDate(
+            self.spark, f"{self.output}/events", ARCHIVE_SCHEMA, "arrival_date"
         )
         self.landed_offsets = self._state_table("offsets", RANGE_SCHEMA)
 

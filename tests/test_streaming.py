@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from adgauge.functions.clock import HOUR_MS, MINUTE_MS
+from adgauge.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
+from adgauge.jobs.daily import DailyEngagement
 from adgauge.operators.report import report_line
 from adgauge.plans.sql import load_sql
 from adgauge.sources.catalog import AD_EVENTS, AD_MESSAGES
@@ -150,6 +151,17 @@ def test_jobs_that_need_the_archive_do_not_start_without_it(spark, tmp_path, kin
         deliver(new_job(kind, spark, tmp_path), [])
 
 
+def test_landed_events_feed_the_daily_job(spark, tmp_path):
+    job = new_job(LandingJob, spark, tmp_path)
+    first, second = (message(day, "1,A,c,v", arrival_ms=day * DAY_MS) for day in range(2))
+    deliver(job, [first], [second, message(2, "1,B,c,v", offset=0, arrival_ms=DAY_MS)])
+    assert len(list(Path(job.events.path).glob("arrival_date=*"))) == 2
+    assert rows_of(job.landed_offsets.read()) == [(0, 0, 1)]
+    daily = DailyEngagement(spark, f"{tmp_path}/daily", window_size=1)
+    daily.load(AD_EVENTS.read_path(spark, job.events.path), at(DAY_MS).date())
+    assert rows_of(daily.result(), "ad_id", "window_no") == [("A", 0), ("A", 1)]
+
+
 def test_an_idle_ad_is_flushed_and_forgotten(spark, tmp_path):
     job = new_job(IdleFlushJob, spark, tmp_path)
     deliver(job, [message(1, "1,A,c,v")], [message(2, "1,B,c,v", arrival_ms=6 * HOUR_MS)])
