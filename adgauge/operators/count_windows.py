@@ -2,7 +2,7 @@
 
 Spark's own windows are defined by time. A count window is found by numbering the ad's events,
 which `ordered.scan` does without putting a large ad into one task. Events without an ad belong to
-no window.
+no window. Where a function takes a `key`, another column can stand in for the ad.
 """
 
 import math
@@ -27,42 +27,40 @@ ADVANCED_SCHEMA = f"{WINDOW_SCHEMA}, changed boolean, just_closed boolean, is_la
 IDLE_SCHEMA = f"ad_id string, {SUMMARY_SCHEMA}, closed_by string"
 
 
-def number_events(events: DataFrame, order: Sequence[str] = SEQ_ORDER) -> DataFrame:
-    """Add `event_no`, the event's position among those of its ad, from 1."""
-    with_ad = events.where("ad_id IS NOT NULL")
-    return ordered.scan(with_ad, ["ad_id"], order, {"event_no": ordered.row_number()})
-
-
 def assign_windows(
-    events: DataFrame, size: int = WINDOW_SIZE, order: Sequence[str] = SEQ_ORDER
+    events: DataFrame, size: int = WINDOW_SIZE, order: Sequence[str] = SEQ_ORDER, key: str = "ad_id"
 ) -> DataFrame:
-    """Add `event_no` and `window_no`, the number of the event's window, from 0."""
+    """Add `event_no`, the event's position within its ad from 1, and its `window_no` from 0."""
     require_positive(size=size)
-    return _with_window_no(number_events(events, order), size)
+    keyed = events.where(F.isnotnull(key))
+    numbered = ordered.scan(keyed, [key], order, {"event_no": ordered.row_number()})
+    return _with_window_no(numbered, size)
 
 
 def all_windows(
     events: DataFrame,
     size: int = WINDOW_SIZE,
     order: Sequence[str] = SEQ_ORDER,
+    key: str = "ad_id",
     click_score: float = scoring.CLICK_SCORE,
 ) -> DataFrame:
     """One `WINDOW_SCHEMA` row per window, an ad's incomplete last one included.
 
     `category` is that of the last event in `order`. `max_event_ms` is at least 0.
     """
-    parts = _as_summaries(assign_windows(events, size, order), click_score)
-    return _combine(parts, ["ad_id", "window_no"])
+    parts = _as_summaries(assign_windows(events, size, order, key), click_score)
+    return _combine(parts, [key, "window_no"])
 
 
 def complete_windows(
     events: DataFrame,
     size: int = WINDOW_SIZE,
     order: Sequence[str] = SEQ_ORDER,
+    key: str = "ad_id",
     click_score: float = scoring.CLICK_SCORE,
 ) -> DataFrame:
     """One `WINDOW_SCHEMA` row per window that holds `size` events."""
-    return all_windows(events, size, order, click_score).where(F.col("event_count") == size)
+    return all_windows(events, size, order, key, click_score).where(F.col("event_count") == size)
 
 
 def sliding_windows(events: DataFrame, size: int, step: int) -> DataFrame:
@@ -86,6 +84,7 @@ def advance_windows(
     latest: DataFrame,
     size: int = WINDOW_SIZE,
     order: Sequence[str] = SEQ_ORDER,
+    key: str = "ad_id",
     click_score: float = scoring.CLICK_SCORE,
     tallies: Sequence[str] = (),
 ) -> DataFrame:
@@ -100,14 +99,14 @@ def advance_windows(
     require_positive(size=size)
     carried = latest.withColumn("weight", F.col("window_no") * size + F.col("event_count"))
     numbered = ordered.scan(
-        _continue_with(carried, events, click_score),
-        ["ad_id"],
+        _continue_with(carried, events, key, click_score),
+        [key],
         order,
         {"event_no": ordered.running_sum("weight"), "ad_events": ordered.group_sum("weight")},
     )
     return _combine(
         _with_window_no(numbered, size),
-        ["ad_id", "window_no"],
+        [key, "window_no"],
         *(f"sum({name}) AS {name}" for name in tallies),
         "count(seq) > 0 AS changed",
         f"count(seq) > 0 AND sum(event_count) = {size} AS just_closed",
@@ -124,7 +123,7 @@ def advance_idle_windows(
     is `count`, `idle`, or null for the windows to pass to the next call. Idle ads leave no trace.
     """
     require_positive(size=size)
-    parts = _continue_with(still_open, events, scoring.CLICK_SCORE)
+    parts = _continue_with(still_open, events, "ad_id", scoring.CLICK_SCORE)
     last_ms = F.unix_millis("last_arrived_at")
     wakes_up = F.unix_millis("first_arrived_at") - F.col("previous_ms") > idle_ms
     events_before = F.col("event_no") - F.col("event_count")
@@ -172,12 +171,14 @@ def _as_summaries(events: DataFrame, click_score: float) -> DataFrame:
     )
 
 
-def _continue_with(carried: DataFrame, events: DataFrame, click_score: float) -> DataFrame:
+def _continue_with(
+    carried: DataFrame, events: DataFrame, key: str, click_score: float
+) -> DataFrame:
     """Stored summaries and new events in one table, so that no join on the ad is needed.
 
     The summaries lack the events' order columns. Being null there, they sort first.
     """
-    parts = _as_summaries(events.where("ad_id IS NOT NULL"), click_score)
+    parts = _as_summaries(events.where(F.isnotnull(key)), click_score)
     return parts.withColumn("weight", F.lit(1)).unionByName(carried, allowMissingColumns=True)
 
 

@@ -7,28 +7,35 @@ however many events or profiles it stands for.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adgauge.functions.scoring import points
 
 
-def category_entries(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per group and category: its points, events, first event and newest time."""
+def category_entries(
+    events: DataFrame, keys: Sequence[str], worth: Column | None = None
+) -> DataFrame:
+    """One row per group and category: its points, events, first event and newest time.
+
+    `worth` gives an event's points, by default on the usual scale.
+    """
     return events.groupBy(*keys, "category").agg(
         F.min("seq").alias("first_seq"),
         F.min_by("ad_id", "seq").alias("first_ad_id"),
-        F.sum(points()).alias("score_sum"),
+        F.sum(points() if worth is None else worth).alias("score_sum"),
         F.count("*").alias("event_count"),
         F.greatest(F.max("event_ms"), F.lit(0)).alias("max_event_ms"),
     )
 
 
-def build_profiles(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+def build_profiles(
+    events: DataFrame, keys: Sequence[str], worth: Column | None = None
+) -> DataFrame:
     """One profile per group of `keys`. Its time is that of its newest event, and at least 0."""
     entry = F.struct("first_seq", "category", "score_sum", "event_count")
     return (
-        category_entries(events, keys)
+        category_entries(events, keys, worth)
         .groupBy(*keys)
         .agg(
             F.max("max_event_ms").alias("max_event_ms"),

@@ -70,8 +70,8 @@ class CountWindowJob(EventJob):
             self._windows.read(before=batch_no).where("is_latest"),
             self.window_size,
             TIME_ORDER if self.by_arrival_time else SEQ_ORDER,
-            self.click_score,
-            self.tallies,
+            click_score=self.click_score,
+            tallies=self.tallies,
         )
         self._publish(self._windows.commit(windows, batch_no), batch_no)
 

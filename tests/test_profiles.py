@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from adgauge.functions.scoring import points
 from adgauge.operators.count_windows import complete_windows
 from adgauge.operators.profiles import build_profiles, flatten_profiles, merge_profiles
 from adgauge.operators.rollup import roll_up, running_roll_up
@@ -26,6 +27,11 @@ def test_entries_are_in_first_seen_order_and_carry_the_profile_time(events):
     assert rows_of(flatten_profiles(build_profiles(events, ["ad_id"])), *ENTRY) == EXAMPLE_ENTRIES
 
 
+def test_profiles_on_another_scale(events):
+    profile = build_profiles(events, [], worth=points(click_points=1, full_watch_points=0))
+    assert [entry.score_sum for entry in profile.first().categories] == [2, 0, 0, 1]
+
+
 def test_merged_halves_equal_the_whole(events):
     halves = build_profiles(events.withColumn("half", F.col("seq") > 5), ["ad_id", "half"])
     merged = merge_profiles(halves, ["ad_id"], "half")

@@ -19,6 +19,7 @@ from adgauge.streaming.experiment import Trial, run_experiment
 from adgauge.streaming.job import NeedsArchive
 from adgauge.streaming.landing import LandingJob
 from adgauge.streaming.monitors import AdStatusJob, BaselineAlertJob
+from adgauge.streaming.playback import play_back
 from adgauge.streaming.viewers import ConversionJob, SessionJob
 from adgauge.streaming.window_variants import DeduplicatedEngagementJob, IdleFlushJob
 from tests.builders import KAFKA_SCHEMA, at, example_messages, frame, message, rows_of
@@ -62,6 +63,18 @@ def test_stops_in_the_middle_of_a_batch_change_nothing(spark, awkward_dir, tmp_p
     assert_matches_sql(job.result(), awkward_dir, name)
 
 
+@pytest.mark.usefixtures("tiny_slices")
+@pytest.mark.parametrize(
+    "name", ["stream_land_events", "stream_top_ads_hourly", "stream_watch_conversion"]
+)
+def test_losing_every_cached_row_changes_nothing(spark, awkward_dir, tmp_path, monkeypatch, name):
+    messages = AD_MESSAGES.read(spark, awkward_dir)
+    monkeypatch.setattr(type(messages), "persist", lambda rows: rows)
+    job = new_job(JOBS_BY_QUERY[name], spark, tmp_path)
+    play_back(job, messages)
+    assert_matches_sql(job.result(), awkward_dir, name)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_the_engagement_job_loses_and_repeats_no_line(spark, request, tmp_path, folder):
     data_dir = request.getfixturevalue(folder)
