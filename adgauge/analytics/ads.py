@@ -31,8 +31,8 @@ def ad_averages(events: DataFrame, *keys: str) -> DataFrame:
 def cube_by_day_and_category(events: DataFrame) -> DataFrame:
     """Engagement with exact ad and viewer counts at each of the four `GRAINS`.
 
-    Counting two columns distinctly in one cube would copy every event twelve times. Instead the
-    events are reduced per ad and per viewer, and only those rows are copied into the grains.
+    Counting two columns distinctly in one cube would copy every event twelve times. Here the totals
+    travel with one row per ad, day and category, and of each event only its viewer is copied.
     """
     plausible = events.where(is_plausible()).withColumn("arrival_date", utc_date("arrived_at"))
     cell = ["arrival_date", "category"]
