@@ -4,6 +4,7 @@ import argparse
 import dataclasses
 import datetime
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,8 @@ PLAIN_JOBS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments and run the command that they name."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("adgauge").setLevel(logging.INFO)
     spark = build_session(dict(setting.split("=", 1) for setting in args.conf))
     args.action(spark, args)
 

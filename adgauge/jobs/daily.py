@@ -5,6 +5,7 @@ over. Missed days are caught up in a single pass.
 """
 
 import datetime
+import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ TOTALS_SCHEMA = (
 FIRST_EVENT_DATE = datetime.date(1970, 1, 1)
 LAST_EVENT_DATE = datetime.date(2099, 12, 31)
 
+_log = logging.getLogger(__name__)
+
 
 class DailyEngagement:
     """The engagement job in daily runs, which hand each ad's open window on to the next."""
@@ -54,7 +57,7 @@ class DailyEngagement:
         if progress.get("window_size", self._size) != self._size:
             raise ValueError(f"the saved windows are of size {progress['window_size']}")
         events = _unloaded(archive, progress, through)
-        last_date = events.select(F.max("arrival_date")).first()[0]
+        last_date = _last_date(events)
         if last_date is None:
             return
         run = self._latest.next_version()
@@ -83,7 +86,7 @@ class DailyTotals:
         """Upsert the unloaded dates up to `through` into `totals`."""
         self._totals.finish()
         events = _unloaded(archive, self._totals.note(), through)
-        last_date = events.select(F.max("arrival_date")).first()[0]
+        last_date = _last_date(events)
         if last_date is None:
             return
         self._totals.upsert(
@@ -122,6 +125,12 @@ def _unloaded(archive: DataFrame, progress: dict, through: datetime.date) -> Dat
     return archive.where(wanted).withColumn("arrival_date", utc_date("arrived_at"))
 
 
+def _last_date(unloaded: DataFrame) -> datetime.date | None:
+    last_date = unloaded.select(F.max("arrival_date")).first()[0]
+    _log.info("last date to load: %s", last_date or "none, nothing is new")
+    return last_date
+
+
 def _totals_per_load(events: DataFrame) -> DataFrame:
     event_ms = F.col("event_ms")
     dated = (event_ms >= _start_ms(FIRST_EVENT_DATE)) & (

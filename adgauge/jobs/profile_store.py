@@ -1,5 +1,7 @@
 """A store of one nested category profile per ad, into which loads are folded."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ STORE_SCHEMA = (
     " categories array<struct<category: string, score_sum: bigint, event_count: bigint>>"
 )
 
+_log = logging.getLogger(__name__)
+
 
 class ProfileStore:
     """Each load makes a new version of the store. A load whose name it knows changes nothing."""
@@ -27,6 +31,7 @@ class ProfileStore:
         """Merge profiles in, after the stored ones and in order of their `profile_id`."""
         loads = self._table.note().get("loads", [])
         if load in loads:
+            _log.info("load %s is in the store already", load)
             return
         stored = self._table.read().withColumn("profile_id", F.lit(None).cast("bigint"))
         both = stored.unionByName(profiles.where("ad_id IS NOT NULL").to(stored.schema))

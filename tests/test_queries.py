@@ -1,5 +1,7 @@
 """Every ready-made query against the SQL that lies beside it."""
 
+from pathlib import Path
+
 import pytest
 
 from adgauge.plans.registry import ready_made_queries
@@ -30,3 +32,8 @@ def test_matches_sql_on_awkward_tables(spark, awkward_dir, name):
 def test_runs_on_empty_tables(spark, empty_dir, name):
     rows_without_input = {"window_setting_sweep": 16, "latency_experiment": 4}
     assert len(QUERIES[name](spark, empty_dir).collect()) == rows_without_input.get(name, 0)
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in listing] == []
