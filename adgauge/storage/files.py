@@ -42,12 +42,16 @@ class Folder:
 
     def write_note(self, name: str, note: dict) -> None:
         """Create a JSON file that appears whole or not at all."""
+        self.write_file(name, json.dumps(note, sort_keys=True).encode())
+
+    def write_file(self, name: str, content: bytes) -> None:
+        """Create a small file that appears whole or not at all."""
         if self.holds(name):
             raise FileExistsError(self._child(name).toString())
         draft = self._child(f"{name}.{uuid.uuid4().hex}{_DRAFT}")
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(json.dumps(note, sort_keys=True).encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._file_system.rename(draft, self._child(name)):
