@@ -8,9 +8,10 @@ from adgauge.operators.count_windows import WINDOW_SIZE, complete_windows
 from adgauge.operators.messages import accepted, parse_messages, without_spare_text
 from adgauge.operators.report import latency_report, report_line
 from adgauge.storage.tables import replace_table, replace_text_file
-from adgauge.storage.workspace import materialize
+from adgauge.storage.workspace import materialize, releasing_intermediates
 
 
+@releasing_intermediates
 def replay_engagement(
     messages: DataFrame,
     output: str,

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from adgauge.analytics.viewers import VIEWER_AND_AD, with_viewer
 from adgauge.functions.scoring import is_plausible, score
 from adgauge.operators.skew import HotKeys
-from adgauge.storage.workspace import materialize
+from adgauge.storage.workspace import materialize, release_all_but, releasing_intermediates
 
 
+@releasing_intermediates
 def adjusted_scores(events: DataFrame, sweeps: int = 10, damping: float = 10) -> DataFrame:
     """Fit `score = mean + ad effect + viewer effect`; an ad's adjusted score is the first two.
 
@@ -35,6 +36,7 @@ def adjusted_scores(events: DataFrame, sweeps: int = 10, damping: float = 10) ->
     for _ in range(sweeps - 1):
         ads = materialize(with_viewer_effect.groupBy("ad_id").agg(effect))
         viewers = materialize(hot_ads.join(pairs, ads).groupBy("attr").agg(effect))
+        release_all_but(pairs, viewers)
         with_viewer_effect = hot_viewers.join(pairs, viewers)
     return with_viewer_effect.groupBy("ad_id").agg(
         F.sum("events").alias("events"),

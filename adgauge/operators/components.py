@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adgauge.operators.skew import HotKeys
-from adgauge.storage.workspace import materialize
+from adgauge.storage.workspace import materialize, release_all_but, releasing_intermediates
 
 
+@releasing_intermediates
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """One row per `node` that is linked to another, with its component's smallest node as `root`.
 
@@ -24,6 +25,7 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
         # The large-star step leaves each edge's high end as it is, and so its hot keys too.
         hot_lows, hot_highs = HotKeys(stars, ["low"]), HotKeys(stars, ["high"])
         stars = materialize(_small_star(_large_star(stars, hot_lows), hot_highs))
+        release_all_but(stars)
         if _only_stars(stars):
             break
     roots = stars.selectExpr("low AS node", "low AS root").distinct()

@@ -1,11 +1,13 @@
 """The shared folder for intermediate results, which must outlive any one executor."""
 
 import atexit
+import functools
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,9 @@ from adgauge.storage.tables import create_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The tables that the innermost `releasing_intermediates` call has made, and who may remove each.
+_OWN_TABLES: ContextVar[dict[str, Folder]] = ContextVar("own_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
@@ -51,7 +56,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a Parquet table is compressed, can be read by column, and tells the
     optimizer its true size, by which it decides whether a join may broadcast it.
     """
-    return create_table(rows, new_work_folder(rows.sparkSession, "table"))
+    shared, own = shared_folder(rows.sparkSession), _unique("table")
+    parent = Folder(rows.sparkSession, shared)
+    parent.make_subfolder(own)
+    _OWN_TABLES.get({})[own] = parent
+    return create_table(rows, f"{shared}/{own}/rows")
+
+
+def releasing_intermediates(function: Callable) -> Callable:
+    """Have a function remove the tables it materialized, but for those that its result reads."""
+
+    @functools.wraps(function)
+    def call(*args, **kwargs):
+        callers_tables, result = _OWN_TABLES.get({}), None
+        token = _OWN_TABLES.set({})
+        try:
+            result = function(*args, **kwargs)
+            return result
+        finally:
+            own = _OWN_TABLES.get()
+            _OWN_TABLES.reset(token)
+            _release(own, [result] if isinstance(result, DataFrame) else [])
+            callers_tables.update(own)
+
+    return call
+
+
+def release_all_but(*needed: DataFrame) -> None:
+    """Within `releasing_intermediates`, remove the call's tables that none of `needed` reads."""
+    _release(_OWN_TABLES.get(), needed)
 
 
 @contextmanager
@@ -63,6 +96,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _release(tables: dict[str, Folder], needed: Sequence[DataFrame]) -> None:
+    if not tables:
+        return
+    read = {part for rows in needed for path in rows.inputFiles() for part in path.split("/")}
+    for name in tables.keys() - read:
+        tables.pop(name).discard_own(name)
+
+
 def _unique(name: str) -> str:
     return f"{name}-{uuid.uuid4().hex}"
 
