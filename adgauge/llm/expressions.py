@@ -17,14 +17,23 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def with_fields(rows: DataFrame, record: Column) -> DataFrame:
-    """Add the fields of a struct as columns, in place of any columns with the same names.
+def unused_name(rows: DataFrame) -> str:
+    """A name for a temporary column that cannot clash, being longer than all others."""
+    return "_" * max(map(len, rows.columns)) + "work"
+
+
+def with_evaluated(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column whose expression is evaluated once per row.
 
-    The struct passes through a generator, across which the optimizer cannot copy its expression
-    into later filters and projections.
+    It passes through a generator, across which the optimizer cannot copy it into later steps.
     """
-    holder = "_" * max(map(len, rows.columns)) + "record"
-    held = rows.withColumn(holder, F.explode(F.array(record)))
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def with_fields(rows: DataFrame, record: Column) -> DataFrame:
+    """Evaluate a struct once and add its fields, in place of any columns with the same names."""
+    holder = unused_name(rows)
+    held = with_evaluated(rows, holder, record)
     names = held.schema[holder].dataType.fieldNames()
     return held.withColumns({name: held[holder][name] for name in names}).drop(holder)
 

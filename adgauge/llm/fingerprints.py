@@ -16,7 +16,7 @@ from adgauge.llm.expressions import (
     differing_fields,
     lower_case_words,
     windows,
-    with_fields,
+    with_evaluated,
 )
 
 _GROUP_BITS = 32
@@ -128,4 +128,4 @@ def add_fingerprints(
 
     Equal texts, and so repeated rows, have equal fingerprints. A null text counts as empty.
     """
-    return with_fields(docs, F.struct(scheme.fingerprint(F.col(text_column)).alias(result_column)))
+    return with_evaluated(docs, result_column, scheme.fingerprint(F.col(text_column)))
