@@ -1,9 +1,41 @@
 """Ready-made queries that apply an operator to the whole `documents` table of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from adgauge.llm.kneser_ney import add_perplexity, keep_fluent, train_kneser_ney
 from adgauge.llm.line_rules import clean_lines
-from adgauge.llm.tables import DOCUMENTS
+from adgauge.llm.minhash import MinHash
+from adgauge.llm.near_duplicates import near_duplicate_groups
+from adgauge.llm.packing import cut_pieces, pack_pieces
+from adgauge.llm.piece_sampling import sample_pieces
+from adgauge.llm.secret_scan import scan_secrets, train_secret_forest
+from adgauge.llm.starter_findings import starter_findings
+from adgauge.llm.tables import DOCUMENTS, LABELS, labelled_sample
+
+# Bounds on the labelled documents that the quality model is fitted to. All documents are scored.
+TRUSTED_DOCUMENTS = 5000
+TRUSTED_CHARS = 16_000_000
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under 80 percent similarity of word pairs, and whether it is kept."""
+    return near_duplicate_groups(DOCUMENTS.read(spark, data_dir), MinHash(shingle_words=2))
+
+
+def document_sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sampled SentencePiece segmentation of each document, and whether it decodes to the text."""
+    sampled = sample_pieces(DOCUMENTS.read(spark, data_dir), verify=True)
+    n_pieces = F.array_size("piece_ids").cast("bigint").alias("n_pieces")
+    return sampled.select("doc_id", n_pieces, "piece_ids", "lossless")
+
+
+def document_perplexities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of well-rated ones, and whether it is low enough."""
+    docs = DOCUMENTS.read(spark, data_dir)
+    good = LABELS.read(spark, data_dir).where("quality = 1").selectExpr("doc_id", "1 AS label")
+    model = train_kneser_ney(labelled_sample(docs, good, TRUSTED_DOCUMENTS, TRUSTED_CHARS))
+    return keep_fluent(add_perplexity(docs.select("doc_id", "lang", "text"), model))
 
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,3 +55,17 @@ def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_punctuation_lines",
         "lost_share",
     )
+
+
+def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of each document's pieces in sequences of 2,048 tokens, with checksums for ids."""
+    pieces = cut_pieces(DOCUMENTS.read(spark, data_dir))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has credentials, and its text without them."""
+    forest = train_secret_forest(starter_findings(spark))
+    scanned = scan_secrets(DOCUMENTS.read(spark, data_dir), forest)
+    n_secrets = F.size("findings").cast("bigint").alias("n_secrets")
+    return scanned.select("doc_id", "n_candidates", n_secrets, "findings", "redacted_text")
