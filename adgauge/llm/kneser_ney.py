@@ -59,7 +59,7 @@ def add_perplexity(docs: DataFrame, model: KneserNeyModel) -> DataFrame:
     `n_found` counts its n-grams that the model has seen. A null or empty text is just the end token.
     Every row is kept and scored by its text alone, so copies tie.
     """
-    summed = sum_ngram_weights(docs, model.weights, model.order, "log_probability")
+    summed = sum_ngram_weights(docs, model.weights, model.order, "n_found", "log_probability")
     total = F.col("log_probability") + F.col("n_tokens") * model.per_token + model.per_text
     perplexity = F.pow(10, -total / F.col("n_tokens"))
     return summed.withColumns({"log_probability": total, "perplexity": perplexity})

@@ -74,32 +74,32 @@ def token_frequencies(docs: DataFrame) -> DataFrame:
 
 
 def sum_ngram_weights(
-    docs: DataFrame, weights: DataFrame, order: int, result: str, max_slot_bits: int = MAX_SLOT_BITS
+    docs: DataFrame, weights: DataFrame, order: int, found: str, total: str
 ) -> DataFrame:
     """Replace `text` by `n_tokens`, and by the number and total weight of its n-grams in `weights`.
 
-    These are `n_found` and `result`, over all n up to `order`. `weights` is a stored table with a
+    `found` and `total` name these, taken over all n up to `order`. `weights` is a stored table with a
     `weight` and a `frequency` per `key`. A null text counts as empty, and every row is kept.
     """
     row, asked = f"{unused_name(docs)}_row", f"{unused_name(docs)}_keys"
-    schema = f"n_tokens bigint, n_found bigint, {result} double, {asked} array<bigint>"
-    kernel = partial(SlotIndex(weights, max_slot_bits).look_up, order)
+    schema = f"n_tokens bigint, {found} bigint, {total} double, {asked} array<bigint>"
+    kernel = partial(SlotIndex(weights).look_up, order)
     looked_up = with_batch_fields(docs, schema, kernel, text_or_empty()).drop("text")
     stored = materialize(looked_up.withColumn(row, F.monotonically_increasing_id()))
 
     questions = stored.select(row, F.explode(asked).alias("key"))
     answers = HotKeys(questions, ["key"]).join(questions, weights.select("key", "weight"))
-    rest = F.struct(F.count("*").alias("n_found"), F.sum("weight").alias(result))
+    rest = F.struct(F.count("*").alias(found), F.sum("weight").alias(total))
     answered = stored.drop(asked).join(answers.groupBy(row).agg(rest.alias(asked)), row, "left")
-    totals = {name: F.col(name) + F.zeroifnull(F.col(asked)[name]) for name in ("n_found", result)}
+    totals = {name: F.col(name) + F.zeroifnull(F.col(asked)[name]) for name in (found, total)}
     return answered.withColumns(totals).drop(row, asked)
 
 
 class SlotIndex:
     """For the keys with the same leading bits: the most frequent one, and a Bloom filter of all."""
 
-    def __init__(self, weights: DataFrame, max_bits: int):
-        bits = max(1, min(max_bits, weights.count().bit_length()))
+    def __init__(self, weights: DataFrame):
+        bits = max(1, min(MAX_SLOT_BITS, weights.count().bit_length()))
         self._shift = np.uint64(64 - bits)
         marks = " | ".join(f"shiftleft(1L, int((key >> {shift}) & 63))" for shift in _FILTER_SHIFTS)
         # Frequency and then key, in one number so that Spark can aggregate without sorting.

@@ -5,13 +5,22 @@ from pyspark.sql import functions as F
 
 from adgauge.llm.kneser_ney import add_perplexity, keep_fluent, train_kneser_ney
 from adgauge.llm.line_rules import clean_lines
+from adgauge.llm.lm_scoring import (
+    add_model_scores,
+    add_subword_ids,
+    add_unigram_scores,
+    train_language_model,
+)
 from adgauge.llm.minhash import MinHash
 from adgauge.llm.near_duplicates import near_duplicate_groups
 from adgauge.llm.packing import cut_pieces, pack_pieces
 from adgauge.llm.piece_sampling import sample_pieces
 from adgauge.llm.secret_scan import scan_secrets, train_secret_forest
 from adgauge.llm.starter_findings import starter_findings
-from adgauge.llm.tables import DOCUMENTS, LABELS, labelled_sample
+from adgauge.llm.subwords import ByteBpe
+from adgauge.llm.tables import DOCUMENTS, LABELS, is_held_out, labelled_sample
+from adgauge.llm.toxicity import add_toxicity, train_toxicity
+from adgauge.storage.workspace import materialize
 
 # Bounds on the labelled documents that the quality model is fitted to. All documents are scored.
 TRUSTED_DOCUMENTS = 5000
@@ -38,6 +47,19 @@ def document_perplexities(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_fluent(add_perplexity(docs.select("doc_id", "lang", "text"), model))
 
 
+def document_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by word counts and by attention; a tenth is `held_out`."""
+    docs = DOCUMENTS.read(spark, data_dir).select("doc_id", is_held_out(10).alias("held_out"), "text")
+    baseline = add_unigram_scores(docs, docs.where("NOT held_out"))
+    tokenizer = ByteBpe()
+    encoded = materialize(add_subword_ids(docs, tokenizer).drop("text"))
+    model = train_language_model(encoded.where("NOT held_out"), tokenizer.vocabulary_size)
+    scores = add_model_scores(encoded, model).select("doc_id", "score", "n_subwords")
+    counts = ("n_tokens", "n_known", "train_tokens")
+    joined = baseline.join(scores, "doc_id", "left")
+    return joined.select("doc_id", "held_out", *counts, "base_score", "score", "n_subwords")
+
+
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, the lines that each rule removes, and whether it is kept."""
     docs = DOCUMENTS.read(spark, data_dir)
@@ -57,6 +79,14 @@ def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has seen no label of the `held_out` fifth."""
+    docs, held_out = DOCUMENTS.read(spark, data_dir), is_held_out(5)
+    labels = LABELS.read(spark, data_dir).where(~held_out).withColumnRenamed("toxic", "label")
+    scored = add_toxicity(docs, train_toxicity(docs, labels)).withColumn("held_out", held_out)
+    return scored.select("doc_id", "held_out", "score", "predicted", "n_toxic_sentences")
+
+
 def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of each document's pieces in sequences of 2,048 tokens, with checksums for ids."""
     pieces = cut_pieces(DOCUMENTS.read(spark, data_dir))
