@@ -1,16 +1,19 @@
 """A small causal self-attention language model in NumPy, with its gradients.
 
-It has one attention layer with a learnt bias per pair of positions, a residual connection, and a
-softmax that is factored into a class and a member of it (Goodman, 2001). Keys and values are the
-embeddings themselves: with one head, their projections fold into those of the query and the output.
+It has one attention layer with a learnt bias per distance, a residual connection, and a softmax that
+is factored into a class and a member of it (Goodman, 2001). Keys and values are the embeddings
+themselves: with one head, their projections fold into those of the query and the output.
 
-Arrays keep the batch in their last axis, so that every operation runs along long contiguous rows.
+The causal mask is a band: a position sees itself and `context` positions before it, but nothing before
+the start of its text. Only the band's diagonals are computed. Arrays keep the batch in their last
+axis, so that every operation runs along long contiguous rows.
 """
 
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from adgauge.llm.ragged import offsets_of, ranges
 
@@ -22,9 +25,9 @@ _LOGIT_LIMIT = 24.0
 class Architecture:
     """Each window predicts `stride` new tokens and repeats the `context` tokens before them."""
 
-    width: int = 12
-    context: int = 4
-    stride: int = 8
+    width: int = 8
+    context: int = 5
+    stride: int = 32
     own_symbols: int = 960
     shared_symbols: int = 64
     classes: int = 24
@@ -58,17 +61,16 @@ class AttentionModel:
 
     def __init__(self, counts: np.ndarray, shape: Architecture):
         self.shape, self.alphabet = shape, Alphabet(counts, shape)
-        width, length, symbols = shape.width, shape.context + shape.stride, self.alphabet.padding
+        width, symbols = shape.width, self.alphabet.padding
         self._layout = {
             "embedding": (width, symbols + 1),
             "query": (width, width),
             "output": (width, width),
-            "position": (shape.stride, length, 1),
+            "distance": (shape.context + 1, 1),
             "class": (len(self.alphabet.class_bounds) - 1, width + 1),
             "member": (symbols, width + 1),
         }
         self._bounds = offsets_of([np.prod(size) for size in self._layout.values()]).tolist()
-        self._causal_mask = np.tri(shape.stride, length, shape.context, np.float32)[..., None]
 
     def initial_parameters(self, seed: int) -> np.ndarray:
         """Small random weights, with biases that make the model start out as the counts."""
@@ -102,38 +104,45 @@ class AttentionModel:
 
         If a `gradient` vector is given, it gets the slope of minus their sum.
         """
-        weights, width = self._parts(parameters), self.shape.width
+        weights = self._parts(parameters)
         slopes = None if gradient is None else self._parts(gradient)
-        inputs, targets = windows[:-1].astype(np.intp), windows[-self.shape.stride :]
+        inputs, targets = windows[:-1].astype(np.intp).ravel(), windows[-self.shape.stride :]
+
+        def diagonals(rows: np.ndarray) -> np.ndarray:
+            """A view of what each predicting position sees, from the farthest to itself."""
+            return sliding_window_view(rows, targets.size, axis=-1)[..., :: windows.shape[1], :]
 
         embedded = weights["embedding"].take(inputs, axis=1, mode="clip")
-        current = embedded[:, self.shape.context :]
-        queries = (weights["query"] @ current.reshape(width, -1)).reshape(current.shape)
-        attention = np.einsum("dqb,dkb->qkb", queries, embedded)
-        attention += weights["position"]
+        seen = diagonals(embedded)
+        queries = weights["query"] @ seen[:, -1]
+        attention = np.einsum("dn,dkn->kn", queries, seen)
+        attention += weights["distance"]
         _exponentiate(attention)
-        attention *= self._causal_mask
-        attention *= 1 / attention.sum(axis=1, keepdims=True)
-        attended = np.einsum("qkb,dkb->dqb", attention, embedded).reshape(width, -1)
-        states = current.reshape(width, -1) + weights["output"] @ attended
+        attention[:-1] *= diagonals((inputs != self.alphabet.padding).astype(attention.dtype))[:-1]
+        attention *= 1 / attention.sum(axis=0)
+        attended = np.einsum("kn,dkn->dn", attention, seen)
+        states = weights["output"] @ attended
+        states += seen[:, -1]
         logs, d_states = self._predict(weights, slopes, states, targets.ravel())
         if slopes is None:
             return logs.reshape(targets.shape)
 
         slopes["output"][:] = d_states @ attended.T
-        d_attended = (weights["output"].T @ d_states).reshape(current.shape)
-        d_scores = np.einsum("dqb,dkb->qkb", d_attended, embedded)
-        d_scores -= np.einsum("qkb,qkb->qb", d_scores, attention)[:, None]
+        d_attended = weights["output"].T @ d_states
+        d_scores = np.einsum("dn,dkn->kn", d_attended, seen)
+        d_scores -= np.einsum("kn,kn->n", d_scores, attention)
         d_scores *= attention
-        slopes["position"][:] = d_scores.sum(axis=2, keepdims=True)
-        d_queries = np.einsum("qkb,dkb->dqb", d_scores, embedded).reshape(width, -1)
-        slopes["query"][:] = d_queries @ current.reshape(width, -1).T
-        d_embedded = np.einsum("qkb,dqb->dkb", attention, d_attended)
-        d_embedded += np.einsum("qkb,dqb->dkb", d_scores, queries)
-        d_current = d_states + weights["query"].T @ d_queries
-        d_embedded[:, self.shape.context :] += d_current.reshape(current.shape)
-        for row, d_row in zip(slopes["embedding"], d_embedded):
-            row[:] = np.bincount(inputs.ravel(), d_row.ravel(), len(row))
+        slopes["distance"][:] = d_scores.sum(axis=1, keepdims=True)
+        d_queries = np.einsum("kn,dkn->dn", d_scores, seen)
+        slopes["query"][:] = d_queries @ seen[:, -1].T
+        d_states += weights["query"].T @ d_queries
+        for at, slope in enumerate(slopes["embedding"]):
+            d_seen = attention * d_attended[at] + d_scores * queries[at]
+            d_seen[-1] += d_states[at]
+            d_embedded = np.zeros_like(embedded[at])
+            for distance, d_diagonal in enumerate(d_seen):
+                d_embedded[distance * windows.shape[1] :][: targets.size] += d_diagonal
+            slope[:] = np.bincount(inputs, d_embedded, len(slope))
         return logs.reshape(targets.shape)
 
     def _predict(

@@ -27,21 +27,22 @@ from adgauge.llm.subwords import ByteBpe
 from adgauge.storage.workspace import materialize
 
 _ID = np.dtype("<u2")
-_SCORED_WINDOWS = 1024
+_SCORED_TOKENS = 16_384
 
 
 @dataclass(frozen=True)
 class Training:
     """Where each round ends, as a share of the documents, and the schedule of Adam.
 
-    A step takes more windows, and has a lower learning rate, the more steps came before it.
+    A step takes more tokens, and has a lower learning rate, the more steps came before it.
     """
 
     round_ends: tuple[float, ...] = (0.05, 0.4, 1.0)
     learning_rate: float = 0.04
     decay_steps: int = 200
-    first_batch_windows: int = 64
-    max_batch_windows: int = 1024
+    first_batch_tokens: int = 512
+    batch_growth_tokens: int = 8
+    max_batch_tokens: int = 16_384
     seed: int = 0
 
 
@@ -154,7 +155,8 @@ def _train(model: LanguageModel, training: Training, batches: Iterator[tuple]) -
         while len(waiting):
             step += 1
             age = model.steps + step
-            size = min(training.first_batch_windows + age, training.max_batch_windows)
+            tokens = training.first_batch_tokens + age * training.batch_growth_tokens
+            size = math.ceil(min(tokens, training.max_batch_tokens) / network.shape.stride)
             taken, waiting = waiting[:size], waiting[size:]
             network.log_probabilities(parameters, windows.take(taken, axis=1), gradient)
             gradient /= size
@@ -170,8 +172,9 @@ def _score(model: LanguageModel, packed: pa.Array) -> tuple:
     network, (ids, offsets) = model.network, _unpack(packed)
     windows, first_windows = network.windows(ids, offsets)
     by_window = np.zeros(windows.shape[1])
-    for first in range(0, len(by_window), _SCORED_WINDOWS):
-        some = slice(first, first + _SCORED_WINDOWS)
+    size = math.ceil(_SCORED_TOKENS / network.shape.stride)
+    for first in range(0, len(by_window), size):
+        some = slice(first, first + size)
         by_window[some] = network.log_probabilities(model.parameters, windows[:, some]).sum(axis=0)
     logs = sums(by_window, first_windows) + sums(network.alphabet.log_shares[ids], offsets)
     return np.diff(offsets), logs / math.log(10)

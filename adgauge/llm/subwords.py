@@ -3,15 +3,17 @@
 import json
 import os
 import re
+from collections.abc import Iterable
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-from adgauge.llm.ragged import Memo, cut_segments, flatten, text_bytes
+from adgauge.llm.ragged import Memo, cut_segments, flatten, offsets_of, text_bytes
 
 # How byte-level BPE splits a text into pre-tokens, across which it never merges.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -56,7 +58,7 @@ class ByteBpe:
         if not _is_plain_byte_bpe(parsed):
             raise ValueError("expected byte-level BPE with ids in the order of its merges")
         added = {token["content"]: token["id"] for token in parsed["added_tokens"]}
-        self._added_token = re.compile("|".join(map(re.escape, added)) or "(?!)")
+        self._added_token = re.compile("|".join(map(re.escape, added)) or r"[^\s\S]")
         self.vocabulary_size = max((parsed["model"]["vocab"] | added).values()) + 1
 
     def encode(self, text: str) -> list[int]:
@@ -74,8 +76,24 @@ class ByteBpe:
     @cached_property
     def encode_segments(self) -> Memo:
         """The function from an array of segments to the lists of their ids."""
-        id_lists = pa.list_(pa.int32())
-        return Memo(lambda segments: pa.array(map(self.encode, segments.to_pylist()), id_lists))
+        return Memo(self._encode_new, capacity=600_000)
+
+    def _encode_new(self, segments: pa.Array) -> pa.Array:
+        """Segments that start a pre-token after any other are joined and encoded in one call."""
+        joinable = pc.and_not(
+            pc.match_substring_regex(segments, r"^ [\pL\pN]"),
+            pc.or_(
+                pc.greater(pc.binary_length(segments), _LONGEST_FOR_TIKTOKEN),
+                pc.match_substring_regex(segments, self._added_token.pattern),
+            ),
+        )
+        content, offsets = text_bytes(segments.filter(joinable))
+        ids = self._quick.encode_to_numpy(str(content, "utf-8")).astype(np.int32)
+        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets).astype(np.int32)
+        joined = pa.ListArray.from_arrays(bounds, ids)
+        others = map(self.encode, segments.filter(pc.invert(joinable)).to_pylist())
+        places = pc.rank(joinable, tiebreaker="first").to_numpy() - 1
+        return pa.concat_arrays([pa.array(others, joined.type), joined]).take(places)
 
     @cached_property
     def _general(self) -> Tokenizer:
@@ -86,10 +104,17 @@ class ByteBpe:
         # The file writes bytes that do not print as the characters from U+0100 on.
         hidden = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
         to_bytes = dict(enumerate(hidden, 256))
-        vocabulary = json.loads(self._definition)["model"]["vocab"]
-        ranks = {word.translate(to_bytes).encode("latin-1"): at for word, at in vocabulary.items()}
+        ranks = {word.translate(to_bytes).encode("latin-1"): at for word, at in self._vocabulary()}
         return tiktoken.Encoding("bpe", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
 
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        words, ids = zip(*self._vocabulary())
+        return np.bincount(ids, list(map(len, words))).astype(np.int32)
+
+    def _vocabulary(self) -> Iterable[tuple[str, int]]:
+        return json.loads(self._definition)["model"]["vocab"].items()
+
 
 def _is_plain_byte_bpe(definition: dict) -> bool:
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
