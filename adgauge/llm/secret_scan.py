@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adgauge.llm.expressions import bind, text_or_empty, unused_name, with_evaluated, with_fields
+from adgauge.storage.workspace import materialize, releasing_intermediates
 
 # A finding that someone has judged, with the text on both sides and where it was found.
 FINDINGS_SCHEMA = "candidate string, before string, after string, path string, is_secret boolean"
@@ -57,6 +58,7 @@ class SecretForest:
         return F.expr(f"transform({feature_lists}, f -> ({votes}) / {len(self.trees)})")
 
 
+@releasing_intermediates
 def train_secret_forest(
     findings: DataFrame, trees: int = 25, max_depth: int = 9, seed: int = 0
 ) -> SecretForest:
@@ -64,13 +66,13 @@ def train_secret_forest(
 
     Null surroundings count as empty. Without any finding, every candidate is taken for a secret.
     """
-    judged = findings.where((F.length("candidate") > 0) & F.isnotnull("is_secret"))
+    judged = materialize(findings).where((F.length("candidate") > 0) & F.isnotnull("is_secret"))
     if judged.isEmpty():
         return SecretForest(("1",))
     features = _features(*map(text_or_empty, ("candidate", "before", "after", "path")))
     rows = judged.select(F.inline(F.array(features)), F.col("is_secret").cast("int").alias("label"))
     names = rows.columns[:-1]
-    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(rows)
+    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(materialize(rows))
     learner = RandomForestClassifier(numTrees=trees, maxDepth=max_depth, seed=seed)
     fitted = learner.fit(vectors).trees
     return SecretForest(tuple(_as_sql(tree._call_java("rootNode"), names) for tree in fitted))
