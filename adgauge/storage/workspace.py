@@ -15,6 +15,7 @@ from adgauge.storage.files import Folder
 from adgauge.storage.tables import create_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The tables that the innermost `releasing_intermediates` call has made, and who may remove each.
 _OWN_TABLES: ContextVar[dict[str, Folder]] = ContextVar("own_tables")
@@ -60,7 +61,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     parent = Folder(rows.sparkSession, shared)
     parent.make_subfolder(own)
     _OWN_TABLES.get({})[own] = parent
-    return create_table(rows, f"{shared}/{own}/rows")
+    with _removing_shuffle_files(rows.sparkSession):
+        return create_table(rows, f"{shared}/{own}/rows")
 
 
 def releasing_intermediates(function: Callable) -> Callable:
@@ -96,6 +98,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def _removing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def _release(tables: dict[str, Folder], needed: Sequence[DataFrame]) -> None:
     if not tables:
         return
