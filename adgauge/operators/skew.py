@@ -59,17 +59,27 @@ class HotKeys:
                 salts = 2 ** math.ceil(math.log2(count / sample.per_slice))
                 self._hashes_by_salts[salts].append(key_hash)
 
-    def join(self, rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
+    def join(
+        self, rows: DataFrame, other: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
+    ) -> DataFrame:
         """An inner or left join on the keys, in which no task gets all rows of a hot key.
 
         Those `rows` are dealt out by their content, so they should be distinct. The matching rows
-        of `other` are copied to each share.
+        of `other` are copied to each share. `also_on` names further columns that must match.
         """
+        keys = [*self._keys, *also_on]
         if not self._hashes_by_salts:
-            return rows.join(other, self._keys, how)
+            return rows.join(other, keys, how)
         key_hash = group_hash(self._keys)
         tiers = self._hashes_by_salts.items()
         salts = F.coalesce(*(F.when(key_hash.isin(hashes), n) for n, hashes in tiers), F.lit(1))
         dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
         copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return dealt.join(copied, [*self._keys, "_salt"], how).drop("_salt")
+        return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def salted_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A single join with `HotKeys`, for `rows` that are cheap to read twice more."""
+    return HotKeys(rows, keys).join(rows, other, how)

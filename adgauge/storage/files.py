@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 
 _DRAFT = ".draft"
 
+# The folders that this process has created. They are the only ones that it may remove.
+_MADE: set[str] = set()
+
 
 class Folder:
     """A folder on a Hadoop file system, such as HDFS, an object store or the local disk."""
@@ -15,7 +18,6 @@ class Folder:
         context = spark.sparkContext
         self._path = context._jvm.org.apache.hadoop.fs.Path(path)
         self._file_system = self._path.getFileSystem(context._jsc.hadoopConfiguration())
-        self._made: set[str] = set()
 
     def exists(self) -> bool:
         """Whether the folder is there."""
@@ -32,6 +34,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._path))
         return [name for name in names if not name.endswith(_DRAFT)]
 
+    def size(self, name: str) -> int:
+        """The bytes in a file or subfolder."""
+        return self._file_system.getContentSummary(self._child(name)).getLength()
+
     def read_note(self, name: str) -> dict:
         """The content of a JSON file."""
         stream = self._file_system.open(self._child(name))
@@ -48,26 +54,33 @@ class Folder:
         """Create a small file that appears whole or not at all."""
         if self.holds(name):
             raise FileExistsError(self._child(name).toString())
-        draft = self._child(f"{name}.{uuid.uuid4().hex}{_DRAFT}")
-        stream = self._file_system.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}{_DRAFT}"
+        stream = self._file_system.create(self._child(draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if not self._file_system.rename(draft, self._child(name)):
-            raise OSError(f"could not create {self._child(name).toString()}")
+        self.rename(draft, name)
 
     def make_subfolder(self, name: str) -> None:
         """Create a subfolder unless it is there already."""
         if not self.holds(name):
             self._file_system.mkdirs(self._child(name))
-            self._made.add(name)
+            _MADE.add(self._full_name(name))
 
     def discard_own(self, name: str) -> None:
-        """Remove a subfolder if this very object created it. Anything else is left alone."""
-        if name in self._made:
+        """Remove a subfolder if this very process created it. Anything else is left alone."""
+        if (full_name := self._full_name(name)) in _MADE:
             self._file_system.delete(self._child(name), True)
-            self._made.remove(name)
+            _MADE.remove(full_name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not taken yet."""
+        if not self._file_system.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"could not create {self._full_name(new_name)}")
+
+    def _full_name(self, name: str) -> str:
+        return self._file_system.makeQualified(self._child(name)).toString()
 
     def _child(self, name: str):
         return self._path.suffix(f"/{name}")

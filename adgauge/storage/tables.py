@@ -87,7 +87,7 @@ class _Table:
         """The table's current rows."""
         return self._scan(self.path) if self._folder.exists() else self._empty()
 
-    def _scan(self, path: str) -> DataFrame:
+    def _scan(self, path: str | list[str]) -> DataFrame:
         return self.spark.read.load(path, self.file_format, self.schema).selectExpr(self._columns)
 
     def _empty(self) -> DataFrame:
@@ -139,8 +139,8 @@ class VersionedTable(_Table):
     """A table that each step writes anew, into a `version=N` folder.
 
     A version counts once its commit note exists and never changes afterwards, so readers see the
-    old rows or the new ones. A writer discards its own versions once they are `KEPT_VERSIONS`
-    behind; those of earlier runs stay as history.
+    old rows or the new ones. Versions are discarded once they are `KEPT_VERSIONS` behind, also
+    across restarts of a job; only those that an earlier process left stay as history.
     """
 
     def latest_version(self, before: int | None = None) -> int | None:
@@ -157,10 +157,7 @@ class VersionedTable(_Table):
 
     def note(self) -> dict:
         """What the writer recorded with the current version."""
-        version = self.latest_version()
-        if version is None:
-            return {}
-        return self._folder.read_note(f"version={version}/{_COMMIT_NOTE}")
+        return self._note_of(self.latest_version())
 
     def next_version(self) -> int:
         """The number for a step that is not numbered by a stream."""
@@ -174,10 +171,16 @@ class VersionedTable(_Table):
             self._folder.make_subfolder(name)
             _overwrite(rows.selectExpr(self._columns), f"{self.path}/{name}")
             self._folder.write_note(f"{name}/{_COMMIT_NOTE}", note or {})
-            for old in self._versions()[KEPT_VERSIONS:]:
-                self._folder.discard_own(f"version={old}")
+        for old in self._superseded():
+            self._folder.discard_own(f"version={old}")
         return self._scan(f"{self.path}/{name}")
 
+    def _superseded(self) -> list[int]:
+        return self._versions()[KEPT_VERSIONS:]
+
+    def _note_of(self, version: int | None) -> dict:
+        return {} if version is None else self._folder.read_note(f"version={version}/{_COMMIT_NOTE}")
+
     def _versions(self) -> list[int]:
         names = [name for name in self._folder.names() if name.startswith("version=")]
         return sorted((int(name.removeprefix("version=")) for name in names), reverse=True)
@@ -186,6 +189,65 @@ class VersionedTable(_Table):
         return self._folder.holds(f"version={version}/{_COMMIT_NOTE}")
 
 
+@dataclass
+class KeyedTable(VersionedTable):
+    """A table of which a step writes only the rows that it changes, with its number as `step`.
+
+    A key's current row is the last by `step` and then by `order`. Small versions are folded into a
+    later one as soon as they add up to half of the version before them. So a reader opens only
+    logarithmically many, and a row is rewritten only logarithmically often.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[str] = ()
+
+    def __post_init__(self) -> None:
+        self.schema += ", step bigint"
+        super().__post_init__()
+
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that step `before` starts from.
+
+        `among` has some of the key columns. Rows that match none of its rows are dropped first.
+        """
+        paths = [f"{self.path}/version={version}" for version in self._in_effect(before)]
+        rows = self._scan(paths) if paths else self._empty()
+        if among is not None:
+            rows = rows.join(among.distinct(), among.columns, "left_semi")
+        return self._newest(rows).drop("step")
+
+    def commit(self, rows: DataFrame, version: int, note: dict | None = None) -> DataFrame:
+        """Store a step's changed rows, unless that is done already, and return them."""
+        earlier = self._in_effect(version)
+        kept = len(earlier) - self._ripe_for_folding(earlier)
+        rows = rows.withColumn("step", F.lit(version).cast("bigint")).select(self._columns)
+        if folded := [f"{self.path}/version={old}" for old in earlier[kept:]]:
+            rows = rows.unionByName(self._newest(self._scan(folded)))
+        stored = super().commit(rows, version, {**(note or {}), "builds_on": earlier[:kept]})
+        return stored.where(F.col("step") == version).drop("step")
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        values = [name for name in self._columns if name not in self.keys]
+        newest = F.max_by(F.struct(*values), F.struct("step", *self.order)).alias("newest")
+        return rows.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")[self._columns]
+
+    def _in_effect(self, before: int | None) -> list[int]:
+        version = self.latest_version(before)
+        return [] if version is None else [*self._note_of(version)["builds_on"], version]
+
+    def _ripe_for_folding(self, versions: list[int]) -> int:
+        sizes = [self._folder.size(f"version={version}") for version in reversed(versions)]
+        count = 1
+        while count < len(sizes) and 2 * sum(sizes[:count]) >= sizes[count]:
+            count += 1
+        return count if count > 1 else 0
+
+    def _superseded(self) -> list[int]:
+        # The latest step may still be repeated, and would start from the rows before it.
+        needed = {*self._in_effect(None), *self._in_effect(self.latest_version())}
+        return [version for version in self._versions() if version not in needed]
+
+
 @dataclass
 class UpsertTable(_Table):
     """A table divided by a date column, of which a step rewrites only the dates it changes.
