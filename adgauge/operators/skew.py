@@ -73,7 +73,7 @@ class HotKeys:
         key_hash = group_hash(self._keys)
         tiers = self._hashes_by_salts.items()
         salts = F.coalesce(*(F.when(key_hash.isin(hashes), n) for n, hashes in tiers), F.lit(1))
-        dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+        dealt = rows.withColumn("_salt", F.pmod(F.hash("*"), salts))
         copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 

@@ -55,7 +55,8 @@ def _claim(spark: SparkSession, output: str, name: str) -> str:
 
 
 def _read_back(rows: DataFrame, path: str) -> DataFrame:
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+    quoted = ["`" + name.replace("`", "``") + "`" for name in rows.columns]
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(quoted)
 
 
 def _overwrite(
