@@ -19,7 +19,13 @@ from adgauge.operators.count_windows import WINDOW_SIZE
 from adgauge.plans.registry import ready_made_queries
 from adgauge.session import build_session
 from adgauge.sources.catalog import AD_EVENTS, AD_MESSAGES, JOB_RUNS, REPORT_LINES, STORED_PROFILES
-from adgauge.sources.topic import kafka_options, read_file_topic, read_kafka_topic
+from adgauge.sources.topic import (
+    MAX_BATCH_BYTES,
+    MAX_BATCH_MESSAGES,
+    kafka_options,
+    read_file_topic,
+    read_kafka_topic,
+)
 from adgauge.streaming.category_totals import CategoryTotalsJob, SummaryRollupJob
 from adgauge.streaming.dashboards import HeavyAdsJob, HourlyLeaderboardJob, SlidingEngagementJob
 from adgauge.streaming.engagement import EngagementJob, HandoverJob, WindowSummaryJob
@@ -140,7 +146,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _read_topic(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.files:
-        return read_file_topic(spark, args.files, args.max_batch_files)
+        return read_file_topic(spark, args.files, args.max_batch_bytes)
     return read_kafka_topic(spark, kafka_options(*args.kafka, args.group, args.max_batch_messages))
 
 
@@ -192,7 +198,7 @@ def _parser() -> argparse.ArgumentParser:
         nargs=3,
         type=int,
         required=True,
-        metavar=("WINDOW_SIZE", "TASKS", "CHECKPOINTS"),
+        metavar=("WINDOW_SIZE", "TASKS", "CHECKPOINT_MS"),
     )
 
     jobs = command("stream", _stream).add_subparsers(required=True, metavar="JOB")
@@ -216,8 +222,8 @@ def _add_stream_options(parser: argparse.ArgumentParser, job: type[StreamJob]) -
     parser.add_argument("--output", required=True)
     parser.add_argument("--checkpoint", required=True)
     parser.add_argument("--group", help="the Kafka consumer group")
-    parser.add_argument("--max-batch-messages", type=int, default=5_000_000, help="from Kafka")
-    parser.add_argument("--max-batch-files", type=int)
+    parser.add_argument("--max-batch-messages", type=int, default=MAX_BATCH_MESSAGES, help="Kafka")
+    parser.add_argument("--max-batch-bytes", type=int, default=MAX_BATCH_BYTES, help="files")
     parser.add_argument("--interval", type=float, default=10, help="seconds between micro-batches")
     parser.add_argument("--once", action="store_true", help="catch up with the topic, then stop")
     if issubclass(job, NeedsArchive):

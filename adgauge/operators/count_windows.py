@@ -104,14 +104,16 @@ def advance_windows(
         order,
         {"event_no": ordered.running_sum("weight"), "ad_events": ordered.group_sum("weight")},
     )
-    return _combine(
-        _with_window_no(numbered, size),
+    windows = _combine(
+        _with_window_no(numbered, size).withColumns(
+            {"changed": F.isnotnull("seq"), "is_latest": F.expr("event_no = ad_events")}
+        ),
         [key, "window_no"],
         *(f"sum({name}) AS {name}" for name in tallies),
-        "count(seq) > 0 AS changed",
-        f"count(seq) > 0 AND sum(event_count) = {size} AS just_closed",
-        "bool_or(event_no = ad_events) AS is_latest",
+        "bool_or(changed) AS changed",
+        "bool_or(is_latest) AS is_latest",
     )
+    return windows.withColumn("just_closed", F.expr(f"changed AND event_count = {size}"))
 
 
 def advance_idle_windows(
@@ -183,16 +185,24 @@ def _continue_with(
 
 
 def _combine(parts: DataFrame, keys: Sequence[str], *extra: str) -> DataFrame:
-    """Combine consecutive summaries, ordered by `event_no`, into one per key."""
+    """Combine consecutive summaries, ordered by `event_no`, into one per key.
+
+    Spark aggregates texts only by sorting. So the parts are first combined by hash with `category` as
+    one more key, which leaves few rows to sort. The `extra` aggregates are thus applied twice.
+    """
     aggregates = (
         "max(max_event_ms) AS max_event_ms",
-        "max_by(category, event_no) AS category",
         "sum(score_sum) AS score_sum",
         "sum(event_count) AS event_count",
-        "min_by(first_seq, event_no) AS first_seq",
+        "min_by(first_seq, first_no) AS first_seq",
         "max_by(last_seq, event_no) AS last_seq",
-        "min_by(first_arrived_at, event_no) AS first_arrived_at",
+        "min_by(first_arrived_at, first_no) AS first_arrived_at",
         "max_by(last_arrived_at, event_no) AS last_arrived_at",
         *extra,
     )
-    return parts.groupBy(*keys).agg(*map(F.expr, aggregates))
+    newest, *others = map(F.expr, aggregates)
+    span = (F.min("first_no").alias("first_no"), F.max("event_no").alias("event_no"))
+    numbered = parts.withColumn("first_no", F.col("event_no"))
+    by_category = numbered.groupBy(*dict.fromkeys([*keys, "category"])).agg(*span, newest, *others)
+    category = F.max_by("category", "event_no").alias("category")
+    return by_category.groupBy(*keys).agg(newest, category, *others)

@@ -5,12 +5,20 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adgauge.operators import ordered
 from adgauge.sources.catalog import AD_MESSAGES
 
 MAX_SHARDS = 2**16
 # A busy shard is read by as many tasks as it takes to stay below this.
 MESSAGES_PER_TASK = 250_000
 
+# A backlog is read in micro-batches of this size, so that progress is saved well within a minute.
+MAX_BATCH_MESSAGES = 4_000_000
+MAX_BATCH_BYTES = 96 * 2**20
+
+_NUMBERS_PER_BATCH = 2**32
+_PROVISIONAL = "provisional"
+
 
 def read_kafka_topic(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
     """Stream a Kafka topic, given `kafka_options`. Needs Spark's Kafka connector package."""
@@ -18,7 +26,7 @@ def read_kafka_topic(spark: SparkSession, options: Mapping[str, str]) -> DataFra
 
 
 def kafka_options(
-    brokers: str, topic: str, group: str | None = None, max_batch_messages: int | None = None
+    brokers: str, topic: str, group: str | None = None, max_batch_messages: int = MAX_BATCH_MESSAGES
 ) -> dict[str, str]:
     """Options to read a topic from its earliest message, or from where a checkpoint left off."""
     options = {
@@ -35,24 +43,43 @@ def kafka_options(
 def decode_kafka_records(records: DataFrame) -> DataFrame:
     """Turn the rows of Spark's Kafka source into messages, reading key and value as UTF-8.
 
-    Kafka orders messages only within a shard. `seq` is unique and keeps that order; how it
-    interleaves the shards is arbitrary, but the same whenever a batch is read again.
+    Kafka's offsets order messages only within a shard, so `seq` comes from `number_by_arrival`. A
+    stream cannot be numbered as a whole: it gets a unique provisional `seq`, marked as such, and the
+    jobs number each micro-batch.
     """
-    return records.select(
-        (F.col("offset") * MAX_SHARDS + F.col("partition")).alias("seq"),
+    position = F.col("offset") * MAX_SHARDS + F.col("partition")
+    messages = records.select(
+        position.alias("seq", metadata={_PROVISIONAL: True}),
         F.col("partition").cast("bigint").alias("shard_no"),
         F.col("offset").alias("msg_offset"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("payload"),
         F.col("timestamp").alias("arrived_at"),
     )
+    return messages if messages.isStreaming else number_by_arrival(messages)
+
+
+def needs_numbering(messages: DataFrame) -> bool:
+    """Whether `seq` is still provisional, and so not the order of arrival."""
+    return _PROVISIONAL in messages.schema["seq"].metadata
+
+
+def number_by_arrival(messages: DataFrame, batch_no: int = 0) -> DataFrame:
+    """Let `seq` rise with the micro-batch, and within it by time of arrival, shard and offset."""
+    order = ["arrived_at", "shard_no", "msg_offset"]
+    numbered = ordered.scan(messages.drop("seq"), [], order, {"seq": ordered.row_number()})
+    seq = F.col("seq") + batch_no * _NUMBERS_PER_BATCH
+    return numbered.withColumn("seq", seq).select(messages.columns)
 
 
 def read_file_topic(
-    spark: SparkSession, path: str, max_batch_files: int | None = None
+    spark: SparkSession, path: str, max_batch_bytes: int | None = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """Stream a folder of Parquet message files, oldest file first."""
+    """Stream a folder of Parquet message files, oldest file first.
+
+    A micro-batch takes as many files as fit into `max_batch_bytes`, and at least one.
+    """
     reader = spark.readStream.schema(AD_MESSAGES.schema)
-    if max_batch_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_batch_files)
+    if max_batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     return reader.parquet(path)

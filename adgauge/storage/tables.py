@@ -195,8 +195,8 @@ class KeyedTable(VersionedTable):
     """A table of which a step writes only the rows that it changes, with its number as `step`.
 
     A key's current row is the last by `step` and then by `order`. Small versions are folded into a
-    later one as soon as they add up to half of the version before them. So a reader opens only
-    logarithmically many, and a row is rewritten only logarithmically often.
+    later one as soon as they add up to a quarter of the version before them. So a reader opens
+    only logarithmically many, and a row is rewritten only logarithmically often.
     """
 
     keys: Sequence[str]
@@ -239,7 +239,7 @@ class KeyedTable(VersionedTable):
     def _ripe_for_folding(self, versions: list[int]) -> int:
         sizes = [self._folder.size(f"version={version}") for version in reversed(versions)]
         count = 1
-        while count < len(sizes) and 2 * sum(sizes[:count]) >= sizes[count]:
+        while count < len(sizes) and 4 * sum(sizes[:count]) >= sizes[count]:
             count += 1
         return count if count > 1 else 0
 

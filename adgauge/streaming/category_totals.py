@@ -5,15 +5,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adgauge.functions.clock import MINUTE_MS, period_start, utc_date
+from adgauge.functions.clock import MINUTE_MS, period_start
 from adgauge.functions.scoring import ENGAGEMENT_THRESHOLD
 from adgauge.operators.profiles import category_entries
 from adgauge.operators.report import keep_engaged
 from adgauge.operators.rollup import TOTALS, keep_summable, roll_up
-from adgauge.storage.tables import UpsertTable, VersionedTable
+from adgauge.storage.tables import KeyedTable, VersionedTable
 from adgauge.storage.workspace import cached
 from adgauge.streaming.engagement import WindowSummaryJob
-from adgauge.streaming.job import EventJob
+from adgauge.streaming.job import EventJob, since_earliest
 
 WINDOW_TOTALS_SCHEMA = (
     "category string, windows bigint, score_sum double, event_count bigint, max_event_ms bigint,"
@@ -24,9 +24,10 @@ POINT_TOTALS_SCHEMA = (
     " first_ad_id string"
 )
 FLAT_PROFILE_SCHEMA = (
-    "profile_date date, profile_start timestamp, category string, score_sum bigint,"
-    " event_count bigint, max_event_ms bigint, first_seq bigint, first_batch bigint"
+    "profile_start timestamp, category string, score_sum bigint, event_count bigint,"
+    " max_event_ms bigint, first_seq bigint, first_batch bigint"
 )
+_PROFILE_KEYS = ("profile_start", "category")
 
 
 @dataclass(kw_only=True)
@@ -57,7 +58,7 @@ class CategoryTotalsJob(EventJob):
     """Profile each `profile_ms` of arrivals by category, and keep the points in `totals` current.
 
     The table `profiles` holds the profiles flattened, each row with its whole profile's time. An
-    event is merged into its profile however late it comes.
+    event is merged into its profile however late it comes, and no other profile is rewritten.
     """
 
     profile_ms: int = MINUTE_MS
@@ -65,8 +66,8 @@ class CategoryTotalsJob(EventJob):
     def __post_init__(self) -> None:
         super().__post_init__()
         self.totals = VersionedTable(self.spark, f"{self.output}/totals", POINT_TOTALS_SCHEMA)
-        self.profiles = UpsertTable(
-            self.spark, f"{self.output}/profiles", FLAT_PROFILE_SCHEMA, "profile_date"
+        self.profiles = KeyedTable(
+            self.spark, f"{self.output}/profiles", FLAT_PROFILE_SCHEMA, _PROFILE_KEYS
         )
 
     def result(self) -> DataFrame:
@@ -74,10 +75,12 @@ class CategoryTotalsJob(EventJob):
 
     def _process(self, events: DataFrame, batch_no: int) -> None:
         timed = events.withColumn("profile_start", period_start("arrived_at", self.profile_ms))
-        dated = timed.withColumn("profile_date", utc_date("profile_start"))
-        with cached(category_entries(dated, ["profile_date", "profile_start"])) as entries:
+        with cached(category_entries(timed, ["profile_start"])) as entries:
+            recent = since_earliest(entries, "profile_start")
+            touched = self.profiles.read(batch_no, among=entries.select("profile_start"))
             changes = entries.drop("first_ad_id").withColumn("first_batch", F.lit(batch_no))
-            profiles = self.profiles.upsert(changes, batch_no, _merge_flat_profiles)
+            merged = _merge_flat_profiles(touched.where(recent), changes)
+            profiles = self.profiles.commit(merged, batch_no)
             stored = self.totals.read(before=batch_no)
             self.totals.commit(_add_to_totals(stored, entries, profiles, batch_no), batch_no)
 
@@ -104,7 +107,7 @@ def _merge_flat_profiles(stored: DataFrame, entries: DataFrame) -> DataFrame:
     newest = F.max(F.max("max_event_ms")).over(Window.partitionBy("profile_start"))
     return (
         stored.unionByName(entries)
-        .groupBy("profile_date", "profile_start", "category")
+        .groupBy(*_PROFILE_KEYS)
         .agg(
             *(F.sum(name).alias(name) for name in TOTALS),
             *(F.min(name).alias(name) for name in ("first_seq", "first_batch")),

@@ -1,4 +1,8 @@
-"""Live aggregates whose state Spark keeps. It aggregates partially, so hot keys do no harm."""
+"""Live aggregates for dashboards. They aggregate partially, so hot keys do no harm.
+
+Those over time add each micro-batch's sums to stored ones. There is no watermark, so an event counts
+however far its shard lags behind the others.
+"""
 
 import math
 from dataclasses import dataclass
@@ -7,150 +11,135 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from adgauge.functions.clock import HOUR_MS, MINUTE_MS, utc_date
+from adgauge.functions.clock import HOUR_MS, MINUTE_MS, date_of_ms, period_start, utc_date
 from adgauge.functions.scoring import is_click, is_plausible, score
 from adgauge.operators.messages import to_events
 from adgauge.operators.ranking import top_per_group
 from adgauge.sources.catalog import AD_EVENTS
-from adgauge.storage.tables import UpsertTable, VersionedTable
-from adgauge.streaming.job import AggregateJob
-
-# How far the shards of a topic may drift apart in arrival time before a watermark drops events.
-SHARD_LAG_MS = HOUR_MS
+from adgauge.storage.tables import AppendTable, UpsertTable, VersionedTable
+from adgauge.storage.workspace import cached
+from adgauge.streaming.job import EventJob, StreamJob, since_earliest
 
 SLIDING_SCHEMA = (
     "window_start_ms bigint, category string, events bigint, clicks bigint, avg_score double,"
-    " window_date date"
+    " score_sum double, window_date date"
 )
+UNTIMELY_SCHEMA = f"{AD_EVENTS.schema}, reason string"
 LEADERBOARD_SCHEMA = (
     "hour_start timestamp, place int, ad_id string, events bigint, score_sum double, hour_date date"
 )
 HEAVY_ADS_SCHEMA = "ad_id string, estimated_events bigint, total_events bigint"
+_HOUR_TOTALS_SCHEMA = "hour_start timestamp, ad_id string, events bigint, score_sum double"
+_HOUR_AND_AD = ["hour_start", "ad_id"]
 
 
 @dataclass(kw_only=True)
-class SlidingEngagementJob(AggregateJob):
+class SlidingEngagementJob(EventJob):
     """Keep each category's engagement over sliding windows of event time in `engagement`.
 
-    Events whose time is more than `tolerance_ms` from their arrival go to `untimely` instead.
-    Judging them by their own arrival, not by the watermark, makes the result repeatable.
+    Events whose time is more than `tolerance_ms` from their own arrival go to `untimely` instead.
     """
 
     length_ms: int = HOUR_MS
     slide_ms: int = 15 * MINUTE_MS
     tolerance_ms: int = 10 * MINUTE_MS
-    shard_lag_ms: int = SHARD_LAG_MS
 
     order = "arrived_at"
 
     def __post_init__(self) -> None:
+        super().__post_init__()
         self.engagement = UpsertTable(
             self.spark, f"{self.output}/engagement", SLIDING_SCHEMA, "window_date"
         )
+        self._untimely = AppendTable(self.spark, f"{self.output}/untimely", UNTIMELY_SCHEMA)
 
     def result(self) -> DataFrame:
-        return self.engagement.read().drop("window_date")
+        return self.engagement.read().drop("score_sum", "window_date")
 
     def untimely(self) -> DataFrame:
         """The events that were set aside, each with `too_late` or `too_early` as its `reason`."""
-        reader = self.spark.read.schema(f"{AD_EVENTS.schema}, reason string")
-        return reader.parquet(f"{self.output}/untimely")
+        return self._untimely.read()
 
-    def _judged_events(self, messages: DataFrame) -> DataFrame:
+    def _process(self, events: DataFrame, batch_no: int) -> None:
         event_ms, arrival_ms = F.col("event_ms"), F.unix_millis("arrived_at")
         reason = F.when(event_ms < arrival_ms - self.tolerance_ms, "too_late").when(
             event_ms > arrival_ms + self.tolerance_ms, "too_early"
         )
-        return to_events(messages).where(is_plausible()).withColumn("reason", reason)
-
-    def _writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        untimely = self._judged_events(messages).where("reason IS NOT NULL")
-        writer = untimely.writeStream.format("parquet").option("path", f"{self.output}/untimely")
-        return {**super()._writers(messages), "untimely": writer}
-
-    def _aggregate(self, messages: DataFrame) -> DataFrame:
-        # One timely event can be ahead of the clock by the tolerance, and the next as far behind.
-        delay_ms = 2 * self.tolerance_ms + self.shard_lag_ms
-        window = F.window("event_time", _duration(self.length_ms), _duration(self.slide_ms))
-        return (
-            self._judged_events(messages)
-            .where("reason IS NULL")
-            .withColumn("event_time", F.timestamp_millis("event_ms"))
-            .withWatermark("event_time", _duration(delay_ms))
-            .groupBy(window, "category")
-            .agg(
-                F.count("*").alias("events"),
-                F.count_if(is_click()).alias("clicks"),
-                F.avg(score()).alias("avg_score"),
-            )
-            .withColumn("window_start_ms", F.unix_millis("window.start"))
-            .withColumn("window_date", utc_date("window.start"))
-            .drop("window")
+        judged = events.where(is_plausible()).withColumn("reason", reason)
+        self._untimely.append(judged.where("reason IS NOT NULL"), batch_no)
+
+        length, slide = (f"{ms} milliseconds" for ms in (self.length_ms, self.slide_ms))
+        event_time = F.when(F.isnull("reason"), F.timestamp_millis("event_ms"))
+        parts = judged.withColumn("window", F.window(event_time, length, slide)).select(
+            F.unix_millis("window.start").alias("window_start_ms"),
+            "category",
+            F.lit(1).alias("events"),
+            is_click().cast("int").alias("clicks"),
+            score().alias("score_sum"),
         )
-
-    def _store(self, changes: DataFrame, batch_no: int) -> None:
-        def merge(stored: DataFrame, changed: DataFrame) -> DataFrame:
-            return _replace_rows(stored, changed, ["window_start_ms", "category"])
-
-        self.engagement.upsert(changes, batch_no, merge)
+        with cached(_window_totals(parts)) as changes:
+            self.engagement.upsert(
+                changes, batch_no, lambda stored, more: _window_totals(stored.unionByName(more))
+            )
 
 
 @dataclass(kw_only=True)
-class HourlyLeaderboardJob(AggregateJob):
+class HourlyLeaderboardJob(EventJob):
     """Keep the ads with the highest total score in each hour of arrival in `leaderboard`.
 
     Totals never fall, so the new leaders are among the old ones and the ads that just changed.
     """
 
     places: int = 5
-    shard_lag_ms: int = SHARD_LAG_MS
 
     order = "arrived_at"
 
     def __post_init__(self) -> None:
+        super().__post_init__()
         self.leaderboard = UpsertTable(
             self.spark, f"{self.output}/leaderboard", LEADERBOARD_SCHEMA, "hour_date"
         )
+        self._totals = self._keyed_state("totals", _HOUR_TOTALS_SCHEMA, _HOUR_AND_AD)
 
     def result(self) -> DataFrame:
         return self.leaderboard.read().drop("hour_date")
 
-    def _aggregate(self, messages: DataFrame) -> DataFrame:
-        return (
-            to_events(messages)
-            .where(is_plausible())
-            .withWatermark("arrived_at", _duration(self.shard_lag_ms))
-            .groupBy(F.window("arrived_at", _duration(HOUR_MS)), "ad_id")
-            .agg(F.count("*").alias("events"), F.sum(score()).alias("score_sum"))
-            .withColumn("hour_start", F.col("window.start"))
-            .withColumn("hour_date", utc_date("hour_start"))
-            .drop("window")
+    def _process(self, events: DataFrame, batch_no: int) -> None:
+        parts = events.where(is_plausible()).select(
+            period_start("arrived_at", HOUR_MS).alias("hour_start"),
+            "ad_id",
+            F.lit(1).alias("events"),
+            score().alias("score_sum"),
         )
+        stored = self._totals.read(batch_no, among=parts.select(_HOUR_AND_AD))
+        totals = (
+            parts.unionByName(stored.where(since_earliest(parts, "hour_start")))
+            .groupBy(_HOUR_AND_AD)
+            .agg(F.sum("events").alias("events"), F.sum("score_sum").alias("score_sum"))
+        )
+        changed = self._totals.commit(totals, batch_no)
+        dated = changed.withColumn("hour_date", utc_date("hour_start"))
+        self.leaderboard.upsert(dated, batch_no, self._merge)
 
-    def _store(self, changes: DataFrame, batch_no: int) -> None:
-        def merge(stored: DataFrame, changed: DataFrame) -> DataFrame:
-            risers = self._leaders(changed)
-            return self._leaders(_replace_rows(stored, risers, ["hour_start", "ad_id"]))
-
-        self.leaderboard.upsert(changes, batch_no, merge)
+    def _merge(self, leaders: DataFrame, changed: DataFrame) -> DataFrame:
+        return self._leaders(_replace_rows(leaders, self._leaders(changed), _HOUR_AND_AD))
 
     def _leaders(self, totals: DataFrame) -> DataFrame:
         return top_per_group(totals, ["hour_start"], [F.desc("score_sum"), "ad_id"], self.places)
 
 
 @dataclass(kw_only=True)
-class HeavyAdsJob(AggregateJob):
+class HeavyAdsJob(StreamJob):
     """List every ad with at least `min_share` of all events so far in `heavy_ads`.
 
     The state is one frequent-items sketch, whose size depends only on `error_share`. Counts are
     off by at most that share of all events, and no ad is listed that is short by twice as much.
+    Malformed messages are skipped.
     """
 
     min_share: float = 0.01
     error_share: float = 0.001
 
-    output_mode = "complete"
-
     def __post_init__(self) -> None:
         if not 0 < self.error_share < self.min_share:
             raise ValueError("error_share must be above 0 and below min_share")
@@ -159,6 +148,10 @@ class HeavyAdsJob(AggregateJob):
     def result(self) -> DataFrame:
         return self.heavy_ads.read()
 
+    def _writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
+        writer = self._aggregate(messages).writeStream.outputMode("complete")
+        return {"aggregate": writer.foreachBatch(self._store)}
+
     def _aggregate(self, messages: DataFrame) -> DataFrame:
         # The sketch errs by at most 3.5 times the events, divided by its number of counters.
         counters = math.ceil(3.5 / self.error_share)
@@ -171,12 +164,18 @@ class HeavyAdsJob(AggregateJob):
             .where(F.col("estimated_events") >= F.col("total_events") * listed_share)
         )
 
-    def _store(self, changes: DataFrame, batch_no: int) -> None:
-        self.heavy_ads.commit(changes, batch_no)
+    def _store(self, batch: DataFrame, batch_no: int) -> None:
+        # Spark saves the aggregation's state only if the whole batch is read, even in a rerun.
+        with cached(batch) as leaders:
+            leaders.count()
+            self.heavy_ads.commit(leaders, batch_no)
 
 
-def _duration(milliseconds: int) -> str:
-    return f"{milliseconds} milliseconds"
+def _window_totals(parts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("events", "clicks", "score_sum"))
+    totals = parts.groupBy("window_start_ms", "category").agg(*sums)
+    window_date = date_of_ms(F.col("window_start_ms"))
+    return totals.withColumns({"avg_score": F.expr("score_sum / events"), "window_date": window_date})
 
 
 def _replace_rows(stored: DataFrame, changed: DataFrame, keys: list[str]) -> DataFrame:

@@ -21,6 +21,7 @@ from adgauge.operators.count_windows import (
 from adgauge.operators.report import keep_engaged, latency_report, report_line
 from adgauge.storage.files import Folder
 from adgauge.storage.tables import AppendTable, AppendText
+from adgauge.storage.workspace import cached
 from adgauge.streaming.job import EventJob
 
 REPORT_SCHEMA = (
@@ -39,8 +40,8 @@ _BACKFILL_NOTE = "_backfill.json"
 class CountWindowJob(EventJob):
     """A job on each ad's count windows. Between batches it keeps one summary per ad, no events.
 
-    An ad's events are taken in order of `seq`. Set `by_arrival_time` where that is not their order
-    of arrival, as in a Kafka topic that is not keyed by ad.
+    A micro-batch takes up and rewrites the summaries of its own ads only. An ad's events are taken
+    in order of `seq`, or with `by_arrival_time` in order of `arrived_at` first.
     """
 
     window_size: int = WINDOW_SIZE
@@ -54,7 +55,7 @@ class CountWindowJob(EventJob):
         super().__post_init__()
         require_positive(window_size=self.window_size)
         schema = ", ".join([ADVANCED_SCHEMA, *(f"{name} bigint" for name in self.tallies)])
-        self._windows = self._state_table("windows", schema)
+        self._windows = self._keyed_state("windows", schema, ["ad_id"], ["window_no"])
 
     def open_windows(self) -> DataFrame:
         """The windows that are still filling."""
@@ -62,18 +63,20 @@ class CountWindowJob(EventJob):
 
     @abstractmethod
     def _publish(self, windows: DataFrame, batch_no: int) -> None:
-        """Store what follows from one result of `advance_windows`."""
+        """Store what follows from the windows that a micro-batch has added to."""
 
     def _process(self, events: DataFrame, batch_no: int) -> None:
-        windows = advance_windows(
-            events,
-            self._windows.read(before=batch_no).where("is_latest"),
-            self.window_size,
-            TIME_ORDER if self.by_arrival_time else SEQ_ORDER,
-            click_score=self.click_score,
-            tallies=self.tallies,
-        )
-        self._publish(self._windows.commit(windows, batch_no), batch_no)
+        with cached(self._windows.read(batch_no, among=events.select("ad_id"))) as latest:
+            windows = advance_windows(
+                events,
+                latest,
+                self.window_size,
+                TIME_ORDER if self.by_arrival_time else SEQ_ORDER,
+                click_score=self.click_score,
+                tallies=self.tallies,
+            )
+            changed = self._windows.commit(windows, batch_no)
+        self._publish(changed, batch_no)
 
 
 @dataclass(kw_only=True)

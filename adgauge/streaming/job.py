@@ -1,10 +1,11 @@
 """What all streaming jobs share: starting, restarting, and setting malformed messages aside."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import KW_ONLY, dataclass, fields
 from typing import ClassVar, Protocol, runtime_checkable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
@@ -17,9 +18,10 @@ from adgauge.operators.messages import (
     require_well_formed,
     without_spare_text,
 )
+from adgauge.sources.topic import needs_numbering, number_by_arrival
 from adgauge.storage.files import Folder
-from adgauge.storage.tables import AppendTable, VersionedTable
-from adgauge.storage.workspace import cached
+from adgauge.storage.tables import AppendTable, KeyedTable, VersionedTable
+from adgauge.storage.workspace import cached, releasing_intermediates
 
 _JOB_NOTE = "_job.json"
 _FREE_TO_CHANGE = ("spark", "output", "checkpoint", "strict")
@@ -104,34 +106,6 @@ class StreamJob(ABC):
             raise ValueError(f"{self.output} is in use; give its checkpoint or an empty folder")
 
 
-@dataclass
-class AggregateJob(StreamJob):
-    """A job that stores the rows of a streaming aggregation as they change.
-
-    Malformed messages are skipped; the landing job is the one to keep a record of them.
-    """
-
-    output_mode: ClassVar[str] = "update"
-
-    @abstractmethod
-    def _aggregate(self, messages: DataFrame) -> DataFrame:
-        """The streaming aggregation."""
-
-    @abstractmethod
-    def _store(self, changes: DataFrame, batch_no: int) -> None:
-        """Store one micro-batch of its rows, such that doing it twice does no harm."""
-
-    def _writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        writer = self._aggregate(messages).writeStream.outputMode(self.output_mode)
-        return {"aggregate": writer.foreachBatch(self._run_batch)}
-
-    def _run_batch(self, batch: DataFrame, batch_no: int) -> None:
-        # Spark saves the aggregation's state only if the whole batch is read, even in a rerun.
-        with cached(batch) as changes:
-            if changes.count() or self.output_mode == "complete":
-                self._store(changes, batch_no)
-
-
 @dataclass
 class EventJob(StreamJob):
     """A job that works on each micro-batch of events as a table.
@@ -155,12 +129,25 @@ class EventJob(StreamJob):
         """A table that carries what one micro-batch has to tell the next."""
         return VersionedTable(self.spark, f"{self.checkpoint}/tables/{name}", schema)
 
+    def _keyed_state(
+        self, name: str, schema: str, keys: Sequence[str], order: Sequence[str] = ()
+    ) -> KeyedTable:
+        """A state table of which a micro-batch needs, and rewrites, only the keys that it has."""
+        return KeyedTable(self.spark, f"{self.checkpoint}/tables/{name}", schema, keys, order)
+
     def _parse(self, messages: DataFrame) -> DataFrame:
         return without_spare_text(parse_messages(messages))
 
     def _writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"events": self._parse(messages).writeStream.foreachBatch(self._run_batch)}
+        run_batch = self._number_and_run if needs_numbering(messages) else self._run_batch
+        return {"events": self._parse(messages).writeStream.foreachBatch(run_batch)}
 
+    @releasing_intermediates
+    def _number_and_run(self, batch: DataFrame, batch_no: int) -> None:
+        with cached(batch) as parsed:
+            self._run_batch(number_by_arrival(parsed, batch_no), batch_no)
+
+    @releasing_intermediates
     def _run_batch(self, batch: DataFrame, batch_no: int) -> None:
         with cached(batch) as parsed:
             self._handle(parsed, batch_no)
@@ -172,6 +159,12 @@ class EventJob(StreamJob):
         self._process(accepted(parsed), batch_no)
 
 
+def since_earliest(rows: DataFrame, time: str) -> Column:
+    """That `time` is no earlier than in any of `rows`, stated so that a scan can skip older files."""
+    earliest_us = rows.select(F.min(F.unix_micros(time))).first()[0]
+    return F.col(time) >= F.timestamp_micros(F.lit(earliest_us).cast("bigint"))
+
+
 def latest_arrival_us(messages: DataFrame) -> int | None:
     """The stream's clock after a micro-batch, in epoch microseconds; None if it is empty."""
     return messages.select(F.max(F.unix_micros("arrived_at"))).first()[0]

@@ -14,7 +14,8 @@ from adgauge.functions.scoring import (
     reported_score,
     score,
 )
-from adgauge.storage.tables import AppendTable, VersionedTable
+from adgauge.operators.skew import salted_join
+from adgauge.storage.tables import AppendTable, KeyedTable
 from adgauge.streaming.engagement import CountWindowJob
 
 STATUS_SCHEMA = (
@@ -35,7 +36,7 @@ class AdStatusJob(CountWindowJob):
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        self.status = VersionedTable(self.spark, f"{self.output}/status", STATUS_SCHEMA)
+        self.status = KeyedTable(self.spark, f"{self.output}/status", STATUS_SCHEMA, ["ad_id"])
 
     def result(self) -> DataFrame:
         return self.status.read()
@@ -43,27 +44,23 @@ class AdStatusJob(CountWindowJob):
     def _publish(self, windows: DataFrame, batch_no: int) -> None:
         closed, window_no = F.col("just_closed"), F.col("window_no")
         engaged = closed & is_engaged(mean_score(), self.threshold)
-        changes = (
-            windows.where("changed")
-            .groupBy("ad_id")
-            .agg(
-                F.count_if(closed).alias("windows"),
-                F.count_if(engaged).alias("engaged_windows"),
-                F.sum(F.col("event_count") % self.window_size).alias("open_events"),
-                F.max_by(reported_score(), F.when(closed, window_no)).alias("last_avg_score"),
-                F.max(F.when(closed, window_no)).alias("last_closed"),
-                F.max(F.when(engaged, window_no)).alias("last_engaged"),
-                F.max_by("last_seq", window_no).alias("last_seq"),
-                F.max_by("category", window_no).alias("category"),
-            )
+        changes = windows.groupBy("ad_id").agg(
+            F.count_if(closed).alias("windows"),
+            F.count_if(engaged).alias("engaged_windows"),
+            F.sum(F.col("event_count") % self.window_size).alias("open_events"),
+            F.max_by(reported_score(), F.when(closed, window_no)).alias("last_avg_score"),
+            F.max(F.when(closed, window_no)).alias("last_closed"),
+            F.max(F.when(engaged, window_no)).alias("last_engaged"),
+            F.max_by("last_seq", window_no).alias("last_seq"),
+            F.max_by("category", window_no).alias("category"),
         )
-        stored = self.status.read(before=batch_no)
-        both = stored.alias("old").join(changes.alias("new"), "ad_id", "full")
+        stored = self.status.read(batch_no, among=windows.select("ad_id"))
+        both = changes.alias("new").join(stored.alias("old"), "ad_id", "left")
         status = both.selectExpr(
             "ad_id",
-            "zeroifnull(old.windows) + zeroifnull(new.windows) AS windows",
-            "zeroifnull(old.engaged_windows) + zeroifnull(new.engaged_windows) AS engaged_windows",
-            "coalesce(last_closed - last_engaged, zeroifnull(low_streak) + zeroifnull(new.windows))"
+            "zeroifnull(old.windows) + new.windows AS windows",
+            "zeroifnull(old.engaged_windows) + new.engaged_windows AS engaged_windows",
+            "coalesce(last_closed - last_engaged, zeroifnull(low_streak) + new.windows)"
             " AS low_streak",
             *(
                 f"coalesce(new.{name}, old.{name}) AS {name}"
@@ -112,9 +109,7 @@ class BaselineAlertJob(CountWindowJob):
 
     def _publish(self, windows: DataFrame, batch_no: int) -> None:
         too_low = mean_score() < F.col("baseline") * self.alert_share
-        checked = (
-            windows.where("just_closed")
-            .join(self._baselines.read(), "ad_id", "left")
-            .withColumns({"avg_score": mean_score(), "alert": F.coalesce(too_low, F.lit(False))})
-        )
-        self.alerts.append(checked, batch_no)
+        verdict = {"avg_score": mean_score(), "alert": F.coalesce(too_low, F.lit(False))}
+        closed = windows.where("just_closed")
+        compared = salted_join(closed, self._baselines.read(), ["ad_id"], "left")
+        self.alerts.append(compared.withColumns(verdict), batch_no)

@@ -9,7 +9,7 @@ from adgauge.analytics.viewers import ATTRIBUTION_MS, VIEWER_AND_AD, with_viewer
 from adgauge.functions.clock import MICROS_PER_MS, MINUTE_MS, within
 from adgauge.functions.scoring import is_click, is_plausible, is_watch, score
 from adgauge.operators import ordered
-from adgauge.storage.tables import AppendTable, VersionedTable
+from adgauge.storage.tables import AppendTable, KeyedTable
 from adgauge.storage.workspace import cached
 from adgauge.streaming.job import EventJob, latest_arrival_us
 
@@ -46,7 +46,9 @@ class ConversionJob(EventJob):
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        self.totals = VersionedTable(self.spark, f"{self.output}/conversions", CONVERSION_SCHEMA)
+        self.totals = KeyedTable(
+            self.spark, f"{self.output}/conversions", CONVERSION_SCHEMA, ["ad_id"]
+        )
         self.waiting = self._state_table("waiting", _WAITING_SCHEMA)
 
     def result(self) -> DataFrame:
@@ -61,10 +63,11 @@ class ConversionJob(EventJob):
             oldest_us = F.when(F.col("is_watch"), now_us - reach_us).otherwise(now_us)
             waiting = matched.where(~F.col("converts") & (F.col("arrival_us") >= oldest_us))
             self.waiting.commit(waiting, batch_no)
+            news = matched.where("is_watch AND (is_new OR converts)")
+            stored = self.totals.read(batch_no, among=news.select("ad_id"))
             totals = (
-                matched.where("is_watch")
-                .selectExpr("ad_id", "int(is_new) AS watches", "int(converts) AS converted")
-                .unionByName(self.totals.read(before=batch_no).drop("conversion_rate"))
+                news.selectExpr("ad_id", "int(is_new) AS watches", "int(converts) AS converted")
+                .unionByName(stored.drop("conversion_rate"))
                 .groupBy("ad_id")
                 .agg(F.sum("watches").alias("watches"), F.sum("converted").alias("converted"))
                 .withColumn("conversion_rate", F.expr("converted / watches"))

@@ -82,6 +82,13 @@ def messages_frame(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     return frame(spark, rows, AD_MESSAGES.schema)
 
 
+def generated_messages(spark: SparkSession, count: int, ad: str = "id") -> DataFrame:
+    """Many clicks, each on the ad that the SQL expression `ad` makes of its number `id`."""
+    place = ("id AS seq", "0L AS shard_no", "id AS msg_offset", "string(NULL) AS msg_key")
+    payload = f"concat('1,', {ad}, ',news,v') AS payload"
+    return spark.range(count).selectExpr(*place, payload, "timestamp(0) AS arrived_at")
+
+
 def write_tables(folder: Path, **rows: Sequence[Sequence]) -> str:
     """Write a data folder; the tables that are not named stay empty."""
     for table in INPUT_TABLES:

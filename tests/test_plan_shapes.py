@@ -38,6 +38,11 @@ def test_without_large_ads_the_windows_take_one_shuffle(spark, sample_dir, plan_
     assert "attr" not in plan and "arrived_at" not in plan
 
 
+def test_the_events_are_sorted_once_and_then_combined_by_hash(spark, sample_dir, plan_of):
+    steps = re.findall(r"\b(Sort|Window|HashAggregate)\b", plan_of(engaged_windows(spark, sample_dir)))
+    assert steps[::-1][:3] == ["Sort", "Window", "HashAggregate"]
+
+
 def test_large_ads_cost_one_more_read_of_two_columns(spark, sample_dir, plan_of, tiny_slices):
     scans = re.findall(r"ReadSchema: struct<(.*)>", plan_of(engaged_windows(spark, sample_dir)))
     assert len(scans) == 2

@@ -1,20 +1,24 @@
 """Tables must survive repeated and interrupted steps, and remove nothing that is not theirs."""
 
 import datetime
+import shutil
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from adgauge.models.audience_effects import adjusted_scores
 from adgauge.storage.files import Folder
-from adgauge.storage.tables import AppendTable, UpsertTable, VersionedTable
+from adgauge.storage.tables import AppendTable, KeyedTable, UpsertTable, VersionedTable
 from adgauge.storage.workspace import (
     CHECKPOINT_SETTING,
+    materialize,
     new_work_folder,
+    releasing_intermediates,
     scratch_folder,
     shared_folder,
 )
-from tests.builders import frame, rows_of
+from tests.builders import events_frame, example_events, frame, rows_of
 from tests.failures import stop_after
 
 MONDAY, TUESDAY = datetime.date(2024, 3, 4), datetime.date(2024, 3, 5)
@@ -39,14 +43,51 @@ def test_a_version_shows_only_once_it_is_committed(spark, tmp_path):
     assert (table.read().count(), table.read(before=1).count()) == (3, 1)
 
 
-def test_a_writer_discards_only_its_own_old_versions(spark, tmp_path):
-    VersionedTable(spark, str(tmp_path), "id bigint").commit(spark.range(1), 0)
+def test_a_writer_discards_only_its_own_old_versions(spark, tmp_path, tmp_path_factory):
+    elsewhere = tmp_path_factory.mktemp("other-process")
+    VersionedTable(spark, str(elsewhere), "id bigint").commit(spark.range(1), 0)
+    shutil.copytree(elsewhere, tmp_path, dirs_exist_ok=True)
     table = VersionedTable(spark, str(tmp_path), "id bigint")
     for version in range(1, 6):
         table.commit(spark.range(1), version)
     assert sorted(Folder(spark, str(tmp_path)).names()) == [f"version={n}" for n in (0, 3, 4, 5)]
 
 
+def test_a_keyed_table_folds_small_steps_and_leaves_the_large_one(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"])
+    table.commit(spark.range(50_000).selectExpr("id", "xxhash64(id) AS value"), 0)
+    first_files = set(tmp_path.glob("version=0/*"))
+    for step in range(1, 8):
+        change = frame(spark, [(step % 3, step)], "id bigint, value bigint")
+        assert stop_after(1 + step % 2, lambda: table.commit(change, step))
+        assert rows_of(table.commit(change, step)) == [(step % 3, step)]
+        assert len(list(tmp_path.glob("version=*"))) <= 4
+    assert set(tmp_path.glob("version=0/*")) == first_files
+    assert table.read().count() == 50_000
+    assert rows_of(table.read(among=spark.range(3))) == [(0, 6), (1, 7), (2, 5)]
+    assert rows_of(table.read(before=7, among=spark.range(3))) == [(0, 6), (1, 4), (2, 5)]
+
+
+def test_a_call_releases_its_own_tables_unless_its_result_reads_them(spark):
+    shared, given = Folder(spark, shared_folder(spark)), materialize(spark.range(3))
+    before = set(shared.names())
+
+    @releasing_intermediates
+    def doubled_twice(rows):
+        return materialize(materialize(rows.selectExpr("2 * id AS id")).selectExpr("2 * id AS id"))
+
+    assert rows_of(doubled_twice(given)) == [(0,), (4,), (8,)]
+    assert len(set(shared.names()) - before) == 1 and given.count() == 3
+
+
+@pytest.mark.parametrize("sweeps", [2, 5])
+def test_the_tables_left_by_an_iterative_query_do_not_grow_with_its_rounds(spark, sweeps):
+    shared = Folder(spark, shared_folder(spark))
+    before = set(shared.names())
+    assert adjusted_scores(events_frame(spark, example_events()), sweeps).count() == 3
+    assert len(set(shared.names()) - before) == 2
+
+
 @pytest.mark.parametrize("writes", [1, 2, 3, 4])
 def test_an_upsert_adds_once_and_leaves_other_dates_alone(spark, tmp_path, writes):
     schema = "day date, n bigint"
