@@ -9,13 +9,17 @@ from adgauge.operators import ordered
 from adgauge.storage.workspace import materialize
 
 
-def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def value_counts(
+    rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None
+) -> DataFrame:
     """Each group's distribution: one row per distinct `value`, for `percentiles` to aggregate.
 
     `copies` counts the rows with that value, `through` the non-null ones up to it, and `total` all
     non-null ones. Spark's own exact percentile would hold a group's values in one task's memory.
+    With `weight`, a row stands for as many as that column says.
     """
-    counts = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("copies")))
+    copies = F.sum(weight) if weight else F.count("*")
+    counts = materialize(rows.groupBy(*keys, value).agg(copies.alias("copies")))
     counted = F.when(F.isnotnull(value), F.col("copies"))
     measures = {"through": ordered.running_sum(counted), "total": ordered.group_sum(counted)}
     return ordered.scan(counts, keys, [value], measures)

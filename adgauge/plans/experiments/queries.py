@@ -11,13 +11,13 @@ from adgauge.streaming.experiment import Trial, run_experiment
 
 
 def latency_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Time the live job, then again with shorter windows, fewer tasks and more checkpoints."""
+    """Time the live job, then again with shorter windows, fewer tasks and rarer checkpoints."""
     tasks = max(spark.sparkContext.defaultParallelism, 2)
     trials = [
-        Trial(SHORT_WINDOW, tasks, checkpoints=1),
-        Trial(SHORT_WINDOW // 5, tasks, checkpoints=1),
-        Trial(SHORT_WINDOW, tasks // 2, checkpoints=1),
-        Trial(SHORT_WINDOW, tasks, checkpoints=2),
+        Trial(SHORT_WINDOW, tasks, checkpoint_ms=100),
+        Trial(SHORT_WINDOW // 5, tasks, checkpoint_ms=100),
+        Trial(SHORT_WINDOW, tasks // 2, checkpoint_ms=100),
+        Trial(SHORT_WINDOW, tasks, checkpoint_ms=3000),
     ]
     output = new_work_folder(spark, "experiment")
     return run_experiment(AD_MESSAGES.read(spark, data_dir), output, trials)

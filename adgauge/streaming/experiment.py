@@ -1,67 +1,121 @@
 """Measuring the live engagement job under different settings."""
 
-import datetime
+import dataclasses
+import time
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from adgauge.functions.clock import SECOND_MS
+from adgauge.operators.quantiles import percentiles, value_counts
 from adgauge.storage.tables import create_table
-from adgauge.streaming.engagement import REPORT_SCHEMA, EngagementJob
-from adgauge.streaming.playback import play_back
+from adgauge.storage.workspace import releasing_intermediates, scratch_folder
+from adgauge.streaming.engagement import EngagementJob
+from adgauge.streaming.playback import staged_topic
 
+MIN_BATCHES = 3
+_POLL_SECONDS = 0.05
 
-@dataclass(frozen=True)
+
+@dataclasses.dataclass(frozen=True)
 class Trial:
     """The settings of one run.
 
-    Spark saves a checkpoint with every micro-batch, so `checkpoints` is also their number.
+    A micro-batch starts every `checkpoint_ms`, or with 0 as soon as there are messages, and ends in a
+    checkpoint.
     """
 
     window_size: int
     window_tasks: int
-    checkpoints: int
+    checkpoint_ms: int
+
 
+class _Batch(NamedTuple):
+    delivered_ms: int
+    progress: StreamingQueryProgress
 
-def run_experiment(messages: DataFrame, output: str, trials: Sequence[Trial]) -> DataFrame:
+
+@releasing_intermediates
+def run_experiment(
+    messages: DataFrame, output: str, trials: Sequence[Trial], min_batches: int = MIN_BATCHES
+) -> DataFrame:
     """Run the job over all messages once per trial, and store one row each in `measurements`.
 
-    Trials run one after another so that they do not disturb each other; in a new session the first
-    also pays for warming up. A window's latency runs from the start of its micro-batch to its
-    report, which leaves out the age of the stored events. `output` must be a new folder.
+    Trials run one after another so that they do not disturb each other, after an untimed run that
+    warms the cluster up. Each is one running query, which gets the next delivery as soon as it has
+    finished the last. A window's latency runs from the delivery of its last message to its report: it
+    includes the wait for the next micro-batch, but not the age of the stored events. `output` must be
+    a new folder.
     """
-    rows = [_measure(messages, output, trial_no, trial) for trial_no, trial in enumerate(trials)]
+    with scratch_folder(messages.sparkSession, "warm-up") as folder:
+        _run(messages, folder, dataclasses.replace(trials[0], checkpoint_ms=0), min_batches)
+    rows = [
+        _measurement(number, trial, *_run(messages, f"{output}/trial-{number}", trial, min_batches))
+        for number, trial in enumerate(trials)
+    ]
     return create_table(reduce(DataFrame.unionByName, rows), f"{output}/measurements")
 
 
-def _measure(messages: DataFrame, output: str, trial_no: int, trial: Trial) -> DataFrame:
-    spark, folder = messages.sparkSession, f"{output}/trial-{trial_no}"
+def _run(
+    messages: DataFrame, folder: str, trial: Trial, min_batches: int
+) -> tuple[DataFrame, list[_Batch]]:
+    job = EngagementJob(
+        messages.sparkSession, f"{folder}/output", f"{folder}/state", window_size=trial.window_size
+    )
+    tuned, batches = dataclasses.replace(job, spark=_tuned_session(job.spark, trial)), []
+    with staged_topic(messages, job.order, min_batches) as topic:
+        (query,) = tuned.start(topic.read(tuned.spark), trial.checkpoint_ms / SECOND_MS)
+        try:
+            for batch_no, delivery in enumerate(topic.deliveries):
+                delivered_ms = int(time.time() * SECOND_MS)
+                topic.deliver(delivery)
+                batches.append(_Batch(delivered_ms, _await_batch(query, batch_no)))
+        finally:
+            query.stop()
+    return job.result(), batches
+
+
+def _tuned_session(spark: SparkSession, trial: Trial) -> SparkSession:
     tuned = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if tuned.conf.get(name, None) != value:
+            tuned.conf.set(name, value)
     tuned.conf.set("spark.sql.shuffle.partitions", trial.window_tasks)
     tuned.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    job = EngagementJob(
-        tuned, f"{folder}/output", f"{folder}/checkpoint", window_size=trial.window_size
-    )
-    progress = play_back(job, messages, trial.checkpoints)
-    batches = [trigger for trigger in progress if "addBatch" in trigger.durationMs]
-
-    read = sum(batch.numInputRows for batch in batches)
-    busy_s = sum(batch.batchDuration for batch in batches) / SECOND_MS
-    starts = F.lit([datetime.datetime.fromisoformat(batch.timestamp) for batch in batches])
-    waited_ms = F.col("latency_ms") + F.col("max_event_ms") - F.unix_millis(F.get(starts, "batch"))
-    report = spark.read.schema(f"{REPORT_SCHEMA}, batch int").parquet(job.report.path)
-    return report.select(
-        F.lit(trial_no).alias("trial_no"),
-        F.lit(trial.window_size).alias("window_size"),
-        F.lit(trial.window_tasks).alias("window_tasks"),
-        F.lit(trial.checkpoints).alias("checkpoints"),
+    return tuned
+
+
+def _await_batch(query: StreamingQuery, batch_no: int) -> StreamingQueryProgress:
+    while not query.awaitTermination(_POLL_SECONDS):
+        for progress in query.recentProgress:
+            if progress.batchId == batch_no and "addBatch" in progress.durationMs:
+                return progress
+    raise RuntimeError("the job was stopped in the middle of a trial")
+
+
+def _measurement(number: int, trial: Trial, report: DataFrame, batches: list[_Batch]) -> DataFrame:
+    read = sum(batch.progress.numInputRows for batch in batches)
+    busy_s = sum(batch.progress.batchDuration for batch in batches) / SECOND_MS
+    # Deliveries and reports take turns, so a window's delivery is the last one before its report.
+    reported_ms = F.col("latency_ms") + F.col("max_event_ms")
+    deliveries = F.lit([batch.delivered_ms for batch in batches]).cast("array<bigint>")
+    delivered_ms = F.array_max(F.filter(deliveries, lambda ms: ms <= reported_ms))
+    waits = report.select((reported_ms - delivered_ms).alias("waited_ms"))
+    return value_counts(waits, [], "waited_ms").select(
+        F.lit(number).alias("trial_no"),
+        *(F.lit(value).alias(name) for name, value in dataclasses.asdict(trial).items()),
+        F.lit(len(batches)).alias("batches"),
         F.lit(read).cast("bigint").alias("messages"),
-        F.count("*").alias("reported_windows"),
+        F.zeroifnull(F.sum("copies")).alias("reported_windows"),
         F.lit(busy_s).alias("busy_seconds"),
-        F.lit(read / busy_s).alias("messages_per_second"),
-        F.avg(waited_ms).alias("avg_latency_ms"),
-        F.max(waited_ms).alias("max_latency_ms"),
+        F.try_divide(F.lit(read), F.lit(busy_s)).alias("messages_per_second"),
+        F.expr("sum(waited_ms * copies) / sum(copies) AS avg_latency_ms"),
+        F.min("waited_ms").alias("min_latency_ms"),
+        *percentiles("waited_ms", {f"p{percent}_latency_ms": percent for percent in (50, 95, 99)}),
+        F.max("waited_ms").alias("max_latency_ms"),
     )

@@ -1,40 +1,73 @@
 """Playing stored messages back through a streaming job, as if they were arriving."""
 
-from itertools import pairwise
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from adgauge.sources.topic import read_file_topic
+from adgauge.sources.topic import MAX_BATCH_MESSAGES, MESSAGES_PER_TASK, read_file_topic
+from adgauge.storage.files import Folder
 from adgauge.storage.workspace import scratch_folder
 from adgauge.streaming.job import StreamJob
 
+_MIN_FILES_PER_DELIVERY = 4
+_WAITING = "delivery="
+
+
+class StagedTopic:
+    """Stored messages cut into consecutive deliveries, which appear in a topic one at a time.
+
+    There are at least `min_deliveries` of about equal size, and as many as it takes to hold about
+    `max_messages` each. Messages that tie in `order` come together.
+    """
+
+    def __init__(
+        self, messages: DataFrame, path: str, order: str, min_deliveries: int, max_messages: int
+    ):
+        total = messages.count()
+        deliveries = max(min_deliveries, math.ceil(total / max_messages))
+        files = max(_MIN_FILES_PER_DELIVERY, math.ceil(total / deliveries / MESSAGES_PER_TASK))
+        ranged = messages.repartitionByRange(deliveries * files, order)
+        numbered = ranged.withColumn("delivery", F.floor(F.spark_partition_id() / files))
+        numbered.write.partitionBy("delivery").parquet(f"{path}/messages")
+
+        self._path, self._folder = f"{path}/messages", Folder(messages.sparkSession, f"{path}/messages")
+        self._folder.make_subfolder("arrived-before")
+        waiting = (name for name in self._folder.names() if name.startswith(_WAITING))
+        self.deliveries = sorted(int(name.removeprefix(_WAITING)) for name in waiting)
+
+    def deliver(self, number: int) -> None:
+        """Let all files of a delivery appear at once, so that they make one micro-batch."""
+        self._folder.rename(f"{_WAITING}{number}", f"arrived-{number}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The stream of the delivered messages."""
+        return read_file_topic(spark, f"{self._path}/arrived-*", max_batch_bytes=None)
+
+
+@contextmanager
+def staged_topic(
+    messages: DataFrame, order: str, min_deliveries: int, max_messages: int = MAX_BATCH_MESSAGES
+) -> Iterator[StagedTopic]:
+    """A `StagedTopic` in a scratch folder."""
+    with scratch_folder(messages.sparkSession, "topic") as path:
+        yield StagedTopic(messages, path, order, min_deliveries, max_messages)
+
 
 def play_back(
-    job: StreamJob, messages: DataFrame, deliveries: int = 2
+    job: StreamJob, messages: DataFrame, max_batch_messages: int = MAX_BATCH_MESSAGES
 ) -> list[StreamingQueryProgress]:
-    """Deliver all messages to a scratch folder in the job's order, and run the job on them.
+    """Run the job on all messages in its order, in two or more micro-batches of bounded size.
 
     The job catches up after each delivery, so every delivery but the first is also a restart from
     the checkpoint. That keeps the order on any file system, whatever its modification times.
     """
     progress = []
-    with scratch_folder(job.spark, "topic") as topic:
-        for delivery in split_in_order(messages, job.order, deliveries):
-            delivery.write.mode("append").parquet(topic)
-            progress += job.run(read_file_topic(job.spark, topic))
+    with staged_topic(messages, job.order, 2, max_batch_messages) as topic:
+        for delivery in topic.deliveries:
+            topic.deliver(delivery)
+            progress += job.run(topic.read(job.spark))
     return progress
-
-
-def split_in_order(rows: DataFrame, order: str, parts: int) -> list[DataFrame]:
-    """Cut rows into consecutive ranges of a whole number or timestamp, of about equal size."""
-    if parts == 1:
-        return [rows]
-    position = F.col(order).cast("bigint")
-    shares = [part / parts for part in range(1, parts)]
-    cuts = rows.select(F.percentile_approx(position, shares, 10 * parts)).first()[0]
-    if cuts is None:
-        return [rows]
-    between = [(position >= low) & (position < high) for low, high in pairwise(cuts)]
-    return [rows.where(inside) for inside in (position < cuts[0], *between, position >= cuts[-1])]

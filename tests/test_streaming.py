@@ -214,8 +214,8 @@ def test_a_session_ends_only_after_more_than_its_gap(spark, tmp_path):
     assert rows_of(job.result(), "events", "ads") == [(1, 1), (2, 1)]
 
 
-def test_untimely_events_are_set_aside_and_move_no_watermark(spark, tmp_path):
-    job = new_job(SlidingEngagementJob, spark, tmp_path, shard_lag_ms=0)
+def test_untimely_events_are_set_aside_and_hold_no_others_back(spark, tmp_path):
+    job = new_job(SlidingEngagementJob, spark, tmp_path)
     now_ms, tolerance_ms = 100 * HOUR_MS, 10 * MINUTE_MS
     shifts = [tolerance_ms, 9 * 10**18, -tolerance_ms, -tolerance_ms - 1]
     rows = [message(n, f"{now_ms + ms},A,c,v", arrival_ms=now_ms) for n, ms in enumerate(shifts)]
@@ -228,10 +228,13 @@ def test_untimely_events_are_set_aside_and_move_no_watermark(spark, tmp_path):
 def test_an_experiment_measures_each_trial_over_all_messages(spark, request, tmp_path, folder):
     data_dir = request.getfixturevalue(folder)
     messages = AD_MESSAGES.read(spark, data_dir)
-    trials = [Trial(50, window_tasks=2, checkpoints=2), Trial(10, window_tasks=3, checkpoints=1)]
+    trials = [Trial(50, window_tasks=2, checkpoint_ms=0), Trial(10, 3, checkpoint_ms=500)]
     usual, short = run_experiment(messages, str(tmp_path), trials).sort("trial_no").collect()
     assert usual.reported_windows == run_sql(data_dir, ENGAGED_WINDOWS).num_rows
     assert short.reported_windows > usual.reported_windows
     for row in (usual, short):
         assert row.messages == messages.count()
-        assert 0 < row.avg_latency_ms <= row.max_latency_ms <= 1000 * row.busy_seconds
+        assert row.batches == 3
+        assert 0 < row.min_latency_ms < row.avg_latency_ms < row.max_latency_ms
+        assert row.min_latency_ms <= row.p50_latency_ms <= row.p99_latency_ms <= row.max_latency_ms
+        assert row.max_latency_ms <= 1000 * row.busy_seconds
