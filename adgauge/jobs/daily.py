@@ -15,7 +15,7 @@ from adgauge.functions.scoring import ENGAGEMENT_THRESHOLD, is_click, is_plausib
 from adgauge.operators.count_windows import WINDOW_SCHEMA, WINDOW_SIZE, advance_windows
 from adgauge.operators.report import keep_engaged
 from adgauge.storage.tables import AppendTable, UpsertTable, VersionedTable
-from adgauge.storage.workspace import materialize
+from adgauge.storage.workspace import materialize, releasing_intermediates
 
 REPORT_SCHEMA = (
     "ad_id string, window_no bigint, opened_on date, closed_on date, category string,"
@@ -47,6 +47,7 @@ class DailyEngagement:
         self._report = AppendTable(spark, f"{output}/report", REPORT_SCHEMA)
         self._latest = VersionedTable(spark, f"{output}/latest_windows", WINDOW_SCHEMA)
 
+    @releasing_intermediates
     def load(self, archive: DataFrame, through: datetime.date) -> None:
         """Add the engaged windows that close on the unloaded dates up to `through` to `report`.
 
@@ -56,6 +57,8 @@ class DailyEngagement:
         progress = self._latest.note()
         if progress.get("window_size", self._size) != self._size:
             raise ValueError(f"the saved windows are of size {progress['window_size']}")
+        if progress.get("threshold", self._threshold) != self._threshold:
+            raise ValueError(f"the report so far has the threshold {progress['threshold']}")
         events = _unloaded(archive, progress, through)
         last_date = _last_date(events)
         if last_date is None:
@@ -68,7 +71,8 @@ class DailyEngagement:
             {"opened_on": utc_date("first_arrived_at"), "closed_on": utc_date("last_arrived_at")}
         )
         self._report.append(report, run)
-        progress = {"loaded_through": last_date.isoformat(), "window_size": self._size}
+        settings = {"window_size": self._size, "threshold": self._threshold}
+        progress = {"loaded_through": last_date.isoformat(), **settings}
         self._latest.commit(windows.where("is_latest"), run, progress)
 
     def result(self) -> DataFrame:
@@ -82,6 +86,7 @@ class DailyTotals:
     def __init__(self, spark: SparkSession, output: str):
         self._totals = UpsertTable(spark, f"{output}/totals", TOTALS_SCHEMA, "event_date")
 
+    @releasing_intermediates
     def load(self, archive: DataFrame, through: datetime.date) -> None:
         """Upsert the unloaded dates up to `through` into `totals`."""
         self._totals.finish()
@@ -113,6 +118,8 @@ def _start_ms(date: datetime.date) -> int:
 
 def _unloaded(archive: DataFrame, progress: dict, through: datetime.date) -> DataFrame:
     """The rows of the dates to load, selected so that the scan can skip all other files."""
+    if through >= datetime.datetime.now(datetime.UTC).date():
+        raise ValueError(f"{through} has not ended in UTC; its later rows would never be loaded")
 
     def arrived_by(date: datetime.date) -> Column:
         if "arrival_date" in archive.columns:

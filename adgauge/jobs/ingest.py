@@ -1,11 +1,18 @@
 """Validating text, be it topic messages or report lines, and storing it as typed tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from adgauge.analytics.runs import date_lines
 from adgauge.functions.clock import utc_date
 from adgauge.functions.scoring import is_click
-from adgauge.operators.messages import accepted, parse_messages, rejected, require_well_formed
+from adgauge.operators.messages import (
+    accepted,
+    parse_messages,
+    rejected,
+    require_well_formed,
+    without_spare_text,
+)
 from adgauge.storage.tables import replace_table
 
 
@@ -17,27 +24,35 @@ def set_aside_malformed(parsed: DataFrame, output: str, strict: bool = False) ->
 
 
 def ingest_messages(messages: DataFrame, output: str, strict: bool = False) -> DataFrame:
-    """Replace `events`, divided by `arrival_date`, and `quarantine`; return the stored events.
+    """Replace the two tables in `messages`, each divided by `arrival_date`; return the events.
 
-    Nothing is shuffled. If `strict`, a malformed message stops the job before it writes anything.
+    They are `kind=events` and `kind=quarantine`, and one pass without a shuffle writes both. If
+    `strict`, a pass before it stops the job at a malformed message, so that nothing is written.
     """
-    parsed = parse_messages(messages)
-    set_aside_malformed(parsed, output, strict)
-    events = accepted(parsed).withColumns(
-        {"is_click": is_click(), "arrival_date": utc_date("arrived_at")}
+    parsed = without_spare_text(parse_messages(messages))
+    if strict:
+        require_well_formed(parsed)
+    typed = parsed.withColumns(
+        {"is_click": is_click(), "kind": _kind("events"), "arrival_date": utc_date("arrived_at")}
     )
-    return replace_table(events, output, "events", ["arrival_date"])
+    stored = replace_table(typed, output, "messages", ["kind", "arrival_date"])
+    return accepted(stored.where("kind = 'events'").drop("kind"))
 
 
 def ingest_report_lines(lines: DataFrame, runs: DataFrame, output: str) -> DataFrame:
-    """Replace the typed table `lines` and `quarantine`; return the stored rows of both."""
-    dated = date_lines(lines, runs)
-    typed = dated.where("reject_reason IS NULL").select(
-        "line_id", "run_id", "latency_ms", "category", "avg_score", "emitted_ts"
-    )
-    rejects = dated.where("reject_reason IS NOT NULL").select(
-        "line_id", "run_id", "line_text", "reject_reason"
-    )
-    return replace_table(rejects, output, "quarantine").unionByName(
-        replace_table(typed, output, "lines"), allowMissingColumns=True
+    """Replace the two tables in `lines`, `kind=typed` and `kind=quarantine`; return their rows."""
+    is_typed = F.isnull("reject_reason")
+    values = ("latency_ms", "category", "avg_score", "emitted_ts")
+    rows = date_lines(lines, runs).select(
+        "line_id",
+        "run_id",
+        F.when(~is_typed, F.col("line_text")).alias("line_text"),
+        "reject_reason",
+        *(F.when(is_typed, F.col(name)).alias(name) for name in values),
+        _kind("typed").alias("kind"),
     )
+    return replace_table(rows, output, "lines", ["kind"]).drop("kind")
+
+
+def _kind(if_accepted: str) -> Column:
+    return F.when(F.isnull("reject_reason"), if_accepted).otherwise("quarantine")

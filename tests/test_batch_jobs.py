@@ -33,8 +33,8 @@ def test_ingest_divides_by_date_and_can_be_rerun(spark, tmp_path):
     for _ in range(2):
         events = ingest_messages(messages_frame(spark, rows), str(tmp_path))
     assert rows_of(events, "seq", "arrival_date") == [(1, FIRST_DAY), (2, SECOND_DAY)]
-    assert len(list(tmp_path.glob("events/arrival_date=*"))) == 2
-    quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
+    assert len(list(tmp_path.glob("messages/kind=events/arrival_date=*"))) == 2
+    quarantine = spark.read.parquet(f"{tmp_path}/messages/kind=quarantine")
     assert rows_of(quarantine, "payload", "reject_reason") == [("1000,A", "too_few_fields")]
 
 
@@ -48,7 +48,7 @@ def test_strict_mode_leaves_the_earlier_output_as_it_was(spark, tmp_path, job):
 
 
 def test_a_folder_that_the_job_did_not_write_is_not_replaced(spark, tmp_path):
-    precious = tmp_path / "events" / "notes.txt"
+    precious = tmp_path / "messages" / "notes.txt"
     precious.parent.mkdir()
     precious.write_text("keep")
     with pytest.raises(FileExistsError):
@@ -93,11 +93,12 @@ def test_interrupted_and_repeated_days_equal_one_run(spark, awkward_dir, tmp_pat
 def test_a_daily_run_does_not_open_the_files_of_loaded_days(spark, tmp_path):
     rows = [message(seq, "1,A,news,v", arrival_ms=seq * DAY_MS) for seq in range(2)]
     ingest_messages(messages_frame(spark, rows), str(tmp_path))
+    events = tmp_path / "messages" / "kind=events"
     job = DailyEngagement(spark, f"{tmp_path}/daily", window_size=2)
-    job.load(AD_EVENTS.read_path(spark, f"{tmp_path}/events"), FIRST_DAY)
-    for file in tmp_path.glob(f"events/arrival_date={FIRST_DAY}/*.parquet"):
+    job.load(AD_EVENTS.read_path(spark, str(events)), FIRST_DAY)
+    for file in events.glob(f"arrival_date={FIRST_DAY}/*.parquet"):
         file.write_text("corrupted on purpose")
-    job.load(AD_EVENTS.read_path(spark, f"{tmp_path}/events"), SECOND_DAY)
+    job.load(AD_EVENTS.read_path(spark, str(events)), SECOND_DAY)
     assert rows_of(job.result(), "opened_on", "closed_on") == [(FIRST_DAY, SECOND_DAY)]
 
 
@@ -108,6 +109,22 @@ def test_saved_windows_cannot_be_continued_at_another_size(spark, tmp_path):
         DailyEngagement(spark, str(tmp_path), window_size=4).load(archive, SECOND_DAY)
 
 
+def test_a_report_cannot_be_continued_at_another_threshold(spark, tmp_path):
+    archive = events_frame(spark, example_events())
+    DailyEngagement(spark, str(tmp_path), window_size=3).load(archive, FIRST_DAY)
+    with pytest.raises(ValueError, match="threshold 0.05"):
+        DailyEngagement(spark, str(tmp_path), window_size=3, threshold=1).load(archive, SECOND_DAY)
+
+
+@pytest.mark.parametrize("kind", [DailyEngagement, DailyTotals])
+def test_a_date_is_not_loaded_before_it_has_ended(spark, tmp_path, kind):
+    in_a_minute = datetime.datetime.now(datetime.UTC) + datetime.timedelta(minutes=1)
+    job = kind(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="has not ended"):
+        job.load(events_frame(spark, example_events()), in_a_minute.date())
+    assert job.result().isEmpty()
+
+
 def test_the_profile_store_takes_a_load_whole_and_once(spark, tmp_path):
     store = ProfileStore(spark, str(tmp_path))
     store.add_events(events_frame(spark, [event(8), event(9, category="music")]), "monday")
