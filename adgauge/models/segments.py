@@ -1,52 +1,56 @@
 """Audience segments: viewers clustered by the share of their events in each category."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from adgauge.storage.workspace import materialize
-
-# The clustering gives the commonest categories a dimension each and hashes all others into a few
-# more, so its centres stay small however many spellings there are.
-OWN_DIMENSIONS = 48
-SHARED_DIMENSIONS = 16
+from adgauge.operators import ordered
+from adgauge.operators.skew import HotKeys
+from adgauge.storage.workspace import materialize, releasing_intermediates
 
 
+@releasing_intermediates
 def segment_viewers(events: DataFrame, segments: int = 6, seed: int = 0) -> DataFrame:
-    """Each viewer's k-means `segment` and their exact squared distance to its mean."""
+    """Each viewer's k-means `segment` and their exact squared distance to its mean.
+
+    Every category has a dimension of its own. The viewers' vectors are sparse; only the centres are
+    dense, at eight bytes per segment and category.
+    """
     counts = materialize(
         events.where("category IS NOT NULL AND attr != ''").groupBy("attr", "category").count()
     )
     if counts.isEmpty():
         return counts.selectExpr("attr", "0L AS events", "0 AS segment", "0D AS squared_distance")
-    vectors = materialize(_share_vectors(counts))
+    hot_categories = HotKeys(counts, ["category"])
+    vectors = materialize(_share_vectors(counts, hot_categories))
     # The block solver fails when there are fewer distinct vectors than segments.
     clustering = KMeans(k=segments, seed=seed, tol=2e-3, solver="row", predictionCol="segment")
     viewers = clustering.fit(vectors).transform(vectors).select("attr", "events", "segment")
-    return _with_distance(materialize(viewers), counts)
+    return _with_distance(materialize(viewers), counts, hot_categories)
 
 
-def _share_vectors(counts: DataFrame) -> DataFrame:
-    by_use = counts.groupBy("category").agg(F.sum("count").alias("events"))
-    commonest = by_use.orderBy(F.desc("events"), "category").limit(OWN_DIMENSIONS).collect()
-    own = F.array_position(F.lit([row.category for row in commonest]), F.col("category"))
-    shared = len(commonest) + 1 + F.pmod(F.xxhash64("category"), SHARED_DIMENSIONS)
-    dimensions = F.sequence(F.lit(1), F.lit(len(commonest) + SHARED_DIMENSIONS).cast("bigint"))
-    shares = F.transform(dimensions, lambda at: F.zeroifnull(F.col("counts")[at]) / F.col("events"))
-    return (
-        counts.groupBy("attr", F.when(own > 0, own).otherwise(shared).alias("dimension"))
-        .agg(F.sum("count").alias("count"))
+def _share_vectors(counts: DataFrame, hot_categories: HotKeys) -> DataFrame:
+    categories = materialize(counts.select("category").distinct())
+    dictionary = ordered.scan(categories, [], ["category"], {"number": ordered.row_number()})
+    entries = F.sort_array(F.collect_list(F.struct("number", "count"))).alias("entries")
+    viewers = (
+        hot_categories.join(counts, dictionary)
         .groupBy("attr")
-        .agg(
-            F.sum("count").alias("events"),
-            F.map_from_entries(F.collect_list(F.struct("dimension", "count"))).alias("counts"),
-        )
-        .select("attr", "events", array_to_vector(shares).alias("features"))
+        .agg(F.sum("count").alias("events"), entries)
+    )
+    # No SQL function makes a sparse vector, but Spark can read one from its fields as JSON.
+    fields = F.expr(
+        f"struct(0 AS type, {categories.count()} AS size,"
+        " transform(entries, entry -> entry.number - 1) AS indices,"
+        " transform(entries, entry -> entry.count / events) AS `values`) AS features"
     )
+    parsed = F.from_json(F.to_json(F.struct(fields)), StructType().add("features", VectorUDT()))
+    return viewers.select("attr", "events", parsed["features"].alias("features"))
 
 
-def _with_distance(viewers: DataFrame, counts: DataFrame) -> DataFrame:
+def _with_distance(viewers: DataFrame, counts: DataFrame, hot_categories: HotKeys) -> DataFrame:
     """Distances over the real categories, as |v|^2 - 2 v.c + |c|^2, from non-zero shares alone.
 
     The two broadcast tables have one row per segment.
@@ -61,7 +65,7 @@ def _with_distance(viewers: DataFrame, counts: DataFrame) -> DataFrame:
     )
     lengths = centres.groupBy("segment").agg(F.expr("sum(centre * centre) AS centre_part"))
     return (
-        shares.join(centres, ["segment", "category"])
+        hot_categories.join(shares, centres, also_on=["segment"])
         .groupBy("attr", "events", "segment")
         .agg(F.expr("sum(share * (share - 2 * centre)) AS own_part"))
         .join(F.broadcast(lengths), "segment")

@@ -136,6 +136,18 @@ def test_viewers_with_equal_shares_are_in_one_segment(spark):
     assert segments["few"] == segments["many"] != segments["curious"]
 
 
+def test_groups_that_differ_only_in_rare_categories_get_a_segment_each(spark):
+    # Everyone has the 210 common categories once. A niche is rarer overall than any of them.
+    viewers = [(group, f"{group}-{member}") for group in range(6) for member in range(8)]
+    seen = [(viewer, f"common{number}") for _, viewer in viewers for number in range(210)]
+    seen += [(viewer, f"niche{group}") for group, viewer in viewers for _ in range(5)]
+    rows = [event(n, viewer=viewer, category=category) for n, (viewer, category) in enumerate(seen)]
+    result = segment_viewers(events_frame(spark, rows)).collect()
+    assert len({(row.attr[0], row.segment) for row in result}) == 6
+    assert {row.segment for row in result} == set(range(6))
+    assert max(row.squared_distance for row in result) < 1e-12
+
+
 def checked_recommendations(spark, data_dir):
     """The recommended pairs, verified to be new and complete; the most popular ones; the hits."""
     engagements = run_sql(data_dir, ENGAGEMENTS).to_pandas()
