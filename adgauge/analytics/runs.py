@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from adgauge.functions.clock import DAY_SECONDS
 from adgauge.operators.quantiles import percentiles, value_counts
 from adgauge.operators.report import parse_report_lines
+from adgauge.operators.skew import HotKeys
+from adgauge.storage.workspace import materialize
 
 SETTINGS = ("window_size", "source_tasks", "window_tasks", "checkpoint_ms", "state_store")
 
@@ -24,8 +26,8 @@ def date_lines(lines: DataFrame, runs: DataFrame) -> DataFrame:
     run_second = F.pmod(F.col("second_of_day") - start, DAY_SECONDS)
     reason = F.when(F.isnull("latency_ms"), "malformed").when(start.isNull(), "unknown_run")
     return (
-        parse_report_lines(lines)
-        .join(runs, "run_id", "left")
+        HotKeys(lines, ["run_id"])
+        .join(parse_report_lines(lines), runs, "left")
         .withColumns(
             {
                 "run_second": run_second,
@@ -82,7 +84,7 @@ def throughput_timeline(lines: DataFrame, runs: DataFrame) -> DataFrame:
 
 def stalls(lines: DataFrame, runs: DataFrame, min_seconds: int = 30) -> DataFrame:
     """Each pause in a run's output, and how long after it a latency was back at the median."""
-    usable = _usable(lines, runs)
+    usable = materialize(_usable(lines, runs).select("run_id", "latency_ms", "emitted_ts"))
     medians = (
         value_counts(usable, ["run_id"], "latency_ms")
         .groupBy("run_id")
@@ -108,10 +110,11 @@ def compare_settings(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """The pooled latencies of the runs that share a value of one of the `SETTINGS`."""
     group = ["setting", "setting_value"]
     as_text = [F.col(name).cast("string").alias(name) for name in SETTINGS]
-    pooled = _usable(lines, runs).unpivot(["run_id", "latency_ms"], as_text, *group)
+    counted = materialize(_usable(lines, runs).groupBy("run_id", *SETTINGS, "latency_ms").count())
+    pooled = counted.unpivot(["run_id", "latency_ms", "count"], as_text, *group)
     contributors = pooled.select(*group, "run_id").distinct()
     return (
-        value_counts(pooled, group, "latency_ms")
+        value_counts(pooled, group, "latency_ms", weight="count")
         .unionByName(contributors, allowMissingColumns=True)
         .groupBy(*group)
         .agg(F.count("run_id").alias("runs"), _line_count(), *_latency_percentiles(50, 99))

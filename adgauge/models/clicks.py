@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from adgauge.analytics.viewers import ATTRIBUTION_MS, VIEWER_AND_AD, is_first_copy, timed_actions
 from adgauge.functions.clock import within
 from adgauge.operators import ordered
+from adgauge.operators.skew import HotKeys
 from adgauge.storage.files import Folder
-from adgauge.storage.workspace import materialize
+from adgauge.storage.workspace import materialize, releasing_intermediates
 
 # Each factor's level for a watch, and how many expected clicks its prior is worth.
 FACTORS = {
@@ -54,6 +55,7 @@ class ClickModel:
     lifts: Mapping[str, DataFrame]
 
     @classmethod
+    @releasing_intermediates
     def train(cls, events: DataFrame, path: str) -> Self:
         """Fit a model to `events` and save it in the new folder `path`."""
         spark = events.sparkSession
@@ -62,10 +64,11 @@ class ClickModel:
         )
         clicks = F.count_if("clicked")
         base_rate = watches.select((clicks + 1) / (F.count("*") + 2)).first()[0]
+        hot_levels = _hot_levels(watches)
         lifts: dict[str, DataFrame] = {}
         for name, (level, prior) in FACTORS.items():
             lift = (clicks + prior) / (F.sum("rate") + prior)
-            rated = cls(base_rate, lifts)._with_rate(watches)
+            rated = cls(base_rate, lifts)._with_rate(watches, hot_levels)
             fitted = rated.groupBy(F.expr(level).alias("level")).agg(lift.alias("lift"))
             fitted.write.parquet(f"{path}/{name}")
             lifts[name] = _read_lifts(spark, path, name)
@@ -82,19 +85,27 @@ class ClickModel:
         """Add `click_probability`, strictly between 0 and 1. What is new to it has no lift."""
         # The hyperbolic tangent leaves small rates as they are and keeps large ones below 1.
         probability = _CERTAINTY_LIMIT + F.tanh("rate") * (1 - 2 * _CERTAINTY_LIMIT)
-        return self._with_rate(watches).withColumn("click_probability", probability).drop("rate")
+        stored = materialize(watches)
+        rated = self._with_rate(stored, _hot_levels(stored))
+        return rated.withColumn("click_probability", probability).drop("rate")
 
-    def _with_rate(self, watches: DataFrame) -> DataFrame:
+    def _with_rate(self, watches: DataFrame, hot_levels: HotKeys) -> DataFrame:
         rated = watches.withColumn("rate", F.lit(self.base_rate))
         for name, lifts in self.lifts.items():
             level, _ = FACTORS[name]
             rated = (
-                rated.join(lifts, F.expr(f"{level} = level"), "left")
+                hot_levels.join(rated.withColumn("level", F.expr(level)), lifts, "left")
                 .withColumn("rate", F.expr("rate * coalesce(lift, 1)"))
                 .drop("level", "lift")
             )
         return rated
 
 
+def _hot_levels(watches: DataFrame) -> HotKeys:
+    """The levels, of any factor, that have too many watches for one task."""
+    levels = F.array(*(F.expr(level) for level, _ in FACTORS.values()))
+    return HotKeys(watches.select(F.explode(levels).alias("level")), ["level"])
+
+
 def _read_lifts(spark: SparkSession, path: str, factor: str) -> DataFrame:
     return spark.read.schema(_LIFT_SCHEMA).parquet(f"{path}/{factor}")

@@ -14,12 +14,14 @@ from adgauge.functions.clock import DAY_MS
 from adgauge.functions.scoring import is_plausible, score
 from adgauge.operators import ordered
 from adgauge.operators.ranking import top_per_group
-from adgauge.storage.workspace import materialize
+from adgauge.operators.skew import salted_join
+from adgauge.storage.workspace import materialize, releasing_intermediates
 
 # The overall list; the list of a category is named by a colon and the category.
 _ALL_ADS = "all"
 
 
+@releasing_intermediates
 def recommend_ads(
     events: DataFrame, places: int = 5, half_life_ms: int = 2 * DAY_MS, taste_prior: float = 5
 ) -> DataFrame:
@@ -34,12 +36,11 @@ def recommend_ads(
         engagements.groupBy(*VIEWER_AND_AD).agg(F.max(F.unix_millis("arrived_at")).alias("last_ms"))
     )
     lists = materialize(_ranked_lists(_describe_ads(engagements, pairs, half_life_ms)))
-    seen = materialize(pairs.join(lists, "ad_id").select("attr", "list", "rank"))
+    seen = materialize(salted_join(pairs, lists, ["ad_id"]).select("attr", "list", "rank"))
 
     taste = F.when(F.col("list") != _ALL_ADS, F.col("seen") / F.col("list_share")).otherwise(0)
     scored = (
-        _first_unseen(seen, places)
-        .join(lists, ["list", "rank"])
+        salted_join(materialize(_first_unseen(seen, places)), lists, ["list", "rank"])
         .groupBy(*VIEWER_AND_AD)
         .agg(F.max(F.col("popularity") * (1 + taste / taste_prior)).alias("appeal"))
     )

@@ -23,7 +23,7 @@ from adgauge.functions.numeric import ColumnOrName, as_column
 from adgauge.operators.skew import group_hash, sample_slices
 from adgauge.storage.workspace import materialize
 
-_GROUP, _SLICE, _COPY = "_group", "_slice", "_copy"
+_GROUP, _SLICE, _COPY, _IS_CUT = "_group", "_slice", "_copy", "_is_cut"
 
 
 @dataclass(frozen=True)
@@ -115,9 +115,11 @@ def scan(
         cuts = _choose_cuts(hashed, order)
     is_cut = F.col(_GROUP).isin(sorted({json.loads(cut)[_GROUP] for cut in cuts}))
     sliced = _number_slices(hashed, order, cuts, is_cut)
+    if len(passes) > 1:
+        sliced, is_cut = _shuffle_once(sliced, [_GROUP, _SLICE, *keys], is_cut), F.col(_IS_CUT)
     for measures in passes:
         sliced = _scan_slices(sliced, keys, order, measures, is_cut)
-    return sliced.drop(_GROUP, _SLICE, _COPY)
+    return sliced.drop(_GROUP, _SLICE, _COPY, _IS_CUT)
 
 
 def _add(here: Column, before: Column) -> Column:
@@ -201,6 +203,17 @@ def _number_slices(
     return rows.withColumn(_SLICE, F.explode(F.array(below))).drop(*start)
 
 
+def _shuffle_once(sliced: DataFrame, slice_keys: Sequence[str], is_cut: Column) -> DataFrame:
+    """Deal the rows to their slices in one exchange that all passes and their summaries share.
+
+    Spark reuses an exchange only if every reader leaves it the same. A generator above it keeps each
+    from pushing its own filter and choice of columns down.
+    """
+    values = [name for name in sliced.columns if name not in slice_keys]
+    barrier = F.inline(F.array(F.struct(*values, is_cut.alias(_IS_CUT))))
+    return sliced.repartition(*slice_keys).select(*slice_keys, barrier)[[*sliced.columns, _IS_CUT]]
+
+
 def _scan_whole_groups(
     rows: DataFrame,
     keys: Sequence[str],

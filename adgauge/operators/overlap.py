@@ -36,9 +36,9 @@ def similar_sets(
         return (shared >= min_shared) & (shared * ratio.denominator >= union * ratio.numerator)
 
     placed = _place_items(members.select(F.col(set_id).alias("set"), F.col(item).alias("item")))
-    fewest = -floor_div(-F.col("size") * ratio.numerator, ratio.denominator)
-    with_tail = placed.withColumn("tail", F.greatest(fewest, F.lit(max(min_shared, 1))) - 1)
-    candidates = _meet(with_tail.where("place <= size - tail"), ratio)
+    # A partner that is no smaller must share 2t / (1 + t) of a set's items, and any other t of them.
+    as_smaller = _heads(placed, 2 * ratio / (1 + ratio), min_shared)
+    candidates = _meet(as_smaller, _heads(placed, ratio, min_shared), ratio)
 
     unseen = F.expr("least(size_a - place_a, size_b - place_b, greatest(tail_a, tail_b))")
     counted = _count_the_rest(candidates.where(enough(F.col("shared") + unseen)), placed)
@@ -64,20 +64,28 @@ def _place_items(members: DataFrame) -> DataFrame:
     return materialize(placed.where("spread > 1"))
 
 
+def _heads(placed: DataFrame, share: Fraction, min_shared: int) -> DataFrame:
+    """The items before each set's `tail`, which is one item short of what a partner must share."""
+    fewest = -floor_div(-F.col("size") * share.numerator, share.denominator)
+    with_tail = placed.withColumn("tail", F.greatest(fewest, F.lit(max(min_shared, 1))) - 1)
+    return with_tail.where("place <= size - tail")
+
+
 def _side(rows: DataFrame, suffix: str) -> DataFrame:
     names = ("set", "size", "tail", "place")
     return rows.selectExpr("item", "block", *(f"{name} AS {name}_{suffix}" for name in names))
 
 
-def _meet(heads: DataFrame, ratio: Fraction) -> DataFrame:
+def _meet(as_smaller: DataFrame, as_larger: DataFrame, ratio: Fraction) -> DataFrame:
     """Sets of comparable size whose heads meet, how often and where last; the smaller set first.
 
     An item that is in many heads all the same is split into blocks that are joined separately.
     Spark does not see those copies in its size estimate, so it is kept from broadcasting them.
     """
     blocks = F.ceil(F.col("spread") / _SETS_PER_BLOCK)
-    smaller = _side(heads.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))), "a")
-    larger = _side(heads.withColumn("block", F.pmod(F.xxhash64("set"), blocks)), "b")
+    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+    smaller = _side(as_smaller.withColumn("block", every_block), "a")
+    larger = _side(as_larger.withColumn("block", F.pmod(F.xxhash64("set"), blocks)), "b")
     return (
         smaller.join(larger.hint("merge"), ["item", "block"])
         .where("size_a < size_b OR (size_a = size_b AND set_a < set_b)")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adgauge.functions.numeric import ColumnOrName
 from adgauge.operators import ordered
+from adgauge.operators.skew import HotKeys
 from adgauge.storage.workspace import materialize
 
 
@@ -28,5 +29,6 @@ def with_ranks(rows: DataFrame, **ranks: str) -> DataFrame:
     for name, column in ranks.items():
         ties = materialize(rows.groupBy(column).count()).withColumn("falling", -F.col(column))
         counted = ordered.scan(ties, [], ["falling"], {"through": ordered.running_sum("count")})
-        ranked = ranked.join(counted.selectExpr(column, f"through - count + 1 AS {name}"), column)
+        by_value = counted.selectExpr(column, f"through - count + 1 AS {name}")
+        ranked = HotKeys(rows, [column]).join(ranked, by_value)
     return ranked.select(*rows.columns, *ranks)
