@@ -77,4 +77,5 @@ def corrected_similarity(agreement: Column, bits: int) -> Column:
     Minima that differ still have the same low bits once in 2^bits times.
     """
     by_chance = 2.0**-bits
-    return F.greatest((agreement - by_chance) / (1 - by_chance), agreement * 0)
+    estimate = (agreement - by_chance) / (1 - by_chance)
+    return bind(estimate, lambda value: F.when(value < 0, 0.0).otherwise(value))

@@ -61,7 +61,7 @@ class OnePermutationHash:
             return total + bind(pair, lambda both: differing_fields(both[0], both[1], self.bits))
 
         differing = F.aggregate(self._group_numbers(), F.lit(0), add_differing)
-        return bind(1 - differing / self.bins, lambda share: corrected_similarity(share, self.bits))
+        return corrected_similarity(1 - differing / self.bins, self.bits)
 
     def _bin(self, shingle_hash: Column) -> Column:
         leading_bits = F.shiftright(shingle_hash, 65 - self.bins.bit_length())

@@ -17,9 +17,13 @@ from adgauge.llm.expressions import (
     text_or_empty,
     windows,
 )
-from adgauge.llm.ragged import bounded_ranges, flatten, scramble, sums
+from adgauge.llm.ragged import bounded_ranges, flatten, owners, scramble, sums
 
-SKETCH_SCHEMA = "n_shingles bigint, digest binary, signature array<bigint>, buckets array<bigint>"
+SKETCH_SCHEMA = (
+    "n_shingles bigint, digest binary, signature array<bigint>, parities array<bigint>,"
+    " buckets array<bigint>"
+)
+PARITY_BITS = 2048
 
 # So many shingles stay in the processor's cache while all the permutations are applied to them.
 _CACHED_SHINGLES = 65_536
@@ -69,22 +73,34 @@ class MinHash:
 
     def estimate(self, one: Column, other: Column) -> Column:
         """The collision-corrected Jaccard similarity of two signatures."""
-        longs = range(self.permutations * self.bits // 64)
-        differing = sum(differing_fields(one[at], other[at], self.bits) for at in longs)
+        counts = F.zip_with(one, other, lambda a, b: differing_fields(a, b, self.bits))
+        differing = F.aggregate(counts, F.lit(0), lambda total, more: total + more)
         return corrected_similarity(1 - differing / self.permutations, self.bits)
 
     def may_be_linked(self, one: Column, other: Column) -> Column:
-        """Whether two signatures are alike enough for their sets to be compared."""
+        """Whether two sets are worth comparing, given structs of their sketches.
+
+        The estimate cannot tell a near miss from a link, and the pages of one template are all near
+        misses of each other. Their parities settle most such pairs without error: two sets differ in
+        at least as many shingles as parity bits (Sandes, Teodoro and Melo, 2017).
+        """
+        longs = range(PARITY_BITS // 64)
+        flips = sum(F.bit_count(one["parities"][at].bitwiseXOR(other["parities"][at])) for at in longs)
+        both = one["n_shingles"] + other["n_shingles"]
         similarity, by_chance = self.min_percent / 100, 2.0**-self.bits
         agreement = by_chance + (1 - by_chance) * similarity
         deviation = math.sqrt(agreement * (1 - agreement) / self.permutations) / (1 - by_chance)
-        return self.estimate(one, other) >= similarity - self.safety_deviations * deviation
+        lowest = similarity - self.safety_deviations * deviation
+        estimate = self.estimate(one["signature"], other["signature"])
+        return self._suffices((both - flips) / 2, both) & (estimate >= lowest)
 
     def are_linked(self, one: Column, other: Column) -> Column:
         """Whether two full sets have at least `min_percent` of their union in common."""
         common = F.size(F.array_intersect(one, other)).cast("bigint")
-        both = F.size(one).cast("bigint") + F.size(other)
-        return (100 + self.min_percent) * common >= self.min_percent * both
+        return self._suffices(common, F.size(one).cast("bigint") + F.size(other))
+
+    def _suffices(self, common: Column, sum_of_sizes: Column) -> Column:
+        return (100 + self.min_percent) * common >= self.min_percent * sum_of_sizes
 
     def _sketch_sets(self, sets: pa.Array) -> tuple:
         hashes, offsets = flatten(sets)
@@ -98,7 +114,8 @@ class MinHash:
         low_bits = minima.reshape(len(sets), -1, len(places)) & np.uint64(2**self.bits - 1)
         signatures = (low_bits << places).sum(axis=2)
         digest_bytes = [digest.tobytes() for digest in digests]
-        return np.diff(offsets), digest_bytes, _long_lists(signatures), _long_lists(buckets)
+        matrices = (signatures, _parities(hashes, offsets), buckets)
+        return np.diff(offsets), digest_bytes, *map(_long_lists, matrices)
 
     def _minima(self, hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Each set's minimum under each permutation, which multiplies by an odd number."""
@@ -113,6 +130,14 @@ class MinHash:
         return minima
 
 
+def _parities(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each set, `PARITY_BITS` bits of which every shingle flips one."""
+    places = ((hashes >> np.uint64(32)) % np.uint64(PARITY_BITS)).astype(np.int64)
+    longs = np.zeros((len(offsets) - 1) * PARITY_BITS // 64, np.int64)
+    np.bitwise_xor.at(longs, (owners(offsets) * PARITY_BITS + places) >> 6, 1 << (places & 63))
+    return longs.reshape(len(offsets) - 1, -1)
+
+
 def _long_lists(matrix: np.ndarray) -> pa.Array:
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel().view(np.int64))

@@ -9,8 +9,8 @@ A group may hold a third of the corpus, so its pairs are never listed:
    compared with all members of other components. A large bucket does so in tiers of growing size,
    and whatever one tier connects is not compared in the next.
 
-So every pair that shares a bucket is either compared or known to be connected. Pairs whose signatures
-are too different are dismissed inside the join.
+So every pair that shares a bucket is either compared or known to be connected. Comparing starts with
+bit counts on the sketches, inside the join, and only the pairs that pass them become rows.
 """
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from adgauge.llm.minhash import MinHash
 from adgauge.operators.components import connected_components
-from adgauge.operators.skew import HotKeys
+from adgauge.operators.skew import HotKeys, salted_join
 from adgauge.storage.workspace import materialize, releasing_intermediates
 
 FIRST_TIER = 64
@@ -41,7 +41,7 @@ def near_duplicate_groups(docs: DataFrame, scheme: MinHash = MinHash()) -> DataF
         .groupBy("digest")
         .agg(
             F.min("doc_id").alias("node"),
-            F.any_value("signature").alias("signature"),
+            F.any_value(F.struct("n_shingles", "signature", "parities")).alias("sketch"),
             F.any_value("buckets").alias("buckets"),
         )
     )
@@ -49,7 +49,7 @@ def near_duplicate_groups(docs: DataFrame, scheme: MinHash = MinHash()) -> DataF
     placed = sets.join(roots, "node", "left").selectExpr("digest", "coalesce(root, node) AS root")
     rows = sketches.select("doc_id", "n_shingles", "digest")
     component = F.when(F.isnotnull("doc_id"), F.coalesce("root", "doc_id"))
-    return _salted_join(rows, placed, "digest", "left").select(
+    return salted_join(rows, placed, ["digest"], "left").select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -75,10 +75,10 @@ def _components(docs: DataFrame, sets: DataFrame, scheme: MinHash) -> DataFrame:
     favourite = F.when(F.col("leader") < F.col("node"), F.struct(-F.col("count"), "leader"))
     choices = votes.groupBy("node").agg(F.min_by("leader", favourite).alias("other"))
     contenders = materialize(
-        choices.join(sets.select("node", "signature"), "node")
+        choices.join(sets.select("node", "sketch"), "node")
         .join(docs.withColumnRenamed("doc_id", "node"), "node")
         .distinct()
-        .select("node", "other", "signature", scheme.shingles().alias("shingles"))
+        .select("node", "other", "sketch", scheme.shingles().alias("shingles"))
     )
     roots = _roots(_confirmed(contenders.where(F.isnotnull("other")), contenders, scheme))
 
@@ -101,7 +101,7 @@ def _members_of_shared_buckets(sets: DataFrame) -> DataFrame:
     """A row per `node` and `bucket` with others in it, with its `size` and smallest node."""
     entries = sets.select("node", F.explode("buckets").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("leader"))
-    return materialize(_salted_join(entries, sizes.where("size > 1"), "bucket"))
+    return materialize(salted_join(entries, sizes.where("size > 1"), ["bucket"]))
 
 
 def _contested_buckets(members: DataFrame, roots: DataFrame, contenders: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ def _contested_buckets(members: DataFrame, roots: DataFrame, contenders: DataFra
         .where(F.count("*") > 1)
     )
     contested = HotKeys(members, ["bucket"]).join(placed.drop("leader"), hubs)
-    return materialize(contested.join(contenders.select("node", "signature"), "node"))
+    return materialize(contested.join(contenders.select("node", "sketch"), "node"))
 
 
 def _candidates(contested: DataFrame, reached: int, reach: int, scheme: MinHash) -> DataFrame:
@@ -132,7 +132,7 @@ def _candidates(contested: DataFrame, reached: int, reach: int, scheme: MinHash)
     other = outsiders.withColumn("column", dealt).withColumn("row", copied).alias("other")
     pairs = one.join(other, ["bucket", "row", "column"]).where(
         F.expr("one.root != other.root AND (one.root = one.hub OR one.place <= other.place)")
-        & scheme.may_be_linked(F.col("one.signature"), F.col("other.signature"))
+        & scheme.may_be_linked(F.col("one.sketch"), F.col("other.sketch"))
     )
     ends = ("one.node", "other.node")
     return pairs.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other")).distinct()
@@ -159,7 +159,3 @@ def _follow(rows: DataFrame, roots: DataFrame, *columns: str) -> DataFrame:
         joined = HotKeys(rows, [column]).join(moved, roots.toDF(column, "new_root"), "left")
         moved = joined.withColumn(column, F.coalesce("new_root", column)).drop("new_root")
     return moved
-
-
-def _salted_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    return HotKeys(rows, [key]).join(rows, other, how)
