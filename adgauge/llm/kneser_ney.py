@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from adgauge.llm.expressions import unused_name
 from adgauge.llm.ngram_join import ngram_occurrences, start_contexts, sum_ngram_weights
-from adgauge.operators.skew import HotKeys
+from adgauge.operators.skew import salted_join
 from adgauge.storage.workspace import materialize, release_all_but, releasing_intermediates
 
 # For n-grams seen once, twice and more often, if there are too few to estimate the discounts from.
@@ -85,7 +85,7 @@ def keep_fluent(scored: DataFrame, keep_share: float = 0.9, language: str = "lan
         "max_perplexity": F.pow(10, F.col(limit) / _GRID_STEPS),
         "kept": F.coalesce(step <= F.col(limit), F.lit(False)),
     }
-    joined = HotKeys(stored, [group]).join(stored, limits, "left")
+    joined = salted_join(stored, limits, [group], "left")
     return joined.withColumns(verdict).drop(group, limit)
 
 
@@ -95,35 +95,33 @@ def _weights(trusted: DataFrame, order: int) -> DataFrame:
     uniform = F.lit(1 / (counts[0].count() + 1))
     terms, shorter = [], None
     for n in range(1, order + 1):
-        ngrams = counts.pop(0).withColumnsRenamed({f"key_{n}": "key", f"context_{n}": "context"})
-        ngrams = ngrams.withColumn("discount", _discount(ngrams))
-        contexts = materialize(
-            ngrams.groupBy("context").agg(
-                F.sum("count").alias("total"), (F.sum("discount") / F.sum("count")).alias("back_off")
-            )
-        )
-        joined = HotKeys(ngrams, ["context"]).join(ngrams, contexts)
+        contexts, ngrams = _discounted(counts.pop(0))
+        terms.append(contexts.selectExpr("context", "log10(back_off)", "0", "false"))
+        release_all_but(ngrams, *counts, *terms)
         if shorter is None:
-            joined = joined.withColumn("shorter_p", uniform)
+            ngrams = ngrams.withColumn("shorter_p", uniform)
         else:
-            suffixes = shorter.selectExpr(f"key AS key_{n - 1}", "p AS shorter_p")
-            joined = HotKeys(ngrams, [f"key_{n - 1}"]).join(joined, suffixes)
-        shorter = materialize(
-            joined.selectExpr(
-                "key",
-                "frequency",
-                "(count - discount) / total + back_off * shorter_p AS p",
-                "log10(p / (back_off * shorter_p)) AS weight",
-            )
-        )
-        terms.append(shorter.selectExpr("key", "weight", "frequency", f"{n} = 1 AS is_unigram"))
-        terms.append(contexts.selectExpr("context", "log10(back_off)", "0", "false"))
+            suffixes = shorter.selectExpr("key AS suffix", "p AS shorter_p")
+            ngrams = salted_join(ngrams, suffixes, ["suffix"])
+        interpolated = ("own_p + back_off * shorter_p AS p", "p / (back_off * shorter_p) AS gain")
+        shorter = materialize(ngrams.selectExpr("key", "frequency", *interpolated))
+        terms.append(shorter.selectExpr("key", "log10(gain)", "frequency", f"{n} = 1"))
         release_all_but(*counts, *terms)
-    totals = ("sum(weight) AS weight", "sum(frequency) AS frequency", "any(is_unigram) AS is_unigram")
-    all_terms = reduce(lambda some, more: some.union(more), terms)
+    totals = ("sum(term) AS weight", "sum(frequency) AS frequency", "any(is_unigram) AS is_unigram")
+    all_terms = reduce(DataFrame.union, terms).toDF("key", "term", "frequency", "is_unigram")
     return materialize(all_terms.groupBy("key").agg(*map(F.expr, totals)))
 
 
+def _discounted(ngrams: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `back_off` share that each context's discounts free, and what its n-grams keep as `own_p`."""
+    discount, total = _discount(ngrams), F.sum("count")
+    shares = (total.alias("total"), (F.sum(discount) / total).alias("back_off"))
+    contexts = materialize(ngrams.groupBy("context").agg(*shares))
+    own_p = ((F.col("count") - discount) / F.col("total")).alias("own_p")
+    joined = salted_join(ngrams, contexts, ["context"])
+    return contexts, materialize(joined.select("key", "suffix", "frequency", own_p, "back_off"))
+
+
 def _adjusted_counts(trusted: DataFrame, order: int) -> list[DataFrame]:
     """Each order's n-grams. The longest `count` occurrences, the others distinct words before them."""
     tables, longer = [], ngram_occurrences(trusted, order).withColumn("frequency", F.lit(1))
@@ -131,8 +129,9 @@ def _adjusted_counts(trusted: DataFrame, order: int) -> list[DataFrame]:
         names = [f"{part}_{length}" for length in range(1, n + 1) for part in ("key", "context")]
         counted = (F.count("*").alias("count"), F.sum("frequency").alias("frequency"))
         longer = materialize(longer.groupBy(names).agg(*counted))
-        needed = {f"key_{n}", f"context_{n}", f"key_{n - 1}"}
-        tables.insert(0, longer.drop(*set(names) - needed))
+        suffix = f"key_{n - 1}" if n > 1 else "context_1"
+        keys = (f"key_{n} AS key", f"context_{n} AS context", f"{suffix} AS suffix")
+        tables.insert(0, longer.selectExpr(*keys, "count", "frequency"))
     return tables
 
 

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from adgauge.llm.batches import map_batches, with_batch_fields
 from adgauge.llm.expressions import text_or_empty, unused_name
 from adgauge.llm.ragged import offsets_of, scramble, sums, text_bytes
-from adgauge.operators.skew import HotKeys
-from adgauge.storage.workspace import materialize
+from adgauge.operators.skew import salted_join
+from adgauge.storage.workspace import materialize, releasing_intermediates
 
 # 2^21 slots of 24 bytes make a broadcast of 50 MB at most.
 MAX_SLOT_BITS = 21
@@ -88,7 +88,7 @@ def sum_ngram_weights(
     stored = materialize(looked_up.withColumn(row, F.monotonically_increasing_id()))
 
     questions = stored.select(row, F.explode(asked).alias("key"))
-    answers = HotKeys(questions, ["key"]).join(questions, weights.select("key", "weight"))
+    answers = salted_join(questions, weights.select("key", "weight"), ["key"])
     rest = F.struct(F.count("*").alias(found), F.sum("weight").alias(total))
     answered = stored.drop(asked).join(answers.groupBy(row).agg(rest.alias(asked)), row, "left")
     totals = {name: F.col(name) + F.zeroifnull(F.col(asked)[name]) for name in (found, total)}
@@ -98,6 +98,7 @@ def sum_ngram_weights(
 class SlotIndex:
     """For the keys with the same leading bits: the most frequent one, and a Bloom filter of all."""
 
+    @releasing_intermediates
     def __init__(self, weights: DataFrame):
         bits = max(1, min(MAX_SLOT_BITS, weights.count().bit_length()))
         self._shift = np.uint64(64 - bits)
@@ -107,7 +108,7 @@ class SlotIndex:
         filled = weights.groupBy(F.shiftrightunsigned("key", 64 - bits)).agg(
             *map(F.expr, (f"max_by(key, {rank})", f"max_by(weight, {rank})", f"bit_or({marks})"))
         )
-        numbers, *fields = (column.to_numpy() for column in filled.toArrow().columns)
+        numbers, *fields = (column.to_numpy() for column in materialize(filled).toArrow().columns)
         self._slots = np.zeros((2**bits, len(fields)), np.uint64)
         for at, field in enumerate(fields):
             self._slots[numbers, at] = field.view(np.uint64)
