@@ -113,10 +113,12 @@ def _pack(items: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
         F.explode(F.sequence(F.lit(0), F.lit(evolution.islands - 1))).alias("island"),
         F.col("members.length").alias("sizes"),
         F.array().cast("array<binary>").alias("population"),
-    ).repartition("shard", "island")
+    )
+    # Islands are small but slow. Left to choose by their size, Spark would run them in one task.
+    tasks = min(n_shards * evolution.islands, 4 * items.sparkSession.sparkContext.defaultParallelism)
     for epoch in range(evolution.epochs):
         islands = with_batch_fields(
-            _migrate(islands, evolution.islands) if epoch else islands,
+            _settle(_emigrate(islands, evolution.islands) if epoch else islands, tasks),
             "population array<binary>, n_bins int",
             partial(_evolve, capacity, evolution),
             F.col("sizes"),
@@ -128,15 +130,17 @@ def _pack(items: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
     return _places(solved)
 
 
-def _migrate(islands: DataFrame, n_islands: int) -> DataFrame:
-    """Add to each island's population the best packing of the island before it."""
-    destinations = (
-        f"stack(2, island, population, (island + 1) % {n_islands}, slice(population, 1, 1))"
-        " AS (island, population)"
-    )
+def _emigrate(islands: DataFrame, n_islands: int) -> DataFrame:
+    """Each island's population, and a copy of its best packing addressed to the next island."""
+    elite = f"(island + 1) % {n_islands}, slice(population, 1, 1)"
+    sent = f"stack(2, island, population, {elite}) AS (island, population)"
+    return islands.selectExpr("shard", "sizes", sent)
+
+
+def _settle(travellers: DataFrame, tasks: int) -> DataFrame:
     arrivals = F.flatten(F.sort_array(F.collect_list("population"))).alias("population")
-    sent = islands.selectExpr("shard", "sizes", destinations)
-    return sent.groupBy("shard", "island").agg(F.any_value("sizes").alias("sizes"), arrivals)
+    by_island = travellers.repartition(tasks, "shard", "island").groupBy("shard", "island")
+    return by_island.agg(F.any_value("sizes").alias("sizes"), arrivals)
 
 
 def _evolve(
