@@ -83,19 +83,19 @@ class AttentionModel:
         return vector
 
     def windows(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Overlapping windows of symbols as columns, and each text's offset among them.
+        """Overlapping windows of symbols as rows, and each text's offset among them.
 
-        Every token is among the last `stride` rows of exactly one window, where it is predicted from
-        the rows above it. Padding stands before a text's start and after its end.
+        Every token is among the last `stride` places of exactly one window, where it is predicted
+        from those before it. Padding stands before a text's start and after its end.
         """
         lead, stride = self.shape.context + 1, self.shape.stride
         lengths = np.diff(offsets)
         n_windows = -(-lengths // stride)
         bounds = offsets_of(lead + n_windows * stride)
-        padded = np.full(bounds[-1], self.alphabet.padding, np.int16)
+        padded = np.full(bounds[-1] + lead + stride, self.alphabet.padding, np.int16)
         padded[ranges(bounds[:-1] + lead, lengths)] = self.alphabet.symbols[ids]
         starts = np.repeat(bounds[:-1], n_windows) + stride * ranges(0 * n_windows, n_windows)
-        return np.stack([padded[starts + row] for row in range(lead + stride)]), offsets_of(n_windows)
+        return sliding_window_view(padded, lead + stride)[starts], offsets_of(n_windows)
 
     def log_probabilities(
         self, parameters: np.ndarray, windows: np.ndarray, gradient: np.ndarray | None = None
@@ -105,19 +105,21 @@ class AttentionModel:
         If a `gradient` vector is given, it gets the slope of minus their sum.
         """
         weights = self._parts(parameters)
-        slopes = None if gradient is None else self._parts(gradient)
-        inputs, targets = windows[:-1].astype(np.intp).ravel(), windows[-self.shape.stride :]
+        slopes = None
+        if gradient is not None:
+            gradient.fill(0)
+            slopes = self._parts(gradient)
+        by_place = windows.T.astype(np.intp, order="C")
+        inputs, targets = by_place[:-1].ravel(), by_place[-self.shape.stride :]
 
         def diagonals(rows: np.ndarray) -> np.ndarray:
             """A view of what each predicting position sees, from the farthest to itself."""
-            return sliding_window_view(rows, targets.size, axis=-1)[..., :: windows.shape[1], :]
+            return sliding_window_view(rows, targets.size, axis=-1)[..., :: len(windows), :]
 
         embedded = weights["embedding"].take(inputs, axis=1, mode="clip")
         seen = diagonals(embedded)
         queries = weights["query"] @ seen[:, -1]
-        attention = np.einsum("dn,dkn->kn", queries, seen)
-        attention += weights["distance"]
-        _exponentiate(attention)
+        attention = _exponential(np.einsum("dn,dkn->kn", queries, seen) + weights["distance"])
         attention[:-1] *= diagonals((inputs != self.alphabet.padding).astype(attention.dtype))[:-1]
         attention *= 1 / attention.sum(axis=0)
         attended = np.einsum("kn,dkn->dn", attention, seen)
@@ -125,7 +127,7 @@ class AttentionModel:
         states += seen[:, -1]
         logs, d_states = self._predict(weights, slopes, states, targets.ravel())
         if slopes is None:
-            return logs.reshape(targets.shape)
+            return logs.reshape(targets.shape).T
 
         slopes["output"][:] = d_states @ attended.T
         d_attended = weights["output"].T @ d_states
@@ -135,75 +137,100 @@ class AttentionModel:
         slopes["distance"][:] = d_scores.sum(axis=1, keepdims=True)
         d_queries = np.einsum("kn,dkn->dn", d_scores, seen)
         slopes["query"][:] = d_queries @ seen[:, -1].T
-        d_states += weights["query"].T @ d_queries
-        for at, slope in enumerate(slopes["embedding"]):
-            d_seen = attention * d_attended[at] + d_scores * queries[at]
-            d_seen[-1] += d_states[at]
-            d_embedded = np.zeros_like(embedded[at])
-            for distance, d_diagonal in enumerate(d_seen):
-                d_embedded[distance * windows.shape[1] :][: targets.size] += d_diagonal
-            slope[:] = np.bincount(inputs, d_embedded, len(slope))
-        return logs.reshape(targets.shape)
+        d_embedded = _sum_over_viewers((attention, d_scores), (d_attended, queries), len(inputs))
+        d_embedded[:, -targets.size :] += weights["query"].T @ d_queries
+        d_embedded[:, -targets.size :] += d_states
+        for slope, d_row in zip(slopes["embedding"], d_embedded):
+            np.add.at(slope, inputs, d_row)
+        return logs.reshape(targets.shape).T
 
     def _predict(
         self, weights: dict, slopes: dict | None, states: np.ndarray, targets: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray | None]:
-        """The factored softmax. Sorting by class makes each class's targets one matrix product."""
-        classes = self.alphabet.classes.take(targets)
-        order = np.argsort(classes, kind="stable")
-        classes, class_bounds = classes[order], self.alphabet.class_bounds.tolist()
-        bounds = np.searchsorted(classes, np.arange(len(class_bounds), dtype="u1")).tolist()
-        real = order[: bounds[-1]]
+        """The factored softmax.
+
+        Sorted by class, the targets form blocks that are small enough for the processor's cache. One
+        matrix product gives a block the logits of all classes and of its own class's members.
+        """
+        classes, class_bounds = self.alphabet.classes.take(targets), self.alphabet.class_bounds
+        n_classes, order = len(class_bounds) - 1, np.argsort(classes, kind="stable")
+        bounds = np.searchsorted(classes.take(order), np.arange(n_classes + 1, dtype="u1"))
+        sizes, real = np.diff(bounds), order[: bounds[-1]]
         with_bias = np.ones((len(states) + 1, len(real)), states.dtype)
         states.take(real, axis=1, mode="clip", out=with_bias[:-1])
 
-        chances, d_class = _softmax(weights["class"] @ with_bias, classes[: len(real)], bool(slopes))
-        if slopes:
-            slopes["class"][:] = d_class @ with_bias.T
-            d_sorted = np.zeros_like(states)
-            d_sorted[:, : len(real)] = weights["class"][:, :-1].T @ d_class
-        targets = targets[real]
-        for (first, end), (left, right) in zip(pairwise(class_bounds), pairwise(bounds)):
-            members, block = weights["member"][first:end], with_bias[:, left:right]
-            within, d_member = _softmax(members @ block, targets[left:right] - first, bool(slopes))
-            chances[left:right] *= within
+        # Where each target's own logit lies in its block.
+        first_cells = (n_classes - class_bounds[:-1]) * sizes - bounds[:-1]
+        cells = targets.take(real) * sizes.repeat(sizes) + first_cells.repeat(sizes)
+        cells += np.arange(len(real))
+        chosen, totals = np.empty((2, 2, len(real)), states.dtype)
+        d_sorted = np.zeros((len(order), len(states)), states.dtype) if slopes else None
+        for number in np.flatnonzero(sizes).tolist():
+            members, block = slice(*class_bounds[number:][:2]), slice(*bounds[number:][:2])
+            layer = np.concatenate([weights["class"], weights["member"][members]])
+            values = _exponential_of_product(layer, with_bias[:, block])
+            levels = values[:n_classes], values[n_classes:]
+            for level, total in zip(levels, totals[:, block]):
+                np.add.reduce(level, out=total)
+            chosen[0, block], chosen[1, block] = values[number], values.take(cells[block])
             if slopes:
-                slopes["member"][first:end] = d_member @ block.T
-                d_sorted[:, left:right] += members[:, :-1].T @ d_member
+                for level, inverse in zip(levels, 1 / totals[:, block]):
+                    level *= inverse
+                values[number] -= 1
+                values.reshape(-1)[cells[block]] = chosen[1, block] * inverse - 1
+                d_layer = values @ with_bias[:, block].T
+                slopes["class"] += d_layer[:n_classes]
+                slopes["member"][members] = d_layer[n_classes:]
+                np.matmul(values.T, layer[:, :-1], out=d_sorted[block])
 
         logs = np.zeros(len(order))
-        logs[real] = np.log(chances)
+        shares = np.maximum(chosen / totals, np.finfo(np.float32).tiny)
+        logs[real] = np.log(shares[0].astype(float) * shares[1])
         if not slopes:
             return logs, None
         places = np.empty_like(order)
         places[order] = np.arange(len(order))
-        return logs, d_sorted.take(places, axis=1, mode="clip")
+        return logs, d_sorted.take(places, axis=0, mode="clip").T
 
     def _parts(self, vector: np.ndarray) -> dict[str, np.ndarray]:
         places = zip(self._layout.items(), pairwise(self._bounds))
         return {name: vector[start:end].reshape(size) for (name, size), (start, end) in places}
 
 
-def _softmax(logits: np.ndarray, targets: np.ndarray, with_slope: bool) -> tuple:
-    """Each column's probability of its target and, if asked, the slope of minus its logarithm."""
-    _exponentiate(logits)
-    inverse_totals = 1 / logits.sum(axis=0)
-    cells = targets.astype(np.intp) * len(targets) + np.arange(len(targets))
-    chances = logits.take(cells).astype(float) * inverse_totals
-    if not with_slope:
-        return chances, None
-    logits *= inverse_totals
-    logits.reshape(-1)[cells] -= 1
-    return chances, logits
+def _sum_over_viewers(by_distance: tuple, by_feature: tuple, n_inputs: int) -> np.ndarray:
+    """For each input position, the sum of `by_distance * by_feature` over the positions that see it."""
+    (span, n_viewers), width = by_distance[0].shape, len(by_feature[0])
+    margin = n_inputs - n_viewers
+    step = margin // max(span - 1, 1)
+    factors = np.zeros((len(by_distance), span, n_inputs), by_distance[0].dtype)
+    features = np.zeros((len(by_feature), width, n_inputs + margin), factors.dtype)
+    for term, (diagonals, rows) in enumerate(zip(by_distance, by_feature)):
+        features[term, :, margin:n_inputs] = rows
+        for at, diagonal in enumerate(diagonals):
+            factors[term, span - 1 - at, at * step :][:n_viewers] = diagonal
+    shifted = sliding_window_view(features, n_inputs, axis=-1)[..., :: max(step, 1), :]
+    return np.einsum("tkn,tdkn->dn", factors, shifted)
 
 
-def _exponentiate(values: np.ndarray) -> None:
-    """Replace x by (1 + x / 64)^64, which is close to exp(x) and several times as fast.
+def _exponential(logits: np.ndarray) -> np.ndarray:
+    """(1 + x / 64)^64, which is close to exp(x) and several times as fast.
 
     Every softmax divides by the sum of these very numbers, so its probabilities add up to one.
     """
-    values.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=values)
-    values *= 2.0**-_SQUARINGS
-    values += 1
+    bases = logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT)
+    bases *= 2.0**-_SQUARINGS
+    bases += 1
+    return _square_repeatedly(bases)
+
+
+def _exponential_of_product(layer: np.ndarray, with_bias: np.ndarray) -> np.ndarray:
+    """`_exponential` of a layer's logits, with its first steps done on the few weights instead."""
+    scaled = layer * 2.0**-_SQUARINGS
+    scaled[:, -1] += 1
+    return _square_repeatedly(scaled @ with_bias)
+
+
+def _square_repeatedly(values: np.ndarray) -> np.ndarray:
     for _ in range(_SQUARINGS):
         np.square(values, out=values)
+    return values

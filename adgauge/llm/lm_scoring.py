@@ -150,7 +150,7 @@ def _train(model: LanguageModel, training: Training, batches: Iterator[tuple]) -
     step = n_windows = 0
     for ids, offsets in batches:
         windows = network.windows(ids, offsets)[0]
-        waiting = random.permutation(windows.shape[1])
+        waiting = random.permutation(len(windows))
         n_windows += len(waiting)
         while len(waiting):
             step += 1
@@ -158,7 +158,7 @@ def _train(model: LanguageModel, training: Training, batches: Iterator[tuple]) -
             tokens = training.first_batch_tokens + age * training.batch_growth_tokens
             size = math.ceil(min(tokens, training.max_batch_tokens) / network.shape.stride)
             taken, waiting = waiting[:size], waiting[size:]
-            network.log_probabilities(parameters, windows.take(taken, axis=1), gradient)
+            network.log_probabilities(parameters, windows.take(taken, axis=0), gradient)
             gradient /= size
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient * gradient - square)
@@ -171,10 +171,10 @@ def _train(model: LanguageModel, training: Training, batches: Iterator[tuple]) -
 def _score(model: LanguageModel, packed: pa.Array) -> tuple:
     network, (ids, offsets) = model.network, _unpack(packed)
     windows, first_windows = network.windows(ids, offsets)
-    by_window = np.zeros(windows.shape[1])
+    by_window = np.zeros(len(windows))
     size = math.ceil(_SCORED_TOKENS / network.shape.stride)
     for first in range(0, len(by_window), size):
         some = slice(first, first + size)
-        by_window[some] = network.log_probabilities(model.parameters, windows[:, some]).sum(axis=0)
+        by_window[some] = network.log_probabilities(model.parameters, windows[some]).sum(axis=1)
     logs = sums(by_window, first_windows) + sums(network.alphabet.log_shares[ids], offsets)
     return np.diff(offsets), logs / math.log(10)

@@ -91,7 +91,7 @@ class Memo:
     for later batches.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 400_000):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int):
         self._compute, self._capacity = compute, capacity
         self._words: list[pa.Array] = []
         self._results: list[pa.Array] = []

@@ -76,7 +76,7 @@ class ByteBpe:
     @cached_property
     def encode_segments(self) -> Memo:
         """The function from an array of segments to the lists of their ids."""
-        return Memo(self._encode_new, capacity=600_000)
+        return Memo(self._encode_new, capacity=120_000)
 
     def _encode_new(self, segments: pa.Array) -> pa.Array:
         """Segments that start a pre-token after any other are joined and encoded in one call."""
