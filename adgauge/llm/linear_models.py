@@ -3,6 +3,7 @@
 import numpy as np
 
 _MAX_STEPS = 50
+_ROWS_PER_BLOCK = 4096
 
 
 def fit_svm(features: np.ndarray, labels: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
@@ -15,7 +16,7 @@ def fit_svm(features: np.ndarray, labels: np.ndarray, costs: np.ndarray) -> tupl
     solution = np.zeros(len(penalty))
 
     def shortfalls(point: np.ndarray) -> np.ndarray:
-        return np.maximum(1 - signs * (features @ point[:-1].astype(features.dtype) + point[-1]), 0)
+        return np.maximum(1 - signs * decision_values(features, point[:-1], point[-1]), 0)
 
     def objective(point: np.ndarray) -> float:
         return point @ penalty @ point + costs @ shortfalls(point) ** 2
@@ -23,7 +24,7 @@ def fit_svm(features: np.ndarray, labels: np.ndarray, costs: np.ndarray) -> tupl
     for _ in range(_MAX_STEPS):
         curvature, pull = penalty.copy(), np.zeros(len(penalty))
         support = np.flatnonzero(shortfalls(solution))
-        for rows in np.array_split(support, 1 + len(support) // 8192):
+        for rows in np.array_split(support, 1 + len(support) // _ROWS_PER_BLOCK):
             roots = np.sqrt(costs[rows], dtype=np.float32)
             block = np.column_stack([features[rows] * roots[:, None], roots])
             curvature += block.T @ block
@@ -34,6 +35,12 @@ def fit_svm(features: np.ndarray, labels: np.ndarray, costs: np.ndarray) -> tupl
     return solution[:-1], float(solution[-1])
 
 
+def decision_values(features: np.ndarray, weights: np.ndarray, bias: float) -> np.ndarray:
+    """`features @ weights + bias`, widening only a block of half-precision rows at a time."""
+    blocks = np.array_split(features, 1 + len(features) // _ROWS_PER_BLOCK)
+    return np.concatenate([block.astype(float) @ weights for block in blocks]) + bias
+
+
 def fit_sigmoid(values: np.ndarray, labels: np.ndarray) -> tuple[tuple[float, ...], float]:
     """The slopes and intercept that turn rows of values into the log odds of label 1 (Platt, 1999)."""
     ones, zeros = np.count_nonzero(labels), np.count_nonzero(labels == 0)

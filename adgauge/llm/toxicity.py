@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from adgauge.llm.batches import with_batch_fields
 from adgauge.llm.expressions import text_or_empty
-from adgauge.llm.linear_models import fit_sigmoid, fit_svm, sigmoid
+from adgauge.llm.linear_models import decision_values, fit_sigmoid, fit_svm, sigmoid
 from adgauge.llm.minhash import MinHash
 from adgauge.llm.ragged import Memo, bounded_ranges, owners, ranges, split_words, sums
 from adgauge.llm.string_kernel import SubsequenceKernel
@@ -171,7 +171,7 @@ def _fit(sentences: Sentences, is_toxic: np.ndarray, settings: ToxicitySettings)
     whitening = kernel.whitening().astype(np.float32)
     features = _nystroem_features(sentences.followed_by(disguised), kernel, whitening)
     normal, bias = fit_svm(features, labels, costs)
-    margins = features[: len(in_toxic_text)] @ normal.astype(np.float32) + bias
+    margins = decision_values(features[: len(in_toxic_text)], normal, bias)
     calibration = fit_sigmoid(_evidence(sentences, margins), is_toxic)
     return ToxicityModel(kernel, whitening @ normal, bias, *calibration)
 
@@ -225,9 +225,11 @@ def _kernel_blocks(kernel: SubsequenceKernel, vocabulary: pa.Array) -> Iterator[
 def _nystroem_features(
     sentences: Sentences, kernel: SubsequenceKernel, whitening: np.ndarray
 ) -> np.ndarray:
-    blocks = _kernel_blocks(kernel, sentences.vocabulary)
-    by_word = np.concatenate([(block @ whitening).astype(np.float16) for block in blocks])
-    features = np.empty((len(sentences.first_words) - 1, by_word.shape[1]), np.float32)
+    """A row per sentence, at half precision: these two matrices are most of the fit's memory."""
+    by_word = np.empty((len(sentences.vocabulary), whitening.shape[1]), np.float16)
+    for number, block in enumerate(_kernel_blocks(kernel, sentences.vocabulary)):
+        by_word[number * _WORDS_PER_STEP :][: len(block)] = block @ whitening
+    features = np.empty((len(sentences.first_words) - 1, by_word.shape[1]), np.float16)
     for first, end in bounded_ranges(sentences.first_words, _WORDS_PER_STEP):
         bounds = sentences.first_words[first : end + 1]
         rows = by_word[sentences.words[bounds[0] : bounds[-1]]].astype(np.float32)
