@@ -49,14 +49,18 @@ def document_perplexities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability by word counts and by attention; a tenth is `held_out`."""
-    docs = DOCUMENTS.read(spark, data_dir).select("doc_id", is_held_out(10).alias("held_out"), "text")
+    # Unlike the id alone, this key also pairs up rows whose id is missing or repeated.
+    key = F.array("doc_id", F.xxhash64("text")).alias("key")
+    held_out = is_held_out(10).alias("held_out")
+    docs = DOCUMENTS.read(spark, data_dir).select("doc_id", key, held_out, "text")
     baseline = add_unigram_scores(docs, docs.where("NOT held_out"))
+
     tokenizer = ByteBpe()
     encoded = materialize(add_subword_ids(docs, tokenizer).drop("text"))
     model = train_language_model(encoded.where("NOT held_out"), tokenizer.vocabulary_size)
-    scores = add_model_scores(encoded, model).select("doc_id", "score", "n_subwords")
+    scores = add_model_scores(encoded, model).select("key", "score", "n_subwords")
+    joined = baseline.join(scores.dropDuplicates(["key"]), "key")
     counts = ("n_tokens", "n_known", "train_tokens")
-    joined = baseline.join(scores, "doc_id", "left")
     return joined.select("doc_id", "held_out", *counts, "base_score", "score", "n_subwords")
 
 
