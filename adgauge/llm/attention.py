@@ -1,12 +1,12 @@
 """A small causal self-attention language model in NumPy, with its gradients.
 
-It has one attention layer with a learnt bias per distance, a residual connection, and a softmax that
-is factored into a class and a member of it (Goodman, 2001). Keys and values are the embeddings
+It has one attention layer with a learnt bias per distance, a residual connection, and a softmax
+that is factored into a class and a member of it (Goodman, 2001). Keys and values are the embeddings
 themselves: with one head, their projections fold into those of the query and the output.
 
-The causal mask is a band: a position sees itself and `context` positions before it, but nothing before
-the start of its text. Only the band's diagonals are computed. Arrays keep the batch in their last
-axis, so that every operation runs along long contiguous rows.
+The causal mask is a band: a position sees itself and `context` positions before it, but nothing
+before the start of its text. Only the band's diagonals are computed. Arrays keep the batch in their
+last axis, so that every operation runs along long contiguous rows.
 """
 
 from dataclasses import dataclass
@@ -36,8 +36,9 @@ class Architecture:
 class Alphabet:
     """The symbols that the network reads and predicts, given every subword's count.
 
-    Frequent subwords have a symbol each. The others share some, and divide their probability by count.
-    Classes are ranges of symbols with equal sums of root counts, which keeps the softmax cheapest.
+    Frequent subwords have a symbol each. The others share some, and divide their probability by
+    count. Classes are ranges of symbols with equal sums of root counts, which keeps the softmax
+    cheapest.
     """
 
     def __init__(self, counts: np.ndarray, shape: Architecture):
@@ -149,8 +150,8 @@ class AttentionModel:
     ) -> tuple[np.ndarray, np.ndarray | None]:
         """The factored softmax.
 
-        Sorted by class, the targets form blocks that are small enough for the processor's cache. One
-        matrix product gives a block the logits of all classes and of its own class's members.
+        Sorted by class, the targets form blocks that are small enough for the processor's cache.
+        One matrix product gives a block the logits of all classes and of its own class's members.
         """
         classes, class_bounds = self.alphabet.classes.take(targets), self.alphabet.class_bounds
         n_classes, order = len(class_bounds) - 1, np.argsort(classes, kind="stable")
@@ -198,7 +199,7 @@ class AttentionModel:
 
 
 def _sum_over_viewers(by_distance: tuple, by_feature: tuple, n_inputs: int) -> np.ndarray:
-    """For each input position, the sum of `by_distance * by_feature` over the positions that see it."""
+    """For each input position, the sum of `by_distance * by_feature` over those that see it."""
     (span, n_viewers), width = by_distance[0].shape, len(by_feature[0])
     margin = n_inputs - n_viewers
     step = margin // max(span - 1, 1)

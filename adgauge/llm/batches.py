@@ -5,7 +5,6 @@ import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,8 +17,8 @@ from adgauge.llm.ragged import bounded_ranges, offsets_of
 from adgauge.storage.files import Folder
 from adgauge.storage.workspace import new_work_folder
 
-# The bytes of text, or items of lists, that a kernel gets at a time. Spark's own batches are bounded
-# by rows. A row that exceeds this by itself still comes whole.
+# The bytes of text, or items of lists, that a kernel gets at a time. Spark's own batches are
+# bounded by rows. A row that exceeds this by itself still comes whole.
 BATCH_SIZE = 4_000_000
 
 _PACKAGE = Path(__file__).parents[1]

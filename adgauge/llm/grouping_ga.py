@@ -87,7 +87,7 @@ class Breeder:
         return (np.cumsum(np.bincount(packing) > 0) - 1)[packing]
 
     def _with_full_bins(self, partial: np.ndarray) -> np.ndarray:
-        """Give each unplaced item, largest first, a bin that random others fill exactly, if any do."""
+        """Give each unplaced item, largest first, a bin that random others fill exactly, if any."""
         packing, target = partial.copy(), partial.max() + 1
         items = self._unplaced_by_size(partial).tolist()
         sizes = self.sizes[items].tolist()

@@ -1,10 +1,10 @@
-"""A quality filter: perplexity under an n-gram model of trusted text, cut at a quantile per language.
+"""A quality filter: perplexity under an n-gram model of trusted text, with a limit per language.
 
 The model is interpolated Kneser-Ney with three discounts per order (Chen and Goodman, 1998). It is
 estimated by aggregations and joins and never leaves the cluster. For scoring, the interpolation is
-rearranged into one weight per n-gram: its log gain over backing off, plus its own log back-off factor
-as the next token's context. A text's log probability is then a sum over the n-grams that it shares
-with the model, and two constants.
+rearranged into one weight per n-gram: its log gain over backing off, plus its own log back-off
+factor as the next token's context. A text's log probability is then a sum over the n-grams that it
+shares with the model, and two constants.
 """
 
 import math
@@ -56,8 +56,8 @@ def train_kneser_ney(trusted: DataFrame, order: int = 3) -> KneserNeyModel:
 def add_perplexity(docs: DataFrame, model: KneserNeyModel) -> DataFrame:
     """Replace `text` by the `n_tokens`, `log_probability` (base 10) and `perplexity` of all of it.
 
-    `n_found` counts its n-grams that the model has seen. A null or empty text is just the end token.
-    Every row is kept and scored by its text alone, so copies tie.
+    `n_found` counts its n-grams that the model has seen. A null or empty text is just the end
+    token. Every row is kept and scored by its text alone, so copies tie.
     """
     summed = sum_ngram_weights(docs, model.weights, model.order, "n_found", "log_probability")
     total = F.col("log_probability") + F.col("n_tokens") * model.per_token + model.per_text
@@ -66,11 +66,11 @@ def add_perplexity(docs: DataFrame, model: KneserNeyModel) -> DataFrame:
 
 
 def keep_fluent(scored: DataFrame, keep_share: float = 0.9, language: str = "lang") -> DataFrame:
-    """Add `max_perplexity`, the `keep_share` quantile in the row's language, and `kept` if within it.
+    """Add `max_perplexity`, the `keep_share` quantile in the row's language, and `kept` up to it.
 
-    The quantile is taken over all rows and rounded up by at most 0.23 percent, so that a language is a
-    histogram of bounded size. Ties are all kept. Null is a language like any other, and a row without
-    a perplexity is not kept.
+    The quantile is taken over all rows and rounded up by at most 0.23 percent, so that a language
+    is a histogram of bounded size. Ties are all kept. Null is a language like any other, and a row
+    without a perplexity is not kept.
     """
     step = F.ceil(F.round(F.log10("perplexity") * _GRID_STEPS, 6))
     group, limit = f"{unused_name(scored)}_group", f"{unused_name(scored)}_limit"
@@ -113,7 +113,7 @@ def _weights(trusted: DataFrame, order: int) -> DataFrame:
 
 
 def _discounted(ngrams: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The `back_off` share that each context's discounts free, and what its n-grams keep as `own_p`."""
+    """The `back_off` share that each context's discounts free, and its n-grams' `own_p`."""
     discount, total = _discount(ngrams), F.sum("count")
     shares = (total.alias("total"), (F.sum(discount) / total).alias("back_off"))
     contexts = materialize(ngrams.groupBy("context").agg(*shares))
@@ -123,7 +123,7 @@ def _discounted(ngrams: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _adjusted_counts(trusted: DataFrame, order: int) -> list[DataFrame]:
-    """Each order's n-grams. The longest `count` occurrences, the others distinct words before them."""
+    """Each order's n-grams. The longest `count` occurrences, the others distinct predecessors."""
     tables, longer = [], ngram_occurrences(trusted, order).withColumn("frequency", F.lit(1))
     for n in range(order, 0, -1):
         names = [f"{part}_{length}" for length in range(1, n + 1) for part in ("key", "context")]

@@ -57,11 +57,11 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     - `n_punctuation_lines`: no sentence ends in it, or much of it is runs such as `***` or `!!`.
 
     `lost_share` is the share of the characters in those lines. The whole text is measured by
-    `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` and `n_repeat_words`; it has `base_failed` if
-    it is too short or too repetitive. It is kept unless it has, or has lost too much.
+    `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` and `n_repeat_words`; it has `base_failed`
+    if it is too short or too repetitive. It is kept unless it has, or has lost too much.
 
-    A null text counts as empty: all measures are 0 and it is not kept. Blank lines stay. Each row is
-    judged alone, whatever its length, so repeated rows get the same result.
+    A null text counts as empty: all measures are 0 and it is not kept. Blank lines stay. Each row
+    is judged alone, whatever its length, so repeated rows get the same result.
     """
     measured = with_fields(docs, bind(text_or_empty(), lambda text: _measures(text, rules)))
     lines = F.transform(
@@ -85,7 +85,8 @@ def _first_fault(line: Column, rules: LineRules) -> Column:
     phrases = "|".join(map(re.escape, rules.boilerplate_phrases)) or "(?!)"
     is_boilerplate = (chars <= rules.max_boilerplate_chars) & line.rlike(f"(?iu){phrases}")
     plain_chars = F.length(F.regexp_replace(line, _DECORATION, ""))
-    is_decorated = line.rlike(_DECORATION) & (plain_chars < chars * (1 - rules.max_decoration_share))
+    fewest_plain = chars * (1 - rules.max_decoration_share)
+    is_decorated = line.rlike(_DECORATION) & (plain_chars < fewest_plain)
     return (
         F.when(~line.rlike(WORD), None)
         .when(is_menu, "navigation")

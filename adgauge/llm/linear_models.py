@@ -6,7 +6,9 @@ _MAX_STEPS = 50
 _ROWS_PER_BLOCK = 4096
 
 
-def fit_svm(features: np.ndarray, labels: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
+def fit_svm(
+    features: np.ndarray, labels: np.ndarray, costs: np.ndarray
+) -> tuple[np.ndarray, float]:
     """Weights and bias of a support vector machine with squared hinge loss (Chapelle, 2007).
 
     Each step solves least squares on the rows inside the margin, until those stay the same.
@@ -29,7 +31,8 @@ def fit_svm(features: np.ndarray, labels: np.ndarray, costs: np.ndarray) -> tupl
             block = np.column_stack([features[rows] * roots[:, None], roots])
             curvature += block.T @ block
             pull += (signs[rows] * roots) @ block
-        solution, settled = _descend(objective, solution, np.linalg.solve(curvature, pull) - solution)
+        step = np.linalg.solve(curvature, pull) - solution
+        solution, settled = _descend(objective, solution, step)
         if settled:
             break
     return solution[:-1], float(solution[-1])
@@ -42,7 +45,7 @@ def decision_values(features: np.ndarray, weights: np.ndarray, bias: float) -> n
 
 
 def fit_sigmoid(values: np.ndarray, labels: np.ndarray) -> tuple[tuple[float, ...], float]:
-    """The slopes and intercept that turn rows of values into the log odds of label 1 (Platt, 1999)."""
+    """Slopes and intercept that turn rows of values into the log odds of label 1 (Platt, 1999)."""
     ones, zeros = np.count_nonzero(labels), np.count_nonzero(labels == 0)
     targets = np.where(labels, (ones + 1) / (ones + 2), 1 / (zeros + 2))
     design = np.column_stack([values, np.ones(len(values))])

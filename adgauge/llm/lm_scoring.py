@@ -62,7 +62,8 @@ def add_subword_ids(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     """
     if tokenizer.vocabulary_size > np.iinfo(_ID).max:
         raise ValueError("the vocabulary and an end id must fit into 16 bits")
-    return with_batch_fields(docs, "subword_ids binary", partial(_encode, tokenizer), text_or_empty())
+    kernel = partial(_encode, tokenizer)
+    return with_batch_fields(docs, "subword_ids binary", kernel, text_or_empty())
 
 
 def train_language_model(
@@ -73,8 +74,8 @@ def train_language_model(
 ) -> LanguageModel:
     """Train on all `subword_ids` of a stored table, which is read once per round and once to count.
 
-    Repeated rows are learnt from repeatedly, and null ids not at all. Without any rows, all subwords
-    are about equally likely. The result depends on how the table is divided among tasks.
+    Repeated rows are learnt from repeatedly, and null ids not at all. Without any rows, all
+    subwords are about equally likely. The result depends on how the table is divided among tasks.
     """
     ids = encoded.select("subword_ids")
     counts = _sum_over_tasks(ids, partial(_count, vocabulary_size + 1), vocabulary_size + 1)
@@ -97,14 +98,15 @@ def add_model_scores(encoded: DataFrame, model: LanguageModel) -> DataFrame:
     copies tie, and there is no shuffle. Null ids have no tokens and the score 0.
     """
     kernel = partial(_score, model)
-    return with_batch_fields(encoded, "n_subwords bigint, score double", kernel, F.col("subword_ids"))
+    schema = "n_subwords bigint, score double"
+    return with_batch_fields(encoded, schema, kernel, F.col("subword_ids"))
 
 
 def add_unigram_scores(docs: DataFrame, training: DataFrame, smoothing: float = 0.1) -> DataFrame:
     """Replace `text` by a baseline: `base_score`, its log10 probability by word counts alone.
 
-    Of its `n_tokens`, which are its words and one end, `n_known` are among the `train_tokens`. A null
-    text counts as empty, in both tables.
+    Of its `n_tokens`, which are its words and one end, `n_known` are among the `train_tokens`. A
+    null text counts as empty, in both tables.
     """
     gain = F.log10(1 + F.col("frequency") / smoothing)
     weights = materialize(token_frequencies(training).withColumn("weight", gain))
@@ -112,7 +114,8 @@ def add_unigram_scores(docs: DataFrame, training: DataFrame, smoothing: float =
     unseen = math.log10(smoothing / (total + smoothing * (distinct + 1)))
     summed = sum_ngram_weights(docs, weights, 1, "n_known", "base_score")
     base_score = F.col("base_score") + F.col("n_tokens") * unseen
-    return summed.withColumns({"train_tokens": F.lit(total).cast("bigint"), "base_score": base_score})
+    train_tokens = F.lit(total).cast("bigint")
+    return summed.withColumns({"train_tokens": train_tokens, "base_score": base_score})
 
 
 def _sum_over_tasks(ids: DataFrame, vector_of_task: partial, size: int) -> np.ndarray:
@@ -144,7 +147,7 @@ def _count(size: int, batches: Iterator[tuple]) -> np.ndarray:
 
 
 def _train(model: LanguageModel, training: Training, batches: Iterator[tuple]) -> np.ndarray:
-    """The task's parameters, its steps and 1, all times the number of windows it has learnt from."""
+    """The task's parameters, its steps and 1, all times the number of windows it has seen."""
     network, parameters, random = model.network, model.parameters.copy(), np.random.default_rng(0)
     gradient, mean, square = (np.zeros_like(parameters) for _ in range(3))
     step = n_windows = 0

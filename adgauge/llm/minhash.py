@@ -34,8 +34,8 @@ class MinHash:
     """What counts as a near duplicate, and how candidates for it are found.
 
     With the defaults, a pair of exactly 80 percent similarity shares no band once in 130,000 times,
-    and one of 85 percent once in 700 million. A candidate is dismissed on its signatures only if the
-    estimate falls short by `safety_deviations` standard deviations.
+    and one of 85 percent once in 700 million. A candidate is dismissed on its signatures only if
+    the estimate falls short by `safety_deviations` standard deviations.
     """
 
     shingle_words: int = 5
@@ -81,11 +81,11 @@ class MinHash:
         """Whether two sets are worth comparing, given structs of their sketches.
 
         The estimate cannot tell a near miss from a link, and the pages of one template are all near
-        misses of each other. Their parities settle most such pairs without error: two sets differ in
-        at least as many shingles as parity bits (Sandes, Teodoro and Melo, 2017).
+        misses of each other. Their parities settle most such pairs without error: two sets differ
+        in at least as many shingles as parity bits (Sandes, Teodoro and Melo, 2017).
         """
         longs = range(PARITY_BITS // 64)
-        flips = sum(F.bit_count(one["parities"][at].bitwiseXOR(other["parities"][at])) for at in longs)
+        flips = sum(F.bit_count(one.parities[at].bitwiseXOR(other.parities[at])) for at in longs)
         both = one["n_shingles"] + other["n_shingles"]
         similarity, by_chance = self.min_percent / 100, 2.0**-self.bits
         agreement = by_chance + (1 - by_chance) * similarity

@@ -9,8 +9,8 @@ A group may hold a third of the corpus, so its pairs are never listed:
    compared with all members of other components. A large bucket does so in tiers of growing size,
    and whatever one tier connects is not compared in the next.
 
-So every pair that shares a bucket is either compared or known to be connected. Comparing starts with
-bit counts on the sketches, inside the join, and only the pairs that pass them become rows.
+So every pair that shares a bucket is either compared or known to be connected. Comparing starts
+with bit counts on the sketches, inside the join, and only the pairs that pass them become rows.
 """
 
 from pyspark.sql import DataFrame
@@ -29,10 +29,10 @@ MEMBERS_PER_CELL = 256
 def near_duplicate_groups(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
     """For each row: `doc_id`, `n_shingles`, `component_id` and whether it is the one `kept`.
 
-    The component is named by the smallest id that can be reached over links. Texts of any length are
-    taken whole. Null and wordless texts are linked with nothing. A row without an id has no component
-    and is kept. Repeated rows get the same result; an id that comes with different texts may tie
-    their groups together. Other columns are ignored.
+    The component is named by the smallest id that can be reached over links. Texts of any length
+    are taken whole. Null and wordless texts are linked with nothing. A row without an id has no
+    component and is kept. Repeated rows get the same result; an id that comes with different texts
+    may tie their groups together. Other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
     sketches = materialize(scheme.sketch(docs).drop("text"))
@@ -125,7 +125,7 @@ def _candidates(contested: DataFrame, reached: int, reach: int, scheme: MinHash)
     tier = placed.where(f"place >= {reached}d AND place < {reach}d")
     outsiders = placed.where("root != hub")
 
-    # A large bucket is a grid of cells. Each side is dealt along one edge and copied along the other.
+    # A large bucket is a grid. Each side is dealt along one edge and copied along the other.
     edge = F.ceil(F.sqrt(F.col("size") / MEMBERS_PER_CELL))
     dealt, copied = F.pmod(F.hash("node"), edge), F.explode(F.sequence(F.lit(0), edge - 1))
     one = tier.withColumn("row", dealt).withColumn("column", copied).alias("one")

@@ -1,12 +1,12 @@
 """Counting a corpus's word n-grams, and summing a table of n-gram weights over each document.
 
-A text's tokens are its words, with A to Z in lower case, and then one end token. Contexts before the
-first token are filled with start tokens. An n-gram is known by a 64-bit hash, its key.
+A text's tokens are its words, with A to Z in lower case, and then one end token. Contexts before
+the first token are filled with start tokens. An n-gram is known by a 64-bit hash, its key.
 
 The weights stay a sharded table of any size, to which the documents' n-grams are joined. Two things
 keep that join small and even, both held in a broadcast `SlotIndex` of fixed size: the most frequent
-n-grams, which would be its hot keys, are answered on the spot, and Bloom filters hold back those that
-the table does not have.
+n-grams, which would be its hot keys, are answered on the spot, and Bloom filters hold back those
+that the table does not have.
 """
 
 from collections.abc import Iterator
@@ -78,8 +78,8 @@ def sum_ngram_weights(
 ) -> DataFrame:
     """Replace `text` by `n_tokens`, and by the number and total weight of its n-grams in `weights`.
 
-    `found` and `total` name these, taken over all n up to `order`. `weights` is a stored table with a
-    `weight` and a `frequency` per `key`. A null text counts as empty, and every row is kept.
+    `found` and `total` name these, taken over all n up to `order`. `weights` is a stored table with
+    a `weight` and a `frequency` per `key`. A null text counts as empty, and every row is kept.
     """
     row, asked = f"{unused_name(docs)}_row", f"{unused_name(docs)}_keys"
     schema = f"n_tokens bigint, {found} bigint, {total} double, {asked} array<bigint>"
@@ -133,7 +133,7 @@ class SlotIndex:
 
 
 def _ngrams(tokens: np.ndarray, offsets: np.ndarray, order: int) -> Iterator[tuple]:
-    """For n from 1 to `order`, the keys of the n-grams that end at each token and of their contexts."""
+    """For n up to `order`, the keys of the n-grams that end at each token and of their contexts."""
     keys = tokens
     for length, at_start in enumerate(start_contexts(order)):
         contexts = np.roll(keys, 1) if length else np.full(len(tokens), at_start)

@@ -1,9 +1,9 @@
 """Packing tokenized documents into training sequences, cutting only those that cannot fit.
 
 Pieces are dealt at random into shards of a fixed size, so that no source or group of copies gathers
-in one. Each shard is packed by several islands of a grouping genetic algorithm. The islands evolve in
-separate tasks, and between epochs a shuffle takes each one's best packing to the next in a ring. Only
-lengths take part in this; whatever else the pieces carry is shuffled once, to meet its place.
+in one. Each shard is packed by several islands of a grouping genetic algorithm. The islands evolve
+in separate tasks, and between epochs a shuffle takes each one's best packing to the next in a ring.
+Only lengths take part in this; whatever else the pieces carry is shuffled once, to meet its place.
 """
 
 from dataclasses import dataclass
@@ -47,8 +47,8 @@ def cut_pieces(
 
     A document's ids end in `end_id`, which is all that a null or empty text has. They stay together
     unless there are more than `capacity`; then the first piece takes what full pieces leave over.
-    `ids` holds little-endian unsigned 32-bit integers. Repeated rows give repeated pieces, a null id
-    stays null, and other columns are ignored.
+    `ids` holds little-endian unsigned 32-bit integers. Repeated rows give repeated pieces, a null
+    id stays null, and other columns are ignored.
     """
     kernel = partial(_cut, ByteBpe(tokenizer_path), capacity, end_id)
     cut = with_batch_fields(docs.select("doc_id", "text"), _PIECES, kernel, text_or_empty())
@@ -60,8 +60,8 @@ def pack_pieces(
 ) -> DataFrame:
     """Add each row's `sequence_id`, and its `offset` there, so that there are few sequences.
 
-    Every row is placed once, equal ones included, and a sequence has no gaps. A row whose `length` is
-    null or not between 1 and `capacity` gets no place.
+    Every row is placed once, equal ones included, and a sequence has no gaps. A row whose `length`
+    is null or not between 1 and `capacity` gets no place.
     """
     row = unused_name(pieces)
     stored = materialize(pieces.withColumn(row, F.monotonically_increasing_id()))
@@ -83,7 +83,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .agg(parts)
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )
@@ -115,7 +115,8 @@ def _pack(items: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
         F.array().cast("array<binary>").alias("population"),
     )
     # Islands are small but slow. Left to choose by their size, Spark would run them in one task.
-    tasks = min(n_shards * evolution.islands, 4 * items.sparkSession.sparkContext.defaultParallelism)
+    cores = items.sparkSession.sparkContext.defaultParallelism
+    tasks = min(n_shards * evolution.islands, 4 * cores)
     for epoch in range(evolution.epochs):
         islands = with_batch_fields(
             _settle(_emigrate(islands, evolution.islands) if epoch else islands, tasks),

@@ -1,9 +1,9 @@
 """Sampling SentencePiece segmentations by forward filtering and backward sampling (Kudo, 2018).
 
-The lattice has a node after every byte and an edge for every piece that matches. All pieces that end
-at a node are suffixes of the longest one, so a node stores that piece alone and the vocabulary chains
-each piece to its longest proper suffix. The lattice falls apart wherever no piece spans two adjacent
-bytes. Its parts, mostly words, are filtered once per batch and sampled side by side.
+The lattice has a node after every byte and an edge for every piece that matches. All pieces that
+end at a node are suffixes of the longest one, so a node stores that piece alone and the vocabulary
+chains each piece to its longest proper suffix. The lattice falls apart wherever no piece spans two
+adjacent bytes. Its parts, mostly words, are filtered once per batch and sampled side by side.
 """
 
 from functools import cached_property
@@ -136,7 +136,8 @@ class PieceLattice:
             rest, pieces = np.arange(len(front)), self._shorter[pieces]
             while len(going := np.flatnonzero(pieces != _NONE)):
                 rest, pieces = rest[going], pieces[going]
-                totals[rest] = np.logaddexp(totals[rest], self._through(front[rest], pieces, forward))
+                more = self._through(front[rest], pieces, forward)
+                totals[rest] = np.logaddexp(totals[rest], more)
                 pieces = self._shorter[pieces]
             forward[front] = totals
             front = front[longest[front + 1] != _NONE] + 1

@@ -24,9 +24,9 @@ def sample_pieces(
 ) -> DataFrame:
     """Add `piece_ids`, a segmentation of each whole text drawn from its piece lattice.
 
-    The draw depends only on `seed`, the row's `key` and the text, so neither partitioning nor a retry
-    changes it; use another seed for each epoch. Repeated rows get the same ids, and a null key is a
-    key like any other. An empty text has no pieces and a null text a null list.
+    The draw depends only on `seed`, the row's `key` and the text, so neither partitioning nor a
+    retry changes it; use another seed for each epoch. Repeated rows get the same ids, and a null
+    key is a key like any other. An empty text has no pieces and a null text a null list.
 
     With `verify`, the ids are decoded on the spot and `lossless` tells whether that gave the text.
     """

@@ -84,8 +84,8 @@ def scan_secrets(
     """Add `n_candidates`, the `findings` that the forest upholds, and the `redacted_text`.
 
     A finding has its `start` from 0 and its `length`, in code points, and its `score`; it does not
-    repeat the secret. Whole texts are scanned and each row alone, so copies get equal results. A null
-    text has no findings and stays null. A null path counts as empty.
+    repeat the secret. Whole texts are scanned and each row alone, so copies get equal results. A
+    null text has no findings and stays null. A null path counts as empty.
     """
     parts, scores = f"{unused_name(docs)}_parts", f"{unused_name(docs)}_scores"
     split = F.struct(
@@ -101,7 +101,7 @@ def scan_secrets(
 def _describe(parts: Column, path: Column) -> Column:
     gaps = parts["gaps"]
     features = F.transform(
-        parts["candidates"], lambda candidate, at: _features(candidate, gaps[at], gaps[at + 1], path)
+        parts["candidates"], lambda found, at: _features(found, gaps[at], gaps[at + 1], path)
     )
     return parts.withField("features", features)
 
@@ -148,7 +148,8 @@ def _verdicts(parts: Column, scores: Column, threshold: float) -> Column:
 
     def finding(end: Column, at: Column) -> Column:
         length = F.length(candidates[at])
-        return F.struct((end - length).alias("start"), length.alias("length"), scores[at].alias("score"))
+        place = (end - length).alias("start"), length.alias("length")
+        return F.struct(*place, scores[at].alias("score"))
 
     def with_candidate(gap: Column, at: Column) -> Column:
         shown = F.when(F.get(scores, at) >= threshold, REDACTION).otherwise(F.get(candidates, at))

@@ -15,8 +15,8 @@ def starter_findings(spark: SparkSession, count: int = 8000) -> DataFrame:
     """Rows of `FINDINGS_SCHEMA`: each kind of candidate in each kind of surroundings.
 
     A key with a known prefix is a secret anywhere, and other random text unless it is called a
-    checksum or the like. Hexadecimal and short values are secrets where they are called one. Words and
-    numbers never are, nor is what both its folder and its neighbours mark as an example.
+    checksum or the like. Hexadecimal and short values are secrets where they are called one. Words
+    and numbers never are, nor is what both its folder and its neighbours mark as an example.
     """
     random_text = F.base64(F.unhex(F.substring(F.sha2(F.col("id").cast("string"), 512), 1, 108)))
     letters_and_digits = F.translate(random_text, "+/", "")

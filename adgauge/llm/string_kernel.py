@@ -14,9 +14,9 @@ _EIGENVALUE_FLOOR = 1e-6
 class SubsequenceKernel:
     """The cosine of two words' subsequences of `length` characters, to the power `degree`.
 
-    An occurrence counts for less by a factor of `decay` with each character that it skips, so a word
-    stays close to itself when characters are put into it or left out. Both ends of a word count as
-    characters. The work grows with a word's length to the power `length`.
+    An occurrence counts for less by a factor of `decay` with each character that it skips, so a
+    word stays close to itself when characters are put into it or left out. Both ends of a word
+    count as characters. The work grows with a word's length to the power `length`.
     """
 
     def __init__(self, landmarks: list[str], length: int, decay: float, degree: int):

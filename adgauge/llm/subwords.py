@@ -48,8 +48,8 @@ def split_segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class ByteBpe:
     """The ids that the `tokenizers` library gives for a byte-level BPE file, adding no specials.
 
-    Each distinct segment is encoded once, by the quicker tiktoken with the same vocabulary. The file
-    is read where this object is made and travels with it.
+    Each distinct segment is encoded once, by the quicker tiktoken with the same vocabulary. The
+    file is read where this object is made and travels with it.
     """
 
     def __init__(self, path: str | None = None):

@@ -26,9 +26,9 @@ def labelled_sample(
 ) -> DataFrame:
     """`doc_id`, `text` and `label` of a reproducible sample of whole documents.
 
-    `labels` has a `doc_id` and a `label` of 0 or 1; other rows are ignored, and of two labels for one
-    document the higher counts. The sample has at most `max_documents` per label and `max_chars` in
-    all. Only its ids are broadcast, so the corpus is scanned but not shuffled.
+    `labels` has a `doc_id` and a `label` of 0 or 1; other rows are ignored, and of two labels for
+    one document the higher counts. The sample has at most `max_documents` per label and `max_chars`
+    in all. Only its ids are broadcast, so the corpus is scanned but not shuffled.
     """
     judged = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
     judged = judged.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))

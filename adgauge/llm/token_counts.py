@@ -1,9 +1,9 @@
 """Token counts that follow edits without encoding the documents again.
 
-Each document has a segment tree. Its leaves are short runs of whole pre-tokens, and every node holds
-the characters and the tokens below it. An edit descends by characters to the leaves that it touches,
-re-encodes those, and corrects the sums above them. The trees are an ordinary binary column, to be
-stored with the texts. Nothing is shuffled.
+Each document has a segment tree. Its leaves are short runs of whole pre-tokens, and every node
+holds the characters and the tokens below it. An edit descends by characters to the leaves that it
+touches, re-encodes those, and corrects the sums above them. The trees are an ordinary binary
+column, to be stored with the texts. Nothing is shuffled.
 """
 
 from functools import partial
@@ -40,7 +40,8 @@ class CountTree:
         nodes = np.zeros((2 * width, 2), "<i4")
         nodes[width : width + len(leaves)] = leaves
         while width > 1:
-            nodes[width // 2 : width] = nodes[width : 2 * width : 2] + nodes[width + 1 : 2 * width : 2]
+            level = nodes[width : 2 * width]
+            nodes[width // 2 : width] = level[::2] + level[1::2]
             width //= 2
         return cls(nodes)
 
@@ -59,7 +60,7 @@ class CountTree:
         return self._nodes.item(1, 1)
 
     def locate(self, position: int) -> tuple[int, int, int]:
-        """The leaf that holds a character, or the nearest one, with its start and end in the text."""
+        """The leaf that holds a character, or the nearest one, with its start and end."""
         position = max(min(position, self._nodes.item(1, 0) - 1), 0)
         node, start = 1, 0
         while node < self._first_leaf:
@@ -85,7 +86,8 @@ class CountTree:
 def build_count_trees(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Add `n_tokens`, the number of byte-level BPE tokens in each whole text, and its `count_tree`.
 
-    A null text counts as empty and has no tokens. Rows are independent, so copies get equal results.
+    A null text counts as empty and has no tokens. Rows are independent, so copies get equal
+    results.
     """
     kernel = partial(_build, ByteBpe(tokenizer_path))
     return with_batch_fields(docs, "n_tokens bigint, count_tree binary", kernel, text_or_empty())
@@ -95,9 +97,9 @@ def apply_edits(counted: DataFrame, tokenizer_path: str | None = None) -> DataFr
     """Apply each row's `edits` to its `text`, `count_tree` and `n_tokens`; add `reencoded_chars`.
 
     `edits` has the type `EDITS_TYPE`. Each one replaces `length` code points from `start`, counted
-    from 0 in the text that the edit before it left. Ranges are clipped to the text. A null list, edit
-    or start changes nothing, and a null length, replacement or text counts as empty. A row whose tree
-    is null is counted from scratch.
+    from 0 in the text that the edit before it left. Ranges are clipped to the text. A null list,
+    edit or start changes nothing, and a null length, replacement or text counts as empty. A row
+    whose tree is null is counted from scratch.
     """
     schema = "text string, n_tokens bigint, count_tree binary, reencoded_chars bigint"
     inputs = (text_or_empty(), F.col("count_tree"), F.col("edits"))

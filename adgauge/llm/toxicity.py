@@ -1,12 +1,12 @@
 """Toxicity scores from a support vector machine on sentences, with a subsequence string kernel.
 
-The kernel of two sentences is the sum of the subsequence kernel over all pairs of their words. It is
-approximated by the Nyström method, with the words that are most typical of toxic texts as landmarks.
-A sentence's margin is then a bias plus one number per word, which a worker computes once per distinct
-word. A document's score follows from how dense its toxic sentences are.
+The kernel of two sentences is the sum of the subsequence kernel over all pairs of their words. It
+is approximated by the Nyström method, with the words that are most typical of toxic texts as
+landmarks. A sentence's margin is then a bias plus one number per word, which a worker computes once
+per distinct word. A document's score follows from how dense its toxic sentences are.
 
-Disguises do not help much: characters other than letters are dropped from words, letters written with
-gaps are also read as one word, and the kernel forgives inserted and missing letters.
+Disguises do not help much: characters other than letters are dropped from words, letters written
+with gaps are also read as one word, and the kernel forgives inserted and missing letters.
 """
 
 from collections.abc import Iterator
@@ -62,7 +62,7 @@ class Sentences(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Sentences":
-        """Split texts at white space and after `.`, `!` and `?`, keeping only lower-case letters."""
+        """Split texts at white space and after `.`, `!` and `?`; keep letters, in lower case."""
         tokens, offsets = split_words(texts)
         coded = tokens.dictionary_encode()
         numbers = coded.indices.to_numpy()
@@ -125,12 +125,13 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model to a bounded sample of the texts for whose `doc_id` there is a `label`, 1 or 0.
 
-    The texts may be single sentences or documents. All sentences of a clean text are clean. Those of a
-    toxic text are toxic if they hold a landmark, and are otherwise left out. Null texts and labels are
-    ignored. Unless some word tells the two kinds of texts apart, the model scores everything 0.
+    The texts may be single sentences or documents. All sentences of a clean text are clean. Those
+    of a toxic text are toxic if they hold a landmark, and are otherwise left out. Null texts and
+    labels are ignored. Unless some word tells the two kinds of texts apart, the model scores
+    everything 0.
     """
     sample = labelled_sample(docs, labels, settings.max_texts_per_label, settings.max_chars)
-    # Near copies mostly share their smallest shingle. Together they would make any word look telling.
+    # Near copies mostly share their smallest shingle. Together they make any word look telling.
     first_copy = F.min_by(F.struct("doc_id", "text", "label"), "doc_id").alias("first")
     keyed = sample.withColumn("smallest", F.array_min(MinHash().shingles()))
     table = keyed.groupBy("smallest").agg(first_copy).select("first.*").toArrow().sort_by("doc_id")
@@ -145,7 +146,7 @@ def train_toxicity(
 
 
 def add_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add each whole text's `score` from 0 to 1, `n_toxic_sentences`, and `predicted`: 1 from 0.5 on.
+    """Add each whole text's `score` from 0 to 1, `predicted` (1 from 0.5) and `n_toxic_sentences`.
 
     Nothing but the text counts, so copies tie. Null and blank texts score 0. There is no shuffle.
     """
@@ -157,7 +158,9 @@ def add_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def _fit(sentences: Sentences, is_toxic: np.ndarray, settings: ToxicitySettings) -> ToxicityModel:
     landmarks = _choose_landmarks(sentences, is_toxic, settings.landmarks)
     spelled = sentences.vocabulary.take(landmarks).to_pylist()
-    kernel = SubsequenceKernel(spelled, settings.subsequence_length, settings.decay, settings.degree)
+    kernel = SubsequenceKernel(
+        spelled, settings.subsequence_length, settings.decay, settings.degree
+    )
     if not spelled:
         return ToxicityModel(kernel, np.zeros(0), bias=-1.0)
 
@@ -209,7 +212,7 @@ def _disguises(words: list[str], frequencies: np.ndarray) -> tuple[list[str], np
 
 
 def _kernel_blocks(kernel: SubsequenceKernel, vocabulary: pa.Array) -> Iterator[np.ndarray]:
-    """The kernel values of all words, some rows at a time. A long word sums those of its windows."""
+    """The kernel values of all words, some rows at a time. A long word sums over its windows."""
     stride = WINDOW_LETTERS // 2
     for first in range(0, max(len(vocabulary), 1), _WORDS_PER_STEP):
         words = vocabulary[first : first + _WORDS_PER_STEP].to_pylist()

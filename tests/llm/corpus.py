@@ -23,7 +23,8 @@ def prose(count: int, seed: int) -> str:
     """`count` words in sentences of eight, with five sentences to a line."""
     ends = {0: ".\n", 8: ". ", 16: ". ", 24: ". ", 32: ". "}
     words = invented_words(count, seed)
-    return "".join(word + ends.get(at % 40, " ") for at, word in enumerate(words, 1)).strip(". \n") + "."
+    text = "".join(word + ends.get(at % 40, " ") for at, word in enumerate(words, 1))
+    return text.strip(". \n") + "."
 
 
 ODD_TEXTS = [
@@ -49,7 +50,8 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 def awkward_documents(spark: SparkSession, *clashing: str) -> DataFrame:
     """Five rows: two copies, one without an id, one all null, and columns named like results."""
     copy = (1, prose(30, seed=2), None, None, None)
-    rows = [copy, copy, (2, prose(30, seed=3), "en", "web", 0), (None, "No id.", "", "", 6), (None,) * 5]
+    other, unnamed = (2, prose(30, seed=3), "en", "web", 0), (None, "No id.", "", "", 6)
+    rows = [copy, copy, other, unnamed, (None,) * 5]
     extra = {name: F.lit("extra") for name in ("my.note", "key", "value", "_work", *clashing)}
     return frame(spark, rows, DOCUMENTS.schema).withColumns(extra)
 

@@ -11,9 +11,11 @@ from tests.llm import corpus
 
 
 def likenesses(spark, pairs, scheme=OnePermutationHash()):
-    rows = frame(spark, [(at, *pair) for at, pair in enumerate(pairs)], "doc_id int, a string, b string")
+    numbered = [(at, *pair) for at, pair in enumerate(pairs)]
+    rows = frame(spark, numbered, "doc_id int, a string, b string")
     rows = add_fingerprints(add_fingerprints(rows, scheme, "a", "a"), scheme, "b", "b")
-    return [row[1] for row in corpus.by_id(rows.select("doc_id", scheme.likeness(F.col("a"), F.col("b"))))]
+    compared = rows.select("doc_id", scheme.likeness(F.col("a"), F.col("b")))
+    return [likeness for _, likeness in corpus.by_id(compared)]
 
 
 @pytest.mark.parametrize(("bits", "n_words"), [(1, 600), (4, 600), (4, 14), (16, 100)])
@@ -21,7 +23,8 @@ def test_the_estimate_is_unbiased_for_full_and_nearly_empty_bins(spark, bits, n_
     pairs, exact = [], []
     for seed in range(120):
         words, kept = corpus.invented_words(n_words, seed), n_words * (seed % 12) // 11
-        pair = " ".join(words), " ".join(words[:kept] + corpus.invented_words(n_words - kept, 999 + seed))
+        new_end = corpus.invented_words(n_words - kept, 999 + seed)
+        pair = " ".join(words), " ".join(words[:kept] + new_end)
         one, other = (corpus.shingles(text, 5) for text in pair)
         pairs.append(pair)
         exact.append(len(one & other) / len(one | other))

@@ -56,7 +56,7 @@ def zipf_text(seed):
 
 
 @pytest.mark.parametrize(("order", "slot_bits"), [(1, 21), (3, 21), (3, 1), (4, 7)])
-def test_log_probabilities_are_exact_however_much_is_joined(spark, monkeypatch, set_conf, order, slot_bits):
+def test_scores_are_exact_however_much_is_joined(spark, monkeypatch, set_conf, order, slot_bits):
     monkeypatch.setattr(ngram_join, "MAX_SLOT_BITS", slot_bits)
     set_conf(MIN_SLICE_SETTING, 100)
     trusted = [*map(zipf_text, range(150)), *corpus.ODD_TEXTS[:-1]]
@@ -66,7 +66,8 @@ def test_log_probabilities_are_exact_however_much_is_joined(spark, monkeypatch,
     vocabulary = [*textbook.followers[()], "unknown"]
     context = ("word1",) * (order - 1)
     assert sum(textbook.probability((*context, word)) for word in vocabulary) == pytest.approx(1)
-    for text, row in zip(texts, corpus.by_id(add_perplexity(corpus.documents(spark, texts), model))):
+    rows = corpus.by_id(add_perplexity(corpus.documents(spark, texts), model))
+    for text, row in zip(texts, rows, strict=True):
         assert row.n_tokens == len(corpus.plain_words(text)) + 1
         assert row.log_probability == pytest.approx(textbook.log_probability(text))
         assert row.perplexity == pytest.approx(10 ** (-row.log_probability / row.n_tokens))
@@ -82,10 +83,11 @@ def test_each_language_is_cut_at_its_own_quantile(spark):
 
 
 def test_unseen_junk_is_less_fluent_than_unseen_prose(spark, large_sample_dir):
-    labelled = DOCUMENTS.read(spark, large_sample_dir).join(LABELS.read(spark, large_sample_dir), "doc_id")
+    docs, labels = (table.read(spark, large_sample_dir) for table in (DOCUMENTS, LABELS))
+    labelled = docs.join(labels, "doc_id")
     model = train_kneser_ney(labelled.where("quality = 1").where(~is_held_out(2)))
     judged = keep_fluent(add_perplexity(labelled.where(is_held_out(2)), model))
-    kept = dict(judged.selectExpr("quality", "int(kept) AS n").groupBy("quality").avg("n").collect())
+    kept = dict(judged.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.97 and kept[0] < 0.4
 
 
@@ -99,7 +101,8 @@ def test_the_labelled_sample_keeps_both_bounds(spark):
 
 
 def test_awkward_rows_and_an_empty_model(spark):
-    docs = corpus.awkward_documents(spark, "kept", "weight", "count", "step", "n_found", "perplexity")
+    clashing = ("kept", "weight", "count", "step", "n_found", "perplexity")
+    docs = corpus.awkward_documents(spark, *clashing)
     result = keep_fluent(add_perplexity(docs, train_kneser_ney(docs, order=2)))
     corpus.assert_rows_and_extras_pass_through(result)
     untrained = train_kneser_ney(corpus.documents(spark, []), order=2)

@@ -69,11 +69,13 @@ def test_the_next_token_has_a_distribution_and_no_effect_on_earlier_ones(history
 
 @pytest.mark.usefixtures("true_exponential")
 def test_the_gradient_matches_finite_differences():
-    windows, _ = NETWORK.windows(np.random.default_rng(2).integers(14, size=40), offsets_of([1, 22, 17]))
+    ids = np.random.default_rng(2).integers(14, size=40)
+    windows, _ = NETWORK.windows(ids, offsets_of([1, 22, 17]))
     gradient = np.zeros_like(PARAMETERS)
     NETWORK.log_probabilities(PARAMETERS, windows, gradient)
     for slope, step in zip(gradient, np.eye(len(PARAMETERS)) * 1e-6):
-        below, above = (NETWORK.log_probabilities(PARAMETERS + s, windows).sum() for s in (-step, step))
+        moved = (PARAMETERS - step, PARAMETERS + step)
+        below, above = (NETWORK.log_probabilities(vector, windows).sum() for vector in moved)
         assert slope == pytest.approx((below - above) / 2e-6, abs=1e-5)
 
 
@@ -96,10 +98,12 @@ def test_training_helps_on_held_out_prose_more_than_on_scrambled_prose(spark, sa
     scrambled = ["".join(random.Random(0).sample(text, len(text))) for text in unseen]
 
     def mean_score(texts, some_model):
-        scored = add_model_scores(add_subword_ids(corpus.documents(spark, texts), tokenizer), some_model)
+        ids = add_subword_ids(corpus.documents(spark, texts), tokenizer)
+        scored = add_model_scores(ids, some_model)
         return scored.select(F.sum("score") / F.sum("n_subwords")).first()[0]
 
-    assert mean_score(unseen, model) > 0.8 * mean_score(unseen, by_counts) > mean_score(scrambled, model)
+    to_beat = 0.8 * mean_score(unseen, by_counts)
+    assert mean_score(unseen, model) > to_beat > mean_score(scrambled, model)
 
 
 def test_awkward_rows(spark):

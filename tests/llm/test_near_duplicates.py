@@ -63,7 +63,8 @@ def test_signatures_estimate_the_similarity_without_bias(spark, bits):
     scheme, shared = MinHash(shingle_words=1, bits=bits), range(10, 101, 2)
     texts = [numbered(f"w{n}-", 0, size) for n in shared for size in (100, n)]
     sketches = scheme.sketch(corpus.documents(spark, texts))
-    pairs = sketches.groupBy(F.expr("doc_id div 2 AS doc_id")).agg(F.collect_list("signature").alias("s"))
+    both = F.collect_list("signature").alias("s")
+    pairs = sketches.groupBy(F.expr("doc_id div 2 AS doc_id")).agg(both)
     rows = corpus.by_id(pairs.select("doc_id", scheme.estimate(F.col("s")[0], F.col("s")[1])))
     errors = np.array([row[1] for row in rows]) - np.array(shared) / 100
     assert abs(errors.mean()) < 0.015 and errors.std() < 0.045

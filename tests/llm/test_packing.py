@@ -7,7 +7,14 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from adgauge.llm.grouping_ga import Breeder
-from adgauge.llm.packing import Evolution, _emigrate, _settle, assemble_sequences, cut_pieces, pack_pieces
+from adgauge.llm.packing import (
+    Evolution,
+    _emigrate,
+    _settle,
+    assemble_sequences,
+    cut_pieces,
+    pack_pieces,
+)
 from adgauge.llm.queries import document_packing
 from adgauge.llm.subwords import tokenizer_file
 from adgauge.storage.workspace import materialize
@@ -28,7 +35,8 @@ def test_sequences_give_back_every_document(spark):
     texts = [*corpus.ODD_TEXTS, *(corpus.prose(5 + n % 90, seed=n) for n in range(300))]
     pieces = cut_pieces(corpus.documents(spark, texts), capacity=128)
     packed = materialize(pack_pieces(pieces, 128, Evolution(pieces_per_shard=100)))
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()}
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assembled}
     rows, restored = packed.sort("doc_id", "piece").collect(), defaultdict(list)
     assert checked_sequences(rows, 128) == len(sequences)
     for row in rows:
@@ -68,15 +76,18 @@ def test_a_child_gets_whole_full_bins_and_keeps_the_unaffected_ones():
 
 def test_each_elite_migrates_to_the_next_island_of_its_shard(spark):
     rows = [(0, island, [1], [best, b"rest"]) for island, best in enumerate([b"a", b"b", b"c"])]
-    islands = frame(spark, rows, "shard int, island int, sizes array<int>, population array<binary>")
+    schema = "shard int, island int, sizes array<int>, population array<binary>"
+    islands = frame(spark, rows, schema)
     settled = rows_of(_settle(_emigrate(islands, 3), tasks=2), "island", "population")
-    assert [b"".join(sorted(population)) for _, population in settled] == [b"acrest", b"abrest", b"bcrest"]
+    elites = [[b"a", b"c"], [b"a", b"b"], [b"b", b"c"]]
+    assert [sorted(population) for _, population in settled] == [[*two, b"rest"] for two in elites]
 
 
 def test_awkward_rows(spark):
     docs = corpus.awkward_documents(spark, "pieces", "length", "offset", "shard", "item")
     rows = pack_pieces(cut_pieces(docs)).collect()
     assert len(rows) == 5 and checked_sequences(rows, 2048) == 1
-    lengths = frame(spark, [(n, "x", "y") for n in (None, 0, 5, 5, 11)], "length int, offset string, item string")
+    odd = [(length, "x", "y") for length in (None, 0, 5, 5, 11)]
+    lengths = frame(spark, odd, "length int, offset string, item string")
     placed = rows_of(pack_pieces(lengths, capacity=10), "length", "offset", "item")
     assert placed == [(None, None, "y"), (0, None, "y"), (5, 0, "y"), (5, 5, "y"), (11, None, "y")]

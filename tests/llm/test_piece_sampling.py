@@ -33,7 +33,8 @@ def test_draws_follow_the_distribution_over_all_segmentations(text):
     draws = 60_000
     options = all_segmentations(f" {text}".replace(" ", "▁"))
     weights = {option: math.exp(LATTICE.log_weights[list(option)].sum()) for option in options}
-    seen = Counter(map(tuple, LATTICE.sample(pa.array([text] * draws), np.arange(draws)).to_pylist()))
+    sampled = LATTICE.sample(pa.array([text] * draws), np.arange(draws))
+    seen = Counter(map(tuple, sampled.to_pylist()))
     assert set(seen) <= set(weights)
     for option, weight in weights.items():
         expected = draws * weight / sum(weights.values())
@@ -53,7 +54,8 @@ def test_odd_texts_decode_here_and_with_sentencepiece(spark):
     encoded = sample_pieces(corpus.documents(spark, corpus.ODD_TEXTS), verify=True)
     for row in decode_pieces(encoded).collect():
         assert row.lossless and row.decoded_text == row.text
-        assert row.piece_ids is None if row.text is None else MODEL.decode(row.piece_ids) == row.text
+        assert (row.piece_ids is None) == (row.text is None)
+        assert row.text is None or MODEL.decode(row.piece_ids) == row.text
 
 
 def test_only_the_seed_and_the_key_change_a_draw(spark):

@@ -41,7 +41,8 @@ def test_each_stage_s_decisions_reach_the_sequences(spark, sample_dir, tmp_path,
 
         return given_documents
 
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [(n, checked(f)) for n, f in corpus_pipeline.STAGES])
+    stages = [(name, checked(stage)) for name, stage in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
     decode = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")).decode
     texts = {p.doc_id: decode(np.frombuffer(p.ids, "<u4")[:-1]) for p in pieces if p.doc_id < 0}
@@ -50,7 +51,8 @@ def test_each_stage_s_decisions_reach_the_sequences(spark, sample_dir, tmp_path,
 
 
 def test_every_stage_takes_awkward_rows_and_no_rows(spark, sample_dir):
-    docs = corpus.awkward_documents(spark, "kept", "predicted", "cleaned_text", "redacted_text", "ids")
+    clashing = ("kept", "predicted", "cleaned_text", "redacted_text", "ids")
+    docs = corpus.awkward_documents(spark, *clashing)
     expected_rows = {"quality_rules": 3, "near_duplicates": 4}
     for name, stage in corpus_pipeline.STAGES:
         result = stage(spark, docs, sample_dir)

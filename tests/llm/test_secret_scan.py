@@ -51,15 +51,18 @@ def test_look_alikes_and_odd_texts_are_left_alone(spark, forest):
 
 
 def test_the_path_and_the_neighbours_can_mark_an_example(spark, forest):
-    rows = [(at, f'secret = "{MIXED}"  # dummy', path) for at, path in enumerate(["app/a", "tests/a"])]
-    scanned = scan_secrets(frame(spark, rows, "doc_id int, text string, file string"), forest, "file")
+    text = f'secret = "{MIXED}"  # dummy'
+    rows = [(at, text, path) for at, path in enumerate(["app/a", "tests/a"])]
+    docs = frame(spark, rows, "doc_id int, text string, file string")
+    scanned = scan_secrets(docs, forest, path_column="file")
     assert [len(row.findings) for row in corpus.by_id(scanned)] == [1, 0]
 
 
 def test_every_secret_of_a_long_text_is_found(spark, forest):
     line = f'commit {HEX} sets\ntoken = "{HEX}"\n'
     (row,) = scan_secrets(corpus.documents(spark, [line * 3000]), forest).collect()
-    assert [found.start for found in row.findings] == list(range(line.rindex(HEX), len(row.text), len(line)))
+    starts = range(line.rindex(HEX), len(row.text), len(line))
+    assert [found.start for found in row.findings] == list(starts)
     assert row.redacted_text.count(HEX) == row.redacted_text.count(REDACTION) == 3000
 
 

@@ -21,7 +21,11 @@ BATCHED = ByteBpe()
 TRICKY = [" ", " ", " a", " the", "\n", "\t", " ", "　", "\x1c", "'", "s", "ll", "7", ".", "é", "😀"]
 TEXTS = st.lists(st.sampled_from([*TRICKY, "<|endoftext|>"]), max_size=150).map("".join)
 EDITS = st.fixed_dictionaries(
-    {"start": st.integers(0, 400), "length": st.integers(0, 3) | st.integers(0, 200), "replacement": TEXTS}
+    {
+        "start": st.integers(0, 400),
+        "length": st.integers(0, 3) | st.integers(0, 200),
+        "replacement": TEXTS,
+    }
 )
 
 
@@ -56,7 +60,8 @@ def test_the_count_is_right_after_every_edit(text, edits):
     text += " word" * 40
     _, trees = token_counts._build(BATCHED, pa.array([text]))
     for edit in edits:
-        expected = text[: edit["start"]] + edit["replacement"] + text[edit["start"] + edit["length"] :]
+        start, end = edit["start"], edit["start"] + edit["length"]
+        expected = text[:start] + edit["replacement"] + text[end:]
         arrays = map(pa.array, ([text], trees, [[edit]]))
         (text,), (count,), trees, _ = token_counts._edit(BATCHED, *arrays)
         assert (text, count) == (expected, len(ids_of(expected)))
@@ -78,7 +83,7 @@ def test_small_edits_at_every_place_around_the_leaves():
 
 def test_stored_trees_take_edits_at_little_cost(spark):
     stored = materialize(build_count_trees(corpus.documents(spark, corpus.ODD_TEXTS)))
-    assert [row.n_tokens for row in corpus.by_id(stored)] == [len(ids_of(t)) for t in corpus.ODD_TEXTS]
+    assert all(row.n_tokens == len(ids_of(row.text)) for row in stored.collect())
     once = materialize(apply_edits(with_edits(stored, "(99999, 3, ' new')", "(-5, 7, 'A')")))
     rows = corpus.by_id(apply_edits(with_edits(once, "NULL", "(NULL, 1, 'x')", "(1, NULL, NULL)")))
     for text, row in zip((text or "" for text in corpus.ODD_TEXTS), rows):
@@ -90,7 +95,8 @@ def test_stored_trees_take_edits_at_little_cost(spark):
 def test_awkward_rows_and_rows_without_a_tree(spark):
     docs = corpus.awkward_documents(spark, "n_tokens", "count_tree", "reencoded_chars")
     counted = build_count_trees(docs).withColumn("edits", F.lit(None).cast(EDITS_TYPE))
-    result = apply_edits(counted.withColumn("count_tree", F.expr("if(doc_id = 2, count_tree, NULL)")))
+    one_tree = F.expr("if(doc_id = 2, count_tree, NULL)")
+    result = apply_edits(counted.withColumn("count_tree", one_tree))
     corpus.assert_rows_and_extras_pass_through(result)
     assert all(row.n_tokens == len(ids_of(row.text)) for row in result.collect())
     assert apply_edits(with_edits(build_count_trees(corpus.documents(spark, [])))).collect() == []

@@ -54,7 +54,8 @@ def test_the_kernel_is_the_cosine_of_gap_weighted_subsequences(length):
 
 
 def test_disguised_insults_are_caught_and_similar_words_are_not(spark, model):
-    disguised = ["NITWIT", "n.i.t.w.i.t", "n i t w i t", "scoun-drel", "nitxwit", "dunnderhead", "numbskul"]
+    gapped = ["NITWIT", "n.i.t.w.i.t", "n i t w i t", "scoun-drel"]
+    disguised = [*gapped, "nitxwit", "dunnderhead", "numbskul"]
     harmless = ["knit", "wit", "thunder", "ahead", "sound", "number", "skill", "a b c d e"]
     texts = [sentence(5000 + n, word) for n, word in enumerate([*disguised, *harmless])]
     rows = corpus.by_id(add_toxicity(corpus.documents(spark, texts), model))
