@@ -187,8 +187,8 @@ def _continue_with(
 def _combine(parts: DataFrame, keys: Sequence[str], *extra: str) -> DataFrame:
     """Combine consecutive summaries, ordered by `event_no`, into one per key.
 
-    Spark aggregates texts only by sorting. So the parts are first combined by hash with `category` as
-    one more key, which leaves few rows to sort. The `extra` aggregates are thus applied twice.
+    Spark aggregates texts only by sorting. So the parts are first combined by hash with `category`
+    as one more key, which leaves few rows to sort. The `extra` aggregates are thus applied twice.
     """
     aggregates = (
         "max(max_event_ms) AS max_event_ms",

@@ -206,8 +206,8 @@ def _number_slices(
 def _shuffle_once(sliced: DataFrame, slice_keys: Sequence[str], is_cut: Column) -> DataFrame:
     """Deal the rows to their slices in one exchange that all passes and their summaries share.
 
-    Spark reuses an exchange only if every reader leaves it the same. A generator above it keeps each
-    from pushing its own filter and choice of columns down.
+    Spark reuses an exchange only if every reader leaves it the same. A generator above it keeps
+    each from pushing its own filter and choice of columns down.
     """
     values = [name for name in sliced.columns if name not in slice_keys]
     barrier = F.inline(F.array(F.struct(*values, is_cut.alias(_IS_CUT))))

@@ -36,7 +36,7 @@ def similar_sets(
         return (shared >= min_shared) & (shared * ratio.denominator >= union * ratio.numerator)
 
     placed = _place_items(members.select(F.col(set_id).alias("set"), F.col(item).alias("item")))
-    # A partner that is no smaller must share 2t / (1 + t) of a set's items, and any other t of them.
+    # A partner that is no smaller must share 2t / (1 + t) of a set's items, any other t of them.
     as_smaller = _heads(placed, 2 * ratio / (1 + ratio), min_shared)
     candidates = _meet(as_smaller, _heads(placed, ratio, min_shared), ratio)
 

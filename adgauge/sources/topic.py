@@ -44,8 +44,8 @@ def decode_kafka_records(records: DataFrame) -> DataFrame:
     """Turn the rows of Spark's Kafka source into messages, reading key and value as UTF-8.
 
     Kafka's offsets order messages only within a shard, so `seq` comes from `number_by_arrival`. A
-    stream cannot be numbered as a whole: it gets a unique provisional `seq`, marked as such, and the
-    jobs number each micro-batch.
+    stream cannot be numbered as a whole: it gets a unique provisional `seq`, marked as such, and
+    the jobs number each micro-batch.
     """
     position = F.col("offset") * MAX_SHARDS + F.col("partition")
     messages = records.select(

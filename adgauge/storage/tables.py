@@ -180,7 +180,9 @@ class VersionedTable(_Table):
         return self._versions()[KEPT_VERSIONS:]
 
     def _note_of(self, version: int | None) -> dict:
-        return {} if version is None else self._folder.read_note(f"version={version}/{_COMMIT_NOTE}")
+        if version is None:
+            return {}
+        return self._folder.read_note(f"version={version}/{_COMMIT_NOTE}")
 
     def _versions(self) -> list[int]:
         names = [name for name in self._folder.names() if name.startswith("version=")]

@@ -100,7 +100,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def _removing_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a write's shuffle files when it ends, not at some later garbage collection."""
+    """Have Spark drop a write's shuffle files when it ends, not at a later garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
     try:

@@ -1,7 +1,7 @@
 """Live aggregates for dashboards. They aggregate partially, so hot keys do no harm.
 
-Those over time add each micro-batch's sums to stored ones. There is no watermark, so an event counts
-however far its shard lags behind the others.
+Those over time add each micro-batch's sums to stored ones. There is no watermark, so an event
+counts however far its shard lags behind the others.
 """
 
 import math
@@ -175,7 +175,8 @@ def _window_totals(parts: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("events", "clicks", "score_sum"))
     totals = parts.groupBy("window_start_ms", "category").agg(*sums)
     window_date = date_of_ms(F.col("window_start_ms"))
-    return totals.withColumns({"avg_score": F.expr("score_sum / events"), "window_date": window_date})
+    averaged = totals.withColumn("avg_score", F.expr("score_sum / events"))
+    return averaged.withColumn("window_date", window_date)
 
 
 def _replace_rows(stored: DataFrame, changed: DataFrame, keys: list[str]) -> DataFrame:

@@ -26,8 +26,8 @@ _POLL_SECONDS = 0.05
 class Trial:
     """The settings of one run.
 
-    A micro-batch starts every `checkpoint_ms`, or with 0 as soon as there are messages, and ends in a
-    checkpoint.
+    A micro-batch starts every `checkpoint_ms`, or with 0 as soon as there are messages, and ends in
+    a checkpoint.
     """
 
     window_size: int
@@ -48,9 +48,9 @@ def run_experiment(
 
     Trials run one after another so that they do not disturb each other, after an untimed run that
     warms the cluster up. Each is one running query, which gets the next delivery as soon as it has
-    finished the last. A window's latency runs from the delivery of its last message to its report: it
-    includes the wait for the next micro-batch, but not the age of the stored events. `output` must be
-    a new folder.
+    finished the last. A window's latency runs from the delivery of its last message to its report:
+    it includes the wait for the next micro-batch, but not the age of the stored events. `output`
+    must be a new folder.
     """
     with scratch_folder(messages.sparkSession, "warm-up") as folder:
         _run(messages, folder, dataclasses.replace(trials[0], checkpoint_ms=0), min_batches)

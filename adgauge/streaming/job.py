@@ -160,7 +160,7 @@ class EventJob(StreamJob):
 
 
 def since_earliest(rows: DataFrame, time: str) -> Column:
-    """That `time` is no earlier than in any of `rows`, stated so that a scan can skip older files."""
+    """That `time` is no earlier than in any of `rows`, stated so that a scan skips older files."""
     earliest_us = rows.select(F.min(F.unix_micros(time))).first()[0]
     return F.col(time) >= F.timestamp_micros(F.lit(earliest_us).cast("bigint"))
 

@@ -34,7 +34,8 @@ class StagedTopic:
         numbered = ranged.withColumn("delivery", F.floor(F.spark_partition_id() / files))
         numbered.write.partitionBy("delivery").parquet(f"{path}/messages")
 
-        self._path, self._folder = f"{path}/messages", Folder(messages.sparkSession, f"{path}/messages")
+        self._path = f"{path}/messages"
+        self._folder = Folder(messages.sparkSession, self._path)
         self._folder.make_subfolder("arrived-before")
         waiting = (name for name in self._folder.names() if name.startswith(_WAITING))
         self.deliveries = sorted(int(name.removeprefix(_WAITING)) for name in waiting)

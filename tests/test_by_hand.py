@@ -48,7 +48,7 @@ def result(spark, tmp_path):
 def in_turn(*groups):
     """Events numbered from 0, from groups of (count, ad, watched) and further fields."""
     specs = [spec for count, *spec in groups for _ in range(count)]
-    return [event(seq, ad, watched, **dict(*more)) for seq, (ad, watched, *more) in enumerate(specs)]
+    return [event(n, ad, watched, **dict(*more)) for n, (ad, watched, *more) in enumerate(specs)]
 
 
 def test_engagement_cube(result):
@@ -69,7 +69,11 @@ def test_engagement_cube(result):
 
 def test_top_ads_per_category(result):
     events = in_turn(
-        (50, "a", 0.5), (50, "B", 0.5), (51, "c", 0.5), (49, "d", CLICK), (50, "a", 1, {"category": None})
+        (50, "a", 0.5),
+        (50, "B", 0.5),
+        (51, "c", 0.5),
+        (49, "d", CLICK),
+        (50, "a", 1, {"category": None}),
     )
     assert result("top_ads_per_category", ad_events=events) == [
         (None, 1, "a", 50, 1.0),
@@ -111,7 +115,8 @@ def test_ad_category_history(result):
 
 def test_ad_period_comparison(result):
     past = in_turn((2, "A", 0.5), (1, "B", None), (1, "C", 7))
-    present = [message(n, text) for n, text in enumerate(["1,A,c,v", "1,C,c,v,0.25", "1,B,c,v,2", "1,B"])]
+    payloads = ["1,A,c,v", "1,C,c,v,0.25", "1,B,c,v,2", "1,B"]
+    present = [message(seq, payload) for seq, payload in enumerate(payloads)]
     assert result("ad_period_comparison", ad_events=past, ad_messages=present) == [
         ("A", "continuing", 2, 1, 0.5, 10.0),
         ("B", "ended", 1, 0, 10.0, None),
@@ -120,7 +125,8 @@ def test_ad_period_comparison(result):
 
 
 def test_click_attribution(result):
-    clicks = [event(n, watched=CLICK, event_ms=ms) for n, ms in enumerate([-1, 0, 600_000, 600_001])]
+    times = [-1, 0, 600_000, 600_001]
+    clicks = [event(seq, watched=CLICK, event_ms=ms) for seq, ms in enumerate(times)]
     watches = [event(8, watched=0.25), event(9, watched=0.5), event(10, viewer="other", event_ms=5)]
     assert result("click_attribution", ad_events=clicks * 2 + watches) == [
         (0, "A", "v", None, None, None),
@@ -147,7 +153,8 @@ def test_ad_fatigue_curve(result):
 
 
 def test_click_burst_discount(result):
-    clicks = [event(n, watched=CLICK, event_ms=ms) for n, ms in enumerate([0, 10_000, 20_000, 30_001])]
+    times = [0, 10_000, 20_000, 30_001]
+    clicks = [event(seq, watched=CLICK, event_ms=ms) for seq, ms in enumerate(times)]
     events = [*clicks, event(7, watched=1, event_ms=29_000), *[event(8, "B", CLICK)] * 2]
     assert result("click_burst_discount", ad_events=events) == [("A", 5, 4, 2, 1, 8.2, 7.0)]
 
@@ -192,7 +199,8 @@ def test_run_setting_comparison(result):
 
 
 def test_dedup_archive(result):
-    events = in_turn((1, "A", None), (1, "A", CLICK), (1, None, 0.0), (1, None, -0.0), (1, "a", CLICK))
+    values = [("A", None), ("A", CLICK), (None, 0.0), (None, -0.0), ("a", CLICK)]
+    events = [event(seq, ad, watched) for seq, (ad, watched) in enumerate(values)]
     rows = result("dedup_archive", ad_events=events + events[:1])
     assert [(row[0], row[2], row[5], row[7]) for row in rows] == [
         (0, "A", CLICK, 3),

@@ -39,7 +39,8 @@ def test_without_large_ads_the_windows_take_one_shuffle(spark, sample_dir, plan_
 
 
 def test_the_events_are_sorted_once_and_then_combined_by_hash(spark, sample_dir, plan_of):
-    steps = re.findall(r"\b(Sort|Window|HashAggregate)\b", plan_of(engaged_windows(spark, sample_dir)))
+    plan = plan_of(engaged_windows(spark, sample_dir))
+    steps = re.findall(r"\b(Sort|Window|HashAggregate)\b", plan)
     assert steps[::-1][:3] == ["Sort", "Window", "HashAggregate"]
 
 

@@ -32,7 +32,8 @@ def sharded_topic(spark, sample_dir):
 
 def as_kafka_records(messages):
     fields = ("msg_key", "payload", F.lit("ads"), "shard_no", "msg_offset", "arrived_at", F.lit(1))
-    return messages.select(F.struct(*fields).cast(f"struct<{KAFKA_SCHEMA}>").alias("r")).select("r.*")
+    record = F.struct(*fields).cast(f"struct<{KAFKA_SCHEMA}>")
+    return messages.select(record.alias("record")).select("record.*")
 
 
 def deliver_as_kafka(job, messages, batches):
@@ -108,13 +109,16 @@ def test_a_backlog_of_files_is_read_in_bounded_batches_by_default(spark, tmp_pat
     for seq in range(3):
         folder = publish(job, [message(seq, "1,A,news,v")])
     default_plan = read_file_topic(spark, folder)._jdf.queryExecution().analyzed()
-    assert default_plan.dataSource().options().apply("maxBytesPerTrigger") == str(topic.MAX_BATCH_BYTES)
+    options = default_plan.dataSource().options()
+    assert options.apply("maxBytesPerTrigger") == str(topic.MAX_BATCH_BYTES)
     progress = job.run(read_file_topic(spark, folder, max_batch_bytes=1))
     assert [batch.numInputRows for batch in progress] == [1, 1, 1]
     assert rows_of(job.result(), "first_seq", "last_seq") == [(0, 2)]
 
 
-@pytest.mark.parametrize(("kind", "windows"), [(HourlyLeaderboardJob, 1), (SlidingEngagementJob, 4)])
+@pytest.mark.parametrize(
+    ("kind", "windows"), [(HourlyLeaderboardJob, 1), (SlidingEngagementJob, 4)]
+)
 def test_an_event_counts_however_far_its_shard_lags(spark, tmp_path, kind, windows):
     job = new_job(kind, spark, tmp_path)
     times = [hour * HOUR_MS for hour in (95, 100, 101, 95)]

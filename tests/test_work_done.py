@@ -47,7 +47,8 @@ def recommend(spark, folder):
 
 
 def rank_tied_means(spark, folder):
-    rank_on_both_scales(made_up_events(spark, "id", "id", "if(id % 3 = 0, 1, id % 900 / 900)")).collect()
+    events = made_up_events(spark, "id", "id", "if(id % 3 = 0, 1, id % 900 / 900)")
+    rank_on_both_scales(events).collect()
 
 
 def alert(spark, folder):
@@ -74,7 +75,8 @@ def test_ingest_reads_each_message_once(spark, sample_dir, tmp_path):
 def test_report_lines_and_their_rejects_are_written_together(spark, sample_dir, tmp_path):
     lines = REPORT_LINES.read(spark, sample_dir)
     ingest_report_lines(lines, JOB_RUNS.read(spark, sample_dir), str(tmp_path))
-    typed, rejects = (spark.read.parquet(f"{tmp_path}/lines/kind={k}") for k in ("typed", "quarantine"))
+    typed = spark.read.parquet(f"{tmp_path}/lines/kind=typed")
+    rejects = spark.read.parquet(f"{tmp_path}/lines/kind=quarantine")
     assert typed.where("emitted_ts IS NOT NULL").count() + rejects.count() == lines.count()
 
 
