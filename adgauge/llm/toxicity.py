@@ -3,7 +3,8 @@
 The kernel of two sentences is the sum of the subsequence kernel over all pairs of their words. It
 is approximated by the Nyström method, with the words that are most typical of toxic texts as
 landmarks. A sentence's margin is then a bias plus one number per word, which a worker computes once
-per distinct word. A document's score follows from how dense its toxic sentences are.
+per distinct word. A document's score follows from how dense the words are that make sentences
+toxic.
 
 Disguises do not help much: characters other than letters are dropped from words, letters written
 with gaps are also read as one word, and the kernel forgives inserted and missing letters.
@@ -34,7 +35,11 @@ WINDOW_LETTERS = 20
 
 _GAPPED_LETTERS = 4
 _WORDS_PER_STEP = 10_000
-_MIN_SURPRISE = 5.0
+
+# A landmark's least log likelihood ratio: in all, and as a share of the best one's. The latter
+# grows with the sample, as does the number of words that look telling by chance.
+_MIN_SURPRISE = 3.0
+_MIN_SURPRISE_SHARE = 1 / 40
 
 
 @dataclass(frozen=True)
@@ -101,15 +106,12 @@ class ToxicityModel:
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's score, and its number of sentences on the toxic side of the machine."""
         sentences = Sentences.of(texts)
-        margins = self.margins(sentences, self._remembered(sentences.vocabulary).to_numpy())
-        scores = sigmoid(_evidence(sentences, margins) @ self.slopes + self.intercept)
+        values = self._remembered(sentences.vocabulary).to_numpy()
+        margins = self.bias + sums(values[sentences.words], sentences.first_words)
+        scores = sigmoid(_evidence(sentences, values) @ self.slopes + self.intercept)
         has_words = np.diff(sentences.first_sentences) > 0
         return scores * has_words, sums(margins > 0, sentences.first_sentences)
 
-    def margins(self, sentences: Sentences, word_values: np.ndarray) -> np.ndarray:
-        """The machine's decision value for each sentence."""
-        return self.bias + sums(word_values[sentences.words], sentences.first_words)
-
     def word_values(self, vocabulary: pa.Array) -> pa.Array:
         """What each word adds to the margin of its sentence."""
         blocks = _kernel_blocks(self.kernel, vocabulary)
@@ -172,10 +174,10 @@ def _fit(sentences: Sentences, is_toxic: np.ndarray, settings: ToxicitySettings)
     costs = settings.cost * weights * np.where(labels, settings.toxic_weight, 1)
 
     whitening = kernel.whitening().astype(np.float32)
-    features = _nystroem_features(sentences.followed_by(disguised), kernel, whitening)
-    normal, bias = fit_svm(features, labels, costs)
-    margins = decision_values(features[: len(in_toxic_text)], normal, bias)
-    calibration = fit_sigmoid(_evidence(sentences, margins), is_toxic)
+    examples = sentences.followed_by(disguised)
+    by_word = _word_features(examples.vocabulary, kernel, whitening)
+    normal, bias = fit_svm(_sentence_features(examples, by_word), labels, costs)
+    calibration = fit_sigmoid(_evidence(sentences, decision_values(by_word, normal, 0)), is_toxic)
     return ToxicityModel(kernel, whitening @ normal, bias, *calibration)
 
 
@@ -201,7 +203,7 @@ def _choose_landmarks(sentences: Sentences, is_toxic: np.ndarray, count: int) ->
     surprise = toxic * np.log(share / usual) + (total - toxic) * np.log((1 - share) / (1 - usual))
     surprise *= 1 - share < (1 - usual) / 2
     ranked = np.argsort(-surprise, kind="stable")[:count]
-    return ranked[surprise[ranked] >= _MIN_SURPRISE]
+    return ranked[surprise[ranked] >= max(_MIN_SURPRISE, _MIN_SURPRISE_SHARE * surprise.max())]
 
 
 def _disguises(words: list[str], frequencies: np.ndarray) -> tuple[list[str], np.ndarray]:
@@ -225,13 +227,17 @@ def _kernel_blocks(kernel: SubsequenceKernel, vocabulary: pa.Array) -> Iterator[
         yield values
 
 
-def _nystroem_features(
-    sentences: Sentences, kernel: SubsequenceKernel, whitening: np.ndarray
+def _word_features(
+    vocabulary: pa.Array, kernel: SubsequenceKernel, whitening: np.ndarray
 ) -> np.ndarray:
-    """A row per sentence, at half precision: these two matrices are most of the fit's memory."""
-    by_word = np.empty((len(sentences.vocabulary), whitening.shape[1]), np.float16)
-    for number, block in enumerate(_kernel_blocks(kernel, sentences.vocabulary)):
-        by_word[number * _WORDS_PER_STEP :][: len(block)] = block @ whitening
+    """Each word's Nyström features, at half precision: they are much of the fit's memory."""
+    features = np.empty((len(vocabulary), whitening.shape[1]), np.float16)
+    for number, block in enumerate(_kernel_blocks(kernel, vocabulary)):
+        features[number * _WORDS_PER_STEP :][: len(block)] = block @ whitening
+    return features
+
+
+def _sentence_features(sentences: Sentences, by_word: np.ndarray) -> np.ndarray:
     features = np.empty((len(sentences.first_words) - 1, by_word.shape[1]), np.float16)
     for first, end in bounded_ranges(sentences.first_words, _WORDS_PER_STEP):
         bounds = sentences.first_words[first : end + 1]
@@ -240,8 +246,12 @@ def _nystroem_features(
     return features
 
 
-def _evidence(sentences: Sentences, margins: np.ndarray) -> np.ndarray:
-    """Per text, the logarithms of its toxic sentences, counted softly, and of its length."""
-    toxic = sums(np.clip((margins + 0.8) / 1.2, 0, 1), sentences.first_sentences)
-    n_words = np.diff(sentences.first_words[sentences.first_sentences])
-    return np.log(np.column_stack([toxic + 0.1, n_words / 100 + 1]))
+def _evidence(sentences: Sentences, word_values: np.ndarray) -> np.ndarray:
+    """Per text, the logarithms of its insults and of its length.
+
+    A word counts in full if it takes a sentence across the whole margin, which is 2 wide. Faint
+    likenesses to insults count for nothing, however many there are.
+    """
+    first_words = sentences.first_words[sentences.first_sentences]
+    insults = sums(np.interp(word_values, [0.2, 2], [0, 1])[sentences.words], first_words)
+    return np.log(np.column_stack([insults + 0.1, np.diff(first_words) / 100 + 1]))
