@@ -10,7 +10,7 @@ that the table does not have.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +21,15 @@ from pyspark.sql import functions as F
 from adgauge.llm.batches import map_batches, with_batch_fields
 from adgauge.llm.expressions import text_or_empty, unused_name
 from adgauge.llm.ragged import offsets_of, scramble, sums, text_bytes
-from adgauge.operators.skew import salted_join
+from adgauge.operators.skew import HotKeys
 from adgauge.storage.workspace import materialize, releasing_intermediates
 
 # 2^21 slots of 24 bytes make a broadcast of 50 MB at most.
 MAX_SLOT_BITS = 21
 
+# The keys are joined in so many parts, one after the other. Only one part's shuffle is on disk.
+JOIN_SHARDS = 3
+
 _START, _END, _EMPTY_CONTEXT = scramble(np.arange(3, dtype=np.uint64))
 _FILTER_SHIFTS = (0, 6, 12)
 _FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
@@ -88,8 +91,8 @@ def sum_ngram_weights(
     stored = materialize(looked_up.withColumn(row, F.monotonically_increasing_id()))
 
     questions = stored.select(row, F.explode(asked).alias("key"))
-    answers = salted_join(questions, weights.select("key", "weight"), ["key"])
-    rest = F.struct(F.count("*").alias(found), F.sum("weight").alias(total))
+    answers = _answer_by_shard(questions, weights.select("key", "weight"), row)
+    rest = F.struct(F.sum("count").alias(found), F.sum("weight").alias(total))
     answered = stored.drop(asked).join(answers.groupBy(row).agg(rest.alias(asked)), row, "left")
     totals = {name: F.col(name) + F.zeroifnull(F.col(asked)[name]) for name in (found, total)}
     return answered.withColumns(totals).drop(row, asked)
@@ -132,6 +135,17 @@ class SlotIndex:
         )
 
 
+def _answer_by_shard(questions: DataFrame, weights: DataFrame, row: str) -> DataFrame:
+    """Per `row` and shard, the `count` and total `weight` of the keys that are in `weights`."""
+    hot_keys, parts = HotKeys(questions, ["key"]), []
+    totals = (F.count("*").alias("count"), F.sum("weight").alias("weight"))
+    for shard in range(JOIN_SHARDS):
+        in_shard = F.pmod("key", F.lit(JOIN_SHARDS)) == shard
+        joined = hot_keys.join(questions.where(in_shard), weights.where(in_shard))
+        parts.append(materialize(joined.groupBy(row).agg(*totals)))
+    return reduce(DataFrame.union, parts)
+
+
 def _ngrams(tokens: np.ndarray, offsets: np.ndarray, order: int) -> Iterator[tuple]:
     """For n up to `order`, the keys of the n-grams that end at each token and of their contexts."""
     keys = tokens
