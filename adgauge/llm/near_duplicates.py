@@ -13,7 +13,7 @@ So every pair that shares a bucket is either compared or known to be connected.
 with bit counts on the sketches, inside the join, and only the pairs that pass them become rows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adgauge.llm.minhash import MinHash
@@ -111,8 +111,11 @@ def _contested_buckets(members: DataFrame, roots: DataFrame, contenders: DataFra
         placed.groupBy("bucket", "root")
         .count()
         .groupBy("bucket")
-        .agg(F.max_by("root", F.struct("count", F.xxhash64("root"))).alias("hub"))
-        .where(F.count("*") > 1)
+        .agg(
+            F.max_by("root", F.struct("count", F.xxhash64("root"))).alias("hub"),
+            (F.sum("count") - F.max("count")).alias("outside"),
+        )
+        .where("outside > 0")
     )
     contested = HotKeys(members, ["bucket"]).join(placed.drop("leader"), hubs)
     return materialize(contested.join(contenders.select("node", "sketch"), "node"))
@@ -126,10 +129,9 @@ def _candidates(contested: DataFrame, reached: int, reach: int, scheme: MinHash)
     outsiders = placed.where("root != hub")
 
     # A large bucket is a grid. Each side is dealt along one edge and copied along the other.
-    edge = F.ceil(F.sqrt(F.col("size") / MEMBERS_PER_CELL))
-    dealt, copied = F.pmod(F.hash("node"), edge), F.explode(F.sequence(F.lit(0), edge - 1))
-    one = tier.withColumn("row", dealt).withColumn("column", copied).alias("one")
-    other = outsiders.withColumn("column", dealt).withColumn("row", copied).alias("other")
+    rows, columns = (F.ceil(F.sqrt(F.col(side) / MEMBERS_PER_CELL)) for side in ("size", "outside"))
+    one = _on_grid(tier, ("row", rows), ("column", columns)).alias("one")
+    other = _on_grid(outsiders, ("column", columns), ("row", rows)).alias("other")
     pairs = one.join(other, ["bucket", "row", "column"]).where(
         F.expr("one.root != other.root AND (one.root = one.hub OR one.place <= other.place)")
         & scheme.may_be_linked(F.col("one.sketch"), F.col("other.sketch"))
@@ -138,6 +140,12 @@ def _candidates(contested: DataFrame, reached: int, reach: int, scheme: MinHash)
     return pairs.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other")).distinct()
 
 
+def _on_grid(side: DataFrame, dealt: tuple[str, Column], copied: tuple[str, Column]) -> DataFrame:
+    (own_edge, own_cells), (other_edge, other_cells) = dealt, copied
+    placed = side.withColumn(own_edge, F.pmod(F.hash("node"), own_cells))
+    return placed.withColumn(other_edge, F.explode(F.sequence(F.lit(0), other_cells - 1)))
+
+
 def _confirmed(pairs: DataFrame, contenders: DataFrame, scheme: MinHash) -> DataFrame:
     """The pairs of `node` and `other` whose full sets are similar enough."""
     compared = pairs = pairs.select("node", "other")
