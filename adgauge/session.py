@@ -14,6 +14,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site per column slows down the planning of every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Micro-batches and iterations repeat their plans. These two let them reuse the compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
