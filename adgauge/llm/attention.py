@@ -19,6 +19,7 @@ from adgauge.llm.ragged import offsets_of, ranges
 
 _SQUARINGS = 6
 _LOGIT_LIMIT = 24.0
+_TINY = np.finfo(np.float32).tiny
 
 
 @dataclass(frozen=True)
@@ -172,7 +173,7 @@ class AttentionModel:
             values = _exponential_of_product(layer, with_bias[:, block])
             levels = values[:n_classes], values[n_classes:]
             for level, total in zip(levels, totals[:, block]):
-                np.add.reduce(level, out=total)
+                np.add.reduce(level, out=total, initial=_TINY)
             chosen[0, block], chosen[1, block] = values[number], values.take(cells[block])
             if slopes:
                 for level, inverse in zip(levels, 1 / totals[:, block]):
@@ -185,7 +186,7 @@ class AttentionModel:
                 np.matmul(values.T, layer[:, :-1], out=d_sorted[block])
 
         logs = np.zeros(len(order))
-        shares = np.maximum(chosen / totals, np.finfo(np.float32).tiny)
+        shares = np.maximum(chosen / totals, _TINY)
         logs[real] = np.log(shares[0].astype(float) * shares[1])
         if not slopes:
             return logs, None
@@ -225,10 +226,14 @@ def _exponential(logits: np.ndarray) -> np.ndarray:
 
 
 def _exponential_of_product(layer: np.ndarray, with_bias: np.ndarray) -> np.ndarray:
-    """`_exponential` of a layer's logits, with its first steps done on the few weights instead."""
+    """`_exponential` of a layer's logits: scaled on the few weights, clipped only if need be."""
     scaled = layer * 2.0**-_SQUARINGS
     scaled[:, -1] += 1
-    return _square_repeatedly(scaled @ with_bias)
+    try:
+        with np.errstate(over="raise"):
+            return _square_repeatedly(scaled @ with_bias)
+    except FloatingPointError:
+        return _exponential(layer @ with_bias)
 
 
 def _square_repeatedly(values: np.ndarray) -> np.ndarray:

@@ -34,12 +34,14 @@ _SCORED_TOKENS = 16_384
 class Training:
     """Where each round ends, as a share of the documents, and the schedule of Adam.
 
-    A step takes more tokens, and has a lower learning rate, the more steps came before it.
+    A step takes more tokens, and has a lower learning rate, the more steps came before it. Weight
+    decay keeps the logits small, where the network's stand-in for the exponential is close to it.
     """
 
     round_ends: tuple[float, ...] = (0.05, 0.4, 1.0)
     learning_rate: float = 0.04
     decay_steps: int = 200
+    weight_decay: float = 0.07
     first_batch_tokens: int = 512
     batch_growth_tokens: int = 8
     max_batch_tokens: int = 16_384
@@ -167,6 +169,7 @@ def _train(model: LanguageModel, training: Training, batches: Iterator[tuple]) -
             square += 0.01 * (gradient * gradient - square)
             rate = training.learning_rate / (1 + age / training.decay_steps)
             unbiased = math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+            parameters *= 1 - rate * training.weight_decay
             parameters -= rate * unbiased * mean / (np.sqrt(square) + 1e-4)
     return np.append(parameters, [model.steps + step, 1]) * n_windows
 

@@ -79,6 +79,15 @@ def test_the_gradient_matches_finite_differences():
         assert slope == pytest.approx((below - above) / 2e-6, abs=1e-5)
 
 
+@pytest.mark.parametrize("scale", [3, 6, 100])
+def test_extreme_weights_give_finite_scores_and_gradients(scale):
+    windows, _ = NETWORK.windows(np.random.default_rng(4).integers(14, size=900), offsets_of([900]))
+    parameters = (scale * PARAMETERS).astype(np.float32)
+    gradient = np.zeros_like(parameters)
+    logs = NETWORK.log_probabilities(parameters, windows, gradient)
+    assert np.isfinite(logs).all() and (logs <= 0).all() and np.isfinite(gradient).all()
+
+
 def test_attention_learns_what_the_previous_token_cannot_tell():
     # Each text repeats three random tokens, so only looking three places back predicts it.
     texts = np.tile(np.random.default_rng(3).integers(6, size=(6000, 3)), 10)
