@@ -80,7 +80,8 @@ def keep_fluent(scored: DataFrame, keep_share: float = 0.9, language: str = "lan
     in_language = Window.partitionBy(group)
     share = F.sum("count").over(in_language.orderBy("step")) / F.sum("count").over(in_language)
     reached = histogram.withColumn("share", share).where(F.col("share") >= keep_share)
-    limits = reached.groupBy(group).agg(F.min("step").alias(limit))
+    # Once stored, the limits have a known size, and Spark broadcasts them if they are few.
+    limits = materialize(reached.groupBy(group).agg(F.min("step").alias(limit)))
     verdict = {
         "max_perplexity": F.pow(10, F.col(limit) / _GRID_STEPS),
         "kept": F.coalesce(step <= F.col(limit), F.lit(False)),
