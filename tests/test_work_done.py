@@ -15,7 +15,8 @@ from tests.builders import generated_messages
 from tests.streams import deliver, new_job
 from tests.task_log import logged_tasks
 
-ROWS = 9000
+# Enough for the hot key to stand out from the sample that finds it, which has about 4,096 rows.
+ROWS = 12_000
 HOT_ROWS = ROWS // 3
 
 
