@@ -14,6 +14,7 @@ from adgauge.jobs import derived_tables
 from adgauge.jobs.daily import DailyEngagement, DailyTotals
 from adgauge.jobs.ingest import ingest_messages, ingest_report_lines
 from adgauge.jobs.profile_store import ProfileStore
+from adgauge.jobs.publish import DEFAULT_SHARDS, publish_events
 from adgauge.jobs.replay import replay_engagement
 from adgauge.operators.count_windows import WINDOW_SIZE
 from adgauge.plans.registry import ready_made_queries
@@ -22,10 +23,13 @@ from adgauge.sources.catalog import AD_EVENTS, AD_MESSAGES, JOB_RUNS, REPORT_LIN
 from adgauge.sources.topic import (
     MAX_BATCH_BYTES,
     MAX_BATCH_MESSAGES,
+    RECORD_SCHEMA,
+    decode_kafka_records,
     kafka_options,
     read_file_topic,
-    read_kafka_topic,
+    read_kafka_records,
 )
+from adgauge.streaming.capture import CaptureJob
 from adgauge.streaming.category_totals import CategoryTotalsJob, SummaryRollupJob
 from adgauge.streaming.dashboards import HeavyAdsJob, HourlyLeaderboardJob, SlidingEngagementJob
 from adgauge.streaming.engagement import EngagementJob, HandoverJob, WindowSummaryJob
@@ -41,6 +45,7 @@ STREAM_JOBS = {
     "handover": HandoverJob,
     "deduplicated-engagement": DeduplicatedEngagementJob,
     "idle-flush": IdleFlushJob,
+    "capture": CaptureJob,
     "landing": LandingJob,
     "category-totals": CategoryTotalsJob,
     "window-summaries": WindowSummaryJob,
@@ -97,6 +102,11 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     replay_engagement(messages, args.output, args.window_size, args.threshold, args.strict)
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the archive as a sharded topic of message files, for the live jobs to read again."""
+    publish_events(AD_EVENTS.read_path(spark, args.archive), args.output, args.shards)
+
+
 def _summaries(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the table of the archive's window summaries."""
     archive = AD_EVENTS.read_path(spark, args.archive)
@@ -136,7 +146,7 @@ def _experiment(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a streaming job on a Kafka topic or on a folder of message files."""
+    """Run a streaming job on a Kafka topic, or on a folder of files that stands in for one."""
     settings = {field.name: getattr(args, field.name) for field in _settings(args.job)}
     job = args.job(spark, args.output, args.checkpoint, **settings)
     if isinstance(job, NeedsArchive) and args.archive:
@@ -147,7 +157,12 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def _read_topic(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.files:
         return read_file_topic(spark, args.files, args.max_batch_bytes)
-    return read_kafka_topic(spark, kafka_options(*args.kafka, args.group, args.max_batch_messages))
+    if args.records:
+        records = read_file_topic(spark, args.records, args.max_batch_bytes, RECORD_SCHEMA)
+    else:
+        options = kafka_options(*args.kafka, args.group, args.max_batch_messages)
+        records = read_kafka_records(spark, options)
+    return records if args.job.input_schema == RECORD_SCHEMA else decode_kafka_records(records)
 
 
 def _settings(job: type[StreamJob]) -> list[dataclasses.Field]:
@@ -185,6 +200,9 @@ def _parser() -> argparse.ArgumentParser:
     for scheduled in (daily, totals):
         scheduled.add_argument("--through", type=datetime.date.fromisoformat, required=True)
 
+    publish = command("publish", _publish, "--archive", "--output")
+    publish.add_argument("--shards", type=int, default=DEFAULT_SHARDS, help="default: %(default)s")
+
     store = command("profile-store", _profile_store, "--store", "--load")
     load = store.add_mutually_exclusive_group(required=True)
     load.add_argument("--events")
@@ -215,10 +233,12 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_stream_options(parser: argparse.ArgumentParser, job: type[StreamJob]) -> None:
-    parser.set_defaults(job=job)
+    parser.set_defaults(job=job, files=None)
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--kafka", nargs=2, metavar=("BROKERS", "TOPIC"))
-    source.add_argument("--files", metavar="FOLDER")
+    source.add_argument("--records", metavar="FOLDER", help="Parquet files of binary records")
+    if job.input_schema != RECORD_SCHEMA:
+        source.add_argument("--files", metavar="FOLDER", help="Parquet files of messages")
     parser.add_argument("--output", required=True)
     parser.add_argument("--checkpoint", required=True)
     parser.add_argument("--group", help="the Kafka consumer group")

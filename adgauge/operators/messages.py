@@ -1,10 +1,10 @@
-"""From raw messages to typed events.
+"""From raw messages to typed events, and back.
 
 A payload reads `timestamp,ad_id,category,attr[,watched]`. There is no quoting, trailing empty
 fields vanish, and fields after the fifth are ignored. Without a fifth field it is a click.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adgauge.functions.scoring import CLICK_MARK
@@ -15,6 +15,8 @@ REJECT_SCHEMA = (
 )
 _REQUIRED_FIELDS = 4
 _TIMESTAMP_LIMIT = float(2**63)
+# A timestamp is read as a double, which has every whole number only up to here.
+_EXACT_TIMESTAMP_LIMIT = 2**53
 
 
 class MalformedMessageError(ValueError):
@@ -79,6 +81,31 @@ def to_events(messages: DataFrame) -> DataFrame:
     return accepted(parse_messages(messages))
 
 
+def event_payload() -> Column:
+    """The payload that parses to exactly this event, provided it has no `unwritable_reason`.
+
+    An unknown viewer becomes empty. A click has its fifth field too, since an empty viewer at the
+    end of the line would vanish.
+    """
+    attr = F.coalesce("attr", F.lit(""))
+    watched = F.coalesce("watched", F.lit(CLICK_MARK).cast("float"))
+    return F.concat_ws(",", "event_ms", "ad_id", "category", attr, watched)
+
+
+def unwritable_reason() -> Column:
+    """Why no payload can carry an event; null if one can.
+
+    It is the first that applies of `missing_field`, `comma_in_field` and `inexact_timestamp`.
+    """
+    missing = F.isnull("event_ms") | F.isnull("ad_id") | F.isnull("category")
+    exact = F.col("event_ms").between(-_EXACT_TIMESTAMP_LIMIT, _EXACT_TIMESTAMP_LIMIT)
+    return (
+        F.when(missing, "missing_field")
+        .when(F.concat_ws("", "ad_id", "category", "attr").contains(","), "comma_in_field")
+        .when(~exact, "inexact_timestamp")
+    )
+
+
 def require_well_formed(parsed: DataFrame) -> None:
     """Strict mode: raise if any parsed message is malformed. Call it before writing anything."""
     reject = rejected(parsed).first()

@@ -6,6 +6,7 @@ from adgauge.analytics import quality
 from adgauge.functions.scoring import is_click, points, score
 from adgauge.jobs.derived_tables import store_distinct_events
 from adgauge.jobs.ingest import ingest_messages, set_aside_malformed
+from adgauge.jobs.publish import publish_events
 from adgauge.operators.messages import parse_messages
 from adgauge.sources.catalog import AD_EVENTS, AD_MESSAGES
 from adgauge.storage.workspace import new_work_folder
@@ -41,6 +42,12 @@ def dedup_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_distinct_events(AD_EVENTS.read(spark, data_dir), new_work_folder(spark, "dedup"))
 
 
+def publish_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the archive back into a topic of 16 shards, and say what became of each event."""
+    archive = AD_EVENTS.read(spark, data_dir)
+    return publish_events(archive, new_work_folder(spark, "publish")).receipts()
+
+
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each shard's missing and repeated offsets, to see if the topic was read in full."""
     return quality.audit_offsets(AD_MESSAGES.read(spark, data_dir))

@@ -1,4 +1,4 @@
-"""The message topic as a stream. Every reader gives the columns of `AD_MESSAGES`."""
+"""The topic as a stream: of a broker's binary records, or of messages as in `AD_MESSAGES`."""
 
 from collections.abc import Mapping
 
@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from adgauge.operators import ordered
 from adgauge.sources.catalog import AD_MESSAGES
 
+# What the jobs need of a broker's record, named as in Spark's Kafka source.
+RECORD_SCHEMA = "key binary, value binary, partition bigint, offset bigint, timestamp timestamp"
+
 MAX_SHARDS = 2**16
 # A busy shard is read by as many tasks as it takes to stay below this.
 MESSAGES_PER_TASK = 250_000
@@ -20,9 +23,9 @@ _NUMBERS_PER_BATCH = 2**32
 _PROVISIONAL = "provisional"
 
 
-def read_kafka_topic(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
-    """Stream a Kafka topic, given `kafka_options`. Needs Spark's Kafka connector package."""
-    return decode_kafka_records(spark.readStream.format("kafka").options(**options).load())
+def read_kafka_records(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
+    """Stream a topic's records, given `kafka_options`. Needs Spark's Kafka connector package."""
+    return spark.readStream.format("kafka").options(**options).load()
 
 
 def kafka_options(
@@ -40,22 +43,33 @@ def kafka_options(
     return {name: str(value) for name, value in options.items() if value is not None}
 
 
-def decode_kafka_records(records: DataFrame) -> DataFrame:
-    """Turn the rows of Spark's Kafka source into messages, reading key and value as UTF-8.
+def records_as_text(records: DataFrame) -> DataFrame:
+    """The message columns but `seq`, and whether the payload had bytes that are `invalid_utf8`.
 
-    Kafka's offsets order messages only within a shard, so `seq` comes from `number_by_arrival`. A
-    stream cannot be numbered as a whole: it gets a unique provisional `seq`, marked as such, and
-    the jobs number each micro-batch.
+    Each invalid sequence in a key or payload becomes U+FFFD. All else stays as it is, including
+    nulls, white space and byte order marks.
     """
-    position = F.col("offset") * MAX_SHARDS + F.col("partition")
-    messages = records.select(
-        position.alias("seq", metadata={_PROVISIONAL: True}),
+    key, payload = F.col("key").cast("string"), F.col("value").cast("string")
+    return records.select(
         F.col("partition").cast("bigint").alias("shard_no"),
         F.col("offset").alias("msg_offset"),
-        F.col("key").cast("string").alias("msg_key"),
-        F.col("value").cast("string").alias("payload"),
+        F.make_valid_utf8(key).alias("msg_key"),
+        F.make_valid_utf8(payload).alias("payload"),
         F.col("timestamp").alias("arrived_at"),
+        F.coalesce(~F.is_valid_utf8(payload), F.lit(False)).alias("invalid_utf8"),
     )
+
+
+def decode_kafka_records(records: DataFrame) -> DataFrame:
+    """Turn a broker's records into messages, reading key and value as `records_as_text` does.
+
+    Kafka's offsets order messages only within a shard, so `seq` comes from `number_by_arrival`. A
+    stream cannot be numbered as a whole: it gets a unique provisional `seq`, marked as such, and
+    the jobs number each micro-batch.
+    """
+    position = F.col("msg_offset") * MAX_SHARDS + F.col("shard_no")
+    seq = position.alias("seq", metadata={_PROVISIONAL: True})
+    messages = records_as_text(records).select(seq, "*").drop("invalid_utf8")
     return messages if messages.isStreaming else number_by_arrival(messages)
 
 
@@ -67,19 +81,23 @@ def needs_numbering(messages: DataFrame) -> bool:
 def number_by_arrival(messages: DataFrame, batch_no: int = 0) -> DataFrame:
     """Let `seq` rise with the micro-batch, and within it by time of arrival, shard and offset."""
     order = ["arrived_at", "shard_no", "msg_offset"]
-    numbered = ordered.scan(messages.drop("seq"), [], order, {"seq": ordered.row_number()})
+    unnumbered = messages.drop("seq")
+    numbered = ordered.scan(unnumbered, [], order, {"seq": ordered.row_number()})
     seq = F.col("seq") + batch_no * _NUMBERS_PER_BATCH
-    return numbered.withColumn("seq", seq).select(messages.columns)
+    return numbered.select(seq.alias("seq"), *unnumbered.columns)
 
 
 def read_file_topic(
-    spark: SparkSession, path: str, max_batch_bytes: int | None = MAX_BATCH_BYTES
+    spark: SparkSession,
+    path: str,
+    max_batch_bytes: int | None = MAX_BATCH_BYTES,
+    schema: str = AD_MESSAGES.schema,
 ) -> DataFrame:
-    """Stream a folder of Parquet message files, oldest file first.
+    """Stream a folder of Parquet files of messages, or of `RECORD_SCHEMA`, oldest file first.
 
     A micro-batch takes as many files as fit into `max_batch_bytes`, and at least one.
     """
-    reader = spark.readStream.schema(AD_MESSAGES.schema)
+    reader = spark.readStream.schema(schema)
     if max_batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     return reader.parquet(path)

@@ -1,7 +1,9 @@
 """Small notes and folder listings on whatever file system Spark writes to."""
 
 import json
+import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -79,6 +81,11 @@ class Folder:
         if not self._file_system.rename(self._child(name), self._child(new_name)):
             raise OSError(f"could not create {self._full_name(new_name)}")
 
+    def date_in_order(self, names: Sequence[str]) -> None:
+        """Give files rising modification times that end now. Object stores ignore this."""
+        for time_ms, name in enumerate(names, time.time_ns() // 10**6 - len(names)):
+            self._file_system.setTimes(self._child(name), time_ms, -1)
+
     def _full_name(self, name: str) -> str:
         return self._file_system.makeQualified(self._child(name)).toString()
 

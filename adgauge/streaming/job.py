@@ -18,6 +18,7 @@ from adgauge.operators.messages import (
     require_well_formed,
     without_spare_text,
 )
+from adgauge.sources.catalog import AD_MESSAGES
 from adgauge.sources.topic import needs_numbering, number_by_arrival
 from adgauge.storage.files import Folder
 from adgauge.storage.tables import AppendTable, KeyedTable, VersionedTable
@@ -47,8 +48,10 @@ class StreamJob(ABC):
     output: str
     checkpoint: str
 
-    # The message column that must not fall from one micro-batch to the next.
-    order: ClassVar[str] = "seq"
+    # The columns of the stream that the job reads.
+    input_schema: ClassVar[str] = AD_MESSAGES.schema
+    # Those of them that must not fall from one micro-batch to the next.
+    order: ClassVar[str | list[str]] = "seq"
     # Whether a start with a new checkpoint may replace this job's earlier output.
     replaces_output: ClassVar[bool] = False
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from adgauge.sources.catalog import AD_MESSAGES
 from adgauge.sources.topic import MAX_BATCH_MESSAGES, MESSAGES_PER_TASK, read_file_topic
 from adgauge.storage.files import Folder
 from adgauge.storage.workspace import scratch_folder
@@ -25,7 +26,12 @@ class StagedTopic:
     """
 
     def __init__(
-        self, messages: DataFrame, path: str, order: str, min_deliveries: int, max_messages: int
+        self,
+        messages: DataFrame,
+        path: str,
+        order: str | list[str],
+        min_deliveries: int,
+        max_messages: int,
     ):
         total = messages.count()
         deliveries = max(min_deliveries, math.ceil(total / max_messages))
@@ -44,14 +50,18 @@ class StagedTopic:
         """Let all files of a delivery appear at once, so that they make one micro-batch."""
         self._folder.rename(f"{_WAITING}{number}", f"arrived-{number}")
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, schema: str = AD_MESSAGES.schema) -> DataFrame:
         """The stream of the delivered messages."""
-        return read_file_topic(spark, f"{self._path}/arrived-*", max_batch_bytes=None)
+        arrived = f"{self._path}/arrived-*"
+        return read_file_topic(spark, arrived, max_batch_bytes=None, schema=schema)
 
 
 @contextmanager
 def staged_topic(
-    messages: DataFrame, order: str, min_deliveries: int, max_messages: int = MAX_BATCH_MESSAGES
+    messages: DataFrame,
+    order: str | list[str],
+    min_deliveries: int,
+    max_messages: int = MAX_BATCH_MESSAGES,
 ) -> Iterator[StagedTopic]:
     """A `StagedTopic` in a scratch folder."""
     with scratch_folder(messages.sparkSession, "topic") as path:
@@ -70,5 +80,5 @@ def play_back(
     with staged_topic(messages, job.order, 2, max_batch_messages) as topic:
         for delivery in topic.deliveries:
             topic.deliver(delivery)
-            progress += job.run(topic.read(job.spark))
+            progress += job.run(topic.read(job.spark, job.input_schema))
     return progress

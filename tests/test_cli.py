@@ -28,6 +28,7 @@ def data_dir(spark, tmp_path_factory):
         ("query score_events --data {data} --output {out}", "", 11),
         (f"ingest {MESSAGES} --strict", "messages/kind=events", 11),
         (f"replay {MESSAGES} --window-size 3 --threshold 1", "report", 1),
+        (f"publish {ARCHIVE} --shards 2", "messages", 11),
         (f"summaries {ARCHIVE} --window-size 3", "summaries", 3),
         ("derive merged-profiles --input {data}/stored* --output {out}", "merged_profiles", 1),
         (f"daily-engagement {ARCHIVE} --through 1970-01-01 --window-size 3", "report", 2),
