@@ -60,7 +60,7 @@ def _as_messages(events: DataFrame, shards: int) -> DataFrame:
 
 
 def _write_topic(messages: DataFrame, output: str, files: int) -> DataFrame:
-    """Store consecutive messages together, and date the files so that a stream takes them in turn."""
+    """Store consecutive messages together, in files dated so that a stream takes them in turn."""
     order = ["seq", "msg_offset"]
     ranged = messages.repartitionByRange(files, order).sortWithinPartitions(order)
     stored = replace_table(ranged, output, "messages")

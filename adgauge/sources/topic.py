@@ -47,12 +47,14 @@ def records_as_text(records: DataFrame) -> DataFrame:
     """The message columns but `seq`, and whether the payload had bytes that are `invalid_utf8`.
 
     Each invalid sequence in a key or payload becomes U+FFFD. All else stays as it is, including
-    nulls, white space and byte order marks.
+    nulls, white space and byte order marks. A record without an offset is an error, since files
+    with other columns would otherwise pass for records that are all null.
     """
+    not_a_record = F.raise_error(f"a record has no offset; the columns must be {RECORD_SCHEMA}")
     key, payload = F.col("key").cast("string"), F.col("value").cast("string")
     return records.select(
         F.col("partition").cast("bigint").alias("shard_no"),
-        F.col("offset").alias("msg_offset"),
+        F.coalesce("offset", not_a_record).alias("msg_offset"),
         F.make_valid_utf8(key).alias("msg_key"),
         F.make_valid_utf8(payload).alias("payload"),
         F.col("timestamp").alias("arrived_at"),

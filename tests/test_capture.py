@@ -4,6 +4,7 @@ import dataclasses
 import itertools
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from adgauge.cli import main
 from adgauge.sources.topic import (
@@ -45,7 +46,16 @@ def test_invalid_sequences_are_replaced_as_python_replaces_them(spark):
 
 def test_a_damaged_key_is_mended_but_does_not_mark_the_payload(spark):
     decoded = records_as_text(frame(spark, [record(0, key=b"A\xff")], RECORD_SCHEMA))
-    assert rows_of(decoded.selectExpr("hex(msg_key) AS key", "invalid_utf8")) == [("41EFBFBD", False)]
+    as_bytes = decoded.selectExpr("hex(msg_key) AS key", "invalid_utf8")
+    assert rows_of(as_bytes) == [("41EFBFBD", False)]
+
+
+def test_files_that_hold_no_records_are_refused(spark, tmp_path):
+    job = new_job(CaptureJob, spark, tmp_path)
+    not_records = read_file_topic(spark, publish(job, example_messages()), schema=RECORD_SCHEMA)
+    with pytest.raises(StreamingQueryException, match="a record has no offset"):
+        job.run(not_records)
+    assert job.result().isEmpty()
 
 
 def test_payloads_that_decode_alike_are_equal_for_the_live_jobs(spark):
