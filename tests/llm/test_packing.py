@@ -1,6 +1,7 @@
 """Packing: every token is placed once, sequences have no gaps, and evolution saves bins."""
 
 import math
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -10,6 +11,7 @@ from adgauge.llm.grouping_ga import Breeder
 from adgauge.llm.packing import (
     Evolution,
     _emigrate,
+    _places,
     _settle,
     assemble_sequences,
     cut_pieces,
@@ -91,3 +93,15 @@ def test_awkward_rows(spark):
     lengths = frame(spark, odd, "length int, offset string, item string")
     placed = rows_of(pack_pieces(lengths, capacity=10), "length", "offset", "item")
     assert placed == [(None, None, "y"), (0, None, "y"), (5, 0, "y"), (5, 5, "y"), (11, None, "y")]
+
+
+def test_reading_a_packing_does_not_take_the_square_of_its_items(spark):
+    items = 600_000
+    packing = (np.arange(items) // 2).astype("<i4").tobytes()
+    members = f"transform(sequence(0L, {items - 1}), n -> struct(3L AS length, n AS item))"
+    solved = frame(spark, [(0, packing)], "shard int, packing binary")
+    solved = materialize(solved.selectExpr("*", f"{members} AS members"))
+    started = time.monotonic()
+    paired = _places(solved).where("sequence_id = item - item % 2 AND offset = 3 * (item % 2)")
+    assert paired.count() == items
+    assert time.monotonic() - started < 30
