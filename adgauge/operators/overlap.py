@@ -1,9 +1,10 @@
-"""An exact similarity join of sets, by prefix filtering.
+"""An exact similarity join of sets, by counting where they meet and by prefix filtering.
 
 The filters are those of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection"
-(WWW 2008). Sets stay as one row per member throughout, so none has to fit into a task.
+(WWW 2008). Large sets and widespread items are divided, so none has to fit into a task.
 """
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -11,12 +12,16 @@ from pyspark.sql import functions as F
 
 from adgauge.functions.numeric import floor_div
 from adgauge.operators import ordered
-from adgauge.operators.skew import HotKeys
-from adgauge.storage.workspace import materialize
+from adgauge.operators.skew import HotKeys, salted_join
+from adgauge.storage.workspace import materialize, releasing_intermediates
 
+# An item that more sets hold is widespread.
 _SETS_PER_BLOCK = 1000
+_ITEMS_PER_SLICE = 10_000
+_MEETINGS_PER_TASK = 2_000_000
 
 
+@releasing_intermediates
 def similar_sets(
     members: DataFrame, set_id: str, item: str, min_jaccard: float, min_shared: int
 ) -> DataFrame:
@@ -24,10 +29,13 @@ def similar_sets(
 
     Gives `set_a`, `set_b`, `size_a`, `size_b` and `shared`, with `set_a` the lower id.
 
-    Each set's items are ordered from rare to widespread. A partner has to share more items than
-    the set's tail holds, so the two must meet in their heads, and only heads are joined. The items
-    that are everywhere, and would pair each set with every other, fall into the tails. They are
-    looked up afterwards, and only for pairs that can still reach the threshold.
+    Each item tells its sets, in one list each, which larger sets they meet there. A set counts its
+    meetings where the lists arrive, so the many pairs that meet by chance are never shuffled.
+
+    Widespread items would pair each set with every other. They are ordered last, and the very last
+    are the set's tail. A partner has to share more items than the tail holds, so the two must meet
+    elsewhere too, and tails send no lists. Widespread items are looked up afterwards, and only for
+    pairs that can still reach the threshold.
     """
     ratio = Fraction(min_jaccard).limit_denominator()
 
@@ -35,13 +43,31 @@ def similar_sets(
         union = F.col("size_a") + F.col("size_b") - shared
         return (shared >= min_shared) & (shared * ratio.denominator >= union * ratio.numerator)
 
-    placed = _place_items(members.select(F.col(set_id).alias("set"), F.col(item).alias("item")))
-    # A partner that is no smaller must share 2t / (1 + t) of a set's items, any other t of them.
-    as_smaller = _heads(placed, 2 * ratio / (1 + ratio), min_shared)
-    candidates = _meet(as_smaller, _heads(placed, ratio, min_shared), ratio)
+    def fewest(share: Fraction, size: str = "size") -> Column:
+        rounded_up = -floor_div(-F.col(size) * share.numerator, share.denominator)
+        return F.greatest(rounded_up, F.lit(max(min_shared, 1)))
 
-    unseen = F.expr("least(size_a - place_a, size_b - place_b, greatest(tail_a, tail_b))")
-    counted = _count_the_rest(candidates.where(enough(F.col("shared") + unseen)), placed)
+    named = members.select(F.col(set_id).alias("set"), F.col(item).alias("item"))
+    distinct = materialize(named.where(F.isnotnull("set") & F.isnotnull("item")).distinct())
+    spreads = materialize(distinct.groupBy("item").agg(F.count("*").alias("spread")))
+    widespread = materialize(spreads.where(F.col("spread") > _SETS_PER_BLOCK))
+    marked = salted_join(distinct, widespread, ["item"], "left")
+    sets = _number_sets(marked)
+    numbered = HotKeys(distinct, ["set"]).join(marked, sets)
+    wide = _place_widespread(numbered)
+
+    # A partner that is no smaller must share 2t / (1 + t) of a set's items, any other t of them.
+    of_smaller = 2 * ratio / (1 + ratio)
+    placed = numbered.where("spread IS NULL").unionByName(wide, allowMissingColumns=True)
+    lists = _list_partners(placed, fewest(of_smaller), fewest(ratio), ratio)
+    pairs = materialize(_count_meetings(lists, _counting_tasks(spreads)))
+    for side, hot in [(side, HotKeys(pairs, [f"number_{side}"])) for side in "ab"]:
+        pairs = hot.join(pairs, sets.toDF(*(f"{name}_{side}" for name in sets.columns)))
+
+    longer_tail = F.greatest(fewest(of_smaller, "size_a"), fewest(ratio, "size_b")) - 1
+    unseen = F.least("wide_a", "wide_b", F.col("wide_meetings") + longer_tail)
+    candidates = materialize(pairs.where(enough(F.col("shared") + unseen)))
+    counted = _count_the_rest(candidates, wide)
     return counted.where(enough(F.col("shared"))).selectExpr(
         "least(set_a, set_b) AS set_a",
         "greatest(set_a, set_b) AS set_b",
@@ -51,65 +77,91 @@ def similar_sets(
     )
 
 
-def _place_items(members: DataFrame) -> DataFrame:
-    """The items that several sets hold, each with its `place` in the set and the set's `size`."""
-    distinct = members.distinct()
-    spread = distinct.groupBy("item").agg(F.count("*").alias("spread"))
-    placed = ordered.scan(
-        materialize(HotKeys(members, ["item"]).join(distinct, spread)),
-        ["set"],
-        ["spread", "item"],
-        {"place": ordered.row_number(), "size": ordered.group_sum(F.lit(1))},
-    )
-    return materialize(placed.where("spread > 1"))
-
-
-def _heads(placed: DataFrame, share: Fraction, min_shared: int) -> DataFrame:
-    """The items before each set's `tail`, which is one item short of what a partner must share."""
-    fewest = -floor_div(-F.col("size") * share.numerator, share.denominator)
-    with_tail = placed.withColumn("tail", F.greatest(fewest, F.lit(max(min_shared, 1))) - 1)
-    return with_tail.where("place <= size - tail")
+def _number_sets(marked: DataFrame) -> DataFrame:
+    """Each set's `size`, how many `wide` items it has, and a `number` that rises with the size."""
+    counts = (F.count("*").alias("size"), F.count("spread").alias("wide"))
+    sizes = materialize(marked.groupBy("set").agg(*counts))
+    return materialize(ordered.scan(sizes, [], ["size", "set"], {"number": ordered.row_number()}))
 
 
-def _side(rows: DataFrame, suffix: str) -> DataFrame:
-    names = ("set", "size", "tail", "place")
-    return rows.selectExpr("item", "block", *(f"{name} AS {name}_{suffix}" for name in names))
+def _place_widespread(numbered: DataFrame) -> DataFrame:
+    """The sets' widespread items, each with the number of `later` ones in its set."""
+    wide = materialize(numbered.where("spread IS NOT NULL").drop("set"))
+    placed = ordered.scan(wide, ["number"], ["spread", "item"], {"place": ordered.row_number()})
+    return materialize(placed.withColumn("later", F.expr("wide - place")).drop("place"))
 
 
-def _meet(as_smaller: DataFrame, as_larger: DataFrame, ratio: Fraction) -> DataFrame:
-    """Sets of comparable size whose heads meet, how often and where last; the smaller set first.
+def _list_partners(
+    placed: DataFrame, with_larger: Column, with_smaller: Column, ratio: Fraction
+) -> DataFrame:
+    """Per set and item outside its tail, the `partners`: larger sets of comparable size there.
 
-    An item that is in many heads all the same is split into blocks that are joined separately.
-    Spark does not see those copies in its size estimate, so it is kept from broadcasting them.
+    `with_larger` and `with_smaller` are the items that a set must share with such a partner. The
+    former, less the set's widespread items, is how often it is `needed` to meet one elsewhere. The
+    sets at a widespread item are split into blocks, which bounds every list.
     """
-    blocks = F.ceil(F.col("spread") / _SETS_PER_BLOCK)
-    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
-    smaller = _side(as_smaller.withColumn("block", every_block), "a")
-    larger = _side(as_larger.withColumn("block", F.pmod(F.xxhash64("set"), blocks)), "b")
+    blocks = F.coalesce(F.ceil(F.col("spread") / _SETS_PER_BLOCK), F.lit(1))
+    own, other = F.pmod(F.xxhash64("number"), blocks), F.col("other")
+    asks = F.isnull("later") | (F.col("later") >= with_larger - 1)
+    answers = F.isnull("later") | (F.col("later") >= with_smaller - 1)
+    # Two sets meet in the one cell that is named after both of their blocks.
+    cell = (F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))
+    needed = F.when(asks, with_larger - F.col("wide")).alias("needed")
+    entry = F.struct("number", "size", needed, own.alias("block"), "other")
+    cells = (
+        placed.where(answers)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .select("item", *cell, F.isnotnull("spread").alias("is_wide"), entry.alias("entry"))
+        .repartition("item", "low", "high")
+        .groupBy("item", "low", "high", "is_wide")
+        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+    )
+    comparable = f"size * {ratio.denominator} >= larger.size * {ratio.numerator}"
+    larger = "slice(entries, at + 2, array_size(entries))"
     return (
-        smaller.join(larger.hint("merge"), ["item", "block"])
-        .where("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
-        .where(f"size_a * {ratio.denominator} >= size_b * {ratio.numerator}")
-        .groupBy("set_a", "set_b", "size_a", "size_b", "tail_a", "tail_b")
-        .agg(
-            F.count("*").alias("shared"),
-            F.max("place_a").alias("place_a"),
-            F.max("place_b").alias("place_b"),
+        cells.select("item", "is_wide", "entries", F.posexplode("entries").alias("at", "entry"))
+        .selectExpr("item", "is_wide", "entry.*", f"{larger} AS after")
+        .where("needed IS NOT NULL")
+        .selectExpr(
+            "number AS number_a",
+            f"pmod(xxhash64(item), ceil(size / {_ITEMS_PER_SLICE})) AS slice",
+            f"if(size > {_ITEMS_PER_SLICE}, 0, needed) AS needed",
+            "is_wide",
+            f"filter(after, larger -> {comparable} AND larger.other = block).number AS partners",
         )
     )
 
 
-def _count_the_rest(candidates: DataFrame, placed: DataFrame) -> DataFrame:
-    """Add to `shared` those of the smaller set's later items that the larger set holds too.
+def _counting_tasks(spreads: DataFrame) -> int:
+    """Enough tasks for their counts to fit in memory. Spark would go by the size of the lists."""
+    most = F.sum(F.col("spread") * F.least("spread", F.lit(_SETS_PER_BLOCK)) / 2)
+    tasks = math.ceil(spreads.select(F.zeroifnull(most)).first()[0] / _MEETINGS_PER_TASK)
+    return max(tasks, spreads.sparkSession.sparkContext.defaultParallelism)
+
+
+def _count_meetings(lists: DataFrame, tasks: int) -> DataFrame:
+    """The pairs that meet as often as `needed`: at `shared` items, and at widespread ones.
 
-    The last item that the two are known to share is looked up again, so every pair keeps a row.
+    A large set is counted in slices, none of which can rule a partner out by itself.
     """
-    items = placed.selectExpr("set AS set_a", "place", "item")
+    # A plain explode would make the optimizer compute each list twice more, to see if it is empty.
+    meetings = lists.repartition(tasks, "number_a", "slice").withColumn(
+        "number_b", F.explode_outer("partners")
+    )
     return (
-        HotKeys(items, ["set_a"])
-        .join(items, candidates)
-        .where("place >= place_a")
-        .join(placed.selectExpr("set AS set_b", "item"), ["set_b", "item"])
-        .groupBy("set_a", "set_b", "size_a", "size_b")
-        .agg((F.max("shared") - 1 + F.count("*")).alias("shared"))
+        meetings.where("number_b IS NOT NULL")
+        .groupBy("number_a", "slice", "needed", "number_b")
+        .agg(F.count_if(~F.col("is_wide")).alias("shared"), F.count_if("is_wide").alias("at_wide"))
+        .where("shared >= needed")
+        .groupBy("number_a", "number_b")
+        .agg(F.sum("shared").alias("shared"), F.sum("at_wide").alias("wide_meetings"))
     )
+
+
+def _count_the_rest(candidates: DataFrame, wide: DataFrame) -> DataFrame:
+    """Add to `shared` those of the smaller set's widespread items that the larger set holds too."""
+    pair = ("set_a", "set_b", "size_a", "size_b")
+    found = salted_join(wide.selectExpr("number AS number_a", "item"), candidates, ["number_a"])
+    found = found.join(wide.selectExpr("number AS number_b", "item"), ["number_b", "item"])
+    parts = candidates.select(*pair, "shared").union(found.select(*pair, F.lit(1)))
+    return parts.groupBy(*pair).agg(F.sum("shared").alias("shared"))

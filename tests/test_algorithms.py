@@ -14,6 +14,7 @@ from adgauge.operators.quantiles import percentiles, value_counts
 from adgauge.operators.ranking import with_ranks
 from adgauge.operators.smoothing import smooth_exponentially
 from tests.builders import frame, message, messages_frame, rows_of
+from tests.task_log import logged_tasks
 
 pytestmark = pytest.mark.usefixtures("tiny_slices")
 
@@ -58,6 +59,22 @@ def test_similar_sets_misses_no_pair(spark, monkeypatch, min_jaccard, min_shared
     assert rows_of(found) == expected
 
 
+def test_sets_that_meet_by_chance_are_not_shuffled_as_pairs(spark, tmp_path):
+    rng = random.Random(5)
+    members = [(number, item) for number in range(1500) for item in rng.sample(range(300), 10)]
+    with logged_tasks(spark, tmp_path) as tasks:
+        overlap.similar_sets(frame(spark, members, "s int, i int"), "s", "i", 0.1, 3).collect()
+    assert sum(task.shuffled_out for task in tasks) < 7 * len(members)
+
+
+def test_the_slices_of_a_large_set_add_up(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "_ITEMS_PER_SLICE", 2)
+    sets = {"a": range(30), "b": range(24, 60), "c": range(55, 95), None: range(30)}
+    members = [(name, item) for name, items in sets.items() for item in (*items, None)]
+    found = overlap.similar_sets(frame(spark, members, "s string, i int"), "s", "i", 0.1, 3)
+    assert rows_of(found) == [("a", "b", 30, 36, 6)]
+
+
 def test_items_that_are_in_every_set_pair_nothing_up(spark):
     members = spark.range(50_000).selectExpr("id AS s", "explode(array(-1, -2, id div 2)) AS i")
     assert overlap.similar_sets(members, "s", "i", 0.1, 3).count() == 25_000
