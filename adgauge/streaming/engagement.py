@@ -65,6 +65,9 @@ class CountWindowJob(EventJob):
     def _publish(self, windows: DataFrame, batch_no: int) -> None:
         """Store what follows from the windows that a micro-batch has added to."""
 
+    def _parse(self, messages: DataFrame) -> DataFrame:
+        return super()._parse(messages).drop("attr")
+
     def _process(self, events: DataFrame, batch_no: int) -> None:
         with cached(self._windows.read(batch_no, among=events.select("ad_id"))) as latest:
             windows = advance_windows(

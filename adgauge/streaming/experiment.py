@@ -16,9 +16,11 @@ from adgauge.operators.quantiles import percentiles, value_counts
 from adgauge.storage.tables import create_table
 from adgauge.storage.workspace import releasing_intermediates, scratch_folder
 from adgauge.streaming.engagement import EngagementJob
-from adgauge.streaming.playback import staged_topic
+from adgauge.streaming.playback import StagedTopic, staged_topic
 
 MIN_BATCHES = 3
+# One micro-batch that starts from nothing, and one that takes up saved windows.
+_WARM_UP_BATCHES = 2
 _POLL_SECONDS = 0.05
 
 
@@ -46,37 +48,39 @@ def run_experiment(
 ) -> DataFrame:
     """Run the job over all messages once per trial, and store one row each in `measurements`.
 
-    Trials run one after another so that they do not disturb each other, after an untimed run that
-    warms the cluster up. Each is one running query, which gets the next delivery as soon as it has
-    finished the last. A window's latency runs from the delivery of its last message to its report:
-    it includes the wait for the next micro-batch, but not the age of the stored events. `output`
-    must be a new folder.
+    The messages are cut into deliveries once, and every trial gets all of them. Trials run one
+    after another so that they do not disturb each other, after an untimed run of the first
+    deliveries that warms the cluster up. Each is one running query, which gets the next delivery as
+    soon as it has finished the last. A window's latency runs from the delivery of its last message
+    to its report: it includes the wait for the next micro-batch, but not the age of the stored
+    events. `output` must be a new folder.
     """
-    with scratch_folder(messages.sparkSession, "warm-up") as folder:
-        _run(messages, folder, dataclasses.replace(trials[0], checkpoint_ms=0), min_batches)
-    rows = [
-        _measurement(number, trial, *_run(messages, f"{output}/trial-{number}", trial, min_batches))
-        for number, trial in enumerate(trials)
-    ]
+    spark, rows = messages.sparkSession, []
+    with staged_topic(messages, EngagementJob.order, min_batches) as topic:
+        with scratch_folder(spark, "warm-up") as folder:
+            unpaced = dataclasses.replace(trials[0], checkpoint_ms=0)
+            _run(spark, topic, topic.deliveries[:_WARM_UP_BATCHES], folder, unpaced)
+        for number, trial in enumerate(trials):
+            run = _run(spark, topic, topic.deliveries, f"{output}/trial-{number}", trial)
+            rows.append(_measurement(number, trial, *run))
     return create_table(reduce(DataFrame.unionByName, rows), f"{output}/measurements")
 
 
 def _run(
-    messages: DataFrame, folder: str, trial: Trial, min_batches: int
+    spark: SparkSession, topic: StagedTopic, deliveries: Sequence[int], folder: str, trial: Trial
 ) -> tuple[DataFrame, list[_Batch]]:
-    job = EngagementJob(
-        messages.sparkSession, f"{folder}/output", f"{folder}/state", window_size=trial.window_size
-    )
-    tuned, batches = dataclasses.replace(job, spark=_tuned_session(job.spark, trial)), []
-    with staged_topic(messages, job.order, min_batches) as topic:
-        (query,) = tuned.start(topic.read(tuned.spark), trial.checkpoint_ms / SECOND_MS)
-        try:
-            for batch_no, delivery in enumerate(topic.deliveries):
-                delivered_ms = int(time.time() * SECOND_MS)
-                topic.deliver(delivery)
-                batches.append(_Batch(delivered_ms, _await_batch(query, batch_no)))
-        finally:
-            query.stop()
+    job = EngagementJob(spark, f"{folder}/output", f"{folder}/state", window_size=trial.window_size)
+    tuned, batches = dataclasses.replace(job, spark=_tuned_session(spark, trial)), []
+    (query,) = tuned.start(topic.read(tuned.spark), trial.checkpoint_ms / SECOND_MS)
+    try:
+        for batch_no, delivery in enumerate(deliveries):
+            delivered_ms = int(time.time() * SECOND_MS)
+            topic.deliver(delivery)
+            batches.append(_Batch(delivered_ms, _await_batch(query, batch_no)))
+    finally:
+        query.stop()
+    for delivery in deliveries:
+        topic.take_back(delivery)
     return job.result(), batches
 
 

@@ -152,6 +152,8 @@ class EventJob(StreamJob):
 
     @releasing_intermediates
     def _run_batch(self, batch: DataFrame, batch_no: int) -> None:
+        # A micro-batch is kept too briefly to be worth compressing. The session is the query's own.
+        batch.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", False)
         with cached(batch) as parsed:
             self._handle(parsed, batch_no)
 

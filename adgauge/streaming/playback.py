@@ -50,6 +50,10 @@ class StagedTopic:
         """Let all files of a delivery appear at once, so that they make one micro-batch."""
         self._folder.rename(f"{_WAITING}{number}", f"arrived-{number}")
 
+    def take_back(self, number: int) -> None:
+        """Let a delivery wait again, for a job with another checkpoint."""
+        self._folder.rename(f"arrived-{number}", f"{_WAITING}{number}")
+
     def read(self, spark: SparkSession, schema: str = AD_MESSAGES.schema) -> DataFrame:
         """The stream of the delivered messages."""
         arrived = f"{self._path}/arrived-*"

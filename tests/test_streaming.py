@@ -19,7 +19,7 @@ from adgauge.streaming.experiment import Trial, run_experiment
 from adgauge.streaming.job import NeedsArchive
 from adgauge.streaming.landing import LandingJob
 from adgauge.streaming.monitors import AdStatusJob, BaselineAlertJob
-from adgauge.streaming.playback import play_back
+from adgauge.streaming.playback import StagedTopic, play_back
 from adgauge.streaming.viewers import ConversionJob, SessionJob
 from adgauge.streaming.window_variants import DeduplicatedEngagementJob, IdleFlushJob
 from tests.builders import KAFKA_SCHEMA, at, example_messages, frame, message, rows_of
@@ -238,3 +238,14 @@ def test_an_experiment_measures_each_trial_over_all_messages(spark, request, tmp
         assert 0 < row.min_latency_ms < row.avg_latency_ms < row.max_latency_ms
         assert row.min_latency_ms <= row.p50_latency_ms <= row.p99_latency_ms <= row.max_latency_ms
         assert row.max_latency_ms <= 1000 * row.busy_seconds
+
+
+def test_an_experiment_cuts_the_topic_once_for_all_its_runs(spark, tmp_path, monkeypatch):
+    stagings, stage = [], StagedTopic.__init__
+    monkeypatch.setattr(StagedTopic, "__init__", lambda *args: stagings.append(stage(*args)))
+    messages = frame(spark, [message(seq, "1,A,news,v") for seq in range(24)], AD_MESSAGES.schema)
+    trials = [Trial(size, window_tasks=2, checkpoint_ms=0) for size in (4, 6)]
+    measured = run_experiment(messages, str(tmp_path), trials, min_batches=1)
+    assert rows_of(measured, "trial_no", "messages", "reported_windows") == [(0, 24, 6), (1, 24, 4)]
+    assert len(stagings) == 1
+    assert spark.conf.get("spark.sql.inMemoryColumnarStorage.compressed") == "true"
