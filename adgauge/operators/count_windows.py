@@ -26,6 +26,9 @@ WINDOW_SCHEMA = f"ad_id string, window_no bigint, {SUMMARY_SCHEMA}"
 ADVANCED_SCHEMA = f"{WINDOW_SCHEMA}, changed boolean, just_closed boolean, is_latest boolean"
 IDLE_SCHEMA = f"ad_id string, {SUMMARY_SCHEMA}, closed_by string"
 
+# The ends of a summary, and the column that they merely repeat in the summary of one event.
+_ENDS = {f"{end}_{name}": name for name in TIME_ORDER for end in ("first", "last")}
+
 
 def assign_windows(
     events: DataFrame, size: int = WINDOW_SIZE, order: Sequence[str] = SEQ_ORDER, key: str = "ad_id"
@@ -125,9 +128,13 @@ def advance_idle_windows(
     is `count`, `idle`, or null for the windows to pass to the next call. Idle ads leave no trace.
     """
     require_positive(size=size)
-    parts = _continue_with(still_open, events, "ad_id", scoring.CLICK_SCORE)
-    last_ms = F.unix_millis("last_arrived_at")
-    wakes_up = F.unix_millis("first_arrived_at") - F.col("previous_ms") > idle_ms
+    # A scan in two passes moves every column that it is given, so it gets none that is spare.
+    parts = _continue_with(still_open, events, "ad_id", scoring.CLICK_SCORE).select(
+        *("ad_id", *TIME_ORDER, "max_event_ms", "category", "score_sum", "event_count"),
+        *(F.nullif(end, name).alias(end) for end, name in _ENDS.items()),
+    )
+    ends = {end: F.coalesce(end, name) for end, name in _ENDS.items()}
+    wakes_up = F.unix_millis(ends["first_arrived_at"]) - F.col("previous_ms") > idle_ms
     events_before = F.col("event_no") - F.col("event_count")
     numbered = ordered.scan(
         parts,
@@ -135,16 +142,16 @@ def advance_idle_windows(
         TIME_ORDER,
         {
             "event_no": ordered.running_sum("event_count"),
-            "previous_ms": ordered.max_before(last_ms),
+            "previous_ms": ordered.max_before(F.unix_millis(ends["last_arrived_at"])),
         },
         {"woke_after": ordered.running_max(F.when(wakes_up, events_before).otherwise(0))},
-    )
+    ).withColumns(ends)
     windows = _combine(
         numbered.withColumn("start", F.expr(f"event_no - (event_no - 1 - woke_after) % {size}")),
         ["ad_id", "start"],
     )
     closed_by = F.when(F.col("event_count") == size, "count").when(
-        last_ms < now_ms - idle_ms, "idle"
+        F.unix_millis("last_arrived_at") < now_ms - idle_ms, "idle"
     )
     return windows.drop("start").withColumn("closed_by", closed_by)
 

@@ -113,6 +113,10 @@ def scan(
         hashed = materialize(hashed.withColumn(_COPY, F.monotonically_increasing_id()))
         order = [*order, _COPY]
         cuts = _choose_cuts(hashed, order)
+    elif len(passes) > 1:
+        # Spark does not reuse an exchange of cached rows, such as a micro-batch. Each pass would
+        # double the number of times that they are shuffled.
+        hashed = materialize(rows).withColumn(_GROUP, group_hash(keys))
     is_cut = F.col(_GROUP).isin(sorted({json.loads(cut)[_GROUP] for cut in cuts}))
     sliced = _number_slices(hashed, order, cuts, is_cut)
     if len(passes) > 1:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adgauge.functions.clock import HOUR_MS
 from adgauge.jobs.daily import DailyEngagement, backfill_dates
+from adgauge.operators.skew import MIN_SLICE_SETTING
 from adgauge.sources import topic
 from adgauge.sources.catalog import AD_EVENTS, AD_MESSAGES
 from adgauge.sources.topic import decode_kafka_records, read_file_topic
@@ -16,6 +17,7 @@ from adgauge.streaming.engagement import WindowSummaryJob
 from adgauge.streaming.landing import LandingJob
 from adgauge.streaming.monitors import AdStatusJob
 from adgauge.streaming.playback import play_back
+from adgauge.streaming.window_variants import IdleFlushJob
 from tests.builders import KAFKA_SCHEMA, generated_messages, message, rows_of
 from tests.comparison import assert_matches_sql, assert_same_table
 from tests.streams import deliver, new_job, publish, split_in_order
@@ -88,6 +90,15 @@ def test_a_batch_of_one_message_rewrites_one_of_many_ads(spark, tmp_path):
     assert rows_of(job.result().groupBy("windows").count()) == [(0, 299_999), (1, 1)]
 
 
+def test_idle_windows_shuffle_the_events_of_a_large_ad_once(spark, tmp_path, set_conf):
+    set_conf(MIN_SLICE_SETTING, 1000)
+    job = new_job(IdleFlushJob, spark, tmp_path, window_size=100)
+    with logged_tasks(spark, tmp_path) as tasks:
+        deliver(job, generated_messages(spark, 12_000, ad="id % 2"))
+    assert rows_of(job.result(), "event_count", "closed_by") == [(100, "count")] * 120
+    assert 12_000 <= sum(task.shuffled_out for task in tasks) < 1.2 * 12_000
+
+
 def test_restarts_do_not_pile_up_versions_of_the_state(spark, tmp_path):
     job = new_job(WindowSummaryJob, spark, tmp_path, window_size=4)
     deliver(job, *([message(seq, "1,A,news,v")] for seq in range(6)))
