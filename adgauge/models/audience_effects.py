@@ -1,12 +1,16 @@
 """An ad's own pull, told apart from the eagerness of the viewers that it happened to get."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adgauge.analytics.viewers import VIEWER_AND_AD, with_viewer
 from adgauge.functions.scoring import is_plausible, score
 from adgauge.operators.skew import HotKeys
-from adgauge.storage.workspace import materialize, release_all_but, releasing_intermediates
+from adgauge.storage.workspace import cached, materialize, release_all_but, releasing_intermediates
+
+_PAIRS_PER_BLOCK = 4_000_000
 
 
 @releasing_intermediates
@@ -15,7 +19,8 @@ def adjusted_scores(events: DataFrame, sweeps: int = 10, damping: float = 10) ->
 
     Ad and viewer effects are solved in turn, `sweeps` times, starting from viewers without effect.
     `damping` is the number of neutral events that each ad and viewer is credited with. The work is
-    done on one row per viewer and ad, stored by viewer so that their sums shrink before a shuffle.
+    done on one row per viewer and ad. These are dealt into blocks by viewer and stay there; a sweep
+    shuffles only each block's sums and the effects that it needs.
     """
     if sweeps < 1:
         raise ValueError(f"sweeps must be at least 1, not {sweeps}")
@@ -24,22 +29,42 @@ def adjusted_scores(events: DataFrame, sweeps: int = 10, damping: float = 10) ->
         .where(is_plausible())
         .groupBy(*VIEWER_AND_AD)
         .agg(F.count("*").alias("events"), F.sum(score()).alias("score_sum"))
-        .orderBy(*VIEWER_AND_AD)
     )
-    avg_score = F.sum("score_sum") / F.sum("events")
-    mean = F.lit(pairs.select(avg_score).first()[0]).cast("double")
-    residual = F.col("score_sum") - F.col("events") * (mean + F.col("effect"))
-    effect = (F.sum(residual) / (F.sum("events") + damping)).alias("effect")
-
-    hot_ads, hot_viewers = HotKeys(pairs, ["ad_id"]), HotKeys(pairs, ["attr"])
-    with_viewer_effect = pairs.withColumn("effect", F.lit(0.0))
-    for _ in range(sweeps - 1):
-        ads = materialize(with_viewer_effect.groupBy("ad_id").agg(effect))
-        viewers = materialize(hot_ads.join(pairs, ads).groupBy("attr").agg(effect))
-        release_all_but(pairs, viewers)
-        with_viewer_effect = hot_viewers.join(pairs, viewers)
-    return with_viewer_effect.groupBy("ad_id").agg(
-        F.sum("events").alias("events"),
-        avg_score.alias("avg_score"),
-        (mean + effect).alias("adjusted_score"),
+    sums = (F.sum(name).alias(name) for name in ("events", "score_sum"))
+    totals = materialize(pairs.groupBy("ad_id").agg(*sums))
+    mean = F.lit(totals.select(F.sum("score_sum") / F.sum("events")).first()[0]).cast("double")
+
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    blocks = max(cores, math.ceil(pairs.count() / _PAIRS_PER_BLOCK))
+    block = F.pmod(F.xxhash64("attr", HotKeys(pairs, ["attr"]).salt()), F.lit(blocks)).cast("int")
+    excess = (F.col("score_sum") - F.col("events") * mean).alias("excess")
+    dealt = pairs.select(block.alias("block"), *VIEWER_AND_AD, "events", excess)
+    with cached(dealt.repartitionById(blocks, "block").sortWithinPartitions("attr")) as held:
+        # Spark knows how a cached table is partitioned only once it is filled.
+        held.count()
+
+        def with_effects(effects: DataFrame, key: str) -> DataFrame:
+            sent = effects.repartitionById(blocks, "block").hint("shuffle_hash")
+            return held.join(sent, ["block", key])
+
+        ads = _solve(held.withColumn("effect", F.lit(0.0)), "ad_id", damping)
+        for _ in range(sweeps - 1):
+            viewers = materialize(_solve(with_effects(ads, "ad_id"), "attr", damping))
+            release_all_but(pairs, totals, viewers)
+            ads = _solve(with_effects(viewers, "attr"), "ad_id", damping)
+        effects = materialize(ads.groupBy("ad_id").agg(F.max("effect").alias("effect")))
+    return totals.join(effects, "ad_id").select(
+        "ad_id",
+        "events",
+        (F.col("score_sum") / F.col("events")).alias("avg_score"),
+        (mean + F.col("effect")).alias("adjusted_score"),
     )
+
+
+def _solve(pairs: DataFrame, key: str, damping: float) -> DataFrame:
+    """Each key's `effect`, given the other side's in `pairs`, once per block that has the key."""
+    residual = F.sum(F.col("excess") - F.col("events") * F.col("effect")).alias("residual")
+    by_block = pairs.groupBy("block", key).agg(residual, F.sum("events").alias("events"))
+    all_blocks = Window.partitionBy(key)
+    effect = F.sum("residual").over(all_blocks) / (F.sum("events").over(all_blocks) + damping)
+    return by_block.select("block", key, effect.alias("effect"))

@@ -4,6 +4,7 @@ import pytest
 
 from adgauge.analytics.ads import rank_on_both_scales
 from adgauge.jobs.ingest import ingest_messages, ingest_report_lines
+from adgauge.models.audience_effects import adjusted_scores
 from adgauge.models.clicks import ClickModel, label_watches
 from adgauge.models.recommendations import recommend_ads
 from adgauge.operators import ordered
@@ -90,3 +91,11 @@ def test_a_scan_in_two_passes_shuffles_a_hot_group_once(spark, tmp_path, set_con
         totals = dict(scanned.select("id", "total").collect())
     assert totals == {n: sum(range(n // 2 + 2)) for n in range(ROWS)}
     assert ROWS <= sum(task.shuffled_out for task in tasks) < 1.1 * ROWS
+
+
+def test_adjusted_scores_do_not_shuffle_the_pairs_in_every_sweep(spark, tmp_path, unaided):
+    events = made_up_events(spark, "id % 100", "id div 100")
+    with logged_tasks(spark, tmp_path) as tasks:
+        scores = adjusted_scores(events, sweeps=4).collect()
+    assert [row.adjusted_score for row in scores] == [0.5] * 100
+    assert sum(task.shuffled_out for task in tasks) < 3 * ROWS
