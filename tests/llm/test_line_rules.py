@@ -1,5 +1,11 @@
 """Line-first cleaning: each rule, the verdict on the document, and the measures at their edges."""
 
+import random
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
+
 from adgauge.llm.line_rules import LineRules, clean_lines
 from adgauge.llm.tables import DOCUMENTS, LABELS
 from tests.llm import corpus
@@ -60,3 +66,17 @@ def test_awkward_rows(spark):
     corpus.assert_rows_and_extras_pass_through(result)
     blank = result.where("text IS NULL").first()
     assert (blank.cleaned_text, blank.n_words, blank.lost_share, blank.kept) == ("", 0, 0, False)
+
+
+@pytest.mark.parametrize("colliding", [False, True])
+def test_repeated_words_are_exact_even_if_all_hashes_collide(spark, monkeypatch, colliding):
+    def repeated(words):
+        phrases = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+        counts = Counter(phrases)
+        return len({at + n for at, one in enumerate(phrases) if counts[one] > 1 for n in range(5)})
+
+    if colliding:
+        monkeypatch.setattr(F, "xxhash64", lambda *parts: F.lit(-1).cast("bigint"))
+    texts = [random.Random(size).choices(["a", "ab", "é"], k=size) for size in range(120)]
+    rows = corpus.by_id(clean_lines(corpus.documents(spark, map(" ".join, texts))))
+    assert [row.n_repeat_words for row in rows] == list(map(repeated, texts))

@@ -82,3 +82,20 @@ def test_awkward_rows(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id", "kept") == [(doc_id, "extra") for doc_id in (None, None, 1, 2)]
+
+
+@pytest.mark.parametrize("width", [1, 2, 5])
+def test_sketches_tell_sets_apart_without_an_expression_per_word(spark, width):
+    short = ["a", "a a", "a b", "b a", "A\tb ", "ab", "a b a b a b a", "b a b a b a", "a \x00"]
+    texts = [*short, *corpus.ODD_TEXTS]
+    sketches = MinHash(shingle_words=width).sketch(corpus.documents(spark, texts))
+    rows, sets = corpus.by_id(sketches), [corpus.shingles(text, width) for text in texts]
+    digests = [row.digest for row in rows]
+    assert [row.n_shingles for row in rows] == list(map(len, sets))
+    assert list(map(digests.index, digests)) == list(map(sets.index, sets))
+    assert "lambdafunction" not in corpus.executed_plan(sketches)
+
+
+def test_a_batch_may_have_no_word_at_all(spark):
+    rows = MinHash().sketch(corpus.documents(spark, [None, "", " \n"])).collect()
+    assert [row.n_shingles for row in rows] == [0, 0, 0]

@@ -3,15 +3,16 @@
 import math
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from adgauge.llm.queries import document_toxicity
 from adgauge.llm.string_kernel import SubsequenceKernel
 from adgauge.llm.tables import LABELS
-from adgauge.llm.toxicity import add_toxicity, train_toxicity
+from adgauge.llm.toxicity import ToxicityModel, add_toxicity, train_toxicity
 from tests.builders import frame
 from tests.llm import corpus
 
@@ -84,3 +85,12 @@ def test_without_both_kinds_of_labels_nothing_is_toxic(spark, labels):
     result = add_toxicity(docs, train_toxicity(docs, frame(spark, labels, LABEL_SCHEMA)))
     corpus.assert_rows_and_extras_pass_through(result)
     assert {(row.score, row.predicted) for row in result.collect()} == {(0, 0)}
+
+
+def test_scoring_a_batch_does_not_copy_all_the_words_seen_before():
+    scorer = ToxicityModel(SubsequenceKernel(INSULTS, 3, 0.85, 8), np.ones(4), bias=-1.0)
+    scorer.score(pa.array([" ".join(map("".join, product("abcdefghij", repeat=5)))]))
+    allocated = pa.default_memory_pool().total_bytes_allocated
+    before = allocated()
+    scorer.score(pa.array(["abcde jihgf."]))
+    assert allocated() - before < 100_000
